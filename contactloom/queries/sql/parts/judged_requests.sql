@@ -1,0 +1,22 @@
+WITH records AS {{request_records}}
+SELECT
+    *,
+    route = 'post_city' OR coalesce(city <> '' AND state IS NOT NULL, false) AS is_placed,
+    CASE
+        WHEN NOT valid THEN 'invalid_field'
+        WHEN target_email <> email THEN 'key_mismatch'
+        WHEN route IN ('post_address', 'post_phone')
+            AND email NOT IN (SELECT email FROM contacts)
+            AND NOT EXISTS (
+                SELECT 1 FROM {{contact_requests}} w WHERE w.email = r.email AND w.seq < r.seq
+            )
+            THEN 'unknown_contact'
+        WHEN is_placed
+            AND state NOT IN (SELECT code FROM states)
+            AND NOT EXISTS (
+                SELECT 1 FROM records w
+                WHERE w.valid AND w.route = 'post_state' AND w.state = r.state AND w.seq < r.seq
+            )
+            THEN 'unknown_state'
+    END AS reason
+FROM records r
