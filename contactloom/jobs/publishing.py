@@ -46,7 +46,9 @@ def publish_merge(
     return check_and_publish(snapshot.write(whole, appended, before_write), merge.changes)
 
 
-def publish_reduced(snapshot: Snapshot, tables: Tables, reports: Tables | None = None) -> Snapshot:
+def publish_reduced(
+    snapshot: Snapshot, tables: Tables, reports: Tables | None = None, logs: Tables | None = None
+) -> Snapshot:
     """Publish tables that have lost rows.
 
     Every table that refers to one of them is checked too, and the ids in use so far are noted so
@@ -55,7 +57,7 @@ def publish_reduced(snapshot: Snapshot, tables: Tables, reports: Tables | None =
     parents = [name for name in tables if children_of(name)]
     checked = {*tables, *(child.name for name in parents for child, _ in children_of(name))}
     used_ids = {**snapshot.directory.used_ids, **snapshot.directory.highest_ids(parents)}
-    draft = snapshot.write({**tables, **(reports or {})}).noting(used_ids=used_ids)
+    draft = snapshot.write({**tables, **(reports or {})}, logs).noting(used_ids=used_ids)
     return check_and_publish(draft, [name for name in TABLES if name in checked])
 
 
