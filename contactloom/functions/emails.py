@@ -15,11 +15,15 @@ EMAIL_PATTERN = (
 )
 
 
+def canonical_email(email: Column) -> Column:
+    """The email lower-cased after the ``@`` and unchanged before it; null if it is invalid."""
+    local, domain = F.substring_index(email, "@", 1), F.substring_index(email, "@", -1)
+    return F.when(email.rlike(EMAIL_PATTERN), F.concat(local, F.lit("@"), F.lower(domain)))
+
+
 def normalize_email(email: Column | str) -> Column:
-    """The form that requests use: stripped, and lower-cased after the ``@``. Null if invalid."""
-    stripped = strip(email)
-    local, domain = F.substring_index(stripped, "@", 1), F.substring_index(stripped, "@", -1)
-    return F.when(stripped.rlike(EMAIL_PATTERN), F.concat(local, F.lit("@"), F.lower(domain)))
+    """The form that requests use: stripped of white space and canonical, or null."""
+    return canonical_email(strip(email))
 
 
 def email_key(email: Column | str) -> Column:

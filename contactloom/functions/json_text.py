@@ -6,40 +6,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
+_TYPED, _PLAIN = "_typed_members", "_plain_members"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_object(text: Column | str, members: Sequence[str]) -> Column:
-    """Parse the named members of a JSON object, for the three accessors below.
+    """Parse the named members of a JSON object into two columns, for the accessors below.
 
     ``from_json`` ignores whatever follows the first value and turns numbers into strings, so the
     text is read twice, inside an array: as variants, which keep their JSON type, and as strings.
-    Only a text that is exactly one value fits both wrappings.
+    Only a text that is exactly one value fits both wrappings. The result is a generator, because
+    the optimizer would copy a plain expression into every filter that looks at a member.
     """
 
     def wrapped(member_type: DataType, ending: str) -> Column:
         schema = ArrayType(StructType([StructField(name, member_type) for name in members]))
         return F.from_json(F.concat(F.lit("["), text, F.lit(ending)), schema, _STRICT)
 
-    return F.struct(
-        wrapped(VariantType(), "]").alias("typed"), wrapped(StringType(), ",null]").alias("text")
-    )
+    both = F.struct(wrapped(VariantType(), "]"), wrapped(StringType(), ",null]"))
+    return F.inline(F.array(both)).alias(_TYPED, _PLAIN)
 
 
-def is_object(parsed: Column) -> Column:
-    """True if the text was exactly one well-formed JSON object. Never null."""
-    whole = (F.array_size(parsed["typed"]) == 1) & (F.array_size(parsed["text"]) == 2)
-    return F.coalesce(whole & F.get(parsed["text"], 0).isNotNull(), F.lit(False))
+def is_object() -> Column:
+    """True if the text was exactly one well-formed JSON object; false or null if not."""
+    fits = (F.array_size(_TYPED) == 1) & (F.array_size(_PLAIN) == 2)
+    return fits & F.get(_PLAIN, 0).isNotNull()
 
 
-def member_text(parsed: Column, name: str) -> Column:
-    """The member's last value as text, whatever its type; null if it is null or absent."""
-    return F.get(parsed["text"], 0)[name]
+def member_is_given(name: str) -> Column:
+    """True unless the member's last value is null or it is absent."""
+    return F.get(_PLAIN, 0)[name].isNotNull()
 
 
-def member_is_string(parsed: Column, name: str) -> Column:
-    """True if the member's last value is a JSON string. Never null."""
-    return F.schema_of_variant(F.get(parsed["typed"], 0)[name]).eqNullSafe("STRING")
+def member_string(name: str) -> Column:
+    """The member's last value if that is a JSON string, else null."""
+    return F.when(F.schema_of_variant(F.get(_TYPED, 0)[name]) == "STRING", F.get(_PLAIN, 0)[name])
 
 
 def json_object(fields: Column | str) -> Column:

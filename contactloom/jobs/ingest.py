@@ -6,6 +6,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contactloom.jobs.publishing import Tables, publish_merge
 from contactloom.model import FLAT_FIELDS, TABLES, with_parents
@@ -108,7 +109,7 @@ def _publish_load(
 
 def stage_batch(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
     """Keep raw rows, unchanged, as the table ``staging``, in the place of the previous ones."""
-    return snapshot.write({"staging": rows.select(*FLAT_FIELDS)}).publish()
+    return snapshot.write({"staging": rows.select(*FLAT_FIELDS)}).publish().retire(keep=1)
 
 
 def batch_numbers(staged: DataFrame) -> list[int]:
@@ -116,6 +117,13 @@ def batch_numbers(staged: DataFrame) -> list[int]:
     return sorted(row.batch_no for row in staged.select("batch_no").distinct().collect())
 
 
+def read_ledger(snapshot: Snapshot) -> DataFrame:
+    """One row per finished batch: its status, and the size of every table just after it."""
+    sizes = ", ".join(f"{column} bigint" for column in LEDGER_COLUMNS.values())
+    schema = StructType.fromDDL(f"batch_no bigint, status string, {sizes}")
+    return snapshot.table("load_ledger", or_empty=schema)
+
+
 def resume_loads(
     snapshot: Snapshot,
     staged: DataFrame,
@@ -124,14 +132,14 @@ def resume_loads(
 ) -> Snapshot:
     """Load the batches that the table ``load_ledger`` does not list yet.
 
-    The ledger records each batch's status and the size of every table after it. It is published
-    with the tables, so a job that is stopped anywhere can simply be started again. All pending
-    batches are merged at once, unless ``batches_per_version`` bounds the work that a stop can cost.
+    The ledger is published with the tables, so a job that is stopped anywhere can simply be started
+    again. All pending batches are merged at once, unless ``batches_per_version`` bounds the work
+    that a stop can cost.
     """
-    pending = batch_numbers(staged)
-    if "load_ledger" in snapshot.parts:
-        finished = set(batch_numbers(snapshot.table("load_ledger")))
-        pending = [batch_no for batch_no in pending if batch_no not in finished]
+    if batches_per_version is not None and batches_per_version < 1:
+        raise ValueError("batches_per_version must be at least 1")
+    finished = set(batch_numbers(read_ledger(snapshot)))
+    pending = [batch_no for batch_no in batch_numbers(staged) if batch_no not in finished]
 
     while pending:
         group = pending[:batches_per_version]

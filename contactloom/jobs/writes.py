@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from contactloom.jobs.publishing import publish_merge
 from contactloom.operators.combine import stack
+from contactloom.operators.scratch import materialize
 from contactloom.plans.loads import prepare_load
 from contactloom.plans.merge import Merge
 from contactloom.plans.requests import (
@@ -47,7 +48,7 @@ def apply_requests(
 
     Those that fail are added to the table ``rejected_requests``, with their reasons.
     """
-    judged = judge_requests(request_log, snapshot.directory, routes)
+    judged = materialize(judge_requests(request_log, snapshot.directory, routes), "requests")
     merge = Merge(snapshot.directory, request_changes(judged, routes))
     published = publish_merge(snapshot, merge, logs={"rejected_requests": rejected(judged)})
     return AppliedRequests(published, judged, merge)
@@ -62,6 +63,7 @@ def apply_in_time_order(
     before a request, and then the lower number.
     """
     judged = judge_requests(request_log, snapshot.directory, CONTACT_ROUTES)
+    judged = materialize(judged, "requests")
     by_writer = {
         "load": prepare_load(staged).changes(["contacts"])["contacts"],
         "request": request_changes(judged, CONTACT_ROUTES)["contacts"],

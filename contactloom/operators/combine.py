@@ -1,4 +1,4 @@
-"""Unions and joins that the plans share."""
+"""Small plan-shaping helpers: empty tables, unions, and joins on skewed keys."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -19,6 +19,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """Stop the optimizer from copying a costly column's expression into the filters on it."""
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
 def join_hot_keys(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,9 +6,13 @@ one without an owner is a dangling reference. The tally is partly done before th
 parent that most rows refer to costs no more than any other.
 """
 
+import zlib
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +24,8 @@ from contactloom.operators.scratch import materialize
 
 TableReader = Callable[[str], DataFrame]
 
-_CLAIMED_KEY = ["key_name", "first_id", "second_id", "text"]
+_CLAIMED_KEY = ["space", "first_id", "second_id", "text"]
+_CLAIM_TYPE = "struct<kind:string,rule:string,space:int,first_id:long,second_id:long,text:string>"
 
 
 class OnDelete(Enum):
@@ -71,84 +76,99 @@ class ConstraintError(ValueError):
     """Tables that were about to be published break a declared constraint."""
 
 
-def _key_name(table: Table, key: Sequence[str]) -> str:
-    return f"{table.name}({', '.join(key)})"
+@dataclass(frozen=True)
+class _Claim:
+    """What a rule asks of a row: to own, or to find an owner of, the value of ``key`` in ``space``."""
 
+    kind: str
+    rule: str
+    space: str
+    key: Sequence[str] = ()
+    only_if: Column | None = None
 
-def _claim(kind: str, rule: str, key_name: str, table: Table, key: Sequence[str] = ()) -> Column:
-    texts = [name for name in key if table.schema[name].dataType == StringType()]
-    ids = [name for name in key if name not in texts]
-    first_id, second_id = ids + ["CAST(NULL AS BIGINT)"] * (2 - len(ids))
-    (text,) = texts or ["CAST(NULL AS STRING)"]
-    applies = " AND ".join(f"{name} IS NOT NULL" for name in key) or "TRUE"
-    return F.expr(
-        f"""IF({applies}, named_struct(
-            'kind', '{kind}', 'rule', '{rule}', 'key_name', '{key_name}',
-            'first_id', {first_id}, 'second_id', {second_id}, 'text', {text}), NULL)"""
-    )
+    @property
+    def space_code(self) -> int:
+        """A stand-in for the space's name that is cheap to hash and to shuffle."""
+        return zlib.crc32(self.space.encode()) >> 1
+
+    def of_row(self, table: Table) -> Column:
+        """The claim as a struct, or null if the row does not make it."""
+        texts = [name for name in self.key if table.schema[name].dataType == StringType()]
+        ids = [name for name in self.key if name not in texts]
+        first_id, second_id = ids + [F.lit(None)] * (2 - len(ids))
+        (text,) = texts or [F.lit(None)]
+        labels = map(F.lit, (self.kind, self.rule, self.space_code))
+        claim = F.struct(*labels, first_id, second_id, text).cast(_CLAIM_TYPE)
+        if self.only_if is not None:
+            return F.when(self.only_if, claim)
+        return F.when(reduce(and_, map(F.isnotnull, self.key)), claim)
+
+
+def _space(table: Table, key: Sequence[str]) -> str:
+    return f"{table.name}({', '.join(key)})"
 
 
-def _ownership(table: Table, key: Sequence[str]) -> Column:
-    name = _key_name(table, key)
-    return _claim("repeated_key", f"{name} is unique", name, table, key)
+def _ownership(table: Table, key: Sequence[str]) -> _Claim:
+    return _Claim("repeated_key", f"{_space(table, key)} is unique", _space(table, key), key)
 
 
-def _all_claims(table: Table) -> list[Column]:
-    """A row's claims. A bad value needs a key that no row owns, so it shows in the same tally."""
+def _all_claims(table: Table) -> list[_Claim]:
+    """A bad value claims a key that no row owns, so that it shows in the same tally."""
     claims = [_ownership(table, key) for key in table.unique_keys]
     for reference in table.references:
         key = [reference.column]
         rule = f"{table.name}.{reference.column} refers to {reference.parent.name}"
-        claims.append(_claim("orphan", rule, _key_name(reference.parent, key), table, key))
+        claims.append(_Claim("orphan", rule, _space(reference.parent, key), key))
 
     required = (column.name for column in table.schema if not column.nullable)
     bad_values = {f"{table.name}.{name} is required": F.isnull(name) for name in required}
     for name, pattern in table.patterns.items():
         bad_values[f"{table.name}.{name} is well-formed"] = ~F.col(name).rlike(pattern)
-    for rule, is_bad in bad_values.items():
-        claims.append(F.when(is_bad, _claim("bad_value", rule, rule, table)))
-    return claims
+    return claims + [_Claim("bad_value", rule, rule, (), bad) for rule, bad in bad_values.items()]
 
 
-def _one_row_per_claim(rows: DataFrame, claims: list[Column], *kept: Column) -> DataFrame:
-    exploded = rows.select(*kept, F.inline(F.array(*claims)))
-    return exploded.where(F.col("kind").isNotNull())
+def _one_row_per_claim(
+    read: TableReader, table: Table, claims: Sequence[_Claim], *kept: Column
+) -> DataFrame:
+    made = F.array(*(claim.of_row(table) for claim in claims))
+    return read(table.name).select(*kept, F.inline(made)).where(F.isnotnull("kind"))
 
 
 def _tally(read: TableReader, tables: Sequence[Table]) -> DataFrame:
     """Count the owners of every key claimed by the tables. Other parents only lend their ids."""
     claims = {
-        parent.name: [_ownership(parent, [parent.id_column])]
+        parent.name: (parent, [_ownership(parent, [parent.id_column])])
         for table in tables
         for parent in (reference.parent for reference in table.references)
     }
-    claims.update({table.name: _all_claims(table) for table in tables})
-    claimed = stack(_one_row_per_claim(read(name), made) for name, made in claims.items())
+    claims.update({table.name: (table, _all_claims(table)) for table in tables})
+    claimed = stack(_one_row_per_claim(read, table, made) for table, made in claims.values())
     owners = F.count_if(F.col("kind") == "repeated_key")
     return claimed.groupBy(*_CLAIMED_KEY).agg(owners.alias("owners"))
 
 
 def require_valid(read: TableReader, tables: Sequence[Table]) -> dict[str, int]:
     """Return the tables' row counts, or raise :class:`ConstraintError` if they are damaged."""
-    per_constraint = (
+    owners = F.col("owners")
+    one_row_per_space = (
         _tally(read, tables)
-        .groupBy("key_name")
-        .agg(
-            F.sum("owners").alias("rows"),
-            F.count_if(F.col("owners") > 1).alias("repeated"),
-            F.count_if(F.col("owners") == 0).alias("unmet"),
-        )
+        .groupBy("space")
+        .agg(F.sum(owners), F.count_if(owners > 1), F.count_if(owners == 0))
         .collect()
     )
-    problems = [
-        f"{row.key_name}: {row.repeated} repeated, {row.unmet} unmet"
-        for row in sorted(per_constraint)
-        if row.repeated or row.unmet
-    ]
+    owned, repeated, unowned = (
+        Counter({row.space: row[place] for row in one_row_per_space}) for place in (1, 2, 3)
+    )
+    problems = set()
+    for claim in (claim for table in tables for claim in _all_claims(table)):
+        if keys := repeated[claim.space_code]:
+            problems.add(f"repeated keys in {claim.space}: {keys}")
+        if keys := unowned[claim.space_code]:
+            missing = f"referenced keys missing from {claim.space}: {keys}"
+            problems.add(f"broken rule: {claim.rule}" if claim.kind == "bad_value" else missing)
     if problems:
-        raise ConstraintError("; ".join(problems))
-    rows = {row.key_name: row.rows for row in per_constraint}
-    return {table.name: rows.get(_key_name(table, table.unique_keys[0]), 0) for table in tables}
+        raise ConstraintError("; ".join(sorted(problems)))
+    return {t.name: owned[_ownership(t, t.unique_keys[0]).space_code] for t in tables}
 
 
 def offending_rows(read: TableReader, tables: Sequence[Table]) -> DataFrame:
@@ -157,16 +177,16 @@ def offending_rows(read: TableReader, tables: Sequence[Table]) -> DataFrame:
     Columns: ``table_name``; ``kind`` (bad_value, repeated_key or orphan); ``rule``; ``row``, as
     JSON; and ``copies``, the number of rows that are identical to it.
     """
-    broken = materialize(_tally(read, tables).where(F.col("owners") != 1), "broken-keys")
+    claimed_key = F.struct(*_CLAIMED_KEY).alias("claimed_key")
+    broken = _tally(read, tables).where(F.col("owners") != 1).select(claimed_key)
+    broken = materialize(broken, "broken-keys")
+    if broken.isEmpty():
+        # Telling the optimizer so spares sound tables a second scan.
+        broken = broken.limit(0)
 
     def offending(table: Table) -> DataFrame:
-        rows = read(table.name)
-        claimed = _one_row_per_claim(rows, _all_claims(table), F.struct("*").alias("fields"))
-        hits = claimed.alias("claim").join(
-            broken.alias("broken"),
-            [F.col(f"claim.{name}").eqNullSafe(F.col(f"broken.{name}")) for name in _CLAIMED_KEY],
-            "left_semi",
-        )
+        claimed = _one_row_per_claim(read, table, _all_claims(table), F.struct("*").alias("fields"))
+        hits = claimed.select("*", claimed_key).join(broken, "claimed_key", "left_semi")
         table_name = F.lit(table.name).alias("table_name")
         return hits.select(table_name, "kind", "rule", json_object("fields").alias("row"))
 

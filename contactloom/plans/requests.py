@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.functions.emails import normalize_email
-from contactloom.functions.json_text import is_object, member_is_string, member_text, read_object
+from contactloom.functions.emails import canonical_email, normalize_email
+from contactloom.functions.json_text import is_object, member_is_given, member_string, read_object
 from contactloom.functions.text import is_filled, is_two_letters, names_where, null_if_empty, strip
 from contactloom.model import TABLES, Directory
-from contactloom.operators.combine import join_hot_keys, stack
+from contactloom.operators.combine import computed_once, join_hot_keys, stack
 from contactloom.operators.scratch import materialize
 from contactloom.plans.merge import Changes
 from contactloom.plans.views import CONTACT_VALUES, NATURAL_KEYS, ids_by_name
@@ -23,38 +23,31 @@ from contactloom.plans.views import CONTACT_VALUES, NATURAL_KEYS, ids_by_name
 MIN_NUMBER_LENGTH = 5
 
 
-def _as_sent(value: Column) -> Column:
-    return value
-
-
-def _text(value: Column) -> Column:
-    return null_if_empty(strip(value))
-
-
 def _state_code(value: Column) -> Column:
-    return F.when(is_two_letters(strip(value)), F.upper(strip(value)))
+    return F.when(is_two_letters(value), F.upper(value))
 
 
 def _phone_number(value: Column) -> Column:
-    return F.when(F.length(strip(value)) >= MIN_NUMBER_LENGTH, strip(value))
-
-
-# Per member of a body, the rule that gives its clean value, or null if the value is not allowed.
-_RULES: dict[str, Callable[[Column], Column]] = {
-    "email": normalize_email,
-    "first_name": _text,
-    "last_name": _text,
-    "company": _text,
-    "department": _text,
-    "address": _as_sent,
-    "zip": _as_sent,
-    "city": _as_sent,
+    return F.when(F.length(value) >= MIN_NUMBER_LENGTH, value)
+
+
+# Per member of a body, the rule that turns its stripped value into a clean one, or into null if it
+# is not allowed. A member without a rule is kept exactly as sent.
+_RULES: dict[str, Callable[[Column], Column] | None] = {
+    "email": canonical_email,
+    "first_name": null_if_empty,
+    "last_name": null_if_empty,
+    "company": null_if_empty,
+    "department": null_if_empty,
+    "address": None,
+    "zip": None,
+    "city": None,
     "state": _state_code,
     "state_code": _state_code,
     "code": _state_code,
-    "kind": _text,
+    "kind": null_if_empty,
     "number": _phone_number,
-    "name": _text,
+    "name": null_if_empty,
 }
 
 # Three routes call a state code by three names. Change records have one column for it.
@@ -75,6 +68,10 @@ class Route:
     writes: Collection[str]
     optional: Collection[str] = ()
 
+    @property
+    def members(self) -> tuple[str, ...]:
+        return (*self.required, *self.optional)
+
 
 _CONTACT = Route(
     required=("first_name", "last_name", "email"),
@@ -96,6 +93,8 @@ WRITE_ROUTES = {
     "post_city": Route(required=("name", "state_code"), writes=("cities",)),
 }
 CONTACT_ROUTES = ("post_contact", "put_contact")
+_NEED_A_CONTACT = ("post_address", "post_phone")
+_NEED_A_STATE = ("post_address", "post_city")
 
 # The status of a rejected request, by reason, in the order in which the checks run.
 REJECTION_STATUS = {
@@ -121,36 +120,27 @@ def check_fields(requests: DataFrame, routes: Collection[str] = tuple(WRITE_ROUT
     Adds the columns of a change record, and ``bad_fields``: the sorted names of what fails, just
     ``body`` if that is no JSON object, or null if the request is valid.
     """
-    body = F.col("_body")
+    members = [m for m in _RULES if any(m in WRITE_ROUTES[name].members for name in routes)]
     values = dict.fromkeys(_RULES, F.lit(None).cast("string"))
     values["target_email"] = F.when(on_route("put_contact"), normalize_email("param"))
-    failures = {"param": on_route("put_contact") & F.isnull("target_email")}
-
-    for member, rule in _RULES.items():
-        requiring = [name for name in routes if member in WRITE_ROUTES[name].required]
-        allowing = [name for name in routes if member in WRITE_ROUTES[name].optional]
-        if requiring or allowing:
-            sent = member_text(body, member)
-            is_read = on_route(*requiring, *allowing) & member_is_string(body, member)
-            must_pass = on_route(*requiring) | (on_route(*allowing) & sent.isNotNull())
-            values[member] = F.when(is_read, rule(sent))
-            failures[member] = must_pass & F.isnull(member)
-
-    # Filters cannot be pushed through explode, which keeps the body from being parsed once more
-    # for every field that a later filter looks at.
-    parsed = F.explode(F.array(read_object("body", [m for m in failures if m != "param"])))
-    failing = names_where({name: failures[name] for name in sorted(failures)})
-    return (
-        requests.select("*", parsed.alias("_body"))
-        .withColumns(values)
-        .withColumns(
-            {
-                "bad_fields": F.when(is_object(body), failing).otherwise("body"),
-                "state": F.coalesce(*_STATE_MEMBERS),
-            }
-        )
-        .drop("_body", *_STATE_MEMBERS[1:])
-    )
+    strings, failures = {}, {"param": on_route("put_contact") & values["target_email"].isNull()}
+    for member in members:
+        rule, sent = _RULES[member], member_string(member)
+        declared = on_route(*(name for name in routes if member in WRITE_ROUTES[name].members))
+        required = on_route(*(name for name in routes if member in WRITE_ROUTES[name].required))
+        strings[member] = F.when(declared, strip(sent) if rule else sent)
+        values[member] = rule(F.col(member)) if rule else F.col(member)
+        failures[member] = values[member].isNull() & (required | declared & member_is_given(member))
+
+    # array_compact keeps this wide projection out of whole-stage code generation, where it would
+    # become one method that is too large for the JIT compiler.
+    failing = F.array_compact(F.array(*(F.when(failures[name], name) for name in sorted(failures))))
+    listed = null_if_empty(F.array_join(failing, ","))
+    values["bad_fields"] = F.when(is_object(), listed).otherwise("body")
+    values["state"] = F.coalesce(*(values.pop(member) for member in _STATE_MEMBERS))
+    checked = requests.select("*", read_object("body", members)).withColumns(strings)
+    named = (value.alias(name) for name, value in values.items())
+    return computed_once(checked.select(*requests.columns, *named), "bad_fields")
 
 
 def rejection_on_sight() -> Column:
@@ -164,27 +154,33 @@ def _names_a_city() -> Column:
     return placed | on_route("post_city")
 
 
-def _require_parent(
-    requests: DataFrame,
-    directory: Directory,
-    table: str,
-    creators: DataFrame,
-    needs: Column,
-    reason: str,
-) -> DataFrame:
-    """Reject the requests that need a row which is neither stored nor created by a lower seq."""
+def _first_known(directory: Directory, table: str, creators: DataFrame) -> DataFrame:
+    """Per natural key: whether it ``is_stored``, and the first request it is ``created_by``."""
     (key,) = NATURAL_KEYS[table]
-    known = (
+    return (
         stack([ids_by_name(directory, table).select(key), creators.select(key, "seq")])
         .groupBy(key)
         .agg(F.bool_or(F.isnull("seq")).alias("is_stored"), F.min("seq").alias("created_by"))
     )
+
+
+def _reject_unknown(joined: DataFrame, needs_it: Column, reason: str) -> DataFrame:
     exists = F.coalesce(F.col("is_stored") | (F.col("created_by") < F.col("seq")), F.lit(False))
-    return (
-        join_hot_keys(requests, known, [key], "left")
-        .withColumn("reason", F.coalesce("reason", F.when(needs & ~exists, reason)))
-        .select(*requests.columns)
-    )
+    first_reason = F.coalesce("reason", F.when(needs_it & ~exists, reason))
+    return joined.withColumn("reason", first_reason).drop("is_stored", "created_by")
+
+
+def _require_contact(rows: DataFrame, directory: Directory, creators: DataFrame) -> DataFrame:
+    known = _first_known(directory, "contacts", creators.where(on_route(*CONTACT_ROUTES)))
+    needs_it = on_route(*_NEED_A_CONTACT)
+    joined = join_hot_keys(rows.where(needs_it), known, ["email"], "left")
+    return stack([rows.where(~needs_it), _reject_unknown(joined, needs_it, "unknown_contact")])
+
+
+def _require_state(rows: DataFrame, directory: Directory, creators: DataFrame) -> DataFrame:
+    one_row_per_code = _first_known(directory, "states", creators.where(on_route("post_state")))
+    joined = rows.join(F.broadcast(one_row_per_code), "state", "left")
+    return _reject_unknown(joined, _names_a_city(), "unknown_state")
 
 
 def judge_requests(
@@ -192,33 +188,24 @@ def judge_requests(
 ) -> DataFrame:
     """Decide on each request of the routes as if they were served by ascending ``seq``.
 
-    The result is written down. It has the columns of :func:`check_fields`, ``status``, and
-    ``reason``, which is null for accepted requests. Only rejected ones keep their ``body``.
+    The result has the columns of :func:`check_fields`, ``status``, and ``reason``, which is null
+    for accepted requests. Only rejected ones keep their ``body``.
     """
     requests = logged_once(log, routes, "seq", "received_at", "route", "param", "body")
-    checked = check_fields(requests, routes).withColumn("reason", rejection_on_sight())
-    needs_contact = [name for name in routes if name in ("post_address", "post_phone")]
-    needs_state = [name for name in routes if name in ("post_address", "post_city")]
-
-    judged = checked
-    if needs_contact or needs_state:
-        judged = checked = materialize(checked, "checked-requests")
-    if needs_contact:
-        creators = accepted(checked).where(on_route(*CONTACT_ROUTES))
-        judged = _require_parent(
-            judged, directory, "contacts", creators, on_route(*needs_contact), "unknown_contact"
-        )
-    if needs_state:
-        creators = accepted(checked).where(on_route("post_state"))
-        judged = _require_parent(
-            judged, directory, "states", creators, _names_a_city(), "unknown_state"
-        )
+    judged = check_fields(requests, routes).withColumn("reason", rejection_on_sight())
+
+    checks = {_require_contact: _NEED_A_CONTACT, _require_state: _NEED_A_STATE}
+    if needed := [check for check, users in checks.items() if set(users) & set(routes)]:
+        judged = materialize(judged, "checked-requests")
+        creators = accepted(judged)
+        for check in needed:
+            judged = check(judged, directory, creators)
 
     status = F.when(F.isnull("reason"), F.when(on_route("put_contact"), 200).otherwise(201))
     for reason, code in REJECTION_STATUS.items():
         status = status.when(F.col("reason") == reason, code)
     kept_body = F.when(F.isnotnull("reason"), F.col("body"))
-    return materialize(judged.withColumns({"status": status, "body": kept_body}), "judged-requests")
+    return judged.withColumns({"status": status, "body": kept_body})
 
 
 def accepted(judged: DataFrame) -> DataFrame:

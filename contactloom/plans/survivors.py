@@ -51,8 +51,10 @@ def ranked_row() -> Column:
 
 def department_candidates(cleaned: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per email and department, its ``dept_count`` and its ``best`` row."""
-    return cleaned.groupBy(*within, "email_key", "dept_key").agg(
-        F.count("*").alias("dept_count"), F.min(ranked_row()).alias("best")
+    # These aggregations sort by their keys, which is fastest with the most varied key in front.
+    ranked = cleaned.withColumn("ranked", ranked_row())
+    return ranked.groupBy("email_key", *within, "dept_key").agg(
+        F.count("*").alias("dept_count"), F.min("ranked").alias("best")
     )
 
 
@@ -64,7 +66,7 @@ def elect(candidates: DataFrame, source_rows: Column, within: Sequence[str] = ()
         "best",
         "dept_key",
     )
-    chosen = candidates.groupBy(*within, "email_key").agg(
+    chosen = candidates.groupBy("email_key", *within).agg(
         F.min(F.when(F.isnotnull("best"), preference)).alias("winner"),
         source_rows.alias("source_rows"),
     )

@@ -68,7 +68,7 @@ def register_flat_view(directory: Directory) -> DataFrame:
     """Offer the flat view to ``spark.sql`` under the name ``contacts_flat``, and return it."""
     flat = flat_contacts(directory)
     flat.createOrReplaceTempView(FLAT_VIEW)
-    return flat.sparkSession.table(FLAT_VIEW)
+    return flat
 
 
 def flat_with_main_phones(directory: Directory, *extra: str) -> DataFrame:

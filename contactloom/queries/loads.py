@@ -104,8 +104,8 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
             raise _PlannedStop(f"before writing {table}")
 
     with suppress(_PlannedStop):
-        ingest.resume_loads(tables, staged, (batches + 1) // 2, stop_in_time)
-    return ingest.resume_loads(open_tables(spark, tables.folder), staged).table("load_ledger")
+        ingest.resume_loads(tables, staged, max(batches // 2, 1), stop_in_time)
+    return ingest.read_ledger(ingest.resume_loads(open_tables(spark, tables.folder), staged))
 
 
 def backfill_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A load compiles more classes than the default cache holds, and a stream repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Beyond this size the JVM would interpret a generated method instead of compiling it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

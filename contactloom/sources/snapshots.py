@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ from contactloom.sources.filesystem import Location
 # An append rewrites the table whole once it is spread over this many folders.
 MAX_PARTS = 32
 
+# The folders that this process has written. No others are ever removed.
+_written_here: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -93,6 +97,7 @@ class Snapshot:
                 before_write(name)
             part = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
             to_write[name].write.parquet(f"{self.folder}/{part}")
+            _written_here.add(f"{self.folder}/{part}")
             return [*kept[name], part]
 
         written = run_together(self.spark, {name: partial(write_part, name) for name in to_write})
@@ -109,6 +114,24 @@ class Snapshot:
         _manifest(self.spark, self.folder, self.version + 1).create_text(json.dumps(manifest))
         return replace(self, version=self.version + 1)
 
+    def retire(self, keep: int) -> "Snapshot":
+        """Remove what only the version just before the newest ``keep`` ones still needs.
+
+        A job that publishes over and over calls this each time, so that its rewritten tables do not
+        pile up. Folders from other runs are left alone.
+        """
+        if keep < 1:
+            raise ValueError("the newest version must be kept")
+        if self.version > keep:
+            old, successor = (
+                set(chain(*_read_manifest(self.spark, self.folder, version)["parts"].values()))
+                for version in (self.version - keep, self.version - keep + 1)
+            )
+            for path in {f"{self.folder}/{part}" for part in old - successor} & _written_here:
+                Location(self.spark, path).remove()
+                _written_here.discard(path)
+        return self
+
     def _paths(self, name: str) -> list[str]:
         return [p if _is_elsewhere(p) else f"{self.folder}/{p}" for p in self.parts[name]]
 
@@ -121,7 +144,7 @@ def open_tables(spark: SparkSession, folder: str, create: bool = False) -> Snaps
     folder = str(Location(spark, folder))
     version = _newest_version(spark, folder)
     if version:
-        manifest = json.loads(_manifest(spark, folder, version).read_text())
+        manifest = _read_manifest(spark, folder, version)
         schemas = {name: StructType.fromJson(s) for name, s in manifest["schemas"].items()}
         return Snapshot(spark, folder, version, manifest["parts"], schemas, manifest["notes"])
 
@@ -147,6 +170,10 @@ def _manifest(spark: SparkSession, folder: str, version: int) -> Location:
     return Location(spark, f"{folder}/_versions/{version:08d}.json")
 
 
+def _read_manifest(spark: SparkSession, folder: str, version: int) -> dict[str, Any]:
+    return json.loads(_manifest(spark, folder, version).read_text())
+
+
 def _newest_version(spark: SparkSession, folder: str) -> int:
     """Versions have no gaps, so the newest is found by a few probes instead of a long listing."""
     newest, stride = 0, 1

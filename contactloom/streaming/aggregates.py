@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contactloom.operators.combine import stack
+from contactloom.operators.scratch import materialize
 from contactloom.operators.upsert import replace_rows
 from contactloom.plans.requests import (
     CONTACT_ROUTES,
@@ -85,7 +86,7 @@ def track_survivors(staged: DataFrame, folder: str, every: str | None = None) ->
     return publish_pieces(tallies, folder, "survivors", _reelect, every)
 
 
-def _reelect(snapshot: Snapshot, changed: DataFrame) -> None:
+def _reelect(snapshot: Snapshot, changed: DataFrame) -> Snapshot:
     """Let the departments that gained rows challenge the sitting survivors.
 
     A department without new rows cannot overtake a survivor that it has lost to before. The largest
@@ -98,5 +99,5 @@ def _reelect(snapshot: Snapshot, changed: DataFrame) -> None:
         .withColumn("department", F.coalesce("department", "dept_key"))
         .select("email_key", "dept_key", "dept_count", ranked_row().alias("best"))
     )
-    elected = elect(stack([changed, sitting]), all_rows)
-    snapshot.write({"survivors": replace_rows(current, elected, ["email_key"])}).publish()
+    elected = materialize(elect(stack([changed, sitting]), all_rows), "elected")
+    return snapshot.write({"survivors": replace_rows(current, elected, ["email_key"])}).publish()

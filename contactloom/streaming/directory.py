@@ -9,6 +9,7 @@ from contactloom.jobs.ingest import load_scan
 from contactloom.jobs.writes import apply_requests
 from contactloom.operators.combine import stack
 from contactloom.operators.ordering import join_as_of
+from contactloom.operators.scratch import materialize
 from contactloom.plans.requests import (
     CONTACT_ROUTES,
     WRITE_ROUTES,
@@ -26,8 +27,8 @@ from contactloom.streaming.pieces import not_yet_in, publish_pieces
 def ingest_uploads(uploads: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Load uploaded CSV files as they come. Refused files are recorded and stop nothing."""
 
-    def publish(snapshot: Snapshot, piece: DataFrame) -> None:
-        load_scan(snapshot, scan_uploads(piece))
+    def publish(snapshot: Snapshot, piece: DataFrame) -> Snapshot:
+        return load_scan(snapshot, scan_uploads(piece))
 
     return publish_pieces(uploads, folder, "uploads", publish, every)
 
@@ -35,10 +36,10 @@ def ingest_uploads(uploads: DataFrame, folder: str, every: str | None = None) ->
 def serve_writes(request_log: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Apply write requests as they come. ``served_requests`` keeps a repeat from acting again."""
 
-    def publish(snapshot: Snapshot, piece: DataFrame) -> None:
+    def publish(snapshot: Snapshot, piece: DataFrame) -> Snapshot:
         fresh = not_yet_in(snapshot, "served_requests", piece)
         served = {"served_requests": fresh.select("seq").distinct()}
-        apply_requests(snapshot.write(appended=served), fresh)
+        return apply_requests(snapshot.write(appended=served), fresh).snapshot
 
     writes = request_log.where(on_route(*WRITE_ROUTES))
     return publish_pieces(writes, folder, "writes", publish, every)
@@ -54,9 +55,9 @@ def answer_lookups(request_log: DataFrame, folder: str, every: str | None = None
     return publish_pieces(relevant, folder, "lookups", _answer_piece, every)
 
 
-def _answer_piece(snapshot: Snapshot, piece: DataFrame) -> None:
+def _answer_piece(snapshot: Snapshot, piece: DataFrame) -> Snapshot:
     judged = judge_requests(piece, snapshot.directory, CONTACT_ROUTES)
-    new_writes = accepted(judged).select("email", "seq", *CONTACT_VALUES)
+    new_writes = materialize(accepted(judged).select("email", "seq", *CONTACT_VALUES), "writes")
     writes = stack([new_writes, snapshot.table("latest_writes", or_empty=new_writes.schema)])
     stored = people(snapshot.directory).drop("contact_id")
 
@@ -74,4 +75,4 @@ def _answer_piece(snapshot: Snapshot, piece: DataFrame) -> None:
     )
     last = F.max_by(F.struct("seq", *CONTACT_VALUES), "seq").alias("last")
     latest = writes.groupBy("email").agg(last).select("email", "last.*")
-    snapshot.write({"latest_writes": latest}, {"lookup_answers": answers}).publish()
+    return snapshot.write({"latest_writes": latest}, {"lookup_answers": answers}).publish()

@@ -14,17 +14,20 @@ from contactloom.operators.scratch import scratch_path, scratch_scope
 from contactloom.operators.upsert import replace_rows
 from contactloom.sources.snapshots import Snapshot, open_tables
 
+# A reader has this many pieces' time to finish with the version that it opened.
+VERSIONS_KEPT = 10
+
 
 def publish_pieces(
     stream: DataFrame,
     folder: str,
     name: str,
-    publish: Callable[[Snapshot, DataFrame], object],
+    publish: Callable[[Snapshot, DataFrame], Snapshot],
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``publish`` with the newest tables of ``folder`` and each piece.
 
-    ``publish`` must publish once, from the snapshot that it is given. The query looks for input at
+    ``publish`` must publish once, from the given snapshot, and return the result. The query polls at
     the interval ``every``, such as ``"1 minute"``; without one it ends when the stream is drained.
     """
     spark = stream.sparkSession
@@ -39,7 +42,7 @@ def publish_pieces(
             snapshot = open_tables(spark, folder, create=True)
             if piece_no > snapshot.notes.get(progress, -1):
                 rows = spark.read.schema(piece.schema).parquet(path)
-                publish(snapshot.noting(**{progress: piece_no}), rows)
+                publish(snapshot.noting(**{progress: piece_no}), rows).retire(VERSIONS_KEPT)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -51,9 +54,9 @@ def keep_table(
 ) -> StreamingQuery:
     """Keep the current rows of a streaming aggregation published as ``table``."""
 
-    def publish(snapshot: Snapshot, changed: DataFrame) -> None:
+    def publish(snapshot: Snapshot, changed: DataFrame) -> Snapshot:
         current = replace_rows(snapshot.table(table, or_empty=changed.schema), changed, keys)
-        snapshot.write({table: current}).publish()
+        return snapshot.write({table: current}).publish()
 
     return publish_pieces(aggregate, folder, table, publish, every)
 

@@ -1,13 +1,45 @@
-"""Every query that can be stated in SQL returns exactly that, on the sample tables."""
+"""Every query runs on sample, awkward and empty tables, and returns what its SQL states."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from contactloom.queries.catalog import QUERIES
 from contactloom.queries.sql import stated_queries
+from tests.folders import awkward_tables, write_folder
 from tests.stated import assert_as_stated
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_returns_what_its_sql_states(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_as_stated(QUERIES[name](spark, data_dir), name, data_dir)
+def _check(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    if name in stated_queries():
+        assert_as_stated(result, name, data_dir)
+    else:
+        result.collect()
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, tmp_path_factory):
+    """The selected checks, started a few at a time because each one leaves most cores idle."""
+    folders = {
+        "sample": str(data_root / "sf0.01"),
+        "awkward": write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "empty": write_folder(tmp_path_factory.mktemp("empty")),
+    }
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(_check, spark, case["name"], folders[case["data"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_query(checks, name, data):
+    checks[name, data].result()
+
+
+def test_every_statement_belongs_to_a_query():
+    assert set(stated_queries()) <= set(QUERIES)
