@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contactloom.jobs.publishing import Tables, publish_merge
-from contactloom.model import FLAT_FIELDS, TABLES, with_parents
+from contactloom.model import FLAT_FIELDS, with_parents
 from contactloom.operators.combine import stack
 from contactloom.operators.scratch import scratch_scope
 from contactloom.plans.loads import Load, file_verdicts, prepare_load, quarantine
@@ -48,8 +48,7 @@ def load_staged(snapshot: Snapshot, staged: DataFrame, mode: Mode = Mode.UPSERT)
     """
     with scratch_scope(snapshot.spark):
         load = prepare_load(staged)
-        reports = {"load_report": load.batches, "load_duplicates": top_duplicates(staged)}
-        return _publish_load(snapshot, load, mode, reports=reports)
+        return _publish_load(snapshot, load, mode, _diagnostics(load))
 
 
 def load_csv(snapshot: Snapshot, path: str, mode: Mode = Mode.UPSERT) -> Snapshot:
@@ -63,7 +62,7 @@ def load_scan(snapshot: Snapshot, scan: CsvScan, mode: Mode = Mode.UPSERT) -> Sn
     with scratch_scope(snapshot.spark):
         load = prepare_load(scan.as_batches())
         logs = {"file_verdicts": file_verdicts(scan.files, load)}
-        return _publish_load(snapshot, load, mode, logs=logs)
+        return _publish_load(snapshot, load, mode, _diagnostics(load), logs)
 
 
 def backfill(snapshot: Snapshot, staged: DataFrame) -> Snapshot:
@@ -74,8 +73,7 @@ def backfill(snapshot: Snapshot, staged: DataFrame) -> Snapshot:
     usable, set_aside = quarantine(staged)
     with scratch_scope(snapshot.spark):
         load = prepare_load(usable.withColumn("batch_no", F.lit(1).cast("long")))
-        reports = {"quarantine": set_aside}
-        return _publish_load(snapshot.emptied(), load, Mode.UPSERT, reports=reports)
+        return _publish_load(snapshot.emptied(), load, Mode.UPSERT, {"quarantine": set_aside})
 
 
 def load_tables(
@@ -86,12 +84,12 @@ def load_tables(
     return publish_merge(snapshot, merge), merge
 
 
+def _diagnostics(load: Load) -> Tables:
+    return {"load_report": load.batches, "load_duplicates": top_duplicates(load.staged)}
+
+
 def _publish_load(
-    snapshot: Snapshot,
-    load: Load,
-    mode: Mode,
-    reports: Tables | None = None,
-    logs: Tables | None = None,
+    snapshot: Snapshot, load: Load, mode: Mode, reports: Tables, logs: Tables | None = None
 ) -> Snapshot:
     is_refused = F.col("status") == "refused"
     totals = load.batches.agg(

@@ -6,21 +6,24 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from contactloom.model import TABLES, children_of
-from contactloom.operators.constraints import require_valid
+from contactloom.operators.constraints import require_references, require_valid
 from contactloom.plans.merge import INSERT_ONLY, Merge
-from contactloom.sources.snapshots import Snapshot
+from contactloom.sources.filesystem import Location
+from contactloom.sources.snapshots import Snapshot, open_tables
 
 log = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
 
-def check_and_publish(draft: Snapshot, checked: Iterable[str]) -> Snapshot:
+def check_and_publish(
+    draft: Snapshot, checked: Iterable[str], check: Callable[..., dict[str, int]] = require_valid
+) -> Snapshot:
     """Publish written tables if they keep their constraints, and note their ``row_counts``.
 
     The check reads the files themselves, so it covers exactly what readers would get.
     """
-    counts = require_valid(draft.directory.read, [TABLES[name] for name in checked])
+    counts = check(draft.directory.read, [TABLES[name] for name in checked])
     published = draft.noting(row_counts={**draft.notes.get("row_counts", {}), **counts}).publish()
     log.info("published version %d of %s with rows %s", published.version, draft.folder, counts)
     return published
@@ -51,17 +54,21 @@ def publish_reduced(
 ) -> Snapshot:
     """Publish tables that have lost rows.
 
-    Every table that refers to one of them is checked too, and the ids in use so far are noted so
-    that none of them is given to a new row.
+    Every reference to or from one of them is checked, and the ids in use so far are noted so that
+    none of them is given to a new row.
     """
     parents = [name for name in tables if children_of(name)]
     checked = {*tables, *(child.name for name in parents for child, _ in children_of(name))}
     used_ids = {**snapshot.directory.used_ids, **snapshot.directory.highest_ids(parents)}
     draft = snapshot.write({**tables, **(reports or {})}, logs).noting(used_ids=used_ids)
-    return check_and_publish(draft, [name for name in TABLES if name in checked])
+    return check_and_publish(draft, sorted(checked), require_references)
 
 
 def copy_tables(snapshot: Snapshot, folder: str) -> Snapshot:
-    """Write a checked, self-contained copy of the eight tables to a new folder."""
-    draft = snapshot.branch(folder).write({name: snapshot.table(name) for name in TABLES})
-    return check_and_publish(draft, TABLES)
+    """Write a checked copy of the eight tables to a new folder, with each membership once."""
+    if Location(snapshot.spark, folder).exists():
+        raise FileExistsError(f"{folder} already exists")
+    tables = {name: snapshot.table(name) for name in TABLES}
+    tables["memberships"] = tables["memberships"].distinct()
+    draft = open_tables(snapshot.spark, folder, create=True).write(tables)
+    return check_and_publish(draft.noting(used_ids=snapshot.directory.used_ids), TABLES)

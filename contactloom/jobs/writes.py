@@ -14,7 +14,7 @@ from contactloom.plans.merge import Merge
 from contactloom.plans.requests import (
     CONTACT_ROUTES,
     WRITE_ROUTES,
-    judge_requests,
+    decide_requests,
     rejected,
     request_changes,
     with_natural_keys,
@@ -28,7 +28,7 @@ class AppliedRequests:
     """The published tables, the verdict on every request, and the merge that led there."""
 
     snapshot: Snapshot
-    judged: DataFrame
+    decided: DataFrame
     merge: Merge
 
     def answers(self, table: str) -> DataFrame:
@@ -37,7 +37,7 @@ class AppliedRequests:
         ``created`` is true for the one request that made the row.
         """
         ids = self.merge.ids(table)
-        answered = with_natural_keys(self.judged).join(ids, NATURAL_KEYS[table], "left")
+        answered = with_natural_keys(self.decided).join(ids, NATURAL_KEYS[table], "left")
         return answered.withColumn("created", F.col("added_in").eqNullSafe(F.col("seq")))
 
 
@@ -48,10 +48,10 @@ def apply_requests(
 
     Those that fail are added to the table ``rejected_requests``, with their reasons.
     """
-    judged = materialize(judge_requests(request_log, snapshot.directory, routes), "requests")
-    merge = Merge(snapshot.directory, request_changes(judged, routes))
-    published = publish_merge(snapshot, merge, logs={"rejected_requests": rejected(judged)})
-    return AppliedRequests(published, judged, merge)
+    decided = materialize(decide_requests(request_log, snapshot.directory, routes), "requests")
+    merge = Merge(snapshot.directory, request_changes(decided, routes))
+    published = publish_merge(snapshot, merge, logs={"rejected_requests": rejected(decided)})
+    return AppliedRequests(published, decided, merge)
 
 
 def apply_in_time_order(
@@ -62,11 +62,11 @@ def apply_in_time_order(
     The merge's steps are structs of ``at``, ``writer`` and ``no``, so on equal times a load comes
     before a request, and then the lower number.
     """
-    judged = judge_requests(request_log, snapshot.directory, CONTACT_ROUTES)
-    judged = materialize(judged, "requests")
+    decided = decide_requests(request_log, snapshot.directory, CONTACT_ROUTES)
+    decided = materialize(decided, "requests")
     by_writer = {
         "load": prepare_load(staged).changes(["contacts"])["contacts"],
-        "request": request_changes(judged, CONTACT_ROUTES)["contacts"],
+        "request": request_changes(decided, CONTACT_ROUTES)["contacts"],
     }
     at, no = F.col("written_at").alias("at"), F.col("step").alias("no")
     writes = stack(
@@ -79,4 +79,4 @@ def apply_in_time_order(
         "contacts": writes,
     }
     merge = Merge(snapshot.directory, changes)
-    return publish_merge(snapshot, merge, logs={"rejected_requests": rejected(judged)}), merge
+    return publish_merge(snapshot, merge, logs={"rejected_requests": rejected(decided)}), merge

@@ -1,12 +1,13 @@
 """Duplicates that exact keys let in: the same person or company under another spelling."""
 
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.text import digits, fold_case, letters_and_digits
-from contactloom.model import PHONE_KINDS, Directory, children_of
+from contactloom.model import CONTACTS, PHONE_KINDS, Directory, children_of
 from contactloom.operators.combine import join_hot_keys, stack
 from contactloom.operators.components import connected_components, edges_from_shared_keys
 from contactloom.operators.scratch import materialize
@@ -111,7 +112,7 @@ def collapse_report(before: Directory, after: Directory, keepers: DataFrame) ->
         .groupBy("contact_id")
         .agg(F.max(principal).alias("principal_phone"), F.count("*").alias("phone_count"))
     )
-    memberships = after["memberships"].groupBy("contact_id").count()
+    memberships = after["memberships"].distinct().groupBy("contact_id").count()
     return (
         after["contacts"]
         .select("contact_id", "email")
@@ -142,3 +143,42 @@ def similar_company_names(
     names = directory["companies"].withColumn("name", letters_and_digits("name"))
     pairs = pairs_by_trigram_overlap(names, "company_id", "name", threshold)
     return pairs.toDF("company_id_a", "company_id_b", "similarity")
+
+
+def company_respellings(directory: Directory) -> DataFrame:
+    """Each company that is another's name with other case, spacing or punctuation.
+
+    ``kept_id`` is the spelling with the most contacts, and then the lowest id. Names that merely
+    resemble each other are left for a person to review, with :func:`similar_company_names`.
+    """
+    staff = directory["contacts"].groupBy("company_id").agg(F.count("*").alias("contacts"))
+    spellings = (
+        directory["companies"]
+        .join(staff, "company_id", "left")
+        .fillna({"contacts": 0})
+        .withColumn("plain", letters_and_digits("name"))
+        .where(F.col("plain") != "")
+    )
+    first = F.min(F.struct(-F.col("contacts"), "company_id", "name"))
+    kept = spellings.groupBy("plain").agg(
+        first["company_id"].alias("kept_id"), first["name"].alias("kept_name")
+    )
+    respelled = join_hot_keys(spellings, kept, ["plain"]).where("company_id != kept_id")
+    return respelled.select("company_id", "name", "kept_id", "kept_name", "contacts")
+
+
+def collapse_companies(
+    directory: Directory, respellings: DataFrame, at: datetime
+) -> dict[str, DataFrame]:
+    """The companies without respellings, and the contacts moved and stamped with ``at``."""
+    moved = directory["contacts"].join(respellings, "company_id", "left")
+    moved = moved.withColumns(
+        {
+            "company_id": F.coalesce("kept_id", "company_id"),
+            "updated_at": F.when(F.isnotnull("kept_id"), at).otherwise(F.col("updated_at")),
+        }
+    )
+    return {
+        "companies": directory["companies"].join(respellings, "company_id", "left_anti"),
+        "contacts": moved.select(*CONTACTS.columns),
+    }

@@ -71,8 +71,8 @@ def suggest(rows: DataFrame, label: str, clues: DataFrame) -> DataFrame:
         F.sum("count"), _most_frequent_label(), F.max("count")
     ).first()
     if not total:
-        nothing = F.lit(None).cast(rows.schema[label].dataType)
-        return rows.withColumns({f"predicted_{label}": nothing, "confidence": nothing.cast("double")})
+        types = {f"predicted_{label}": rows.schema[label].dataType, "confidence": "double"}
+        return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
 
     priors = label_counts.select("label", (F.col("count") / total).alias("prior"))
     votes = join_hot_keys(clues, _learn_votes(train, clues, priors), ["kind", "value"])

@@ -5,19 +5,20 @@ most of them, without seeing any email, and measured on the rest.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.text import null_if_empty
 from contactloom.matching.imputation import split_by
 from contactloom.matching.profiles import (
     FIELDS_WITHOUT_EMAIL,
+    Model,
     blocks,
     compare,
     count_patterns,
+    likely_pairs,
     staged_profile,
     stored_profiles,
-    sum_of_weights,
 )
 from contactloom.model import Directory
 from contactloom.operators.combine import stack
@@ -63,11 +64,10 @@ def match_rows(staged: DataFrame, directory: Directory) -> DataFrame:
 
     truths = with_id(contacts, "true_id").selectExpr("contact_id AS true_contact_id", "true_id")
     examples = with_id(rows.where("split = 'train'"), "id_a").join(truths, "true_contact_id")
-    score = _learn_score(examples.select("id_a", "true_id").distinct().join(pairs, "id_a"))
+    model = _learn(examples.select("id_a", "true_id").distinct().join(pairs, "id_a"))
 
     best = (
-        pairs.withColumn("score", score)
-        .where(F.col("score") > MIN_SCORE)
+        likely_pairs(pairs, FIELDS_WITHOUT_EMAIL, model, above=MIN_SCORE)
         .join(profiles.selectExpr("profile_id AS id_b", "contact_id"), "id_b")
         .groupBy("id_a")
         .agg(
@@ -96,22 +96,24 @@ def _labelled_rows(staged: DataFrame, directory: Directory) -> DataFrame:
     return materialize(labelled.select(*_SHOWN, staged_profile(FIELDS_WITHOUT_EMAIL)), "labelled")
 
 
-def _learn_score(examples: DataFrame) -> Column:
+def _learn(examples: DataFrame) -> Model:
     """Fit a ridge logistic regression to the counts of patterns, by Newton's method."""
     is_true = F.col("id_b") == F.col("true_id")
-    one_hot, tried, right = count_patterns(
+    features, tried, right = count_patterns(
         examples, FIELDS_WITHOUT_EMAIL, F.count("*"), F.count_if(is_true)
     )
-    shape = one_hot.shape[1:]
-    features = one_hot.reshape(-1, np.prod(shape))
     weights = np.zeros(features.shape[1])
+
+    def model(patterns: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-patterns @ weights))
+
     for _ in range(_NEWTON_STEPS):
-        chance = 1 / (1 + np.exp(-features @ weights))
+        chance = model(features)
         slope = features.T @ (right - tried * chance) - weights
         curvature = features.T * (tried * chance * (1 - chance)) @ features + np.eye(len(weights))
         step = np.linalg.solve(curvature, slope)
         weights += step / max(1, np.abs(step).max())
-    return F.round(1 / (1 + F.exp(-sum_of_weights(weights.reshape(shape)))), 6)
+    return model
 
 
 def held_out_shares(matches: DataFrame) -> dict[str, float | None]:

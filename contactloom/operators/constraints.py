@@ -78,13 +78,13 @@ class ConstraintError(ValueError):
 
 @dataclass(frozen=True)
 class _Claim:
-    """What a rule asks of a row: to own, or to find an owner of, the value of ``key`` in ``space``."""
+    """What a rule asks of a row: to own, or to find the owner of, its ``key`` in ``space``."""
 
     kind: str
     rule: str
     space: str
     key: Sequence[str] = ()
-    only_if: Column | None = None
+    only_if: Column | None = field(default=None, compare=False)
 
     @property
     def space_code(self) -> int:
@@ -104,6 +104,9 @@ class _Claim:
         return F.when(reduce(and_, map(F.isnotnull, self.key)), claim)
 
 
+_ClaimsOf = Callable[[Table], list[_Claim]]
+
+
 def _space(table: Table, key: Sequence[str]) -> str:
     return f"{table.name}({', '.join(key)})"
 
@@ -112,14 +115,18 @@ def _ownership(table: Table, key: Sequence[str]) -> _Claim:
     return _Claim("repeated_key", f"{_space(table, key)} is unique", _space(table, key), key)
 
 
-def _all_claims(table: Table) -> list[_Claim]:
-    """A bad value claims a key that no row owns, so that it shows in the same tally."""
-    claims = [_ownership(table, key) for key in table.unique_keys]
+def _reference_claims(table: Table) -> list[_Claim]:
+    claims = []
     for reference in table.references:
         key = [reference.column]
         rule = f"{table.name}.{reference.column} refers to {reference.parent.name}"
         claims.append(_Claim("orphan", rule, _space(reference.parent, key), key))
+    return claims
 
+
+def _all_claims(table: Table) -> list[_Claim]:
+    """A bad value claims a key that no row owns, so that it shows in the same tally."""
+    claims = [_ownership(table, key) for key in table.unique_keys] + _reference_claims(table)
     required = (column.name for column in table.schema if not column.nullable)
     bad_values = {f"{table.name}.{name} is required": F.isnull(name) for name in required}
     for name, pattern in table.patterns.items():
@@ -134,24 +141,25 @@ def _one_row_per_claim(
     return read(table.name).select(*kept, F.inline(made)).where(F.isnotnull("kind"))
 
 
-def _tally(read: TableReader, tables: Sequence[Table]) -> DataFrame:
-    """Count the owners of every key claimed by the tables. Other parents only lend their ids."""
-    claims = {
-        parent.name: (parent, [_ownership(parent, [parent.id_column])])
-        for table in tables
-        for parent in (reference.parent for reference in table.references)
-    }
-    claims.update({table.name: (table, _all_claims(table)) for table in tables})
+def _tally(read: TableReader, tables: Sequence[Table], claims_of: _ClaimsOf) -> DataFrame:
+    """Count the owners of every key that the tables claim. Their parents always lend their ids."""
+    claims = {table.name: (table, claims_of(table)) for table in tables}
+    for parent in (reference.parent for table in tables for reference in table.references):
+        _, made = claims.setdefault(parent.name, (parent, []))
+        if (owns_id := _ownership(parent, parent.unique_keys[0])) not in made:
+            made.append(owns_id)
     claimed = stack(_one_row_per_claim(read, table, made) for table, made in claims.values())
     owners = F.count_if(F.col("kind") == "repeated_key")
     return claimed.groupBy(*_CLAIMED_KEY).agg(owners.alias("owners"))
 
 
-def require_valid(read: TableReader, tables: Sequence[Table]) -> dict[str, int]:
-    """Return the tables' row counts, or raise :class:`ConstraintError` if they are damaged."""
+def _require(read: TableReader, tables: Sequence[Table], claims_of: _ClaimsOf) -> dict[str, int]:
+    def headcount(table: Table) -> _Claim:
+        return _Claim("repeated_key", "", table.name, only_if=F.lit(True))
+
     owners = F.col("owners")
     one_row_per_space = (
-        _tally(read, tables)
+        _tally(read, tables, lambda table: [headcount(table), *claims_of(table)])
         .groupBy("space")
         .agg(F.sum(owners), F.count_if(owners > 1), F.count_if(owners == 0))
         .collect()
@@ -160,7 +168,7 @@ def require_valid(read: TableReader, tables: Sequence[Table]) -> dict[str, int]:
         Counter({row.space: row[place] for row in one_row_per_space}) for place in (1, 2, 3)
     )
     problems = set()
-    for claim in (claim for table in tables for claim in _all_claims(table)):
+    for claim in (claim for table in tables for claim in claims_of(table)):
         if keys := repeated[claim.space_code]:
             problems.add(f"repeated keys in {claim.space}: {keys}")
         if keys := unowned[claim.space_code]:
@@ -168,7 +176,17 @@ def require_valid(read: TableReader, tables: Sequence[Table]) -> dict[str, int]:
             problems.add(f"broken rule: {claim.rule}" if claim.kind == "bad_value" else missing)
     if problems:
         raise ConstraintError("; ".join(sorted(problems)))
-    return {t.name: owned[_ownership(t, t.unique_keys[0]).space_code] for t in tables}
+    return {table.name: owned[headcount(table).space_code] for table in tables}
+
+
+def require_valid(read: TableReader, tables: Sequence[Table]) -> dict[str, int]:
+    """Return the tables' row counts, or raise :class:`ConstraintError` if they are damaged."""
+    return _require(read, tables, _all_claims)
+
+
+def require_references(read: TableReader, tables: Sequence[Table]) -> dict[str, int]:
+    """Like :func:`require_valid`, but only for references: all that removing rows can break."""
+    return _require(read, tables, _reference_claims)
 
 
 def offending_rows(read: TableReader, tables: Sequence[Table]) -> DataFrame:
@@ -178,7 +196,7 @@ def offending_rows(read: TableReader, tables: Sequence[Table]) -> DataFrame:
     JSON; and ``copies``, the number of rows that are identical to it.
     """
     claimed_key = F.struct(*_CLAIMED_KEY).alias("claimed_key")
-    broken = _tally(read, tables).where(F.col("owners") != 1).select(claimed_key)
+    broken = _tally(read, tables, _all_claims).where(F.col("owners") != 1).select(claimed_key)
     broken = materialize(broken, "broken-keys")
     if broken.isEmpty():
         # Telling the optimizer so spares sound tables a second scan.

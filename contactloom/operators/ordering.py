@@ -38,16 +38,18 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return sliced.select(*rows.columns, (F.col("_tick") + shift).alias(name))
 
 
-def join_as_of(probes: DataFrame, events: DataFrame, key: str, order: str, name: str) -> DataFrame:
+def join_as_of(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], order: str, name: str
+) -> DataFrame:
     """Give every probe the last event of its key that precedes it, as the struct column ``name``.
 
     The struct is null if there is no such event. An event needs a key; with a null ``order`` it
     precedes everything. Two events of a key that share an ``order`` must be equal.
     """
     event = F.col(name)
-    timeline = stack([probes, events.select(key, order, F.struct("*").alias(name))])
+    timeline = stack([probes, events.select(*keys, order, F.struct("*").alias(name))])
     sliced = _sorted_slices(
-        timeline.withColumn("_is_event", event.isNotNull()), [key, order, "_is_event"]
+        timeline.withColumn("_is_event", event.isNotNull()), [*keys, order, "_is_event"]
     )
 
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -56,8 +58,9 @@ def join_as_of(probes: DataFrame, events: DataFrame, key: str, order: str, name:
         .agg(F.max_by(event, F.when(F.col("_is_event"), F.col("_tick"))).alias(name))
         .select("_slice", F.last(event, ignorenulls=True).over(earlier_slices).alias("_carried"))
     )
-    within_slice = Window.partitionBy("_slice", key).orderBy("_tick")
-    carried = F.when(F.col("_carried")[key] == F.col(key), F.col("_carried"))
+    within_slice = Window.partitionBy("_slice", *keys).orderBy("_tick")
+    carried_keys = F.struct(*(f"_carried.{key}" for key in keys))
+    carried = F.when(carried_keys == F.struct(*keys), F.col("_carried"))
     return (
         sliced.withColumn(name, F.last(event, ignorenulls=True).over(within_slice))
         .where(~F.col("_is_event"))

@@ -55,7 +55,7 @@ def pairs_within_one_edit(
 def pairs_by_trigram_overlap(
     rows: DataFrame, id_column: str, text: str, threshold: Fraction
 ) -> DataFrame:
-    """All pairs whose sets of character trigrams have a Jaccard similarity of ``threshold`` or more.
+    """All pairs whose sets of trigrams have a Jaccard similarity of at least ``threshold``.
 
     Returns ``id_a`` below ``id_b``, and ``similarity``. A text without trigrams matches nothing.
     """
@@ -169,7 +169,7 @@ def _width(larger_size: Column, threshold: Fraction) -> Column:
     may_skip = _floor_times(larger_size, 1 - threshold)
     width = F.lit(1)
     for wider in range(2, _MAX_SIGNATURE_WIDTH + 1):
-        too_many = next(skips for skips in count() if comb(skips + wider, wider) > _SIGNATURE_BUDGET)
+        too_many = next(n for n in count() if comb(n + wider, wider) > _SIGNATURE_BUDGET)
         width = F.when(may_skip < too_many, wider).otherwise(width)
     return F.least(width, larger_size - may_skip)
 

@@ -1,8 +1,8 @@
 """Deleting rows, with the consequences that each reference declares.
 
 A wish to delete is a non-null id in the column named after a table's id. Rows are only marked here,
-as ``deleted``, ``cleared`` (a reference was nulled) or ``refused``, so that the remaining tables and
-every report follow from one plan.
+as ``deleted``, ``cleared`` (a reference was nulled) or ``refused``, so that the remaining tables
+and every report follow from one plan.
 """
 
 from collections.abc import Collection
@@ -89,7 +89,7 @@ class Deletion:
         children = {child.name: reference.on_delete for child, reference in children_of(table)}
         blockers = [name for name, action in children.items() if action is OnDelete.RESTRICT]
         if blockers:
-            self.verdicts[table] = self._judge(table, ids, blockers)
+            self.verdicts[table] = self._decide(table, ids, blockers)
             fates = self.verdicts[table].drop("blocking_rows")
         else:
             fates = ids.withColumn("outcome", F.lit("deleted"))
@@ -112,7 +112,7 @@ class Deletion:
             joined = join_hot_keys(self._rows(name), fates, [column], "left")
             self.marked[name] = joined.withColumns(effect).drop("outcome")
 
-    def _judge(self, table: str, ids: DataFrame, blockers: list[str]) -> DataFrame:
+    def _decide(self, table: str, ids: DataFrame, blockers: list[str]) -> DataFrame:
         column = TABLES[table].id_column
         holders = stack(self.remaining(name).select(column) for name in blockers)
         blocking = holders.groupBy(column).agg(F.count("*").alias("blocking_rows"))
@@ -122,9 +122,9 @@ class Deletion:
             .when(F.col("blocking_rows") > 0, "refused")
             .otherwise("deleted")
         )
-        judged = ids.join(stored, column, "left").join(blocking, column, "left").fillna(0)
+        decided = ids.join(stored, column, "left").join(blocking, column, "left").fillna(0)
         return materialize(
-            judged.select(column, outcome.alias("outcome"), "blocking_rows"), "verdicts"
+            decided.select(column, outcome.alias("outcome"), "blocking_rows"), "verdicts"
         )
 
 

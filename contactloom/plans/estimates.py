@@ -13,7 +13,7 @@ SKETCH_BITS = 14
 
 
 def distinct_estimates(staged: DataFrame) -> DataFrame:
-    """Per batch, and over all batches (null ``batch_no``), how many different values fields have."""
+    """How many different values fields have: per batch, and over all (null ``batch_no``)."""
     values = {name: F.trim(name) for name in ("company_name", "city", "department")}
     value = null_if_empty("value")
     per_batch = (
@@ -35,7 +35,8 @@ def frequent_values(staged: DataFrame, share: float = 0.01) -> DataFrame:
     it. So every such value is found, and none that holds less than half as much.
     """
     fields = ("email", "phone1", "phone2", "company_name")
-    top = F.call_function("approx_top_k", "value", F.lit(round(2 / share)), F.lit(round(40 / share)))
+    reported, tracked = round(2 / share), round(40 / share)
+    top = F.call_function("approx_top_k", "value", F.lit(reported), F.lit(tracked))
     return (
         field_values(staged, {name: fold_case(F.trim(name)) for name in fields})
         .where(F.col("value") != "")

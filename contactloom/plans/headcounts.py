@@ -38,14 +38,15 @@ def by_location(directory: Directory) -> DataFrame:
 
 def by_department(directory: Directory) -> DataFrame:
     """Per company and department: its primary staff, its members, and how the two differ."""
-    memberships_held = directory["memberships"].groupBy("contact_id").agg(F.count("*").alias("held"))
+    has_several = (F.min("department_id") < F.max("department_id")).alias("has_several")
+    memberships_held = directory["memberships"].groupBy("contact_id").agg(has_several)
     employed = directory["contacts"].select("contact_id", "company_id")
     is_primary, is_member = F.col("is_primary"), F.col("is_member")
     counts = {
         "primary_count": is_primary,
         "member_count": is_member,
         "primary_only": is_primary & ~is_member,
-        "shared_members": is_member & (F.col("held") > 1),
+        "shared_members": is_member & F.col("has_several"),
     }
     counted = (
         views.affiliations(directory)

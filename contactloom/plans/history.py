@@ -1,4 +1,4 @@
-"""What loads do to each contact over time, which the overwritten tables no longer show.
+"""How the directory changes over time, which its overwritten tables no longer show.
 
 An email has at most one survivor per batch, so the windows here are as long as the series of
 batches, however often the email was staged.
@@ -7,9 +7,11 @@ batches, however often the email was staged.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from contactloom.functions.json_text import json_object
 from contactloom.functions.text import names_where
-from contactloom.model import Directory
+from contactloom.model import TABLES, Directory
 from contactloom.operators.combine import stack
+from contactloom.operators.constraints import Table
 from contactloom.plans.loads import Load
 from contactloom.plans.views import CONTACT_VALUES, LOCATION_COLUMNS, flat_contacts
 
@@ -59,3 +61,48 @@ def contact_versions(load: Load, directory: Directory) -> DataFrame:
             F.lead("written_at").over(_in_load_order()).alias("valid_to"),
         )
     )
+
+
+def reverted_contacts(load: Load, directory: Directory) -> DataFrame:
+    """The writes that put a contact back to a version it had left: the mark of an outdated list.
+
+    ``restored_version`` is the latest earlier version with the same values.
+    """
+    same_values = Window.partitionBy("email", *TRACKED).orderBy("version_no")
+    return (
+        contact_versions(load, directory)
+        .select(
+            "email",
+            "version_no",
+            F.lag("version_no").over(same_values).alias("restored_version"),
+            F.lag("valid_to").over(same_values).alias("outdated_since"),
+            F.col("valid_from").alias("reverted_at"),
+        )
+        .where(F.isnotnull("restored_version"))
+    )
+
+
+def table_differences(before: Directory, after: Directory) -> DataFrame:
+    """Every row that differs between two versions of the tables, for systems that mirror them.
+
+    ``change_type`` is insert, update or delete; ``old_row`` and ``new_row`` are JSON, or null.
+    """
+    old, new = F.col("old"), F.col("new")
+    change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+
+    def differences(table: Table) -> DataFrame:
+        key, whole = list(table.unique_keys[0]), F.struct(*table.columns)
+        return (
+            before[table.name]
+            .select(*key, whole.alias("old"))
+            .join(after[table.name].select(*key, whole.alias("new")), key, "full")
+            .where(~old.eqNullSafe(new))
+            .select(
+                F.lit(table.name).alias("table_name"),
+                change_type.alias("change_type"),
+                json_object(old).alias("old_row"),
+                json_object(new).alias("new_row"),
+            )
+        )
+
+    return stack(map(differences, TABLES.values()))

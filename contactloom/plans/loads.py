@@ -1,7 +1,7 @@
 """From staged batches to changes.
 
 A batch is refused whole if one of its survivors has a null first or last name. Whether that is so
-does not depend on other batches or on the stored tables, so all batches are judged at once.
+does not depend on other batches or on the stored tables, so all batches are decided at once.
 """
 
 from collections.abc import Iterable
@@ -121,9 +121,9 @@ def prepare_load(staged: DataFrame) -> Load:
 
 def file_verdicts(files: DataFrame, load: Load) -> DataFrame:
     """Per scanned file, its ``verdict`` (``ok`` or why not), ``records`` and ``survivors``."""
-    judged = load.batches.select(F.col("batch_no").alias("file_id"), "status", "survivors")
+    decided = load.batches.select(F.col("batch_no").alias("file_id"), "status", "survivors")
     by_content = F.when(F.col("status") == "refused", "null_name").otherwise("ok")
-    return files.join(judged, "file_id", "left").select(
+    return files.join(decided, "file_id", "left").select(
         "file_id",
         "file_name",
         F.coalesce("problem", by_content).alias("verdict"),

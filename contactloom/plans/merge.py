@@ -28,13 +28,13 @@ from contactloom.functions.text import fold_case
 from contactloom.model import TABLES, Directory
 from contactloom.operators.combine import join_hot_keys, stack
 from contactloom.operators.concurrency import run_together
-from contactloom.operators.upsert import absent_keys, assign_ids, last_writes, overwrite
+from contactloom.operators.upsert import assign_ids, last_writes, overwrite
 from contactloom.plans.views import NATURAL_KEYS, ids_by_name
 
 Changes = Mapping[str, DataFrame]
 
 # Tables whose stored rows no change can alter, so that only the new rows need writing.
-INSERT_ONLY = frozenset({"cities", "companies", "departments", "memberships"})
+INSERT_ONLY = frozenset({"cities", "companies", "departments"})
 
 
 class Merge:
@@ -91,12 +91,13 @@ class Merge:
 
     def _states(self) -> DataFrame:
         renames = last_writes(self.changes["states"].where(F.isnotnull("name")), ["state"])
+        renames = renames.selectExpr("state AS code", "name AS given", "written_in")
         new = self._new_ids["states"].select(
             "state_id", F.col("state").alias("code"), F.col("state").alias("name"), "added_in"
         )
         return (
             stack([self.stored["states"], new])
-            .join(renames.selectExpr("state AS code", "name AS given", "written_in"), "code", "left")
+            .join(renames, "code", "left")
             .withColumn("name", F.coalesce("given", "name"))
             .select("state_id", "code", "name", "added_in", "written_in")
         )
@@ -135,5 +136,7 @@ class Merge:
         exists_by_then = F.isnull("added_in") | (F.col("added_in") <= F.col("step"))
         listed = self._with_id(self.changes["memberships"].distinct(), "departments")
         reached = join_hot_keys(listed, contacts, ["email_key"]).where(exists_by_then)
-        stored = self.stored["memberships"]
-        return stack([stored, absent_keys(stored, reached, ["contact_id", "department_id"])])
+        # Memberships are a set, so a pair that was stored twice comes out once.
+        first_step = F.when(~F.bool_or(F.isnull("step")), F.min("step"))
+        pairs = stack([self.stored["memberships"], reached]).groupBy("contact_id", "department_id")
+        return pairs.agg(first_step.alias("added_in"))

@@ -15,6 +15,7 @@ from contactloom.functions.text import (
 )
 from contactloom.model import FLAT_FIELDS, TABLES, Directory, children_of
 from contactloom.operators.combine import join_hot_keys, stack
+from contactloom.operators.scratch import materialize
 from contactloom.plans.loads import unusable_rules
 from contactloom.plans.survivors import clean_rows, pick_survivors
 from contactloom.plans.views import ids_by_name
@@ -35,7 +36,7 @@ def duplicate_emails(staged: DataFrame) -> DataFrame:
 
 
 def top_duplicates(staged: DataFrame, top: int = TOP_DUPLICATES) -> DataFrame:
-    """The most repeated emails of each batch. Every task keeps only its own top before shuffling."""
+    """The most repeated emails of each batch. Every task passes on only its own top."""
     by_size = Window.partitionBy("batch_no").orderBy(F.desc("row_count"), F.asc_nulls_last("email"))
     return (
         duplicate_emails(staged)
@@ -44,12 +45,32 @@ def top_duplicates(staged: DataFrame, top: int = TOP_DUPLICATES) -> DataFrame:
     )
 
 
+def department_frequency(staged: DataFrame) -> DataFrame:
+    """Every cleaned row with ``dept_count``, the votes that its department has for its email."""
+    cleaned = clean_rows(staged).withColumn("ballot", F.struct("email_key", "batch_no", "dept_key"))
+    votes = cleaned.groupBy("ballot").agg(F.count("*").alias("dept_count"))
+    return join_hot_keys(cleaned, votes, ["ballot"]).drop("ballot")
+
+
+def resent_files(uploads: DataFrame) -> DataFrame:
+    """The uploads whose text was delivered before, and would overwrite newer values if loaded."""
+    files = uploads.where(F.col("csv_text") != "").select(
+        "file_id", "file_name", "received_at", F.sha2("csv_text", 256).alias("digest")
+    )
+    files = materialize(files, "digests")
+    first = files.groupBy("digest").agg(
+        F.min("file_id").alias("first_file_id"),
+        F.min_by("received_at", "file_id").alias("first_received_at"),
+    )
+    return join_hot_keys(files, first, ["digest"]).where("file_id > first_file_id").drop("digest")
+
+
 def broken_rows(staged: DataFrame) -> DataFrame:
     """The staged rows that lack a name or an email or have a bad state, with their ``problems``."""
     state = F.trim("state")
     rules = {**unusable_rules(), "bad_state": is_filled(state) & ~is_two_letters(state)}
-    judged = staged.select("batch_no", *FLAT_FIELDS, names_where(rules).alias("problems"))
-    return judged.where(F.isnotnull("problems"))
+    decided = staged.select("batch_no", *FLAT_FIELDS, names_where(rules).alias("problems"))
+    return decided.where(F.isnotnull("problems"))
 
 
 def field_profile(staged: DataFrame) -> DataFrame:
@@ -161,16 +182,21 @@ def unused_rows(directory: Directory) -> DataFrame:
     return stack(map(unused, ("companies", "departments", "cities", "states")))
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` of each table, by ``table_name``."""
+    return stack(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
+
+
 def audit_summary(directory: Directory, offending: DataFrame) -> DataFrame:
     """Per table, its rows and how many of them have each kind of damage, counted once each."""
     kinds = ("bad_value", "repeated_key", "orphan")
-    sizes = (
-        directory[table].agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
-        for table in TABLES
-    )
+    sizes = row_counts({table: directory[table] for table in TABLES})
     damaged = offending.drop("rule").distinct().drop("row")
     return (
-        stack([*sizes, damaged])
+        stack([sizes, damaged])
         .groupBy("table_name")
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contactloom.functions.emails import normalize_email
@@ -18,15 +18,6 @@ DEFAULT_PAGE_SIZE = 20
 _STRETCH = 10_000
 
 
-def _addresses_by_email(directory: Directory) -> DataFrame:
-    contacts = views.ids_by_name(directory, "contacts")
-    return contacts.join(views.locations(directory), "contact_id", "left")
-
-
-def _phones_by_email(directory: Directory) -> DataFrame:
-    return directory["phones"].join(views.ids_by_name(directory, "contacts"), "contact_id")
-
-
 def _of_email(rows: DataFrame, email: str) -> DataFrame:
     return rows.where(F.col("email") == normalize_email(F.lit(email)))
 
@@ -38,33 +29,44 @@ def get_contact(directory: Directory, email: str) -> DataFrame:
 
 def get_address(directory: Directory, email: str) -> DataFrame:
     """The contact's address: all nulls if it has none, and no row if the contact is unknown."""
-    return _of_email(_addresses_by_email(directory), email).select(*LOCATION_COLUMNS)
+    return _of_email(views.addresses_by_email(directory), email).select(*LOCATION_COLUMNS)
 
 
 def list_phones(directory: Directory, email: str) -> DataFrame:
     """The contact's phones, ordered by kind."""
-    return _of_email(_phones_by_email(directory), email).select("kind", "number").orderBy("kind")
+    phones = _of_email(views.phones_by_email(directory), email)
+    return phones.select("kind", "number").orderBy("kind")
 
 
 def list_contacts(
     directory: Directory, limit: int = DEFAULT_PAGE_SIZE, offset: int = 0
 ) -> DataFrame:
-    """One page of contacts in id order, at any depth."""
+    """One page of contacts in id order, at any depth. Near the start it is a plain top-k."""
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must not be negative")
-    request = directory["contacts"].sparkSession.range(1).toDF("seq")
+    contacts = directory["contacts"]
+    if offset + limit <= _STRETCH:
+        page = contacts.orderBy("contact_id").offset(offset).limit(limit)
+        return views.with_employer(page, directory).select(*PERSON_COLUMNS).orderBy("contact_id")
+    request = contacts.sparkSession.range(1).toDF("seq")
     request = request.withColumns({"page_limit": F.lit(limit), "page_offset": F.lit(offset)})
     return contact_pages(request, directory).orderBy("place").select(*PERSON_COLUMNS)
 
 
-def _asked(requests: DataFrame) -> DataFrame:
-    return requests.select("seq", normalize_email("param").alias("asked"))
+def asked_emails(requests: DataFrame) -> DataFrame:
+    """Each request's ``seq`` and the ``email`` that it asks for, which is null if malformed."""
+    return requests.select("seq", normalize_email("param").alias("email"))
+
+
+def lookup_status() -> Column:
+    """The status of a lookup of ``email`` that has been joined to the struct ``found``."""
+    return F.when(F.isnull("email"), 422).when(F.isnull("found"), 404).otherwise(200)
 
 
 def _answer(requests: DataFrame, by_email: DataFrame, columns: Sequence[str]) -> DataFrame:
-    status = F.when(F.isnull("asked"), 422).when(F.isnull("email"), 404).otherwise(200)
-    joined = _asked(requests).join(by_email, F.col("asked") == F.col("email"), "left")
-    return joined.select("seq", status.alias("status"), *columns)
+    stored = by_email.select("email", F.struct(*columns).alias("found"))
+    joined = asked_emails(requests).join(stored, "email", "left")
+    return joined.select("seq", lookup_status().alias("status"), "found.*")
 
 
 def lookup_contacts(requests: DataFrame, directory: Directory) -> DataFrame:
@@ -74,15 +76,14 @@ def lookup_contacts(requests: DataFrame, directory: Directory) -> DataFrame:
 
 def lookup_addresses(requests: DataFrame, directory: Directory) -> DataFrame:
     """Like :func:`lookup_contacts`. A known contact without an address gives 200 and nulls."""
-    return _answer(requests, _addresses_by_email(directory), LOCATION_COLUMNS)
+    return _answer(requests, views.addresses_by_email(directory), LOCATION_COLUMNS)
 
 
 def lookup_phones(requests: DataFrame, directory: Directory) -> DataFrame:
     """One row per request and phone of the contact that it names, with its ``place`` by kind."""
     by_kind = Window.partitionBy("contact_id").orderBy("kind")
-    placed = _phones_by_email(directory).withColumn("place", F.row_number().over(by_kind))
-    joined = _asked(requests).join(placed, F.col("asked") == F.col("email"))
-    return joined.select("seq", "place", "kind", "number")
+    placed = views.phones_by_email(directory).withColumn("place", F.row_number().over(by_kind))
+    return asked_emails(requests).join(placed, "email").select("seq", "place", "kind", "number")
 
 
 def contact_pages(requests: DataFrame, directory: Directory) -> DataFrame:
@@ -96,11 +97,12 @@ def contact_pages(requests: DataFrame, directory: Directory) -> DataFrame:
     numbered = number_rows(contacts.drop("created_at", "updated_at"), ["contact_id"], "position")
 
     offset, limit, first, last = map(F.col, ("page_offset", "page_limit", "first", "last"))
+    starts = F.when(offset < last, F.sequence(offset + 1, last, F.lit(_STRETCH)))
     wanted = (
         requests.fillna({"page_offset": 0, "page_limit": DEFAULT_PAGE_SIZE})
         .where((offset >= 0) & (offset < total) & (limit > 0))
         .withColumn("last", offset + F.least(limit, total - offset))
-        .withColumn("first", F.explode(F.sequence(offset + 1, last, F.lit(_STRETCH))))
+        .withColumn("first", F.explode(starts))
         .repartition("seq", "first")
         .withColumn("position", F.explode(F.sequence(first, F.least(first + _STRETCH - 1, last))))
         .select("seq", "position", (F.col("position") - offset).alias("place"))

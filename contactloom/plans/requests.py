@@ -1,4 +1,4 @@
-"""From logged write requests to changes: parse, validate, judge.
+"""From logged write requests to changes: parse, validate, decide.
 
 A request is first checked alone, against its route's schema. Whether it is then accepted depends
 on earlier requests only through the moment at which a contact or a state first exists, and the
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contactloom.functions.emails import canonical_email, normalize_email
 from contactloom.functions.json_text import is_object, member_is_given, member_string, read_object
-from contactloom.functions.text import is_filled, is_two_letters, names_where, null_if_empty, strip
+from contactloom.functions.text import is_filled, is_two_letters, null_if_empty, strip
 from contactloom.model import TABLES, Directory
 from contactloom.operators.combine import computed_once, join_hot_keys, stack
 from contactloom.operators.scratch import materialize
@@ -183,7 +183,7 @@ def _require_state(rows: DataFrame, directory: Directory, creators: DataFrame) -
     return _reject_unknown(joined, _names_a_city(), "unknown_state")
 
 
-def judge_requests(
+def decide_requests(
     log: DataFrame, directory: Directory, routes: Collection[str] = tuple(WRITE_ROUTES)
 ) -> DataFrame:
     """Decide on each request of the routes as if they were served by ascending ``seq``.
@@ -192,37 +192,37 @@ def judge_requests(
     for accepted requests. Only rejected ones keep their ``body``.
     """
     requests = logged_once(log, routes, "seq", "received_at", "route", "param", "body")
-    judged = check_fields(requests, routes).withColumn("reason", rejection_on_sight())
+    decided = check_fields(requests, routes).withColumn("reason", rejection_on_sight())
 
     checks = {_require_contact: _NEED_A_CONTACT, _require_state: _NEED_A_STATE}
     if needed := [check for check, users in checks.items() if set(users) & set(routes)]:
-        judged = materialize(judged, "checked-requests")
-        creators = accepted(judged)
+        decided = materialize(decided, "checked-requests")
+        creators = accepted(decided)
         for check in needed:
-            judged = check(judged, directory, creators)
+            decided = check(decided, directory, creators)
 
     status = F.when(F.isnull("reason"), F.when(on_route("put_contact"), 200).otherwise(201))
     for reason, code in REJECTION_STATUS.items():
         status = status.when(F.col("reason") == reason, code)
     kept_body = F.when(F.isnotnull("reason"), F.col("body"))
-    return judged.withColumns({"status": status, "body": kept_body})
+    return decided.withColumns({"status": status, "body": kept_body})
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnull("reason"))
+def accepted(decided: DataFrame) -> DataFrame:
+    return decided.where(F.isnull("reason"))
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(decided: DataFrame) -> DataFrame:
     """The rejected requests as they were sent, with the grounds."""
-    return judged.where(F.isnotnull("reason")).select(
+    return decided.where(F.isnotnull("reason")).select(
         "seq", "received_at", "route", "param", "body", "status", "reason", "bad_fields"
     )
 
 
-def with_natural_keys(judged: DataFrame) -> DataFrame:
+def with_natural_keys(decided: DataFrame) -> DataFrame:
     """Copy ``name`` into ``company``, ``department`` or ``city``, whichever the route means."""
     meanings = {"post_company": "company", "post_department": "department", "post_city": "city"}
-    return judged.withColumns(
+    return decided.withColumns(
         {
             column: F.when(on_route(route), F.col("name")).otherwise(F.col(column))
             for route, column in meanings.items()
@@ -230,12 +230,12 @@ def with_natural_keys(judged: DataFrame) -> DataFrame:
     )
 
 
-def request_changes(judged: DataFrame, routes: Collection[str] = tuple(WRITE_ROUTES)) -> Changes:
+def request_changes(decided: DataFrame, routes: Collection[str] = tuple(WRITE_ROUTES)) -> Changes:
     """What the accepted requests write, with ``seq`` as the step.
 
     A request creates its company, department or city even if a later one overwrites it.
     """
-    acting = with_natural_keys(accepted(judged)).withColumnsRenamed(
+    acting = with_natural_keys(accepted(decided)).withColumnsRenamed(
         {"seq": "step", "received_at": "written_at"}
     )
 

@@ -58,6 +58,16 @@ def locations(directory: Directory, *extra: str) -> DataFrame:
     return located.select("contact_id", *LOCATION_COLUMNS, *extra)
 
 
+def addresses_by_email(directory: Directory) -> DataFrame:
+    """Every contact's id and email with its location, which is all nulls without an address."""
+    return ids_by_name(directory, "contacts").join(locations(directory), "contact_id", "left")
+
+
+def phones_by_email(directory: Directory) -> DataFrame:
+    """Every phone with its contact's email."""
+    return ids_by_name(directory, "contacts").join(directory["phones"], "contact_id")
+
+
 def flat_contacts(directory: Directory, *extra: str) -> DataFrame:
     """Every contact with company, primary department and location. Nothing missing drops one."""
     joined = people(directory, *extra).join(locations(directory), "contact_id", "left")

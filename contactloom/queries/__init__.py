@@ -1,6 +1,6 @@
 """Every job and report as a function of a session and a data folder.
 
 A data folder holds the raw inputs as ``<name>.parquet``, and the eight tables. A query never
-changes it: whatever a job writes goes to a trial copy under ``spark.checkpoint.dir``, which lasts as
-long as the application. The folder ``sql`` states in plain SQL what the queries return.
+changes it: whatever a job writes goes to a trial copy under ``spark.checkpoint.dir``, which lasts
+as long as the application. The folder ``sql`` states in plain SQL what the queries return.
 """

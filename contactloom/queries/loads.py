@@ -51,7 +51,7 @@ def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage each batch over the one before it, and read back what the staging table is left with."""
+    """Stage each batch over the one before it, and read back the staging table."""
     staged, snapshot = _staged(spark, data_dir), blank_tables(spark)
     batches = [staged.where(F.col("batch_no") == no) for no in ingest.batch_numbers(staged)]
     for batch in batches or [staged]:
@@ -157,11 +157,16 @@ def load_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return emails.join(views.locations(published.directory), "contact_id").drop("contact_id")
 
 
+def unpivot_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number that an accepted batch sets, as a row with its kind; overwritten ones too."""
+    phones = _prepared(spark, data_dir).changes(["phones"])["phones"]
+    return phones.select(F.col("step").alias("batch_no"), "email", "kind", "number")
+
+
 def load_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set phones from the two phone columns, and show all phones by email."""
     published, _ = _load_table(spark, data_dir, "phones")
-    emails = views.ids_by_name(published.directory, "contacts")
-    return emails.join(published.directory["phones"], "contact_id").drop("contact_id")
+    return views.phones_by_email(published.directory).drop("contact_id")
 
 
 def load_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,3 +197,15 @@ def contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = trial_tables(spark, data_dir)
     versions = history.contact_versions(_prepared(spark, data_dir), tables.directory)
     return tables.write({"contact_history": versions}).publish().table("contact_history")
+
+
+def reverted_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contacts that a later batch would put back to details they had already left."""
+    return history.reverted_contacts(_prepared(spark, data_dir), read_directory(spark, data_dir))
+
+
+def ingest_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all staged batches, and list every row of the eight tables that this changed."""
+    tables = trial_tables(spark, data_dir)
+    published = ingest.load_staged(tables, _staged(spark, data_dir))
+    return history.table_differences(tables.directory, published.directory)

@@ -1,8 +1,9 @@
-"""Looking at staged batches before they are loaded."""
+"""Looking at deliveries before they are loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contactloom.plans import estimates, quality
+from contactloom.model import INPUT_SCHEMAS, TABLES
+from contactloom.plans import estimates, quality, survivors
 from contactloom.sources.inputs import read_input
 from contactloom.sources.snapshots import read_directory
 
@@ -11,6 +12,28 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "staged_rows")
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in every raw input and stored table."""
+    inputs = {name: read_input(spark, data_dir, name) for name in INPUT_SCHEMAS}
+    directory = read_directory(spark, data_dir)
+    return quality.row_counts(inputs | {name: directory[name] for name in TABLES})
+
+
+def clean_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows as a load sees them: trimmed, with match keys, and only with an email."""
+    return survivors.clean_rows(_staged(spark, data_dir).drop("loaded_at"))
+
+
+def department_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows with the votes for their departments, which show why a survivor won."""
+    return quality.department_frequency(_staged(spark, data_dir).drop("loaded_at"))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded files whose text was already delivered under an earlier id."""
+    return quality.resent_files(read_input(spark, data_dir, "upload_files"))
+
+
 def duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every email that a batch holds more than once, exactly as delivered."""
     return quality.duplicate_emails(_staged(spark, data_dir))
@@ -47,7 +70,7 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The placeholder emails and phones and dominant companies: values on 1% of the rows or more."""
+    """Placeholder emails and phones and dominant companies: values on 1% of the rows or more."""
     return estimates.frequent_values(_staged(spark, data_dir))
 
 

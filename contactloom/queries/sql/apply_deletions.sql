@@ -25,7 +25,8 @@ fates(table_name, deleted, cleared, listed) AS (
     UNION ALL SELECT 'cities', city_id IN (FROM gone_cities), false, false FROM cities
     UNION ALL SELECT 'companies', company_id IN (FROM gone_companies), false, false FROM companies
     UNION ALL SELECT 'phones', contact_id IN (FROM gone_contacts), false, false FROM phones
-    UNION ALL SELECT 'memberships', contact_id IN (FROM gone_contacts), false, false FROM memberships
+    UNION ALL SELECT 'memberships', contact_id IN (FROM gone_contacts), false, false
+    FROM memberships
 )
 SELECT
     t.table_name,

@@ -1,5 +1,5 @@
 WITH acting AS {{contact_requests}},
-accepted AS (SELECT * FROM {{judged_requests}} WHERE reason IS NULL),
+accepted AS (SELECT * FROM {{decided_requests}} WHERE reason IS NULL),
 final_addresses AS (
     SELECT * FROM (
         SELECT email, address, zip, city, state, NULL AS seq FROM {{stored_contacts}}

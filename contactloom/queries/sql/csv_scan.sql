@@ -5,7 +5,8 @@ SELECT
 FROM (
     SELECT file_id, list_transform(
         fields,
-        lambda raw: replace(regexp_replace(nullif(raw, ''), '"((?:[^"]|"")*)"', '\1', 'g'), '""', '"')
+        lambda raw:
+            replace(regexp_replace(nullif(raw, ''), '"((?:[^"]|"")*)"', '\1', 'g'), '""', '"')
     ) AS f
     FROM {{csv_records}}
     QUALIFY bool_and(len(fields) = 11) OVER (PARTITION BY file_id)

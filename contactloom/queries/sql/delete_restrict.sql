@@ -1,8 +1,11 @@
 SELECT DISTINCT
     table_name,
     row_id,
-    CASE WHEN NOT is_stored THEN 'not_found' WHEN blocking_rows > 0 THEN 'refused' ELSE 'deleted' END
-        AS outcome,
+    CASE
+        WHEN NOT is_stored THEN 'not_found'
+        WHEN blocking_rows > 0 THEN 'refused'
+        ELSE 'deleted'
+    END AS outcome,
     blocking_rows
 FROM (
     SELECT

@@ -7,7 +7,10 @@ WITH belonging AS (
             SELECT 1 FROM memberships m
             WHERE m.contact_id = a.contact_id AND m.department_id = a.department_id
         ) AS is_member,
-        (SELECT count(*) FROM memberships m WHERE m.contact_id = a.contact_id) AS held
+        EXISTS (
+            SELECT 1 FROM memberships m
+            WHERE m.contact_id = a.contact_id AND m.department_id <> a.department_id
+        ) AS has_another
     FROM {{affiliations}} a
     JOIN contacts c ON c.contact_id = a.contact_id
     JOIN departments d ON d.department_id = a.department_id
@@ -19,6 +22,6 @@ SELECT
     count(*) FILTER (is_primary) AS primary_count,
     count(*) FILTER (is_member) AS member_count,
     count(*) FILTER (is_primary AND NOT is_member) AS primary_only,
-    count(*) FILTER (is_member AND held > 1) AS shared_members
+    count(*) FILTER (is_member AND has_another) AS shared_members
 FROM belonging
 GROUP BY company, department

@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY updated_at DESC, contact_id) AS turn
+    SELECT
+        *, row_number() OVER (PARTITION BY cluster_id ORDER BY updated_at DESC, contact_id) AS turn
     FROM {{identity_clusters}} JOIN contacts USING (contact_id)
 )
 SELECT

@@ -1,7 +1,8 @@
 WITH versions AS (
     SELECT * FROM {{stored_contacts}}
     UNION ALL BY NAME
-    SELECT l.*, n.contact_id, written_at AS created_at, written_at AS updated_at, true AS has_address
+    SELECT
+        l.*, n.contact_id, written_at AS created_at, written_at AS updated_at, true AS has_address
     FROM {{loaded_rows}} l LEFT JOIN {{assign_contact_ids}} n ON n.email = l.email
 )
 SELECT * REPLACE (

@@ -8,4 +8,4 @@ SELECT
         ELSE 400
     END AS status,
     reason
-FROM {{judged_requests}}
+FROM {{decided_requests}}

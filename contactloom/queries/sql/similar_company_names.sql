@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT DISTINCT company_id, substr(plain, unnest(range(1, length(plain) - 1)), 3) AS trigram
     FROM (
-        SELECT company_id, regexp_replace(lower(name), '[^\pL\p{Nd}]', '', 'g') AS plain FROM companies
+        SELECT company_id, regexp_replace(lower(name), '[^\pL\p{Nd}]', '', 'g') AS plain
+        FROM companies
     )
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY company_id) AS size FROM runs)

@@ -6,7 +6,9 @@ WITH residents AS (
     WHERE first_name <> '' AND last_name <> ''
 ),
 nearby AS MATERIALIZED (
-    SELECT a.contact_id AS contact_id_a, b.contact_id AS contact_id_b, city_id, a.name AS x, b.name AS y
+    SELECT
+        a.contact_id AS contact_id_a, b.contact_id AS contact_id_b, city_id,
+        a.name AS x, b.name AS y
     FROM residents a JOIN residents b USING (city_id)
     WHERE a.contact_id < b.contact_id AND levenshtein(a.name, b.name) <= 4
 )

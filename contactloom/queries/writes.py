@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from contactloom.jobs import writes
 from contactloom.operators.scratch import materialize
-from contactloom.plans import requests, views
-from contactloom.plans.requests import WRITE_ROUTES
+from contactloom.plans import log_order, requests, views
+from contactloom.plans.merge import Merge
+from contactloom.plans.requests import CONTACT_ROUTES, WRITE_ROUTES
 from contactloom.queries.trial import blank_tables, trial_tables
 from contactloom.sources.inputs import read_input
 from contactloom.sources.snapshots import read_directory
@@ -20,6 +21,11 @@ def _apply(spark: SparkSession, data_dir: str, *routes: str) -> writes.AppliedRe
     return writes.apply_requests(trial_tables(spark, data_dir), _log(spark, data_dir), routes)
 
 
+def _decided(spark: SparkSession, data_dir: str, *routes: str) -> DataFrame:
+    log, directory = _log(spark, data_dir), read_directory(spark, data_dir)
+    return materialize(requests.decide_requests(log, directory, routes), "requests")
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each write request against its route's schema, and write the invalid ones aside."""
     sent = requests.logged_once(_log(spark, data_dir), WRITE_ROUTES)
@@ -41,8 +47,30 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every write request, given what earlier requests have created."""
-    judged = requests.judge_requests(_log(spark, data_dir), read_directory(spark, data_dir))
-    return judged.select("seq", "route", "status", "reason")
+    decided = requests.decide_requests(_log(spark, data_dir), read_directory(spark, data_dir))
+    return decided.select("seq", "route", "status", "reason")
+
+
+def request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON answer to every write request: the written row with its id, or why it failed."""
+    decided = _decided(spark, data_dir, *WRITE_ROUTES)
+    merge = Merge(read_directory(spark, data_dir), requests.request_changes(decided))
+    return log_order.write_responses(decided, merge)
+
+
+def lookup_addresses_as_logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every address lookup as of its place in the log, after the writes before it."""
+    lookups = requests.logged_once(_log(spark, data_dir), ["get_address"], "seq", "param")
+    decided = _decided(spark, data_dir, "post_address", "post_state", *CONTACT_ROUTES)
+    changes = requests.request_changes(decided)
+    return log_order.addresses_as_of(lookups, read_directory(spark, data_dir), changes)
+
+
+def lookup_phones_as_logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every phone lookup as of its place in the log, after the writes before it."""
+    lookups = requests.logged_once(_log(spark, data_dir), ["get_phones"], "seq", "param")
+    changes = requests.request_changes(_decided(spark, data_dir, "post_phone", *CONTACT_ROUTES))
+    return log_order.phones_as_of(lookups, read_directory(spark, data_dir), changes)
 
 
 def apply_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ class Location:
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed when the application ends."""
         if self.exists():
-            raise FileExistsError(str(self))
+            raise FileExistsError(f"{self} already exists")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
@@ -47,4 +47,4 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(unfinished, self._path):
             self._fs.delete(unfinished, False)
-            raise FileExistsError(str(self))
+            raise FileExistsError(f"{self} already exists")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from contactloom.model import INPUT_SCHEMAS
+from contactloom.sources.filesystem import Location
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,6 +15,8 @@ def read_input_at(
     spark: SparkSession, path: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Read Parquet or JSON lines in the layout of the named input. A broken line is an error."""
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"no {name} at {path}")
     reader = spark.read.schema(INPUT_SCHEMAS[name]).option("mode", "FAILFAST")
     return reader.load(path, file_format)
 

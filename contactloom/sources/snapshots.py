@@ -55,7 +55,9 @@ class Snapshot:
 
     def table(self, name: str, or_empty: StructType | None = None) -> DataFrame:
         """Read a table. One that was never written is an error, unless a schema is given."""
-        if name not in self.parts and or_empty is not None:
+        if name not in self.parts:
+            if or_empty is None:
+                raise FileNotFoundError(f"no table {name} in {self.folder}")
             return empty_table(self.spark, or_empty)
         if not self.parts[name]:
             return empty_table(self.spark, self.schemas[name])
@@ -136,13 +138,19 @@ class Snapshot:
         return [p if _is_elsewhere(p) else f"{self.folder}/{p}" for p in self.parts[name]]
 
 
-def open_tables(spark: SparkSession, folder: str, create: bool = False) -> Snapshot:
-    """Open the newest version of a folder's tables.
+def open_tables(
+    spark: SparkSession, folder: str, create: bool = False, version: int | None = None
+) -> Snapshot:
+    """Open a folder's tables as last published, or at an earlier ``version``.
 
     A folder that holds no directory is an error, unless ``create`` asks for eight empty tables.
     """
     folder = str(Location(spark, folder))
-    version = _newest_version(spark, folder)
+    newest = _newest_version(spark, folder)
+    if version is None:
+        version = newest
+    elif not 0 <= version <= newest:
+        raise FileNotFoundError(f"no version {version} in {folder}")
     if version:
         manifest = _read_manifest(spark, folder, version)
         schemas = {name: StructType.fromJson(s) for name, s in manifest["schemas"].items()}

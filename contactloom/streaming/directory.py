@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contactloom.functions.emails import normalize_email
 from contactloom.jobs.ingest import load_scan
 from contactloom.jobs.writes import apply_requests
 from contactloom.operators.combine import stack
-from contactloom.operators.ordering import join_as_of
 from contactloom.operators.scratch import materialize
+from contactloom.plans.log_order import contacts_as_of
 from contactloom.plans.requests import (
     CONTACT_ROUTES,
     WRITE_ROUTES,
     accepted,
-    judge_requests,
+    decide_requests,
     logged_once,
     on_route,
 )
-from contactloom.plans.views import CONTACT_VALUES, people
+from contactloom.plans.views import CONTACT_VALUES
 from contactloom.sources.csv_files import scan_uploads
 from contactloom.sources.snapshots import Snapshot
 from contactloom.streaming.pieces import not_yet_in, publish_pieces
@@ -56,23 +55,13 @@ def answer_lookups(request_log: DataFrame, folder: str, every: str | None = None
 
 
 def _answer_piece(snapshot: Snapshot, piece: DataFrame) -> Snapshot:
-    judged = judge_requests(piece, snapshot.directory, CONTACT_ROUTES)
-    new_writes = materialize(accepted(judged).select("email", "seq", *CONTACT_VALUES), "writes")
+    decided = decide_requests(piece, snapshot.directory, CONTACT_ROUTES)
+    new_writes = materialize(accepted(decided).select("email", "seq", *CONTACT_VALUES), "writes")
     writes = stack([new_writes, snapshot.table("latest_writes", or_empty=new_writes.schema)])
-    stored = people(snapshot.directory).drop("contact_id")
 
     lookups = logged_once(piece, ["get_contact"], "seq", "param")
     lookups = not_yet_in(snapshot, "lookup_answers", lookups)
-    asked = lookups.select("seq", normalize_email("param").alias("email"))
-    versions = stack([writes, stored]).join(asked.select("email").distinct(), "email", "left_semi")
-
-    status = F.when(F.isnull("email"), 422).when(F.isnull("seen"), 404).otherwise(200)
-    answers = join_as_of(asked, versions, "email", "seq", "seen").select(
-        "seq",
-        status.alias("status"),
-        F.col("seen.seq").alias("written_by"),
-        *(f"seen.{name}" for name in ("email", *CONTACT_VALUES)),
-    )
+    answers = contacts_as_of(lookups, snapshot.directory, writes)
     last = F.max_by(F.struct("seq", *CONTACT_VALUES), "seq").alias("last")
     latest = writes.groupBy("email").agg(last).select("email", "last.*")
     return snapshot.write({"latest_writes": latest}, {"lookup_answers": answers}).publish()

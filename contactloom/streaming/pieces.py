@@ -27,8 +27,8 @@ def publish_pieces(
 ) -> StreamingQuery:
     """Start a query that calls ``publish`` with the newest tables of ``folder`` and each piece.
 
-    ``publish`` must publish once, from the given snapshot, and return the result. The query polls at
-    the interval ``every``, such as ``"1 minute"``; without one it ends when the stream is drained.
+    ``publish`` must publish once, from the given snapshot, and return the result. The query polls
+    at the interval ``every``, such as ``"1 minute"``; without one it ends when it has caught up.
     """
     spark = stream.sparkSession
     progress = f"last_piece_of_{name}"

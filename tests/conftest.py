@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from contactloom.session import build_session
+from contactloom.sources.snapshots import open_tables
+from tests.folders import write_folder
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,25 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(settings):
+    """Keep even a few rows spread over tasks and joined by shuffle, as large tables would be."""
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+
+
+@pytest.fixture
+def blank(spark, tmp_path):
+    return open_tables(spark, str(tmp_path / "tables"), create=True)
+
+
+@pytest.fixture
+def stored(spark, tmp_path_factory):
+    """Open a new folder that holds the given tables."""
+    return lambda **tables: open_tables(spark, write_folder(tmp_path_factory.mktemp("t"), **tables))

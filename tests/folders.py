@@ -1,4 +1,4 @@
-"""Building small data folders. Every name, email and broken text in here is made up for the tests."""
+"""Building small data folders. Every name, email and broken text in here is made up."""
 
 import json
 import random
@@ -115,7 +115,7 @@ _BODIES = {
 
 
 def awkward_tables(seed):
-    """All twelve tables, drawn from so few and such awkward values that every rule gets to decide."""
+    """All twelve tables, drawn from a few awkward values so that every rule gets to decide."""
     rng = random.Random(seed)
     tables = _awkward_directory(rng)
 
@@ -193,13 +193,14 @@ def _awkward_directory(rng):
             for n in ids[:-1]
             for kind in rng.sample(["principal", "alterno", "fax", "Fax"], 2)
         ],
-        "memberships": [(1, 1), (2, 1), (2, 6), (4, 2), (9, 1)],
+        "memberships": [(1, 1), (2, 1), (2, 6), (4, 2), (9, 1), (9, 1)],
     }
 
 
 def _awkward_request(rng, seq):
     reads = ["get_contact"] * 3 + ["get_address", "get_phones", "list_cities", "list_contacts"]
-    route = rng.choice([*_BODIES, "post_address", "post_phone", *reads, "unheard_of"])
+    writes = [*_BODIES, "put_contact", "post_address", "post_phone"]
+    route = rng.choice([*writes, *reads, "unheard_of"])
     at = day(rng.randrange(9)) + rng.choice([timedelta(0), timedelta(minutes=59, seconds=59)])
     delay = rng.choice([timedelta(seconds=2), timedelta(hours=1), timedelta(0, 3600, 1), None])
     times = {"received_at": at, "sent_at": delay and at - delay}
@@ -208,11 +209,12 @@ def _awkward_request(rng, seq):
         offset = rng.choice([None, -1, 0, 8, 10, 2**63 - 1])
         return request(seq, route, page_limit=limit, page_offset=offset, **times)
     if route not in _BODIES:
-        pool = ["or", "OR", "wy", " nv", "QQ"] if route == "list_cities" else _MEMBER_VALUES["email"]
+        codes = ["or", "OR", "wy", " nv", "QQ"]
+        pool = codes if route == "list_cities" else _MEMBER_VALUES["email"]
         return request(seq, route, param=rng.choice([*pool, None]), **times)
 
     body = {name: rng.choice(_MEMBER_VALUES[name]) for name in _BODIES[route].split()}
-    param = rng.choice([body.get("email")] * 4 + ["p1@example.com", None])
+    param = rng.choice([body.get("email")] * 4 + ["p1@example.com", "P0@example.com", None])
     if rng.random() < 0.15:
         body[rng.choice([*body, "Name", "email"])] = rng.choice([7, True, ["x"], {}, " \t", None])
     text = json.dumps(body, ensure_ascii=rng.random() < 0.5)

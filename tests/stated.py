@@ -40,7 +40,7 @@ def assert_same_rows(actual, expected):
     actual, expected = Counter(map(_hashable, actual)), Counter(map(_hashable, expected))
     extra, missing = list(actual - expected), list(expected - actual)
     assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} unexpected, like {extra[:3]}; {len(missing)} missing, like {missing[:3]}"
     )
 
 

@@ -26,12 +26,13 @@ def checks(request, spark, data_root, tmp_path_factory):
         "awkward": write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
         "empty": write_folder(tmp_path_factory.mktemp("empty")),
     }
-    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "checks" in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data"]): pool.submit(_check, spark, case["name"], folders[case["data"]])
-        for case in selected
-    }
+    yield {(name, data): pool.submit(_check, spark, name, folders[data]) for name, data in selected}
     pool.shutdown(cancel_futures=True)
 
 
