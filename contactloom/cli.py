@@ -19,6 +19,7 @@ from contactloom.plans.history import table_differences
 from contactloom.plans.requests import WRITE_ROUTES
 from contactloom.queries.catalog import QUERIES
 from contactloom.session import build_session
+from contactloom.sources.csv_files import watch_files
 from contactloom.sources.inputs import read_input_at, stream_input
 from contactloom.sources.snapshots import Snapshot, open_tables, read_directory
 from contactloom.streaming import aggregates, directory
@@ -95,8 +96,11 @@ def merge_duplicates(spark: SparkSession, args: Arguments) -> Outcome:
 
 
 def audit(spark: SparkSession, args: Arguments) -> Outcome:
-    """Count the rows that break a constraint, and write them to a new folder."""
-    return upkeep.audit(read_directory(spark, args.tables), args.folder)
+    """Count the rows that break a constraint, write them to a new folder, and fail if any do."""
+    _print_rows(upkeep.audit(read_directory(spark, args.tables), args.folder))
+    if not spark.read.parquet(args.folder).isEmpty():
+        raise ConstraintError(f"the damaged rows are in {args.folder}")
+    return None
 
 
 def copy(spark: SparkSession, args: Arguments) -> Outcome:
@@ -149,6 +153,13 @@ def stream(spark: SparkSession, args: Arguments) -> Outcome:
     return _target(spark, args)
 
 
+def watch_csv(spark: SparkSession, args: Arguments) -> Outcome:
+    """Load each CSV file that appears in a folder, exactly once."""
+    arrivals = watch_files(spark, args.input, args.files_per_piece)
+    directory.ingest_files(arrivals, args.tables, args.every).awaitTermination()
+    return _target(spark, args)
+
+
 def query(spark: SparkSession, args: Arguments) -> Outcome:
     """Run a named query on a data folder, which is left unchanged."""
     return QUERIES[args.what](spark, args.data)
@@ -199,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     add(apply_requests, "input tables --routes --format")
     add(apply_deletions, "input tables --at --format")
     add(merge_duplicates, "tables", what=list(MERGES))
-    add(audit, "tables folder --out")
+    add(audit, "tables folder")
     add(copy, "tables folder")
     add(export, "tables folder", what=list(EXPORTS))
     add(get, "tables email --out", what=list(LOOKUPS))
@@ -209,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     add(show, "tables table --out")
     add(diff, "tables version --out")
     add(stream, "input tables --every --files-per-piece", what=list(STREAMS))
+    add(watch_csv, "input tables --every --files-per-piece")
     add(query, "data --out", what=list(QUERIES))
     return parser
 

@@ -1,7 +1,7 @@
 """Loading delivered lists into the directory."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame, Window
@@ -51,10 +51,12 @@ def load_staged(snapshot: Snapshot, staged: DataFrame, mode: Mode = Mode.UPSERT)
         return _publish_load(snapshot, load, mode, _diagnostics(load))
 
 
-def load_csv(snapshot: Snapshot, path: str, mode: Mode = Mode.UPSERT) -> Snapshot:
-    """Load a CSV file, or those of a folder in name order. A missing path is an error."""
+def load_csv(snapshot: Snapshot, paths: str | Sequence[str], mode: Mode = Mode.UPSERT) -> Snapshot:
+    """Load CSV files, or folders of them, in name order. A missing path is an error."""
+    verdicts = snapshot.table("file_verdicts", or_empty=StructType().add("file_id", "long"))
+    last_id = verdicts.agg(F.max("file_id")).first()[0] or 0
     with scratch_scope(snapshot.spark):
-        return load_scan(snapshot, scan_files(snapshot.spark, path), mode)
+        return load_scan(snapshot, scan_files(snapshot.spark, paths, last_id), mode)
 
 
 def load_scan(snapshot: Snapshot, scan: CsvScan, mode: Mode = Mode.UPSERT) -> Snapshot:

@@ -1,13 +1,15 @@
 """The one way in which jobs change the directory: write, check, then publish."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from contactloom.model import TABLES, children_of
-from contactloom.operators.constraints import require_references, require_valid
+from contactloom.model import TABLES, Directory, children_of
+from contactloom.operators.concurrency import run_together
+from contactloom.operators.constraints import KINDS, ORPHAN, require_valid
 from contactloom.plans.merge import INSERT_ONLY, Merge
+from contactloom.plans.quality import row_counts
 from contactloom.sources.filesystem import Location
 from contactloom.sources.snapshots import Snapshot, open_tables
 
@@ -16,19 +18,6 @@ log = logging.getLogger(__name__)
 Tables = Mapping[str, DataFrame]
 
 
-def check_and_publish(
-    draft: Snapshot, checked: Iterable[str], check: Callable[..., dict[str, int]] = require_valid
-) -> Snapshot:
-    """Publish written tables if they keep their constraints, and note their ``row_counts``.
-
-    The check reads the files themselves, so it covers exactly what readers would get.
-    """
-    counts = check(draft.directory.read, [TABLES[name] for name in checked])
-    published = draft.noting(row_counts={**draft.notes.get("row_counts", {}), **counts}).publish()
-    log.info("published version %d of %s with rows %s", published.version, draft.folder, counts)
-    return published
-
-
 def publish_merge(
     snapshot: Snapshot,
     merge: Merge,
@@ -46,7 +35,8 @@ def publish_merge(
             appended[name] = merge.added(name).select(*TABLES[name].columns)
         else:
             whole[name] = merge.directory[name].select(*TABLES[name].columns)
-    return check_and_publish(snapshot.write(whole, appended, before_write), merge.changes)
+    draft = snapshot.write(whole, appended, before_write)
+    return _check_and_publish(draft, merge.reach.inside(draft.directory), merge.changes)
 
 
 def publish_reduced(
@@ -61,7 +51,7 @@ def publish_reduced(
     checked = {*tables, *(child.name for name in parents for child, _ in children_of(name))}
     used_ids = {**snapshot.directory.used_ids, **snapshot.directory.highest_ids(parents)}
     draft = snapshot.write({**tables, **(reports or {})}, logs).noting(used_ids=used_ids)
-    return check_and_publish(draft, sorted(checked), require_references)
+    return _check_and_publish(draft, draft.directory, sorted(checked), [ORPHAN])
 
 
 def copy_tables(snapshot: Snapshot, folder: str) -> Snapshot:
@@ -70,5 +60,26 @@ def copy_tables(snapshot: Snapshot, folder: str) -> Snapshot:
         raise FileExistsError(f"{folder} already exists")
     tables = {name: snapshot.table(name) for name in TABLES}
     tables["memberships"] = tables["memberships"].distinct()
-    draft = open_tables(snapshot.spark, folder, create=True).write(tables)
-    return check_and_publish(draft.noting(used_ids=snapshot.directory.used_ids), TABLES)
+    blank = open_tables(snapshot.spark, folder, create=True)
+    draft = blank.write(tables).noting(used_ids=snapshot.directory.used_ids)
+    return _check_and_publish(draft, draft.directory, TABLES)
+
+
+def _check_and_publish(
+    draft: Snapshot, written: Directory, names: Collection[str], kinds: Sequence[str] = KINDS
+) -> Snapshot:
+    """Publish the draft, noting its ``row_counts``, if the named tables keep their constraints.
+
+    ``written`` is read back from the draft's files, so the check sees what readers would get.
+    """
+    results = run_together(
+        draft.spark,
+        {
+            "check": lambda: require_valid(written.read, [TABLES[name] for name in names], kinds),
+            "count": lambda: row_counts({name: draft.directory[name] for name in names}).collect(),
+        },
+    )
+    counts = dict(results["count"])
+    published = draft.noting(row_counts={**draft.notes.get("row_counts", {}), **counts}).publish()
+    log.info("published version %d of %s with rows %s", published.version, draft.folder, counts)
+    return published

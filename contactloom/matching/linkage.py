@@ -21,7 +21,7 @@ from contactloom.matching.profiles import (
     stored_profiles,
 )
 from contactloom.model import Directory
-from contactloom.operators.combine import stack
+from contactloom.operators.combine import join_hot_keys, stack
 from contactloom.operators.scratch import materialize
 from contactloom.plans.views import ids_by_name
 
@@ -60,7 +60,8 @@ def match_rows(staged: DataFrame, directory: Directory) -> DataFrame:
     pairs = materialize(compared.drop("a", "b"), "pairs")
 
     def with_id(records: DataFrame, name: str) -> DataFrame:
-        return records.join(profiles.select("profile", F.col("profile_id").alias(name)), "profile")
+        ids = profiles.select("profile", F.col("profile_id").alias(name))
+        return join_hot_keys(records, ids, ["profile"])
 
     truths = with_id(contacts, "true_id").selectExpr("contact_id AS true_contact_id", "true_id")
     examples = with_id(rows.where("split = 'train'"), "id_a").join(truths, "true_contact_id")

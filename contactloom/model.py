@@ -23,7 +23,7 @@ STATES = Table(
     "states",
     _schema(state_id=_ID, code=_TEXT, name=_TEXT),
     unique_keys=[["state_id"], ["code"]],
-    patterns={"code": TWO_LETTERS},
+    checks={"code is two letters": f"code RLIKE r'{TWO_LETTERS}'"},
 )
 CITIES = Table(
     "cities",

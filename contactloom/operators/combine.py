@@ -32,10 +32,7 @@ def join_hot_keys(
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and nothing downstream counts on the join's partitioning. An aggregate on the join keys
     breaks both conditions. Adding the keys' hash as one more key gives the join its own shuffles,
-    so that a hot key is split over many tasks.
+    so that a hot key is split over many tasks. Put first, it also speeds up sorting by wide keys.
     """
-    key_hash = F.hash(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(
-        per_key.select("*", key_hash), [*keys, "_key_hash"], how
-    )
-    return joined.drop("_key_hash")
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, per_key))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

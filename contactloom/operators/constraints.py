@@ -7,12 +7,9 @@ parent that most rows refer to costs no more than any other.
 """
 
 import zlib
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +21,9 @@ from contactloom.operators.scratch import materialize
 
 TableReader = Callable[[str], DataFrame]
 
+# The kinds of damage that a row can have.
+KINDS = BAD_VALUE, REPEATED_KEY, ORPHAN = "bad_value", "repeated_key", "orphan"
+
 _CLAIMED_KEY = ["space", "first_id", "second_id", "text"]
 _CLAIM_TYPE = "struct<kind:string,rule:string,space:int,first_id:long,second_id:long,text:string>"
 
@@ -52,15 +52,16 @@ class Reference:
 class Table:
     """A table's schema and constraints.
 
-    Fields that are not nullable are required. The first unique key is the primary one. A key may
-    have up to two integer columns and one text column.
+    Fields that are not nullable are required. The first unique key is the primary one; a key may
+    have up to two integer columns and one text column. ``checks`` are SQL conditions, by what they
+    say, that no row may fail.
     """
 
     name: str
     schema: StructType
     unique_keys: Sequence[Sequence[str]]
     references: Sequence[Reference] = ()
-    patterns: Mapping[str, str] = field(default_factory=dict)
+    checks: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -73,137 +74,47 @@ class Table:
 
 
 class ConstraintError(ValueError):
-    """Tables that were about to be published break a declared constraint."""
-
-
-@dataclass(frozen=True)
-class _Claim:
-    """What a rule asks of a row: to own, or to find the owner of, its ``key`` in ``space``."""
-
-    kind: str
-    rule: str
-    space: str
-    key: Sequence[str] = ()
-    only_if: Column | None = field(default=None, compare=False)
-
-    @property
-    def space_code(self) -> int:
-        """A stand-in for the space's name that is cheap to hash and to shuffle."""
-        return zlib.crc32(self.space.encode()) >> 1
-
-    def of_row(self, table: Table) -> Column:
-        """The claim as a struct, or null if the row does not make it."""
-        texts = [name for name in self.key if table.schema[name].dataType == StringType()]
-        ids = [name for name in self.key if name not in texts]
-        first_id, second_id = ids + [F.lit(None)] * (2 - len(ids))
-        (text,) = texts or [F.lit(None)]
-        labels = map(F.lit, (self.kind, self.rule, self.space_code))
-        claim = F.struct(*labels, first_id, second_id, text).cast(_CLAIM_TYPE)
-        if self.only_if is not None:
-            return F.when(self.only_if, claim)
-        return F.when(reduce(and_, map(F.isnotnull, self.key)), claim)
-
-
-_ClaimsOf = Callable[[Table], list[_Claim]]
-
+    """Tables break a declared constraint."""
 
-def _space(table: Table, key: Sequence[str]) -> str:
-    return f"{table.name}({', '.join(key)})"
-
-
-def _ownership(table: Table, key: Sequence[str]) -> _Claim:
-    return _Claim("repeated_key", f"{_space(table, key)} is unique", _space(table, key), key)
-
-
-def _reference_claims(table: Table) -> list[_Claim]:
-    claims = []
-    for reference in table.references:
-        key = [reference.column]
-        rule = f"{table.name}.{reference.column} refers to {reference.parent.name}"
-        claims.append(_Claim("orphan", rule, _space(reference.parent, key), key))
-    return claims
-
-
-def _all_claims(table: Table) -> list[_Claim]:
-    """A bad value claims a key that no row owns, so that it shows in the same tally."""
-    claims = [_ownership(table, key) for key in table.unique_keys] + _reference_claims(table)
-    required = (column.name for column in table.schema if not column.nullable)
-    bad_values = {f"{table.name}.{name} is required": F.isnull(name) for name in required}
-    for name, pattern in table.patterns.items():
-        bad_values[f"{table.name}.{name} is well-formed"] = ~F.col(name).rlike(pattern)
-    return claims + [_Claim("bad_value", rule, rule, (), bad) for rule, bad in bad_values.items()]
-
-
-def _one_row_per_claim(
-    read: TableReader, table: Table, claims: Sequence[_Claim], *kept: Column
-) -> DataFrame:
-    made = F.array(*(claim.of_row(table) for claim in claims))
-    return read(table.name).select(*kept, F.inline(made)).where(F.isnotnull("kind"))
-
-
-def _tally(read: TableReader, tables: Sequence[Table], claims_of: _ClaimsOf) -> DataFrame:
-    """Count the owners of every key that the tables claim. Their parents always lend their ids."""
-    claims = {table.name: (table, claims_of(table)) for table in tables}
-    for parent in (reference.parent for table in tables for reference in table.references):
-        _, made = claims.setdefault(parent.name, (parent, []))
-        if (owns_id := _ownership(parent, parent.unique_keys[0])) not in made:
-            made.append(owns_id)
-    claimed = stack(_one_row_per_claim(read, table, made) for table, made in claims.values())
-    owners = F.count_if(F.col("kind") == "repeated_key")
-    return claimed.groupBy(*_CLAIMED_KEY).agg(owners.alias("owners"))
-
-
-def _require(read: TableReader, tables: Sequence[Table], claims_of: _ClaimsOf) -> dict[str, int]:
-    def headcount(table: Table) -> _Claim:
-        return _Claim("repeated_key", "", table.name, only_if=F.lit(True))
 
+def require_valid(read: TableReader, tables: Sequence[Table], kinds: Sequence[str] = KINDS) -> None:
+    """Raise :class:`ConstraintError` if the tables have damage of the given kinds."""
     owners = F.col("owners")
     one_row_per_space = (
-        _tally(read, tables, lambda table: [headcount(table), *claims_of(table)])
+        _broken_keys(read, tables, kinds)
         .groupBy("space")
-        .agg(F.sum(owners), F.count_if(owners > 1), F.count_if(owners == 0))
+        .agg(F.count_if(owners > 1), F.count_if(owners == 0))
         .collect()
     )
-    owned, repeated, unowned = (
-        Counter({row.space: row[place] for row in one_row_per_space}) for place in (1, 2, 3)
-    )
-    problems = set()
-    for claim in (claim for table in tables for claim in claims_of(table)):
-        if keys := repeated[claim.space_code]:
-            problems.add(f"repeated keys in {claim.space}: {keys}")
-        if keys := unowned[claim.space_code]:
-            missing = f"referenced keys missing from {claim.space}: {keys}"
-            problems.add(f"broken rule: {claim.rule}" if claim.kind == "bad_value" else missing)
+    claims = {c.space_code: c for _, made in _claims_by_table(tables, kinds) for c in made}
+    problems = []
+    for code, repeated, unowned in one_row_per_space:
+        claim = claims[code]
+        if repeated:
+            problems.append(f"repeated keys in {claim.space}: {repeated}")
+        if claim.kind == BAD_VALUE:
+            problems.append(f"broken rule: {claim.rule}")
+        elif unowned:
+            problems.append(f"referenced keys missing from {claim.space}: {unowned}")
     if problems:
         raise ConstraintError("; ".join(sorted(problems)))
-    return {table.name: owned[headcount(table).space_code] for table in tables}
-
-
-def require_valid(read: TableReader, tables: Sequence[Table]) -> dict[str, int]:
-    """Return the tables' row counts, or raise :class:`ConstraintError` if they are damaged."""
-    return _require(read, tables, _all_claims)
-
-
-def require_references(read: TableReader, tables: Sequence[Table]) -> dict[str, int]:
-    """Like :func:`require_valid`, but only for references: all that removing rows can break."""
-    return _require(read, tables, _reference_claims)
 
 
 def offending_rows(read: TableReader, tables: Sequence[Table]) -> DataFrame:
     """One row per distinct damaged row and rule that it breaks.
 
-    Columns: ``table_name``; ``kind`` (bad_value, repeated_key or orphan); ``rule``; ``row``, as
-    JSON; and ``copies``, the number of rows that are identical to it.
+    Columns: ``table_name``; ``kind``; ``rule``; ``row``, as JSON; and ``copies``, the number of
+    rows that are identical to it.
     """
     claimed_key = F.struct(*_CLAIMED_KEY).alias("claimed_key")
-    broken = _tally(read, tables, _all_claims).where(F.col("owners") != 1).select(claimed_key)
-    broken = materialize(broken, "broken-keys")
+    broken = materialize(_broken_keys(read, tables, KINDS).select(claimed_key), "broken-keys")
     if broken.isEmpty():
         # Telling the optimizer so spares sound tables a second scan.
         broken = broken.limit(0)
 
     def offending(table: Table) -> DataFrame:
-        claimed = _one_row_per_claim(read, table, _all_claims(table), F.struct("*").alias("fields"))
+        fields = F.struct("*").alias("fields")
+        claimed = read(table.name).select(fields, _each(table, _claims(table)))
         hits = claimed.select("*", claimed_key).join(broken, "claimed_key", "left_semi")
         table_name = F.lit(table.name).alias("table_name")
         return hits.select(table_name, "kind", "rule", json_object("fields").alias("row"))
@@ -225,3 +136,78 @@ def dangling_references(read: TableReader, tables: Sequence[Table]) -> DataFrame
         )
 
     return stack(dangling(table, reference) for table in tables for reference in table.references)
+
+
+@dataclass(frozen=True)
+class _Claim:
+    """What a rule asks of a row: to own, or to find the owner of, its ``key`` in ``space``."""
+
+    kind: str
+    rule: str
+    space: str
+    key: Sequence[str] = ()
+    only_if: str = "TRUE"
+
+    @property
+    def space_code(self) -> int:
+        """A stand-in for the space's name that is cheap to hash and to shuffle."""
+        return zlib.crc32(self.space.encode()) >> 1
+
+    def sql(self, table: Table) -> str:
+        """The claim as a struct, or null if the row does not make it."""
+        texts = [name for name in self.key if table.schema[name].dataType == StringType()]
+        ids = [name for name in self.key if name not in texts]
+        slots = ", ".join([*ids, *["NULL"] * (2 - len(ids)), *(texts or ["NULL"])])
+        is_made = " AND ".join([self.only_if, *(f"{name} IS NOT NULL" for name in self.key)])
+        claim = f"struct('{self.kind}', '{self.rule}', {self.space_code}, {slots})"
+        return f"IF({is_made}, CAST({claim} AS {_CLAIM_TYPE}), NULL)"
+
+
+def _ownership(table: Table, key: Sequence[str]) -> _Claim:
+    space = f"{table.name}({', '.join(key)})"
+    return _Claim(REPEATED_KEY, f"{space} is unique", space, key)
+
+
+def _claims(table: Table) -> list[_Claim]:
+    """A bad value claims a key that no row owns, so that it shows in the same tally."""
+    claims = [_ownership(table, key) for key in table.unique_keys]
+    for reference in table.references:
+        key = [reference.column]
+        rule = f"{table.name}.{reference.column} refers to {reference.parent.name}"
+        claims.append(_Claim(ORPHAN, rule, _ownership(reference.parent, key).space, key))
+
+    required = (column.name for column in table.schema if not column.nullable)
+    checks = {**{f"{name} is required": f"{name} IS NOT NULL" for name in required}, **table.checks}
+    for meaning, condition in checks.items():
+        rule = f"{table.name}.{meaning}"
+        claims.append(_Claim(BAD_VALUE, rule, rule, only_if=f"NOT ({condition})"))
+    return claims
+
+
+def _claims_by_table(
+    tables: Sequence[Table], kinds: Sequence[str]
+) -> list[tuple[Table, list[_Claim]]]:
+    """The tables' claims of the given kinds, and their parents' claims to their own ids."""
+    found = {t.name: (t, [claim for claim in _claims(t) if claim.kind in kinds]) for t in tables}
+    for parent in (reference.parent for table in tables for reference in table.references):
+        _, made = found.setdefault(parent.name, (parent, []))
+        if (owns_id := _ownership(parent, parent.unique_keys[0])) not in made:
+            made.append(owns_id)
+    return [(table, made) for table, made in found.values() if made]
+
+
+def _each(table: Table, claims: Sequence[_Claim]) -> Column:
+    """A generator of one row per claim. A claim that is not made gives a row of nulls."""
+    return F.expr(f"inline(array({', '.join(claim.sql(table) for claim in claims)}))")
+
+
+def _broken_keys(read: TableReader, tables: Sequence[Table], kinds: Sequence[str]) -> DataFrame:
+    """The claimed keys that do not have exactly one owner, with their number of ``owners``."""
+    by_table = _claims_by_table(tables, kinds)
+    return (
+        stack(read(table.name).select(_each(table, made)) for table, made in by_table)
+        .where(F.isnotnull("kind"))
+        .groupBy(*_CLAIMED_KEY)
+        .agg(F.count_if(F.col("kind") == REPEATED_KEY).alias("owners"))
+        .where(F.col("owners") != 1)
+    )

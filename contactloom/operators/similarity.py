@@ -13,7 +13,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.operators.combine import join_hot_keys
+from contactloom.operators.combine import computed_once, join_hot_keys
 from contactloom.operators.scratch import materialize
 
 # When copies of a text are paired up, this many of them go to one task.
@@ -76,9 +76,14 @@ def pairs_by_trigram_overlap(
     can_reach = _reaches(F.least("reach_a", "reach_b"), size_a + size_b, threshold)
     candidates = _sharing_a_signature(smaller, larger, in_order & can_reach)
 
-    shared = F.array_size(F.array_intersect("a.trigrams", "b.trigrams"))
-    sizes = F.array_size("a.trigrams") + F.array_size("b.trigrams")
-    near = _side_by_side(candidates, sets).where(_reaches(shared, sizes, threshold))
+    measured = _side_by_side(candidates, sets).select(
+        "group_a",
+        "group_b",
+        F.array_size(F.array_intersect("a.trigrams", "b.trigrams")).alias("shared"),
+        (F.array_size("a.trigrams") + F.array_size("b.trigrams")).alias("sizes"),
+    )
+    shared, sizes = F.col("shared"), F.col("sizes")
+    near = computed_once(measured, "shared").where(_reaches(shared, sizes, threshold))
     links = near.select("group_a", "group_b", (shared / (sizes - shared)).alias("similarity"))
     equal = texts.where("copies > 1").select("group", "group", F.lit(1.0))
     return _pairs_of_copies(links.union(equal), rows, texts, id_column, [text])
@@ -139,7 +144,8 @@ def _pairs_of_copies(
 
 def _trigrams_rarest_first(texts: DataFrame, text: str) -> DataFrame:
     runs = F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))."), 1))
-    used = texts.select("group", F.explode(runs).alias("trigram"))
+    used = texts.select("group", F.explode(runs).alias("run"))
+    used = used.select("group", F.xxhash64("run").alias("trigram"))
     uses = used.groupBy("trigram").agg(F.count("*").alias("uses"))
     ordered = F.sort_array(F.collect_list(F.struct("uses", "trigram")))["trigram"]
     counted = join_hot_keys(used, uses, ["trigram"]).repartition(_shuffle_partitions(used), "group")

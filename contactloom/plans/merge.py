@@ -29,6 +29,7 @@ from contactloom.model import TABLES, Directory
 from contactloom.operators.combine import join_hot_keys, stack
 from contactloom.operators.concurrency import run_together
 from contactloom.operators.upsert import assign_ids, last_writes, overwrite
+from contactloom.plans.reach import Reach
 from contactloom.plans.views import NATURAL_KEYS, ids_by_name
 
 Changes = Mapping[str, DataFrame]
@@ -45,8 +46,11 @@ class Merge:
     """
 
     def __init__(self, stored: Directory, changes: Changes):
-        self.stored = stored
         self.changes = changes
+        self.reach = Reach.of(changes, stored)
+        self._whole = stored
+        self._stored = self.reach.inside(stored)
+        self._unaffected = self.reach.outside(stored, self._stored)
         spark = next(iter(changes.values())).sparkSession
         self._new_ids = run_together(
             spark, {name: partial(self._number, name) for name in changes if name in NATURAL_KEYS}
@@ -54,8 +58,8 @@ class Merge:
         self.directory = Directory(self._table, stored.used_ids)
 
     def ids(self, table: str) -> DataFrame:
-        """The id, natural key and ``added_in`` of every row, stored or new."""
-        stored = ids_by_name(self.stored, table).withColumn("added_in", F.lit(None))
+        """The id, natural key and ``added_in`` of every row that the changes can name."""
+        stored = ids_by_name(self._stored, table).withColumn("added_in", F.lit(None))
         return stack([stored, self._new_ids[table]]) if table in self._new_ids else stored
 
     def added(self, table: str) -> DataFrame:
@@ -64,19 +68,19 @@ class Merge:
 
     def _number(self, table: str) -> DataFrame:
         return assign_ids(
-            ids_by_name(self.stored, table),
+            ids_by_name(self._stored, table),
             self.changes[table],
             NATURAL_KEYS[table],
             TABLES[table].id_column,
-            after=self.stored.highest_ids([table])[table],
+            after=self._whole.highest_ids([table])[table],
         )
 
-    def _with_id(self, rows: DataFrame, table: str, how: str = "left") -> DataFrame:
-        return rows.join(self.ids(table).drop("added_in"), NATURAL_KEYS[table], how)
+    def _with_id(self, rows: DataFrame, table: str) -> DataFrame:
+        return rows.join(self.ids(table).drop("added_in"), NATURAL_KEYS[table], "left")
 
     def _table(self, name: str) -> DataFrame:
         if name not in self.changes:
-            return self.stored[name]
+            return self._whole[name]
         merge = {
             "states": self._states,
             "cities": self._cities,
@@ -87,7 +91,7 @@ class Merge:
             "phones": self._phones,
             "memberships": self._memberships,
         }[name]
-        return merge()
+        return stack([merge(), self._unaffected[name]]) if name in self._unaffected else merge()
 
     def _states(self) -> DataFrame:
         renames = last_writes(self.changes["states"].where(F.isnotnull("name")), ["state"])
@@ -96,7 +100,7 @@ class Merge:
             "state_id", F.col("state").alias("code"), F.col("state").alias("name"), "added_in"
         )
         return (
-            stack([self.stored["states"], new])
+            stack([self._stored["states"], new])
             .join(renames, "code", "left")
             .withColumn("name", F.coalesce("given", "name"))
             .select("state_id", "code", "name", "added_in", "written_in")
@@ -104,11 +108,11 @@ class Merge:
 
     def _cities(self) -> DataFrame:
         new = self._with_id(self._new_ids["cities"], "states").withColumnRenamed("city", "name")
-        return stack([self.stored["cities"], new.drop("state")])
+        return stack([self._stored["cities"], new.drop("state")])
 
     def _names(self, table: str) -> DataFrame:
         (key,) = NATURAL_KEYS[table]
-        return stack([self.stored[table], self._new_ids[table].withColumnRenamed(key, "name")])
+        return stack([self._stored[table], self._new_ids[table].withColumnRenamed(key, "name")])
 
     def _contacts(self) -> DataFrame:
         writes = self.changes["contacts"].withColumnRenamed("written_at", "updated_at")
@@ -117,17 +121,17 @@ class Merge:
         latest = latest.join(self._new_ids["contacts"].drop("added_in"), "email", "left")
         latest = self._with_id(self._with_id(latest, "companies"), "departments")
         return overwrite(
-            self.stored["contacts"], latest, ["email"], insert_only=["contact_id", "created_at"]
+            self._stored["contacts"], latest, ["email"], insert_only=["contact_id", "created_at"]
         )
 
     def _addresses(self) -> DataFrame:
         latest = last_writes(self.changes["addresses"], ["email"])
         latest = self._with_id(self._with_id(latest, "contacts"), "cities")
-        return overwrite(self.stored["addresses"], latest, ["contact_id"])
+        return overwrite(self._stored["addresses"], latest, ["contact_id"])
 
     def _phones(self) -> DataFrame:
         latest = self._with_id(last_writes(self.changes["phones"], ["email", "kind"]), "contacts")
-        return overwrite(self.stored["phones"], latest, ["contact_id", "kind"])
+        return overwrite(self._stored["phones"], latest, ["contact_id", "kind"])
 
     def _memberships(self) -> DataFrame:
         contacts = self.ids("contacts").select(
@@ -138,5 +142,5 @@ class Merge:
         reached = join_hot_keys(listed, contacts, ["email_key"]).where(exists_by_then)
         # Memberships are a set, so a pair that was stored twice comes out once.
         first_step = F.when(~F.bool_or(F.isnull("step")), F.min("step"))
-        pairs = stack([self.stored["memberships"], reached]).groupBy("contact_id", "department_id")
+        pairs = stack([self._stored["memberships"], reached]).groupBy("contact_id", "department_id")
         return pairs.agg(first_step.alias("added_in"))

@@ -15,6 +15,7 @@ from contactloom.functions.text import (
 )
 from contactloom.model import FLAT_FIELDS, TABLES, Directory, children_of
 from contactloom.operators.combine import join_hot_keys, stack
+from contactloom.operators.constraints import KINDS
 from contactloom.operators.scratch import materialize
 from contactloom.plans.loads import unusable_rules
 from contactloom.plans.survivors import clean_rows, pick_survivors
@@ -192,22 +193,15 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def audit_summary(directory: Directory, offending: DataFrame) -> DataFrame:
     """Per table, its rows and how many of them have each kind of damage, counted once each."""
-    kinds = ("bad_value", "repeated_key", "orphan")
     sizes = row_counts({table: directory[table] for table in TABLES})
     damaged = offending.drop("rule").distinct().drop("row")
-    return (
-        stack([sizes, damaged])
-        .groupBy("table_name")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *(
-                F.sum(F.when(F.col("kind") == kind, F.col("copies")).otherwise(0)).alias(
-                    f"{kind}_rows"
-                )
-                for kind in kinds
-            ),
-        )
-    )
+
+    def rows_with(kind: str) -> Column:
+        copies = F.when(F.col("kind") == kind, F.col("copies")).otherwise(0)
+        return F.sum(copies).alias(f"{kind}_rows")
+
+    by_table = stack([sizes, damaged]).groupBy("table_name")
+    return by_table.agg(F.sum("row_count").alias("row_count"), *map(rows_with, KINDS))
 
 
 def returning_contacts(directory: Directory, deletions: DataFrame, staged: DataFrame) -> DataFrame:

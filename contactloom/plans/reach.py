@@ -1,0 +1,86 @@
+"""Confining a small merge to the contacts that it can affect.
+
+A merge joins its changes to the four tables that have rows per contact, which shuffles them whole.
+That is right for a large load, and far too much for one file or one piece of a stream. Then those
+tables are split instead, by a short list of emails: the few rows inside are merged and checked, and
+the rest is copied through without a shuffle.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from contactloom.functions.text import fold_case
+from contactloom.model import Directory
+from contactloom.operators.combine import stack
+from contactloom.operators.scratch import materialize
+
+PER_CONTACT = ("contacts", "addresses", "phones", "memberships")
+
+# A merge is confined if it has at most this many writes to each table, and if there are this many
+# stored contacts for each write.
+MAX_WRITES = 1_000_000
+MIN_CONTACTS_PER_WRITE = 10
+
+
+@dataclass(frozen=True)
+class Reach:
+    """The contacts whose email, ignoring case, hashes to one of ``hashes``; all if that is None.
+
+    Hashes bound the size of the broadcast however long the emails are. A collision only lets in a
+    contact that nothing is written to.
+    """
+
+    hashes: DataFrame | None
+
+    @classmethod
+    def of(cls, changes: Mapping[str, DataFrame], stored: Directory) -> "Reach":
+        named = [
+            rows.select(_hashed("email_key" if table == "memberships" else "email"))
+            for table, rows in changes.items()
+            if table in PER_CONTACT
+        ]
+        if not named:
+            return cls(None)
+        allowed = min(MAX_WRITES, stored["contacts"].count() // MIN_CONTACTS_PER_WRITE)
+        if any(rows.count() > allowed for rows in named):
+            return cls(None)
+        return cls(materialize(stack(named).distinct(), "reach"))
+
+    def inside(self, directory: Directory) -> Directory:
+        """The directory with only these contacts and their rows.
+
+        Rows that name no contact at all count as inside, where a check will find them.
+        """
+        if self.hashes is None:
+            return directory
+        contacts = materialize(self._contacts(directory, "left_semi"), "reached")
+        children = {
+            name: stack([rows, directory[name].where(F.isnull("contact_id"))])
+            for name, rows in _children(directory, contacts, "left_semi").items()
+        }
+        return directory.replacing({"contacts": contacts, **children})
+
+    def outside(self, directory: Directory, inside: Directory) -> dict[str, DataFrame]:
+        """The rows of each table that ``inside`` has left out."""
+        if self.hashes is None:
+            return {}
+        children = _children(directory, inside["contacts"], "left_anti")
+        return {"contacts": self._contacts(directory, "left_anti"), **children}
+
+    def _contacts(self, directory: Directory, how: str) -> DataFrame:
+        hashed = directory["contacts"].select("*", _hashed("email"))
+        return hashed.join(F.broadcast(self.hashes), "email_hash", how).drop("email_hash")
+
+
+def _hashed(email: str) -> Column:
+    return F.xxhash64(fold_case(email)).alias("email_hash")
+
+
+def _children(directory: Directory, contacts: DataFrame, how: str) -> dict[str, DataFrame]:
+    ids = contacts.select("contact_id")
+    if ids.count() <= len(PER_CONTACT) * MAX_WRITES:
+        ids = F.broadcast(ids)
+    return {name: directory[name].join(ids, "contact_id", how) for name in PER_CONTACT[1:]}

@@ -4,6 +4,8 @@ A file is taken whole or not at all. It is refused as ``missing``, for an ``uncl
 a record with the wrong ``field_count``.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +23,9 @@ _FILE = ("file_id", "file_name", "received_at")
 # The records of one uploaded text are dealt out to tasks in runs of this length.
 _RECORDS_PER_RUN = 512
 
+# A watched folder hands over at most this many paths at a time; the others wait their turn.
+FILES_PER_PIECE = 10_000
+
 
 @dataclass(frozen=True)
 class CsvScan:
@@ -53,17 +58,20 @@ def scan_uploads(uploads: DataFrame) -> CsvScan:
     return _bind_fields(records)
 
 
-def scan_files(spark: SparkSession, path: str) -> CsvScan:
-    """Read one file, or the files of a folder in the order of their names.
+def scan_files(spark: SparkSession, paths: str | Sequence[str], ids_after: int = 0) -> CsvScan:
+    """Read files or folders of files, numbering them in the order of their paths.
 
     Large files are read in parallel splits even though quoted fields may hold line breaks: whether
     a line starts inside quotes follows from the number of earlier lines with an odd number of
     quotes. Like every Spark source, this ignores hidden files and files of zero bytes.
     """
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"no CSV input at {path}")
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    for path in paths:
+        if not Location(spark, path).exists():
+            raise FileNotFoundError(f"no CSV input at {path}")
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
+        spark.read.text(literal_paths, lineSep="\n").select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -73,11 +81,22 @@ def scan_files(spark: SparkSession, path: str) -> CsvScan:
         ),
         "csv-lines",
     )
-    splits = materialize(_describe_splits(lines), "csv-splits")
+    splits = materialize(_describe_splits(lines, ids_after), "csv-splits")
     readable = lines.drop("received_at").join(splits.where(F.isnull("problem")), ["path", "split"])
     return _bind_fields(stack([splits.select(*_FILE, "problem"), _join_lines(readable)]))
 
 
+def watch_files(spark: SparkSession, folder: str, files_per_piece: int | None = None) -> DataFrame:
+    """A stream with the ``path`` of each file that appears in a folder, oldest first."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("maxFilesPerTrigger", files_per_piece or FILES_PER_PIECE)
+        .load(folder)
+        .select(F.col("_metadata.file_path").alias("path"))
+    )
+
+
 def write_files(rows: DataFrame, folder: str) -> None:
     """Write the eleven fields to a new folder, so that :func:`scan_files` gives them back."""
     rows.select(*FLAT_FIELDS).write.csv(
@@ -93,7 +112,7 @@ def write_files(rows: DataFrame, folder: str) -> None:
     )
 
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
+def _describe_splits(lines: DataFrame, ids_after: int) -> DataFrame:
     """One row per split, with its file's details and the count of odd lines in earlier splits."""
     splits = lines.groupBy("path", "received_at", "split").agg(F.sum("odd").alias("odd"))
     files = splits.groupBy("path").agg(
@@ -104,7 +123,7 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
     return (
         splits.withColumn("odd_in_earlier_splits", so_far - F.col("odd"))
         .drop("odd")
-        .join(number_rows(files, ["path"], "file_id"), "path")
+        .join(number_rows(files, ["path"], "file_id", ids_after), "path")
         .withColumn("file_name", F.url_decode(encoded_name))
     )
 

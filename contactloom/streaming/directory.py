@@ -1,10 +1,12 @@
 """Streams that depend on order. Their input must arrive by ascending ``file_id`` or ``seq``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contactloom.jobs.ingest import load_scan
+from contactloom.jobs.ingest import load_csv, load_scan
 from contactloom.jobs.writes import apply_requests
 from contactloom.operators.combine import stack
 from contactloom.operators.scratch import materialize
@@ -32,6 +34,16 @@ def ingest_uploads(uploads: DataFrame, folder: str, every: str | None = None) ->
     return publish_pieces(uploads, folder, "uploads", publish, every)
 
 
+def ingest_files(arrivals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Load the CSV files that :func:`~contactloom.sources.csv_files.watch_files` announces."""
+
+    def publish(snapshot: Snapshot, piece: DataFrame) -> Snapshot:
+        paths = [unquote(row.path) for row in piece.collect()]
+        return load_csv(snapshot, paths) if paths else snapshot.publish()
+
+    return publish_pieces(arrivals, folder, "files", publish, every)
+
+
 def serve_writes(request_log: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Apply write requests as they come. ``served_requests`` keeps a repeat from acting again."""
 
@@ -56,12 +68,16 @@ def answer_lookups(request_log: DataFrame, folder: str, every: str | None = None
 
 def _answer_piece(snapshot: Snapshot, piece: DataFrame) -> Snapshot:
     decided = decide_requests(piece, snapshot.directory, CONTACT_ROUTES)
-    new_writes = materialize(accepted(decided).select("email", "seq", *CONTACT_VALUES), "writes")
-    writes = stack([new_writes, snapshot.table("latest_writes", or_empty=new_writes.schema)])
+    new = materialize(accepted(decided).select("email", "seq", *CONTACT_VALUES), "writes")
+    earlier = snapshot.table("latest_writes", or_empty=new.schema)
 
     lookups = logged_once(piece, ["get_contact"], "seq", "param")
     lookups = not_yet_in(snapshot, "lookup_answers", lookups)
-    answers = contacts_as_of(lookups, snapshot.directory, writes)
+    answers = contacts_as_of(lookups, snapshot.directory, stack([new, earlier]))
+
+    # A piece may repeat an old write, so the earlier one has to compete with the new ones.
+    written = new.select("email").distinct()
     last = F.max_by(F.struct("seq", *CONTACT_VALUES), "seq").alias("last")
-    latest = writes.groupBy("email").agg(last).select("email", "last.*")
+    winners = stack([new, earlier.join(written, "email", "left_semi")]).groupBy("email").agg(last)
+    latest = stack([winners.select("email", "last.*"), earlier.join(written, "email", "left_anti")])
     return snapshot.write({"latest_writes": latest}, {"lookup_answers": answers}).publish()

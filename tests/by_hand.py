@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 from contactloom.functions.text import WHITE_SPACE
 from contactloom.model import FLAT_FIELDS, TABLES
+from contactloom.plans.requests import WRITE_ROUTES
 from tests.folders import arrow_table
 
 
@@ -241,6 +242,23 @@ class HandKeptDirectory:
         self.tables["cities"].update({city} - {None})
 
 
+def after_loads(tables):
+    """The tables after loading the staged batches one at a time."""
+    directory = HandKeptDirectory(tables)
+    for batch_no in sorted({row["batch_no"] for row in tables["staged_rows"]}):
+        rows = [row for row in tables["staged_rows"] if row["batch_no"] == batch_no]
+        directory.load(rows, max(row["loaded_at"] for row in rows))
+    return directory.tables
+
+
+def after_requests(tables):
+    """The tables after serving the write requests one at a time, and each one's rejection."""
+    directory = HandKeptDirectory(tables)
+    writes = {row["seq"]: row for row in tables["api_requests"] if row["route"] in WRITE_ROUTES}
+    reasons = {seq: directory.serve(writes[seq]) for seq in sorted(writes)}
+    return directory.tables, reasons
+
+
 def _as_dicts(name, rows):
     def naive(value):
         return value.replace(tzinfo=None) if hasattr(value, "tzinfo") else value

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from contactloom.cli import main
-from tests.folders import csv_text, frame, request, staged
+from tests.folders import csv_text, frame, request, staged, write_folder
 
 
 @pytest.fixture
@@ -57,3 +57,29 @@ def test_missing_input_stops_the_job_and_creates_nothing(run, tmp_path):
     for command in ("load-csv", "load-staged", "apply-requests"):
         run(command, tmp_path / "absent", tmp_path / "tables", status=2)
     assert not (tmp_path / "tables").exists()
+
+
+def test_watched_files_are_loaded_once_each(run, tmp_path):
+    inbox, tables = tmp_path / "inbox", tmp_path / "tables"
+    inbox.mkdir()
+    (inbox / "b [50%+].csv").write_text(csv_text([staged(last_name="Oak")]))
+    run("watch-csv", inbox, tables)
+    (inbox / "a.csv").write_text(csv_text([staged(last_name="Pine")]))
+    (inbox / "cut off.csv").write_text('header\n"Ada')
+    run("watch-csv", inbox, tables)
+
+    assert [row["last_name"] for row in run("list-contacts", tables)] == ["Pine"]
+    verdicts = sorted(tuple(row.values())[:3] for row in run("show", tables, "file_verdicts"))
+    assert verdicts == [
+        (1, "b [50%+].csv", "ok"),
+        (2, "a.csv", "ok"),
+        (3, "cut off.csv", "unclosed_quote"),
+    ]
+
+
+def test_the_audit_fails_on_damaged_tables(run, tmp_path):
+    sound = write_folder(tmp_path / "sound")
+    damaged = write_folder(tmp_path / "damaged", phones=[(1, "fax", "555-0101")])
+    assert len(run("audit", sound, tmp_path / "nothing")) == 8
+    counts = run("audit", damaged, tmp_path / "findings", status=1)
+    assert [row["table_name"] for row in counts if row["orphan_rows"]] == ["phones"]

@@ -122,3 +122,10 @@ def test_people_are_resolved_whatever_their_emails_say(spark, stored, monkeypatc
         described[row.person_id, row.records].append(row.contact_id or row.batch_no)
     (nobody,) = [key for key in described if key[0] not in people]
     assert described == {nobody: [0], **{(n, 6): [n] * 6 for n in people}}
+
+
+def test_a_person_with_very_many_records_stays_one_person(spark, blank):
+    (person, _) = _town(households=1)
+    rows = [staged(**(person | {"phone2": f"555-020-{n:04d}"})) for n in range(500)]
+    resolved = resolution.resolve_people(frame(spark, "staged_rows", rows), blank.directory)
+    assert resolved.select("person_id", "records").distinct().collect() == [(1, 500)]

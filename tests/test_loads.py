@@ -57,14 +57,6 @@ def ids(snapshot):
     return dict(snapshot.table("contacts").select("email", "contact_id").collect())
 
 
-def loaded_by_hand(tables):
-    directory = by_hand.HandKeptDirectory(tables)
-    for batch_no in sorted({row["batch_no"] for row in tables["staged_rows"]}):
-        rows = [row for row in tables["staged_rows"] if row["batch_no"] == batch_no]
-        directory.load(rows, max(row["loaded_at"] for row in rows))
-    return directory.tables
-
-
 def test_three_lists_in_turn(blank, load_text):
     first = load_text(blank, FIRST_LIST)
     tables = by_hand.published(first)
@@ -112,7 +104,7 @@ def test_survivors_do_not_depend_on_order_or_partitioning(spark, many_partitions
 def test_all_batches_at_once_equal_one_at_a_time(spark, stored, many_partitions, seed):
     tables = awkward_tables(seed)
     after = ingest.load_staged(stored(**tables), frame(spark, "staged_rows", tables["staged_rows"]))
-    assert by_hand.published(after) == loaded_by_hand(tables)
+    assert by_hand.published(after) == by_hand.after_loads(tables)
     refused = after.table("load_report").where("status = 'refused'")
     assert [row.batch_no for row in refused.collect()] == [3]
 
@@ -140,10 +132,10 @@ def test_a_stopped_series_resumes_without_loss_or_repeat(spark, stored):
         ingest.resume_loads(start, rows, 2, fail_in_second_version)
     stopped = open_tables(spark, start.folder)
     early = [row for row in tables["staged_rows"] if row["batch_no"] <= 2]
-    assert by_hand.published(stopped) == loaded_by_hand({**tables, "staged_rows": early})
+    assert by_hand.published(stopped) == by_hand.after_loads({**tables, "staged_rows": early})
 
     finished = ingest.resume_loads(stopped, rows)
-    assert by_hand.published(finished) == loaded_by_hand(tables)
+    assert by_hand.published(finished) == by_hand.after_loads(tables)
     assert ids(stopped).items() <= ids(finished).items()
     ledger = ingest.read_ledger(finished).orderBy("batch_no").collect()
     assert [row.batch_no for row in ledger] == [1, 2, 3, 7, 8]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactloom.operators import similarity
-from contactloom.operators.blocking import key_path, settle
+from contactloom.operators.blocking import split_crowded_blocks
 from contactloom.operators.combine import join_hot_keys
 from contactloom.operators.components import connected_components
 from contactloom.operators.concurrency import run_together
@@ -133,11 +133,13 @@ def test_all_pairs_with_enough_shared_trigrams_are_found(spark, threshold):
 def test_crowded_blocks_are_split_and_no_record_is_lost(spark):
     rows = [(n, "shared" if n < 30 else "own", "Oak" if n < 28 else "Fir") for n in range(33)]
     records = spark.createDataFrame(rows, "id long, phone string, name string")
-    path = key_path("phone", [F.col("phone")], [F.col("name"), F.col("id")])
-    settled = settle(records.select("id", path["path"].alias("path")), F.lit(True), 3, max_size=5)
+    members = records.withColumns({"block": F.xxhash64("phone"), "whole": F.col("id")})
+    settled = split_crowded_blocks(members, ["name", "whole"], F.lit(True), max_size=5)
     found = settled.groupBy("block", "level").agg(F.sort_array(F.collect_list("id"))).drop("block")
-    expected = [(0, [30, 31, 32]), (1, [28, 29]), *((2, [n]) for n in range(28))]
-    assert_same_rows(found.collect(), expected)
+    by_phone, by_name, *dealt = sorted(found.collect())
+    assert (by_phone, by_name) == ((0, [30, 31, 32]), (1, [28, 29]))
+    assert sorted(n for _, ids in dealt for n in ids) == list(range(28))
+    assert 6 <= len(dealt) <= 12
 
 
 def test_a_scope_frees_what_its_threads_wrote_and_nothing_else(spark):

@@ -1,0 +1,69 @@
+"""A merge that is confined to a few contacts gives the same tables, without the shuffles."""
+
+import pytest
+
+from contactloom.jobs import ingest, writes
+from contactloom.jobs.publishing import publish_merge
+from contactloom.operators.constraints import ConstraintError
+from contactloom.plans import reach
+from contactloom.plans.merge import Merge
+from tests import by_hand
+from tests.folders import awkward_tables, contact, frame
+
+
+@pytest.fixture
+def tables():
+    """The awkward tables among many bystanders, the last of which has the highest id."""
+    tables = awkward_tables(seed=8)
+    bystanders = [*range(1_000, 4_000), 2**36]
+    tables["contacts"] += [contact(n) for n in bystanders]
+    tables["addresses"] += [(n, 1, None, None) for n in bystanders]
+    tables["phones"] += [(n, "fax", "555-0100") for n in bystanders]
+    tables["memberships"] = [*set(tables["memberships"]), *((n, 1) for n in bystanders)]
+    return tables
+
+
+def _phone_writes(spark, *emails):
+    rows = [(email, "fax", "555-0199", 1) for email in emails]
+    schema = "email string, kind string, number string, step long"
+    return {"phones": spark.createDataFrame(rows, schema)}
+
+
+def test_a_small_load(spark, stored, tables):
+    rows = frame(spark, "staged_rows", tables["staged_rows"])
+    after, merge = ingest.load_tables(stored(**tables), rows, reach.PER_CONTACT)
+    assert merge.reach.hashes is not None
+    expected = by_hand.after_loads(tables)
+    assert by_hand.published(after) == expected
+    assert after.notes["row_counts"] == {name: len(table) for name, table in expected.items()}
+    assert min(row.contact_id for row in merge.added("contacts").collect()) == 2**36 + 1
+
+
+def test_a_short_log(spark, stored, tables):
+    log = frame(spark, "api_requests", tables["api_requests"])
+    applied = writes.apply_requests(stored(**tables), log)
+    assert applied.merge.reach.hashes is not None
+    assert by_hand.published(applied.snapshot) == by_hand.after_requests(tables)[0]
+
+
+def test_bystanders_are_not_shuffled(spark, stored, tables, many_partitions):
+    directory = stored(**tables).directory
+    confined = reach.Reach.of(_phone_writes(spark, "p0@example.com"), directory)
+    inside = confined.inside(directory)
+    reached = {row.email for row in inside["contacts"].collect()}
+    assert reached == {"p0@example.com", "P0@example.com"}
+    for rows in confined.outside(directory, inside).values():
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_writes_are_not_broadcast(spark, stored, tables, monkeypatch):
+    monkeypatch.setattr(reach, "MAX_WRITES", 1)
+    changes = _phone_writes(spark, "p0@example.com", "p1@example.com")
+    assert reach.Reach.of(changes, stored(**tables).directory).hashes is None
+
+
+def test_a_write_for_an_unknown_contact_is_still_caught(spark, stored, tables):
+    snapshot = stored(**tables)
+    merge = Merge(snapshot.directory, _phone_writes(spark, "nobody@example.com"))
+    with pytest.raises(ConstraintError, match="phones.contact_id is required"):
+        publish_merge(snapshot, merge)

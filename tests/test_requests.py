@@ -3,7 +3,7 @@
 import pytest
 
 from contactloom.jobs.writes import apply_requests
-from contactloom.plans.requests import WRITE_ROUTES, check_fields
+from contactloom.plans.requests import check_fields
 from tests import by_hand
 from tests.folders import awkward_tables, frame, request
 
@@ -56,15 +56,14 @@ def test_members_of_other_routes_are_ignored(spark):
 @pytest.mark.parametrize("seed", [2, 3])
 def test_the_whole_log_at_once_equals_one_request_at_a_time(spark, stored, many_partitions, seed):
     tables = awkward_tables(seed)
-    writes = {row["seq"]: row for row in tables["api_requests"] if row["route"] in WRITE_ROUTES}
-    expected = by_hand.HandKeptDirectory(tables)
-    reasons = {seq: expected.serve(writes[seq]) for seq in sorted(writes)}
+    expected, reasons = by_hand.after_requests(tables)
+    bodies = {row["seq"]: row["body"] for row in tables["api_requests"]}
     assert len(set(reasons.values())) == 5
 
     applied = apply_requests(stored(**tables), frame(spark, "api_requests", tables["api_requests"]))
-    assert by_hand.published(applied.snapshot) == expected.tables
+    assert by_hand.published(applied.snapshot) == expected
     rejected = applied.snapshot.table("rejected_requests").select("seq", "reason", "body").collect()
-    assert sorted(rejected) == [(s, why, writes[s]["body"]) for s, why in reasons.items() if why]
+    assert sorted(rejected) == [(seq, why, bodies[seq]) for seq, why in reasons.items() if why]
 
 
 def test_a_request_sees_only_what_earlier_ones_created(spark, blank):
