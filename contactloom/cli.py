@@ -20,6 +20,7 @@ from contactloom.plans.requests import WRITE_ROUTES
 from contactloom.queries.catalog import QUERIES
 from contactloom.session import build_session
 from contactloom.sources.csv_files import watch_files
+from contactloom.sources.filesystem import Location
 from contactloom.sources.inputs import read_input_at, stream_input
 from contactloom.sources.snapshots import Snapshot, open_tables, read_directory
 from contactloom.streaming import aggregates, directory
@@ -197,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(run: Callable[..., Outcome], arguments: str, what: Sequence[str] = ()) -> None:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, folder=None, out=None)
         if what:
             command.add_argument("what", choices=what, metavar="what", help=", ".join(what))
         for argument in arguments.split():
@@ -238,8 +239,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("contactloom").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        outcome = args.run(build_session(), args)
+        if new_folder := args.folder or args.out:
+            Location(spark, new_folder).require_unused()
+        outcome = args.run(spark, args)
     except (FileNotFoundError, FileExistsError, ConstraintError) as error:
         print(f"contactloom: {error}", file=sys.stderr)
         return 2 if isinstance(error, FileNotFoundError) else 1

@@ -93,18 +93,15 @@ def _diagnostics(load: Load) -> Tables:
 def _publish_load(
     snapshot: Snapshot, load: Load, mode: Mode, reports: Tables, logs: Tables | None = None
 ) -> Snapshot:
-    is_refused = F.col("status") == "refused"
-    totals = load.batches.agg(
-        F.coalesce(F.sum("staged"), F.lit(0)).alias("staged_rows"),
-        F.count_if(is_refused).alias("refused_batches"),
-        F.max(F.when(~is_refused, F.col("batch_no"))).alias("last_batch"),
-    ).first()
+    totals = load.totals()
     log.info("staged %d rows; refused %d batches", totals.staged_rows, totals.refused_batches)
-    if mode is Mode.REPLACE and totals.last_batch is not None:
+    snapshot = snapshot.noting(last_load=totals.asDict())
+    if totals.last_batch is None:
+        return publish_merge(snapshot, Merge(snapshot.directory, {}), reports, logs)
+    if mode is Mode.REPLACE:
         # Each accepted batch would empty the tables, so only the last one leaves a trace.
         snapshot, load = snapshot.emptied(), load.only(F.col("batch_no") == totals.last_batch)
-    merge = Merge(snapshot.directory, load.changes())
-    return publish_merge(snapshot.noting(last_load=totals.asDict()), merge, reports, logs)
+    return publish_merge(snapshot, Merge(snapshot.directory, load.changes()), reports, logs)
 
 
 def stage_batch(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
@@ -145,7 +142,8 @@ def resume_loads(
         group = pending[:batches_per_version]
         with scratch_scope(snapshot.spark):
             load = prepare_load(staged.where(F.col("batch_no").isin(group)))
-            merge = Merge(snapshot.directory, load.changes())
+            changes = {} if load.totals().last_batch is None else load.changes()
+            merge = Merge(snapshot.directory, changes)
             logs = {"load_ledger": _ledger_entries(load, merge)}
             snapshot = publish_merge(snapshot, merge, logs=logs, before_write=before_write)
         pending = pending[len(group) :]

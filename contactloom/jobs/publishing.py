@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -56,8 +57,7 @@ def publish_reduced(
 
 def copy_tables(snapshot: Snapshot, folder: str) -> Snapshot:
     """Write a checked copy of the eight tables to a new folder, with each membership once."""
-    if Location(snapshot.spark, folder).exists():
-        raise FileExistsError(f"{folder} already exists")
+    Location(snapshot.spark, folder).require_unused()
     tables = {name: snapshot.table(name) for name in TABLES}
     tables["memberships"] = tables["memberships"].distinct()
     blank = open_tables(snapshot.spark, folder, create=True)
@@ -72,14 +72,11 @@ def _check_and_publish(
 
     ``written`` is read back from the draft's files, so the check sees what readers would get.
     """
-    results = run_together(
-        draft.spark,
-        {
-            "check": lambda: require_valid(written.read, [TABLES[name] for name in names], kinds),
-            "count": lambda: row_counts({name: draft.directory[name] for name in names}).collect(),
-        },
-    )
-    counts = dict(results["count"])
+    sizes = row_counts({name: draft.directory[name] for name in names or TABLES})
+    actions = {"count": sizes.collect}
+    if names:
+        actions["check"] = partial(require_valid, written.read, [TABLES[n] for n in names], kinds)
+    counts = dict(run_together(draft.spark, actions)["count"])
     published = draft.noting(row_counts={**draft.notes.get("row_counts", {}), **counts}).publish()
     log.info("published version %d of %s with rows %s", published.version, draft.folder, counts)
     return published

@@ -76,7 +76,8 @@ def match_rows(staged: DataFrame, directory: Directory) -> DataFrame:
             F.max("score").alias("score"),
         )
     )
-    answered = with_id(rows.where("split != 'train'"), "id_a").join(best, "id_a", "left")
+    asking = with_id(rows.where("split != 'train'"), "id_a")
+    answered = join_hot_keys(asking, best, ["id_a"], "left")
     return answered.select(*_SHOWN, F.col("matched").alias("matched_contact_id"), "score")
 
 

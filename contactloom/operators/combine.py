@@ -27,12 +27,12 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
 def join_hot_keys(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows whose keys may be skewed to an aggregate over the same keys.
+    """Join rows whose keys may be skewed to a table with few rows per key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle and nothing downstream counts on the join's partitioning. An aggregate on the join keys
-    breaks both conditions. Adding the keys' hash as one more key gives the join its own shuffles,
-    so that a hot key is split over many tasks. Put first, it also speeds up sorting by wide keys.
+    shuffle and nothing downstream counts on the join's partitioning. A grouping by the join keys,
+    before or after, breaks that. Adding the keys' hash as one more key gives the join shuffles of
+    its own, so that a hot key is always split. Put first, it also speeds up sorting by wide keys.
     """
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, per_key))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

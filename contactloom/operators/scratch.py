@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contactloom.sources.filesystem import Location
 from contactloom.sources.parquet_files import write_and_reopen
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -33,13 +33,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _run_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    run = spark.sparkContext.applicationId, shared
     with _run_folders_lock:
-        if application not in _run_folders:
-            folder = Location(spark, f"{shared_folder(spark)}/contactloom-{uuid.uuid4().hex}")
+        if run not in _run_folders:
+            folder = Location(spark, f"{shared}/contactloom-{uuid.uuid4().hex}")
             folder.make_temporary_folder()
-            _run_folders[application] = str(folder)
-        return _run_folders[application]
+            _run_folders[run] = str(folder)
+        return _run_folders[run]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

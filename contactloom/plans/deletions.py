@@ -51,6 +51,7 @@ class Deletion:
             self._delete(table, listed_ids(deletions, table))
 
     def remaining(self, table: str) -> DataFrame:
+        """The table as it is to be stored."""
         return self._rows(table).where(~F.col("deleted")).select(*TABLES[table].columns)
 
     def summary(self) -> DataFrame:

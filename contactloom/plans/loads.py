@@ -7,13 +7,13 @@ does not depend on other batches or on the stored tables, so all batches are dec
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from contactloom.functions.emails import email_key
 from contactloom.functions.text import is_filled, is_two_letters, names_where, null_if_empty
 from contactloom.model import PHONE_KINDS, TABLES, Directory
-from contactloom.operators.combine import stack
+from contactloom.operators.combine import join_hot_keys, stack
 from contactloom.operators.scratch import materialize
 from contactloom.operators.upsert import absent_keys
 from contactloom.plans.merge import Changes
@@ -38,6 +38,15 @@ class Load:
         parts = (self.staged, self.survivors, self.batches)
         return Load(*(part.where(batch_condition) for part in parts))
 
+    def totals(self) -> Row:
+        """The ``staged_rows``, the ``refused_batches``, and the ``last_batch`` accepted, if any."""
+        is_refused = F.col("status") == "refused"
+        return self.batches.agg(
+            F.coalesce(F.sum("staged"), F.lit(0)).alias("staged_rows"),
+            F.count_if(is_refused).alias("refused_batches"),
+            F.max(F.when(~is_refused, F.col("batch_no"))).alias("last_batch"),
+        ).first()
+
     def changes(self, tables: Iterable[str] = TABLES) -> Changes:
         """What the accepted batches write to the given tables, with ``batch_no`` as the step.
 
@@ -93,7 +102,7 @@ class Load:
     def _accepted(self, rows: DataFrame) -> DataFrame:
         loaded = self.batches.where(F.col("status") == "loaded")
         times = loaded.select("batch_no", F.col("loaded_at").alias("written_at"))
-        return rows.join(times, "batch_no").withColumnRenamed("batch_no", "step")
+        return join_hot_keys(rows, times, ["batch_no"]).withColumnRenamed("batch_no", "step")
 
 
 def prepare_load(staged: DataFrame) -> Load:

@@ -59,7 +59,7 @@ def _seen(lookups: DataFrame, versions: DataFrame, columns: Sequence[str]) -> Da
     asked = asked_emails(lookups)
     return join_as_of(asked, _of_asked(versions, asked), ["email"], "seq", "found").select(
         "seq",
-        lookup_status().alias("status"),
+        lookup_status("found"),
         F.col("found.seq").alias("written_by"),
         *(f"found.{name}" for name in columns),
     )

@@ -51,7 +51,7 @@ class Merge:
         self._whole = stored
         self._stored = self.reach.inside(stored)
         self._unaffected = self.reach.outside(stored, self._stored)
-        spark = next(iter(changes.values())).sparkSession
+        spark = stored["contacts"].sparkSession
         self._new_ids = run_together(
             spark, {name: partial(self._number, name) for name in changes if name in NATURAL_KEYS}
         )
@@ -80,7 +80,7 @@ class Merge:
 
     def _table(self, name: str) -> DataFrame:
         if name not in self.changes:
-            return self._whole[name]
+            return self._whole[name].withColumn("added_in", F.lit(None))
         merge = {
             "states": self._states,
             "cities": self._cities,

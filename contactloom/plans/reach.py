@@ -19,10 +19,11 @@ from contactloom.operators.scratch import materialize
 
 PER_CONTACT = ("contacts", "addresses", "phones", "memberships")
 
-# A merge is confined if it has at most this many writes to each table, and if there are this many
-# stored contacts for each write.
+# A merge is confined if the directory is large enough to repay the extra steps, and if its writes
+# to each table are few, both in number and as a share of the stored contacts.
+MIN_CONTACTS = 500_000
 MAX_WRITES = 1_000_000
-MIN_CONTACTS_PER_WRITE = 10
+MAX_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -37,15 +38,15 @@ class Reach:
 
     @classmethod
     def of(cls, changes: Mapping[str, DataFrame], stored: Directory) -> "Reach":
+        """The contacts that the changes name, or all of them if confining would not pay."""
         named = [
             rows.select(_hashed("email_key" if table == "memberships" else "email"))
             for table, rows in changes.items()
             if table in PER_CONTACT
         ]
-        if not named:
+        if not named or (contacts := stored["contacts"].count()) < MIN_CONTACTS:
             return cls(None)
-        allowed = min(MAX_WRITES, stored["contacts"].count() // MIN_CONTACTS_PER_WRITE)
-        if any(rows.count() > allowed for rows in named):
+        if any(rows.count() > min(MAX_WRITES, MAX_SHARE * contacts) for rows in named):
             return cls(None)
         return cls(materialize(stack(named).distinct(), "reach"))
 

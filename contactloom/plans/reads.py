@@ -1,7 +1,5 @@
 """Lookups and listings, for one caller's argument or for a whole table of requests."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,24 +16,42 @@ DEFAULT_PAGE_SIZE = 20
 _STRETCH = 10_000
 
 
-def _of_email(rows: DataFrame, email: str) -> DataFrame:
-    return rows.where(F.col("email") == normalize_email(F.lit(email)))
+def _around(directory: Directory, few_contacts: DataFrame) -> Directory:
+    """The directory cut down to one contact or one short page, so that no table is shuffled."""
+
+    def related(table: str, rows: DataFrame, column: str) -> DataFrame:
+        return directory[table].join(F.broadcast(rows.select(column)), column, "left_semi")
+
+    addresses = related("addresses", few_contacts, "contact_id")
+    return directory.replacing(
+        {
+            "contacts": few_contacts,
+            "companies": related("companies", few_contacts, "company_id"),
+            "phones": related("phones", few_contacts, "contact_id"),
+            "addresses": addresses,
+            "cities": related("cities", addresses, "city_id"),
+        }
+    )
+
+
+def _of_email(directory: Directory, email: str) -> Directory:
+    is_asked = F.col("email") == normalize_email(F.lit(email))
+    return _around(directory, directory["contacts"].where(is_asked))
 
 
 def get_contact(directory: Directory, email: str) -> DataFrame:
     """The contact with that email, or no row. The comparison is pushed down to the scan."""
-    return _of_email(views.people(directory), email)
+    return views.people(_of_email(directory, email))
 
 
 def get_address(directory: Directory, email: str) -> DataFrame:
     """The contact's address: all nulls if it has none, and no row if the contact is unknown."""
-    return _of_email(views.addresses_by_email(directory), email).select(*LOCATION_COLUMNS)
+    return views.addresses_by_email(_of_email(directory, email)).select(*LOCATION_COLUMNS)
 
 
 def list_phones(directory: Directory, email: str) -> DataFrame:
     """The contact's phones, ordered by kind."""
-    phones = _of_email(views.phones_by_email(directory), email)
-    return phones.select("kind", "number").orderBy("kind")
+    return _of_email(directory, email)["phones"].select("kind", "number").orderBy("kind")
 
 
 def list_contacts(
@@ -47,7 +63,7 @@ def list_contacts(
     contacts = directory["contacts"]
     if offset + limit <= _STRETCH:
         page = contacts.orderBy("contact_id").offset(offset).limit(limit)
-        return views.with_employer(page, directory).select(*PERSON_COLUMNS).orderBy("contact_id")
+        return views.people(_around(directory, page)).orderBy("contact_id")
     request = contacts.sparkSession.range(1).toDF("seq")
     request = request.withColumns({"page_limit": F.lit(limit), "page_offset": F.lit(offset)})
     return contact_pages(request, directory).orderBy("place").select(*PERSON_COLUMNS)
@@ -58,32 +74,40 @@ def asked_emails(requests: DataFrame) -> DataFrame:
     return requests.select("seq", normalize_email("param").alias("email"))
 
 
-def lookup_status() -> Column:
-    """The status of a lookup of ``email`` that has been joined to the struct ``found``."""
-    return F.when(F.isnull("email"), 422).when(F.isnull("found"), 404).otherwise(200)
-
-
-def _answer(requests: DataFrame, by_email: DataFrame, columns: Sequence[str]) -> DataFrame:
-    stored = by_email.select("email", F.struct(*columns).alias("found"))
-    joined = asked_emails(requests).join(stored, "email", "left")
-    return joined.select("seq", lookup_status().alias("status"), "found.*")
+def lookup_status(found: str) -> Column:
+    """The status of a lookup of ``email``, given a column that is null for a miss."""
+    return F.when(F.isnull("email"), 422).when(F.isnull(found), 404).otherwise(200).alias("status")
 
 
 def lookup_contacts(requests: DataFrame, directory: Directory) -> DataFrame:
     """Answer each ``seq`` and ``param``: 200 with the contact, 404 if unknown, 422 if malformed."""
-    return _answer(requests, views.people(directory), PERSON_COLUMNS)
+    asked = asked_emails(requests).join(directory["contacts"], "email", "left")
+    answers = views.with_employer(asked, directory).select(
+        "seq", lookup_status("contact_id"), *PERSON_COLUMNS
+    )
+    return answers.withColumn("email", F.when(F.isnotnull("contact_id"), F.col("email")))
 
 
 def lookup_addresses(requests: DataFrame, directory: Directory) -> DataFrame:
     """Like :func:`lookup_contacts`. A known contact without an address gives 200 and nulls."""
-    return _answer(requests, views.addresses_by_email(directory), LOCATION_COLUMNS)
+    return (
+        asked_emails(requests)
+        .join(directory["contacts"], "email", "left")
+        .join(directory["addresses"], "contact_id", "left")
+        .join(views.ids_by_name(directory, "cities"), "city_id", "left")
+        .select("seq", lookup_status("contact_id"), *LOCATION_COLUMNS)
+    )
 
 
 def lookup_phones(requests: DataFrame, directory: Directory) -> DataFrame:
     """One row per request and phone of the contact that it names, with its ``place`` by kind."""
-    by_kind = Window.partitionBy("contact_id").orderBy("kind")
-    placed = views.phones_by_email(directory).withColumn("place", F.row_number().over(by_kind))
-    return asked_emails(requests).join(placed, "email").select("seq", "place", "kind", "number")
+    place = F.row_number().over(Window.partitionBy("seq").orderBy("kind"))
+    return (
+        asked_emails(requests)
+        .join(directory["contacts"], "email")
+        .join(directory["phones"], "contact_id")
+        .select("seq", place.alias("place"), "kind", "number")
+    )
 
 
 def contact_pages(requests: DataFrame, directory: Directory) -> DataFrame:

@@ -106,6 +106,7 @@ REJECTION_STATUS = {
 
 
 def on_route(*routes: str) -> Column:
+    """True for a request on one of the routes."""
     return F.col("route").isin(*routes)
 
 
@@ -209,6 +210,7 @@ def decide_requests(
 
 
 def accepted(decided: DataFrame) -> DataFrame:
+    """The requests that take effect."""
     return decided.where(F.isnull("reason"))
 
 

@@ -1,13 +1,11 @@
 """Loading staged batches and delivered files."""
 
-import itertools
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactloom.jobs import ingest
-from contactloom.model import TABLES
 from contactloom.plans import history, loads, survivors, views
 from contactloom.plans.merge import Merge
 from contactloom.queries.trial import blank_tables, trial_tables
@@ -87,24 +85,23 @@ class _PlannedStop(Exception):
     """Raised on purpose, to rehearse a crash."""
 
 
+def _stop_halfway(table: str) -> None:
+    if table in ("addresses", "phones", "memberships", "load_ledger"):
+        raise _PlannedStop(f"before writing {table}")
+
+
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a crash: stop the loads with some tables written, restart, and show the ledger.
+    """Rehearse a crash in a series of loads, restart it from disk, and show its ledger.
 
-    The first half of the batches is published, if there are several. The stop then comes after
-    three tables of the next version.
+    The first half of the batches is published. The next batch is stopped with its contacts and
+    their parent tables written, but not the rest.
     """
     staged, tables = _staged(spark, data_dir), trial_tables(spark, data_dir).publish()
-    batches = len(ingest.batch_numbers(staged))
-    writes_per_version = len(TABLES) + 1
-    writes_allowed = 3 + (writes_per_version if batches > 1 else 0)
-    writes_begun = itertools.count(1)
-
-    def stop_in_time(table: str) -> None:
-        if next(writes_begun) > writes_allowed:
-            raise _PlannedStop(f"before writing {table}")
-
+    batches = ingest.batch_numbers(staged)
+    first_half = staged.where(F.col("batch_no").isin(batches[: len(batches) // 2]))
+    tables = ingest.resume_loads(tables, first_half)
     with suppress(_PlannedStop):
-        ingest.resume_loads(tables, staged, max(batches // 2, 1), stop_in_time)
+        ingest.resume_loads(tables, staged, batches_per_version=1, before_write=_stop_halfway)
     return ingest.read_ledger(ingest.resume_loads(open_tables(spark, tables.folder), staged))
 
 
@@ -174,6 +171,7 @@ def load_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     published, merge = _load_table(spark, data_dir, "memberships")
     named = (
         merge.directory["memberships"]
+        .distinct()
         .join(views.ids_by_name(published.directory, "contacts"), "contact_id")
         .join(views.ids_by_name(published.directory, "departments"), "department_id")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactloom.model import FLAT_FIELDS
 from contactloom.plans import views
 from contactloom.queries.trial import blank_tables, trial_tables
 from contactloom.sources.inputs import read_input
@@ -18,9 +19,10 @@ def _in_order(spark: SparkSession, data_dir: str, job: StreamJob, name: str, by:
     return replay(job, trial_tables(spark, data_dir), name, pieces)
 
 
-def _shuffled(spark: SparkSession, data_dir: str, job: StreamJob, name: str) -> Snapshot:
+def _shuffled(spark: SparkSession, data_dir: str, job: StreamJob, name: str, *by: str) -> Snapshot:
     rows = read_input(spark, data_dir, name)
-    return replay(job, blank_tables(spark), name, cut(rows, F.hash(*rows.columns), PIECES))
+    pieces = [rows.where(F.pmod(F.hash(*by), F.lit(PIECES)) == n) for n in range(PIECES)]
+    return replay(job, blank_tables(spark), name, pieces)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +45,17 @@ def stream_contact_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_contact_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest requested state of each contact, from a log that arrives out of order."""
-    tables = _shuffled(spark, data_dir, aggregates.track_requested_contacts, "api_requests")
+    tables = _shuffled(spark, data_dir, aggregates.track_requested_contacts, "api_requests", "seq")
     return tables.table("requested_contacts")
 
 
 def stream_hourly_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """All, invalid and late write requests per hour and route, from a log in any order."""
-    tables = _shuffled(spark, data_dir, aggregates.track_hourly_traffic, "api_requests")
+    tables = _shuffled(spark, data_dir, aggregates.track_hourly_traffic, "api_requests", "seq")
     return tables.table("hourly_traffic")
 
 
 def stream_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best row per email, from staged rows that trickle in."""
-    tables = _shuffled(spark, data_dir, aggregates.track_survivors, "staged_rows")
+    tables = _shuffled(spark, data_dir, aggregates.track_survivors, "staged_rows", *FLAT_FIELDS)
     return tables.table("survivors").drop("dept_key")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contactloom.functions.csv_text import field_value, has_odd_quotes, split_fields, split_records
 from contactloom.model import FLAT_FIELDS
-from contactloom.operators.combine import stack
+from contactloom.operators.combine import join_hot_keys, stack
 from contactloom.operators.ordering import number_rows
 from contactloom.operators.scratch import materialize
 from contactloom.sources.filesystem import Location
@@ -69,6 +69,7 @@ def scan_files(spark: SparkSession, paths: str | Sequence[str], ids_after: int =
     for path in paths:
         if not Location(spark, path).exists():
             raise FileNotFoundError(f"no CSV input at {path}")
+    # Spark reads paths as globs, and delivered files may have brackets or stars in their names.
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     lines = materialize(
         spark.read.text(literal_paths, lineSep="\n").select(
@@ -133,7 +134,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
     A record of several lines runs from one odd line to the next. Only those lines are regrouped.
     """
-    in_split = Window.partitionBy("file_id", "split").orderBy("line_no")
+    in_split = Window.partitionBy("path", "split").orderBy("line_no")
     odd_before = F.col("odd_in_earlier_splits") + F.sum("odd").over(in_split) - F.col("odd")
     placed = lines.select(
         *_FILE,
@@ -160,24 +161,24 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 def _bind_fields(records: DataFrame) -> CsvScan:
     """Parse every ``record``. Rows with a null record only stand for their file."""
     fields = F.col("fields")
-    wrong_count = F.when(F.array_size(fields) != len(FLAT_FIELDS), "field_count")
     parsed = materialize(
         records.withColumn("fields", split_fields("record")).select(
             *_FILE,
-            F.coalesce("problem", wrong_count).alias("problem"),
-            fields.isNotNull().alias("is_record"),
+            F.col("problem").alias("unreadable"),
+            F.array_size(fields).alias("width"),
             *(field_value(F.get(fields, at)).alias(name) for at, name in enumerate(FLAT_FIELDS)),
         ),
         "csv-records",
     )
-    problem = F.max("problem")
+    is_ragged = F.bool_or(F.col("width") != len(FLAT_FIELDS))
+    problem = F.coalesce("unreadable", F.when(is_ragged, "field_count"))
+    records_if_sound = F.when(problem.isNull(), F.count("width"))
     files = materialize(
-        parsed.groupBy(*_FILE).agg(
-            problem.alias("problem"),
-            F.when(problem.isNull(), F.count_if("is_record")).alias("records"),
-        ),
+        parsed.groupBy(*_FILE, "unreadable")
+        .agg(problem.alias("problem"), records_if_sound.alias("records"))
+        .drop("unreadable"),
         "csv-files",
     )
     refused = files.where(F.isnotnull("problem")).select("file_id")
-    rows = parsed.where("is_record").join(refused, "file_id", "left_anti")
+    rows = join_hot_keys(parsed.where(F.isnotnull("width")), refused, ["file_id"], "left_anti")
     return CsvScan(files, rows.select("file_id", "received_at", *FLAT_FIELDS))

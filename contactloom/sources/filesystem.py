@@ -19,10 +19,13 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
+    def require_unused(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self} already exists")
+
+    def make_temporary_folder(self) -> None:
+        """Create a new folder that is removed when the application ends."""
+        self.require_unused()
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 

@@ -13,7 +13,7 @@ assumed; a second one fails when it finds its version number taken.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Container, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from itertools import chain
@@ -68,11 +68,13 @@ class Snapshot:
         parts = {name: self._paths(name) for name in self.parts}
         return replace(self, folder=str(Location(self.spark, folder)), version=0, parts=parts)
 
-    def emptied(self) -> "Snapshot":
-        """This snapshot with no rows in the eight tables."""
-        return replace(self, parts={**self.parts, **{name: [] for name in TABLES}})
+    def emptied(self, names: Container[str] = TABLES) -> "Snapshot":
+        """This snapshot with no rows in the named tables, by default those of the directory."""
+        parts = {name: [] if name in names else kept for name, kept in self.parts.items()}
+        return replace(self, parts=parts)
 
     def noting(self, **notes: Any) -> "Snapshot":
+        """This snapshot with some notes set."""
         return replace(self, notes={**self.notes, **notes})
 
     def write(

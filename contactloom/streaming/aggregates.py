@@ -23,7 +23,7 @@ from contactloom.plans.requests import (
 from contactloom.plans.survivors import clean_rows, elect, ranked_row
 from contactloom.plans.views import CONTACT_VALUES
 from contactloom.sources.snapshots import Snapshot
-from contactloom.streaming.pieces import keep_table, publish_pieces
+from contactloom.streaming.pieces import first_sightings, keep_table, publish_pieces
 
 # A request is late if it is received more than this long after it was sent.
 LATE_AFTER = "1 HOUR"
@@ -31,8 +31,8 @@ LATE_AFTER = "1 HOUR"
 _HOUR_IN_MICROS = 3_600_000_000
 
 
-def _first_sightings(request_log: DataFrame, routes: Collection[str]) -> DataFrame:
-    return check_fields(request_log.where(on_route(*routes)).dropDuplicates(["seq"]), routes)
+def _checked_once(request_log: DataFrame, routes: Collection[str]) -> DataFrame:
+    return check_fields(first_sightings(request_log.where(on_route(*routes)), "seq"), routes)
 
 
 def track_requested_contacts(
@@ -43,7 +43,7 @@ def track_requested_contacts(
         *CONTACT_VALUES, F.col("seq").alias("last_seq"), F.col("received_at").alias("updated_at")
     )
     latest = (
-        _first_sightings(request_log, CONTACT_ROUTES)
+        _checked_once(request_log, CONTACT_ROUTES)
         .where(rejection_on_sight().isNull())
         .groupBy("email")
         .agg(F.max_by(values, "seq").alias("last"), F.count("*").alias("requests"))
@@ -60,7 +60,7 @@ def track_hourly_traffic(
     hour_start = F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_IN_MICROS)))
     is_late = F.col("received_at") > F.col("sent_at") + F.expr(f"INTERVAL {LATE_AFTER}")
     counts = (
-        _first_sightings(request_log, WRITE_ROUTES)
+        _checked_once(request_log, WRITE_ROUTES)
         .groupBy(hour_start.alias("hour_start"), "route")
         .agg(
             F.count("*").alias("requests"),
@@ -77,11 +77,13 @@ def track_survivors(staged: DataFrame, folder: str, every: str | None = None) ->
 
     The state holds a count and a best row per email and department, and a count per email.
     """
-    levels = [["email_key", "dept_key"], ["email_key"]]
-    ranked = clean_rows(staged).select("email_key", "dept_key", ranked_row().alias("ranked"))
-    tallies = ranked.groupingSets(levels, "email_key", "dept_key").agg(
-        F.count("*").alias("dept_count"),
-        F.when(F.grouping("dept_key") == 0, F.min("ranked")).alias("best"),
+    cleaned = clean_rows(staged)
+    votes = cleaned.select("email_key", "dept_key", ranked_row().alias("ranked"))
+    totals = cleaned.select("email_key", F.lit(True).alias("is_total"))
+    tallies = (
+        stack([votes, totals])
+        .groupBy("email_key", "dept_key", "is_total")
+        .agg(F.count("*").alias("dept_count"), F.min("ranked").alias("best"))
     )
     return publish_pieces(tallies, folder, "survivors", _reelect, every)
 
@@ -90,12 +92,12 @@ def _reelect(snapshot: Snapshot, changed: DataFrame) -> Snapshot:
     """Let the departments that gained rows challenge the sitting survivors.
 
     A department without new rows cannot overtake a survivor that it has lost to before. The largest
-    count of an email is that of its overall tally.
+    count of an email is its total.
     """
     all_rows = F.max("dept_count")
     current = snapshot.table("survivors", or_empty=elect(changed, all_rows).schema)
     sitting = (
-        current.join(changed.where(F.isnull("best")), "email_key", "left_semi")
+        current.join(changed.where("is_total"), "email_key", "left_semi")
         .withColumn("department", F.coalesce("department", "dept_key"))
         .select("email_key", "dept_key", "dept_count", ranked_row().alias("best"))
     )

@@ -4,14 +4,18 @@ After a stop, Spark offers the last unfinished piece again. The number of the la
 published in the same manifest as its effects, so a piece that already took effect is skipped.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contactloom.operators.scratch import scratch_path, scratch_scope
 from contactloom.operators.upsert import replace_rows
+from contactloom.sources.filesystem import Location
 from contactloom.sources.snapshots import Snapshot, open_tables
 
 # A reader has this many pieces' time to finish with the version that it opened.
@@ -29,24 +33,30 @@ def publish_pieces(
 
     ``publish`` must publish once, from the given snapshot, and return the result. The query polls
     at the interval ``every``, such as ``"1 minute"``; without one it ends when it has caught up.
+    A table called ``name`` mirrors the query's state, so it starts empty whenever that does.
     """
     spark = stream.sparkSession
-    progress = f"last_piece_of_{name}"
+    checkpoint = f"{folder}/_streams/{name}"
 
     def handle(piece: DataFrame, piece_no: int) -> None:
+        # A new checkpoint counts its pieces from zero again, so progress is kept per query id.
+        query_id = json.loads(Location(spark, f"{checkpoint}/metadata").read_text())["id"]
+        progress = f"last_piece_of_{name}_{query_id}"
         with scratch_scope(spark):
             # Stateful operators must run exactly once per piece, even one that is skipped. Reading
             # it back in the caller's session also restores adaptive execution.
             path = scratch_path(spark, "piece")
             piece.write.parquet(path)
             snapshot = open_tables(spark, folder, create=True)
+            if progress not in snapshot.notes:
+                snapshot = snapshot.emptied([name])
             if piece_no > snapshot.notes.get(progress, -1):
                 rows = spark.read.schema(piece.schema).parquet(path)
                 publish(snapshot.noting(**{progress: piece_no}), rows).retire(VERSIONS_KEPT)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{folder}/_streams/{name}").start()
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def keep_table(
@@ -61,9 +71,25 @@ def keep_table(
     return publish_pieces(aggregate, folder, table, publish, every)
 
 
+def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+    """Drop every row whose integer key the stream has had before, however long ago.
+
+    Streaming deduplication has no map-side half, so each task first thins out its own copies.
+    Otherwise a client that repeats one request without end would flood a single task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def not_yet_in(snapshot: Snapshot, table: str, requests: DataFrame) -> DataFrame:
     """The requests whose ``seq`` a growing table lacks. Only its recent part has to be read."""
     if table not in snapshot.parts:
         return requests
     lowest = requests.agg(F.min("seq")).first()[0]
-    return requests.join(snapshot.table(table).where(F.col("seq") >= lowest), "seq", "left_anti")
+    recent = snapshot.table(table).where(F.col("seq") >= lowest)
+    return requests.distinct().join(recent, "seq", "left_anti")

@@ -35,6 +35,7 @@ def test_a_directory_from_first_load_to_export(run, tmp_path):
     assert [row["table_name"] for row in run("diff", tables, 1)] == ["phones"]
 
     run("export", "json", tables, tmp_path / "out")
+    run("export", "csv", tables, tmp_path / "out", status=1)
     exported = "".join(path.read_text() for path in (tmp_path / "out").glob("part-*"))
     assert [json.loads(exported)] == run("list-contacts", tables)
 

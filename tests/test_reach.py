@@ -11,6 +11,11 @@ from tests import by_hand
 from tests.folders import awkward_tables, contact, frame
 
 
+@pytest.fixture(autouse=True)
+def small_directories_count_as_large(monkeypatch):
+    monkeypatch.setattr(reach, "MIN_CONTACTS", 1_000)
+
+
 @pytest.fixture
 def tables():
     """The awkward tables among many bystanders, the last of which has the highest id."""

@@ -12,7 +12,7 @@ from contactloom.sources.snapshots import open_tables
 from contactloom.streaming import aggregates, directory
 from contactloom.streaming.pieces import publish_pieces
 from contactloom.streaming.replay import replay
-from tests.folders import awkward_tables, frame, staged
+from tests.folders import awkward_tables, frame, request, staged
 from tests.stated import assert_as_stated
 
 TABLES = awkward_tables(seed=7)
@@ -76,6 +76,24 @@ def test_a_row_that_lost_wins_once_its_department_leads(spark, blank):
     ]
 
 
+def test_a_new_checkpoint_skips_no_input(spark, blank, tmp_path):
+    def serve(snapshot, seq):
+        piece = [request(seq, "post_company", {"name": f"Firm {seq}"})]
+        return _replay(spark, directory.serve_writes, snapshot, "api_requests", [piece])
+
+    end = serve(serve(blank, 1).branch(str(tmp_path / "branch")), 2)
+    assert sorted(end.table("companies").collect()) == [(1, "Firm 1"), (2, "Firm 2")]
+
+
+def test_a_new_checkpoint_does_not_mix_its_counts_with_older_ones(spark, blank, tmp_path):
+    def track(snapshot, *emails):
+        piece = [staged(email=email) for email in emails]
+        return _replay(spark, aggregates.track_survivors, snapshot, "staged_rows", [piece])
+
+    end = track(track(blank, "a", "a", "b").branch(str(tmp_path / "branch")), "a")
+    assert end.table("survivors").select("email", "source_rows").collect() == [("a", 1)]
+
+
 @pytest.mark.parametrize("crash", ["before publishing", "after publishing"])
 def test_a_crash_neither_loses_nor_repeats_a_piece(spark, blank, tmp_path, crash):
     inbox = str(tmp_path / "inbox")
