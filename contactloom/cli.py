@@ -14,12 +14,12 @@ from contactloom.functions.json_text import json_object
 from contactloom.jobs import exports, ingest, upkeep, writes
 from contactloom.jobs.publishing import copy_tables
 from contactloom.operators.constraints import ConstraintError
-from contactloom.plans import reads
+from contactloom.plans import reads, views
 from contactloom.plans.history import table_differences
 from contactloom.plans.requests import WRITE_ROUTES
 from contactloom.queries.catalog import QUERIES
 from contactloom.session import build_session
-from contactloom.sources.csv_files import watch_files
+from contactloom.sources.csv_files import scan_files, watch_files
 from contactloom.sources.filesystem import Location
 from contactloom.sources.inputs import read_input_at, stream_input
 from contactloom.sources.snapshots import Snapshot, open_tables, read_directory
@@ -60,6 +60,11 @@ def load_csv(spark: SparkSession, args: Arguments) -> Outcome:
     return ingest.load_csv(_target(spark, args), args.input, ingest.Mode(args.mode))
 
 
+def stage_csv(spark: SparkSession, args: Arguments) -> Outcome:
+    """Keep the records of well-formed CSV files, uncleaned, as the table staging."""
+    return ingest.stage_batch(_target(spark, args), scan_files(spark, args.input).rows)
+
+
 def load_staged(spark: SparkSession, args: Arguments) -> Outcome:
     """Load staged batches in order, each batch all or nothing."""
     staged = _input(spark, args, "staged_rows")
@@ -140,6 +145,15 @@ def show(spark: SparkSession, args: Arguments) -> Outcome:
     return open_tables(spark, args.tables).table(args.table)
 
 
+def sql(spark: SparkSession, args: Arguments) -> Outcome:
+    """Run Spark SQL over the published tables and the view contacts_flat."""
+    tables = open_tables(spark, args.tables)
+    for name in tables.parts:
+        tables.table(name).createOrReplaceTempView(name)
+    views.register_flat_view(tables.directory)
+    return spark.sql(args.statement)
+
+
 def diff(spark: SparkSession, args: Arguments) -> Outcome:
     """Show the rows that were inserted, updated or deleted since an earlier version."""
     earlier = open_tables(spark, args.tables, version=args.version)
@@ -205,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **_ARGUMENTS.get(argument, {}))
 
     add(load_csv, "input tables --mode")
+    add(stage_csv, "input tables")
     add(load_staged, "input tables --mode --format")
     add(resume_loads, "input tables --batches-per-version --format")
     add(backfill, "input tables --format")
@@ -219,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
     add(list_states, "tables --out")
     add(list_cities, "tables --state --out")
     add(show, "tables table --out")
+    add(sql, "tables statement --out")
     add(diff, "tables version --out")
     add(stream, "input tables --every --files-per-piece", what=list(STREAMS))
     add(watch_csv, "input tables --every --files-per-piece")

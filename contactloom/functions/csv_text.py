@@ -24,12 +24,15 @@ def split_records(text: Column | str) -> Column:
 
 
 def split_fields(record: Column | str) -> Column:
-    """Split a record at every comma outside of quotes. The fields keep their quotes."""
+    """Split a record at every comma outside of quotes, and unquote the fields.
+
+    An empty field is null, while a quoted empty one is the empty string.
+    """
     protected = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(F.contains(record, F.lit('"')), protected).otherwise(F.split(record, ","))
+    fields = F.when(F.contains(record, F.lit('"')), protected).otherwise(F.split(record, ","))
+    return F.transform(fields, _value)
 
 
-def field_value(field: Column) -> Column:
-    """Unquote a field. An empty field is null, while a quoted empty one is the empty string."""
+def _value(field: Column) -> Column:
     unquoted = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.contains('"'), unquoted).when(field != "", field)

@@ -44,10 +44,11 @@ def load_staged(snapshot: Snapshot, staged: DataFrame, mode: Mode = Mode.UPSERT)
     """Load staged batches by ascending ``batch_no``. A refused batch changes nothing.
 
     Also publishes ``load_report``, with the status and row counts of each batch, and
-    ``load_duplicates``, with its most repeated emails.
+    ``load_duplicates``, with its most repeated emails. In replace mode, the batches before the last
+    accepted one would leave no trace and are not even read.
     """
     with scratch_scope(snapshot.spark):
-        load = prepare_load(staged)
+        load = _newest_batches(staged) if mode is Mode.REPLACE else prepare_load(staged)
         return _publish_load(snapshot, load, mode, _diagnostics(load))
 
 
@@ -74,7 +75,9 @@ def backfill(snapshot: Snapshot, staged: DataFrame) -> Snapshot:
     """
     usable, set_aside = quarantine(staged)
     with scratch_scope(snapshot.spark):
-        load = prepare_load(usable.withColumn("batch_no", F.lit(1).cast("long")))
+        # A plain literal would be folded into the joins on batch_no and leave them without a key.
+        one_batch = F.when(F.isnotnull("batch_no"), 1).cast("long")
+        load = prepare_load(usable.withColumn("batch_no", one_batch))
         return _publish_load(snapshot.emptied(), load, Mode.UPSERT, {"quarantine": set_aside})
 
 
@@ -86,6 +89,16 @@ def load_tables(
     return publish_merge(snapshot, merge), merge
 
 
+def _newest_batches(staged: DataFrame) -> Load:
+    """Prepare the batches from the last one backwards, until one is accepted."""
+    loads = []
+    for batch_no in reversed(batch_numbers(staged)):
+        loads.append(prepare_load(staged.where(F.col("batch_no") == batch_no)))
+        if loads[-1].totals().last_batch is not None:
+            break
+    return Load.together(loads) if loads else prepare_load(staged)
+
+
 def _diagnostics(load: Load) -> Tables:
     return {"load_report": load.batches, "load_duplicates": top_duplicates(load.staged)}
 

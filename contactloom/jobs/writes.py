@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from contactloom.jobs.publishing import publish_merge
 from contactloom.operators.combine import stack
-from contactloom.operators.scratch import materialize
 from contactloom.plans.loads import prepare_load
 from contactloom.plans.merge import Merge
 from contactloom.plans.requests import (
@@ -48,7 +47,7 @@ def apply_requests(
 
     Those that fail are added to the table ``rejected_requests``, with their reasons.
     """
-    decided = materialize(decide_requests(request_log, snapshot.directory, routes), "requests")
+    decided = decide_requests(request_log, snapshot.directory, routes)
     merge = Merge(snapshot.directory, request_changes(decided, routes))
     published = publish_merge(snapshot, merge, logs={"rejected_requests": rejected(decided)})
     return AppliedRequests(published, decided, merge)
@@ -63,7 +62,6 @@ def apply_in_time_order(
     before a request, and then the lower number.
     """
     decided = decide_requests(request_log, snapshot.directory, CONTACT_ROUTES)
-    decided = materialize(decided, "requests")
     by_writer = {
         "load": prepare_load(staged).changes(["contacts"])["contacts"],
         "request": request_changes(decided, CONTACT_ROUTES)["contacts"],

@@ -29,6 +29,7 @@ def _linked_contacts(directory: Directory) -> DataFrame:
         .where(F.length("number") >= MIN_PERSONAL_DIGITS)
         .distinct()
     )
+    held = materialize(held, "numbers")
     shared = held.groupBy("number").count().where(F.col("count").between(2, MAX_PERSONAL_HOLDERS))
     by_phone = (
         join_hot_keys(held, shared, ["number"], "left_semi")

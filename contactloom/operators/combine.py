@@ -36,3 +36,17 @@ def join_hot_keys(
     """
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, per_key))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def join_counted_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str
+) -> DataFrame:
+    """Join rows to the one row of their group, whose column ``size`` counts them.
+
+    The large groups are known here, so their rows need no shuffle at all. Only groups with over a
+    thousandth of the rows are broadcast, and there cannot be a thousand of those.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.broadcast(groups.where(F.col(size) * 1000 > total))
+    others = rows.join(large, list(keys), "left_anti")
+    return stack([rows.join(large, list(keys)), join_hot_keys(others, groups, keys)])

@@ -20,8 +20,10 @@ from contactloom.operators.scratch import materialize
 COPIES_PER_TILE = 1_000
 
 # A signature is made of up to this many trigrams; of fewer if a text would exceed the budget.
+# A text that is too long even for two is signed by its parts.
 _MAX_SIGNATURE_WIDTH = 4
 _SIGNATURE_BUDGET = 130
+_PARTS_STEP = 1.2
 
 
 def pairs_within_one_edit(
@@ -62,18 +64,21 @@ def pairs_by_trigram_overlap(
     texts = _distinct_texts(rows.where(F.length(text) >= 3), id_column, [text])
     sets = _trigrams_rarest_first(texts, text)
 
+    # The larger set of a pair decides the scheme, so the smaller one has to follow all that its
+    # partners may use. It can lack a smaller share of its trigrams than the larger one can.
     size = F.array_size("trigrams")
-    largest_partner = _floor_times(size, 1 / threshold)
-    widths = F.transform(F.sequence(size, largest_partner), lambda s: _width(s, threshold))
-    as_smaller = sets.withColumn("width", F.explode(F.array_distinct(widths)))
-    as_larger = sets.withColumn("width", _width(size, threshold))
-
-    # A set can lack a smaller share of its trigrams in a larger partner than in a smaller one.
-    smaller = _rare_subsets(as_smaller, spare=(1 - threshold) / (1 + threshold))
-    larger = _rare_subsets(as_larger, spare=1 - threshold)
+    partner_sizes = F.sequence(size, _floor_times(size, 1 / threshold))
+    schemes = F.array_distinct(F.transform(partner_sizes, lambda s: _scheme(s, threshold)))
+    smaller = _signatures(sets.select("*", F.inline(schemes)), (1 - threshold) / (1 + threshold))
+    own_scheme = F.array(_scheme(size, threshold))
+    larger = _signatures(sets.select("*", F.inline(own_scheme)), 1 - threshold)
+
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("group_a") < F.col("group_b")))
-    can_reach = _reaches(F.least("reach_a", "reach_b"), size_a + size_b, threshold)
+    # Every bit in which two bitmaps differ stands for a trigram that only one of the sets has.
+    unshared = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
+    most_shared = F.least("reach_a", "reach_b", (size_a + size_b - unshared) / 2)
+    can_reach = _reaches(most_shared, size_a + size_b, threshold)
     candidates = _sharing_a_signature(smaller, larger, in_order & can_reach)
 
     measured = _side_by_side(candidates, sets).select(
@@ -149,14 +154,26 @@ def _trigrams_rarest_first(texts: DataFrame, text: str) -> DataFrame:
     uses = used.groupBy("trigram").agg(F.count("*").alias("uses"))
     ordered = F.sort_array(F.collect_list(F.struct("uses", "trigram")))["trigram"]
     counted = join_hot_keys(used, uses, ["trigram"]).repartition(_shuffle_partitions(used), "group")
-    return materialize(counted.groupBy("group").agg(ordered.alias("trigrams")), "trigrams")
+    bitmap = F.expr("bit_xor(shiftleft(1L, CAST(trigram & 63 AS INT)))")
+    sets = counted.groupBy("group").agg(ordered.alias("trigrams"), bitmap.alias("bitmap"))
+    return materialize(sets, "trigrams")
+
+
+def _signatures(sets: DataFrame, spare: Fraction) -> DataFrame:
+    """Sign each set by its scheme. ``reach`` is the largest overlap that a signature allows."""
+    short, long = sets.where(F.isnotnull("width")), sets.where(F.isnotnull("parts"))
+    size = F.array_size("trigrams")
+    columns = ["signature", "group", "bitmap", size.alias("size")]
+    reach = (size - F.col("skipped")).alias("reach")
+    by_rarity = _rare_subsets(short, spare).select(*columns, reach)
+    return by_rarity.union(_nearly_equal_parts(long).select(*columns, size))
 
 
 def _rare_subsets(sets: DataFrame, spare: Fraction) -> DataFrame:
     """One signature per choice of ``width`` trigrams that skips at most ``spare`` of the set.
 
     The rarest trigrams that two similar sets share are such a choice in both (the k-wise prefix
-    filter of Wang et al., SIGMOD 2016). ``reach`` is the overlap that the skips still allow.
+    filter of Wang et al., SIGMOD 2016).
     """
     size, width, skipped = F.array_size("trigrams"), F.col("width"), F.col("skipped")
     may_skip = F.least(_floor_times(size, spare), size - width)
@@ -167,17 +184,45 @@ def _rare_subsets(sets: DataFrame, spare: Fraction) -> DataFrame:
         trigram = F.when(is_needed, F.get("trigrams", skipped + depth))
         chosen = chosen.withColumn("skipped", F.explode(choices))
         chosen = chosen.withColumn("signature", F.xxhash64("signature", trigram))
-    return chosen.select("signature", "group", size.alias("size"), (size - skipped).alias("reach"))
+    return chosen
 
 
-def _width(larger_size: Column, threshold: Fraction) -> Column:
-    """How many trigrams make up the signatures of a pair whose larger set has this size."""
+def _nearly_equal_parts(sets: DataFrame) -> DataFrame:
+    """Deal the trigrams into ``parts`` by hash, and sign each part whole and less each trigram.
+
+    Two similar sets differ in fewer than two trigrams per part, so in at most one in some part
+    (Deng et al., VLDB 2015). In long texts this tells far more than their rarest trigrams do.
+    """
+
+    def part_of(trigram: Column) -> Column:
+        return F.pmod(trigram, F.col("parts"))
+
+    members = F.filter("trigrams", lambda trigram: part_of(trigram) == F.col("part"))
+    nothing = F.lit(0).cast("long")
+    content = F.aggregate("members", nothing, lambda mixed, trigram: mixed.bitwiseXOR(trigram))
+    signed = F.xxhash64("parts", "part", F.col("content").bitwiseXOR(F.col("left_out")))
+    return (
+        sets.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("members", members)
+        .withColumn("content", content)
+        .withColumn("left_out", F.explode(F.array_append("members", nothing)))
+        .withColumn("signature", signed)
+    )
+
+
+def _scheme(larger_size: Column, threshold: Fraction) -> Column:
+    """How a pair whose larger set has this size is signed: by a ``width``, or else by ``parts``."""
     may_skip = _floor_times(larger_size, 1 - threshold)
-    width = F.lit(1)
+    width = F.lit(None)
     for wider in range(2, _MAX_SIGNATURE_WIDTH + 1):
         too_many = next(n for n in count() if comb(n + wider, wider) > _SIGNATURE_BUDGET)
-        width = F.when(may_skip < too_many, wider).otherwise(width)
-    return F.least(width, larger_size - may_skip)
+        possible = F.least(F.lit(wider), larger_size - may_skip)
+        width = F.when(may_skip < too_many, possible).otherwise(width)
+
+    # More parts than needed are safe, so the number is rounded up to keep the schemes few.
+    needed = _floor_times(larger_size, (1 - threshold) / (1 + threshold)) + 1
+    parts = F.ceil(F.pow(_PARTS_STEP, F.ceil(F.log(_PARTS_STEP, needed))))
+    return F.struct(width.alias("width"), F.when(width.isNull(), parts).alias("parts"))
 
 
 def _floor_times(number: Column, factor: Fraction) -> Column:

@@ -1,10 +1,11 @@
 """Sizing up staged batches with sketches: one scan, and only the sketches are shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.emails import email_key
 from contactloom.functions.text import fold_case, null_if_empty
+from contactloom.operators.combine import stack
 from contactloom.operators.ordering import number_rows
 from contactloom.plans.quality import field_values
 
@@ -14,17 +15,25 @@ SKETCH_BITS = 14
 
 def distinct_estimates(staged: DataFrame) -> DataFrame:
     """How many different values fields have: per batch, and over all (null ``batch_no``)."""
-    values = {name: F.trim(name) for name in ("company_name", "city", "department")}
-    value = null_if_empty("value")
-    per_batch = (
-        field_values(staged, {"email": email_key("email"), **values})
-        .groupBy("batch_no", "field_name")
-        .agg(F.count(value).alias("rows"), F.hll_sketch_agg(value, SKETCH_BITS).alias("sketch"))
+    values = {"email": email_key("email")}
+    values.update({name: F.trim(name) for name in ("company_name", "city", "department")})
+    filled = staged.select("batch_no", *(null_if_empty(v).alias(n) for n, v in values.items()))
+
+    def tally(rows: Column, sketch: Column) -> Column:
+        return F.struct(rows.alias("rows"), sketch.alias("sketch"))
+
+    per_batch = filled.groupBy("batch_no").agg(
+        *(tally(F.count(name), F.hll_sketch_agg(name, SKETCH_BITS)).alias(name) for name in values)
+    )
+    overall = per_batch.agg(
+        *(tally(F.sum(f"{n}.rows"), F.hll_union_agg(f"{n}.sketch")).alias(n) for n in values)
     )
-    levels = [["batch_no", "field_name"], ["field_name"]]
-    return per_batch.groupingSets(levels, "batch_no", "field_name").agg(
-        F.sum("rows").alias("filled_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+    by_field = stack([per_batch, overall]).unpivot("batch_no", list(values), "field_name", "tally")
+    return by_field.select(
+        "batch_no",
+        "field_name",
+        F.zeroifnull("tally.rows").alias("filled_rows"),
+        F.hll_sketch_estimate("tally.sketch").alias("distinct_estimate"),
     )
 
 

@@ -33,6 +33,12 @@ class Load:
     survivors: DataFrame
     batches: DataFrame
 
+    @classmethod
+    def together(cls, loads: Iterable["Load"]) -> "Load":
+        """Loads of different batches as one."""
+        parts = ((load.staged, load.survivors, load.batches) for load in loads)
+        return cls(*map(stack, zip(*parts)))
+
     def only(self, batch_condition: Column) -> "Load":
         """The part of the load whose ``batch_no`` meets the condition."""
         parts = (self.staged, self.survivors, self.batches)

@@ -14,7 +14,7 @@ from contactloom.functions.text import (
     null_if_empty,
 )
 from contactloom.model import FLAT_FIELDS, TABLES, Directory, children_of
-from contactloom.operators.combine import join_hot_keys, stack
+from contactloom.operators.combine import join_counted_groups, join_hot_keys, stack
 from contactloom.operators.constraints import KINDS
 from contactloom.operators.scratch import materialize
 from contactloom.plans.loads import unusable_rules
@@ -49,8 +49,8 @@ def top_duplicates(staged: DataFrame, top: int = TOP_DUPLICATES) -> DataFrame:
 def department_frequency(staged: DataFrame) -> DataFrame:
     """Every cleaned row with ``dept_count``, the votes that its department has for its email."""
     cleaned = clean_rows(staged).withColumn("ballot", F.struct("email_key", "batch_no", "dept_key"))
-    votes = cleaned.groupBy("ballot").agg(F.count("*").alias("dept_count"))
-    return join_hot_keys(cleaned, votes, ["ballot"]).drop("ballot")
+    votes = materialize(cleaned.groupBy("ballot").agg(F.count("*").alias("dept_count")), "votes")
+    return join_counted_groups(cleaned, votes, ["ballot"], "dept_count").drop("ballot")
 
 
 def resent_files(uploads: DataFrame) -> DataFrame:
@@ -121,10 +121,11 @@ def email_validity(staged: DataFrame, directory: Directory) -> DataFrame:
 def survivor_conflicts(staged: DataFrame) -> DataFrame:
     """Per email and field, the non-empty values on losing rows that differ from the survivor's."""
     group = ["batch_no", "email_key"]
-    contested = (
+    contested = materialize(
         pick_survivors(staged)
         .where(F.col("source_rows") > 1)
-        .select(*group, F.struct(*FLAT_FIELDS).alias("kept"))
+        .select(*group, "source_rows", F.struct(*FLAT_FIELDS).alias("kept")),
+        "contested",
     )
 
     def loss(name: str) -> Column:
@@ -137,7 +138,7 @@ def survivor_conflicts(staged: DataFrame) -> DataFrame:
         return F.when((value != "") & ~value.eqNullSafe(kept), described)
 
     return (
-        join_hot_keys(clean_rows(staged), contested, group)
+        join_counted_groups(clean_rows(staged), contested, group, "source_rows")
         .select(*group, F.inline(F.array(*map(loss, FLAT_FIELDS))))
         .where(F.isnotnull("value"))
         .groupBy(*group, "field_name", "kept_value")

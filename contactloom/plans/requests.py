@@ -171,17 +171,16 @@ def _reject_unknown(joined: DataFrame, needs_it: Column, reason: str) -> DataFra
     return joined.withColumn("reason", first_reason).drop("is_stored", "created_by")
 
 
-def _require_contact(rows: DataFrame, directory: Directory, creators: DataFrame) -> DataFrame:
-    known = _first_known(directory, "contacts", creators.where(on_route(*CONTACT_ROUTES)))
-    needs_it = on_route(*_NEED_A_CONTACT)
-    joined = join_hot_keys(rows.where(needs_it), known, ["email"], "left")
-    return stack([rows.where(~needs_it), _reject_unknown(joined, needs_it, "unknown_contact")])
+def _require_contact(requests: DataFrame, directory: Directory, creators: DataFrame) -> DataFrame:
+    contacts = _first_known(directory, "contacts", creators.where(on_route(*CONTACT_ROUTES)))
+    requests = join_hot_keys(requests, contacts, ["email"], "left")
+    return _reject_unknown(requests, on_route(*_NEED_A_CONTACT), "unknown_contact")
 
 
-def _require_state(rows: DataFrame, directory: Directory, creators: DataFrame) -> DataFrame:
+def _require_state(requests: DataFrame, directory: Directory, creators: DataFrame) -> DataFrame:
     one_row_per_code = _first_known(directory, "states", creators.where(on_route("post_state")))
-    joined = rows.join(F.broadcast(one_row_per_code), "state", "left")
-    return _reject_unknown(joined, _names_a_city(), "unknown_state")
+    requests = requests.join(F.broadcast(one_row_per_code), "state", "left")
+    return _reject_unknown(requests, _names_a_city(), "unknown_state")
 
 
 def decide_requests(
@@ -189,24 +188,37 @@ def decide_requests(
 ) -> DataFrame:
     """Decide on each request of the routes as if they were served by ascending ``seq``.
 
-    The result has the columns of :func:`check_fields`, ``status``, and ``reason``, which is null
-    for accepted requests. Only rejected ones keep their ``body``.
+    The result is written down. It has the columns of :func:`check_fields`, ``status``, and
+    ``reason``, which is null for accepted requests. Only rejected ones keep their ``body``.
     """
-    requests = logged_once(log, routes, "seq", "received_at", "route", "param", "body")
-    decided = check_fields(requests, routes).withColumn("reason", rejection_on_sight())
 
-    checks = {_require_contact: _NEED_A_CONTACT, _require_state: _NEED_A_STATE}
-    if needed := [check for check, users in checks.items() if set(users) & set(routes)]:
-        decided = materialize(decided, "checked-requests")
-        creators = accepted(decided)
-        for check in needed:
-            decided = check(decided, directory, creators)
+    def checked(some_routes: Collection[str]) -> DataFrame:
+        sent = logged_once(log, some_routes, "seq", "received_at", "route", "param", "body")
+        return check_fields(sent, some_routes).withColumn("reason", rejection_on_sight())
 
+    def written_down(decided: DataFrame) -> DataFrame:
+        body = F.when(F.isnotnull("reason"), F.col("body"))
+        return materialize(decided.withColumns({"status": _status(), "body": body}), "requests")
+
+    dependent = [name for name in routes if name in (*_NEED_A_CONTACT, *_NEED_A_STATE)]
+    standalone = [name for name in routes if name not in dependent]
+    decided = written_down(checked(standalone)) if standalone else checked(dependent).limit(0)
+    if not dependent:
+        return decided
+
+    pending = checked(dependent)
+    if any(name in _NEED_A_CONTACT for name in routes):
+        pending = _require_contact(pending, directory, creators=accepted(decided))
+    if any(name in _NEED_A_STATE for name in routes):
+        pending = _require_state(pending, directory, creators=accepted(decided))
+    return stack([decided, written_down(pending)])
+
+
+def _status() -> Column:
     status = F.when(F.isnull("reason"), F.when(on_route("put_contact"), 200).otherwise(201))
     for reason, code in REJECTION_STATUS.items():
         status = status.when(F.col("reason") == reason, code)
-    kept_body = F.when(F.isnotnull("reason"), F.col("body"))
-    return decided.withColumns({"status": status, "body": kept_body})
+    return status
 
 
 def accepted(decided: DataFrame) -> DataFrame:

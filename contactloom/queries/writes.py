@@ -22,8 +22,7 @@ def _apply(spark: SparkSession, data_dir: str, *routes: str) -> writes.AppliedRe
 
 
 def _decided(spark: SparkSession, data_dir: str, *routes: str) -> DataFrame:
-    log, directory = _log(spark, data_dir), read_directory(spark, data_dir)
-    return materialize(requests.decide_requests(log, directory, routes), "requests")
+    return requests.decide_requests(_log(spark, data_dir), read_directory(spark, data_dir), routes)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +46,7 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every write request, given what earlier requests have created."""
-    decided = requests.decide_requests(_log(spark, data_dir), read_directory(spark, data_dir))
-    return decided.select("seq", "route", "status", "reason")
+    return _decided(spark, data_dir, *WRITE_ROUTES).select("seq", "route", "status", "reason")
 
 
 def request_responses(spark: SparkSession, data_dir: str) -> DataFrame:

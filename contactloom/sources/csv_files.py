@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contactloom.functions.csv_text import field_value, has_odd_quotes, split_fields, split_records
+from contactloom.functions.csv_text import has_odd_quotes, split_fields, split_records
 from contactloom.model import FLAT_FIELDS
 from contactloom.operators.combine import join_hot_keys, stack
 from contactloom.operators.ordering import number_rows
@@ -23,6 +23,9 @@ _FILE = ("file_id", "file_name", "received_at")
 # The records of one uploaded text are dealt out to tasks in runs of this length.
 _RECORDS_PER_RUN = 512
 
+# The lines of a real file are worked on in splits of at most this many.
+_LINES_PER_SPLIT = 32_768
+
 # A watched folder hands over at most this many paths at a time; the others wait their turn.
 FILES_PER_PIECE = 10_000
 
@@ -75,13 +78,15 @@ def scan_files(spark: SparkSession, paths: str | Sequence[str], ids_after: int =
         spark.read.text(literal_paths, lineSep="\n").select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("line_no"),
             has_odd_quotes("value").cast("long").alias("odd"),
             F.col("value").alias("line"),
         ),
         "csv-lines",
     )
+    run = F.floor(F.col("line_no") / _LINES_PER_SPLIT)
+    lines = lines.withColumn("split", F.struct("offset", run.alias("run")))
     splits = materialize(_describe_splits(lines, ids_after), "csv-splits")
     readable = lines.drop("received_at").join(splits.where(F.isnull("problem")), ["path", "split"])
     return _bind_fields(stack([splits.select(*_FILE, "problem"), _join_lines(readable)]))
@@ -119,10 +124,11 @@ def _describe_splits(lines: DataFrame, ids_after: int) -> DataFrame:
     files = splits.groupBy("path").agg(
         F.when(F.sum("odd") % 2 == 1, "unclosed_quote").alias("problem")
     )
-    so_far = F.sum("odd").over(Window.partitionBy("path").orderBy("split"))
+    in_file = Window.partitionBy("path").orderBy("split")
     encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     return (
-        splits.withColumn("odd_in_earlier_splits", so_far - F.col("odd"))
+        splits.withColumn("odd_in_earlier_splits", F.sum("odd").over(in_file) - F.col("odd"))
+        .withColumn("is_first_split", F.row_number().over(in_file) == 1)
         .drop("odd")
         .join(number_rows(files, ["path"], "file_id", ids_after), "path")
         .withColumn("file_name", F.url_decode(encoded_name))
@@ -139,7 +145,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     placed = lines.select(
         *_FILE,
         F.struct("split", "line_no", "line").alias("piece"),
-        ((F.col("split") == 0) & (F.row_number().over(in_split) == 1)).alias("is_header"),
+        (F.col("is_first_split") & (F.row_number().over(in_split) == 1)).alias("is_header"),
         F.when((F.col("odd") == 1) | (odd_before % 2 == 1), F.floor(odd_before / 2)).alias("span"),
     )
     single = placed.where(F.isnull("span")).select(*_FILE, "is_header", "piece.line")
@@ -166,7 +172,7 @@ def _bind_fields(records: DataFrame) -> CsvScan:
             *_FILE,
             F.col("problem").alias("unreadable"),
             F.array_size(fields).alias("width"),
-            *(field_value(F.get(fields, at)).alias(name) for at, name in enumerate(FLAT_FIELDS)),
+            *(F.get(fields, at).alias(name) for at, name in enumerate(FLAT_FIELDS)),
         ),
         "csv-records",
     )

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from contactloom.jobs.ingest import load_csv, load_scan
 from contactloom.jobs.writes import apply_requests
 from contactloom.operators.combine import stack
-from contactloom.operators.scratch import materialize
 from contactloom.plans.log_order import contacts_as_of
 from contactloom.plans.requests import (
     CONTACT_ROUTES,
@@ -68,7 +67,7 @@ def answer_lookups(request_log: DataFrame, folder: str, every: str | None = None
 
 def _answer_piece(snapshot: Snapshot, piece: DataFrame) -> Snapshot:
     decided = decide_requests(piece, snapshot.directory, CONTACT_ROUTES)
-    new = materialize(accepted(decided).select("email", "seq", *CONTACT_VALUES), "writes")
+    new = accepted(decided).select("email", "seq", *CONTACT_VALUES)
     earlier = snapshot.table("latest_writes", or_empty=new.schema)
 
     lookups = logged_once(piece, ["get_contact"], "seq", "param")

@@ -34,6 +34,10 @@ def test_a_directory_from_first_load_to_export(run, tmp_path):
     assert [s["code"] for s in run("list-states", tables)] == ["OR"]
     assert [row["table_name"] for row in run("diff", tables, 1)] == ["phones"]
 
+    run("stage-csv", delivery, tables)
+    states = "SELECT s.state AS raw, f.state FROM staging s JOIN contacts_flat f USING (email)"
+    assert run("sql", tables, states) == [{"raw": "or", "state": "OR"}]
+
     run("export", "json", tables, tmp_path / "out")
     run("export", "csv", tables, tmp_path / "out", status=1)
     exported = "".join(path.read_text() for path in (tmp_path / "out").glob("part-*"))

@@ -10,8 +10,10 @@ from contactloom.plans import estimates
 from tests.folders import awkward_tables, frame
 
 
-@pytest.fixture(scope="module", params=["awkward", "sample"])
+@pytest.fixture(scope="module", params=["empty", "awkward", "sample"])
 def rows(request, data_root):
+    if request.param == "empty":
+        return []
     if request.param == "awkward":
         return awkward_tables(seed=1)["staged_rows"]
     return pq.read_table(data_root / "sf0.1" / "staged_rows.parquet").to_pylist()

@@ -116,7 +116,7 @@ def test_all_pairs_within_one_edit_are_found(spark, monkeypatch):
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
 def test_all_pairs_with_enough_shared_trigrams_are_found(spark, threshold):
-    lengths = [*range(2, 60), 80, 90, 100, 110, 400]
+    lengths = [*range(2, 60), *range(60, 130, 2), 400]
     texts = [*_respellings(random.Random(4), "abcdefgé𝔞", lengths, edits=0.6), "aaa", "aaaa", "ab"]
     sets = [{text[at : at + 3] for at in range(len(text) - 2)} for text in texts]
     expected = [
