@@ -19,6 +19,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Use every shuffle partition, however few the rows are, because each will become many."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
     """Stop the optimizer from copying a costly column's expression into the filters on it."""
     return rows.withColumn(column, F.explode(F.array(column)))

@@ -7,23 +7,20 @@ gives the candidates, which are verified, and the copies are put back at the end
 
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import count
-from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.operators.combine import computed_once, join_hot_keys
+from contactloom.operators import trigrams
+from contactloom.operators.combine import computed_once, join_hot_keys, spread
 from contactloom.operators.scratch import materialize
 
 # When copies of a text are paired up, this many of them go to one task.
 COPIES_PER_TILE = 1_000
 
-# A signature is made of up to this many trigrams; of fewer if a text would exceed the budget.
-# A text that is too long even for two is signed by its parts.
-_MAX_SIGNATURE_WIDTH = 4
-_SIGNATURE_BUDGET = 130
-_PARTS_STEP = 1.2
+# Leaving out each character in turn takes quadratic time, so longer texts leave out whole blocks.
+LONG_TEXT = 1_000
+_BLOCKS = 64
 
 
 def pairs_within_one_edit(
@@ -31,15 +28,10 @@ def pairs_within_one_edit(
 ) -> DataFrame:
     """All pairs with equal ``within`` whose texts differ by at most one code point.
 
-    Returns ``id_a`` below ``id_b``, the ``within`` columns and ``distance``. The signatures are the
-    text itself and the text without each of its characters in turn.
+    Returns ``id_a`` below ``id_b``, the ``within`` columns and ``distance``.
     """
     texts = _distinct_texts(rows, id_column, [*within, text])
-    gap = F.col("gap")
-    variant = F.when(gap == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), gap, 1))
-    signatures = texts.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        F.xxhash64(*within, variant).alias("signature"), "group", "gap"
-    )
+    signatures = _gapped_signatures(texts, text, within)
     is_replacement = (F.col("gap_a") == F.col("gap_b")) & (F.col("group_a") < F.col("group_b"))
     is_insertion = (F.col("gap_a") == 0) & (F.col("gap_b") > 0)
     candidates = _sharing_a_signature(signatures, signatures, is_replacement | is_insertion)
@@ -62,25 +54,12 @@ def pairs_by_trigram_overlap(
     Returns ``id_a`` below ``id_b``, and ``similarity``. A text without trigrams matches nothing.
     """
     texts = _distinct_texts(rows.where(F.length(text) >= 3), id_column, [text])
-    sets = _trigrams_rarest_first(texts, text)
-
-    # The larger set of a pair decides the scheme, so the smaller one has to follow all that its
-    # partners may use. It can lack a smaller share of its trigrams than the larger one can.
-    size = F.array_size("trigrams")
-    partner_sizes = F.sequence(size, _floor_times(size, 1 / threshold))
-    schemes = F.array_distinct(F.transform(partner_sizes, lambda s: _scheme(s, threshold)))
-    smaller = _signatures(sets.select("*", F.inline(schemes)), (1 - threshold) / (1 + threshold))
-    own_scheme = F.array(_scheme(size, threshold))
-    larger = _signatures(sets.select("*", F.inline(own_scheme)), 1 - threshold)
-
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("group_a") < F.col("group_b")))
-    # Every bit in which two bitmaps differ stands for a trigram that only one of the sets has.
-    unshared = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
-    most_shared = F.least("reach_a", "reach_b", (size_a + size_b - unshared) / 2)
-    can_reach = _reaches(most_shared, size_a + size_b, threshold)
-    candidates = _sharing_a_signature(smaller, larger, in_order & can_reach)
-
+    sets = materialize(trigrams.trigram_sets(texts, text), "trigrams")
+    candidates = _sharing_a_signature(
+        trigrams.signatures_as_smaller(sets, threshold),
+        trigrams.signatures_as_larger(sets, threshold),
+        trigrams.may_be_similar(threshold),
+    )
     measured = _side_by_side(candidates, sets).select(
         "group_a",
         "group_b",
@@ -88,7 +67,7 @@ def pairs_by_trigram_overlap(
         (F.array_size("a.trigrams") + F.array_size("b.trigrams")).alias("sizes"),
     )
     shared, sizes = F.col("shared"), F.col("sizes")
-    near = computed_once(measured, "shared").where(_reaches(shared, sizes, threshold))
+    near = computed_once(measured, "shared").where(trigrams.is_similar(shared, sizes, threshold))
     links = near.select("group_a", "group_b", (shared / (sizes - shared)).alias("similarity"))
     equal = texts.where("copies > 1").select("group", "group", F.lit(1.0))
     return _pairs_of_copies(links.union(equal), rows, texts, id_column, [text])
@@ -98,13 +77,30 @@ def _distinct_texts(rows: DataFrame, id_column: str, columns: Sequence[str]) ->
     """One row per value of the columns, with its ``copies`` and its lowest id as ``group``."""
     grouped = rows.dropna(subset=list(columns)).groupBy(*columns)
     counted = grouped.agg(F.min(id_column).alias("group"), F.count("*").alias("copies"))
-    # Every text is about to become many rows, so even a small table is dealt out to all cores.
-    spread = counted.repartition(_shuffle_partitions(rows), "group")
-    return materialize(spread, "texts")
+    return materialize(spread(counted, "group"), "texts")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _gapped_signatures(texts: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
+    """Sign each text without its character, or its block, number ``gap``; whole if that is 0."""
+    gap, length = F.col("gap"), F.length(text)
+    variant = F.when(gap == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), gap, 1))
+    by_character = (
+        texts.where(length <= LONG_TEXT + 1)
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), length)))
+        .select(F.xxhash64(*within, variant).alias("signature"), "group", "gap")
+    )
+
+    # Blocks are laid out by the shorter text of a pair, which this one may or may not be.
+    shorter = F.col("shorter")
+    before = F.left(text, F.floor(shorter * (gap - 1) / _BLOCKS))
+    after = F.right(text, shorter - F.floor(shorter * gap / _BLOCKS))
+    by_block = (
+        texts.where(length > LONG_TEXT)
+        .withColumn("shorter", F.explode(F.array(length, length - 1).cast("array<long>")))
+        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(_BLOCKS))))
+        .select(F.xxhash64(*within, shorter, before, after), "group", "gap")
+    )
+    return by_character.union(by_block)
 
 
 def _sharing_a_signature(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
@@ -131,103 +127,22 @@ def _pairs_of_copies(
     links: DataFrame, rows: DataFrame, texts: DataFrame, id_column: str, columns: Sequence[str]
 ) -> DataFrame:
     """Turn links between distinct texts into the pairs of rows that they stand for."""
-    tiled = texts.withColumn("tiles", F.ceil(F.col("copies") / COPIES_PER_TILE))
-    members = join_hot_keys(rows, tiled, columns).select(
+    tiles = F.ceil(F.col("copies") / COPIES_PER_TILE)
+    repeated = texts.where("copies > 1").withColumn("tiles", tiles)
+    copies = join_hot_keys(rows, repeated, columns).select(
         "group", id_column, F.pmod(F.xxhash64(id_column), F.col("tiles"))
     )
+
+    # A text without copies has only the row whose id names its group.
+    a = F.coalesce("a", "group_a")
+    b = F.when(F.isnull("tiles"), F.col("group_b")).otherwise(F.col("b"))
     details = [name for name in links.columns if name not in ("group_a", "group_b")]
     return (
-        links.join(tiled.select(F.col("group").alias("group_b"), "tiles"), "group_b")
-        .join(members.toDF("group_a", "a", "own_tile"), "group_a")
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        links.join(repeated.select(F.col("group").alias("group_b"), "tiles"), "group_b", "left")
+        .join(copies.toDF("group_a", "a", "own_tile"), "group_a", "left")
+        .withColumn("tile", F.explode_outer(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .repartition("group_b", "tile")
-        .join(members.toDF("group_b", "b", "tile"), ["group_b", "tile"])
-        .where((F.col("group_a") != F.col("group_b")) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), *details)
+        .join(copies.toDF("group_b", "b", "tile"), ["group_b", "tile"], "left")
+        .where(F.when(F.col("group_a") == F.col("group_b"), a < b).otherwise(a != b))
+        .select(F.least(a, b).alias("id_a"), F.greatest(a, b).alias("id_b"), *details)
     )
-
-
-def _trigrams_rarest_first(texts: DataFrame, text: str) -> DataFrame:
-    runs = F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))."), 1))
-    used = texts.select("group", F.explode(runs).alias("run"))
-    used = used.select("group", F.xxhash64("run").alias("trigram"))
-    uses = used.groupBy("trigram").agg(F.count("*").alias("uses"))
-    ordered = F.sort_array(F.collect_list(F.struct("uses", "trigram")))["trigram"]
-    counted = join_hot_keys(used, uses, ["trigram"]).repartition(_shuffle_partitions(used), "group")
-    bitmap = F.expr("bit_xor(shiftleft(1L, CAST(trigram & 63 AS INT)))")
-    sets = counted.groupBy("group").agg(ordered.alias("trigrams"), bitmap.alias("bitmap"))
-    return materialize(sets, "trigrams")
-
-
-def _signatures(sets: DataFrame, spare: Fraction) -> DataFrame:
-    """Sign each set by its scheme. ``reach`` is the largest overlap that a signature allows."""
-    short, long = sets.where(F.isnotnull("width")), sets.where(F.isnotnull("parts"))
-    size = F.array_size("trigrams")
-    columns = ["signature", "group", "bitmap", size.alias("size")]
-    reach = (size - F.col("skipped")).alias("reach")
-    by_rarity = _rare_subsets(short, spare).select(*columns, reach)
-    return by_rarity.union(_nearly_equal_parts(long).select(*columns, size))
-
-
-def _rare_subsets(sets: DataFrame, spare: Fraction) -> DataFrame:
-    """One signature per choice of ``width`` trigrams that skips at most ``spare`` of the set.
-
-    The rarest trigrams that two similar sets share are such a choice in both (the k-wise prefix
-    filter of Wang et al., SIGMOD 2016).
-    """
-    size, width, skipped = F.array_size("trigrams"), F.col("width"), F.col("skipped")
-    may_skip = F.least(_floor_times(size, spare), size - width)
-    chosen = sets.withColumns({"skipped": F.lit(0), "signature": width.cast("long")})
-    for depth in range(_MAX_SIGNATURE_WIDTH):
-        is_needed = width > depth
-        choices = F.sequence(skipped, F.when(is_needed, may_skip).otherwise(skipped))
-        trigram = F.when(is_needed, F.get("trigrams", skipped + depth))
-        chosen = chosen.withColumn("skipped", F.explode(choices))
-        chosen = chosen.withColumn("signature", F.xxhash64("signature", trigram))
-    return chosen
-
-
-def _nearly_equal_parts(sets: DataFrame) -> DataFrame:
-    """Deal the trigrams into ``parts`` by hash, and sign each part whole and less each trigram.
-
-    Two similar sets differ in fewer than two trigrams per part, so in at most one in some part
-    (Deng et al., VLDB 2015). In long texts this tells far more than their rarest trigrams do.
-    """
-
-    def part_of(trigram: Column) -> Column:
-        return F.pmod(trigram, F.col("parts"))
-
-    members = F.filter("trigrams", lambda trigram: part_of(trigram) == F.col("part"))
-    nothing = F.lit(0).cast("long")
-    content = F.aggregate("members", nothing, lambda mixed, trigram: mixed.bitwiseXOR(trigram))
-    signed = F.xxhash64("parts", "part", F.col("content").bitwiseXOR(F.col("left_out")))
-    return (
-        sets.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("members", members)
-        .withColumn("content", content)
-        .withColumn("left_out", F.explode(F.array_append("members", nothing)))
-        .withColumn("signature", signed)
-    )
-
-
-def _scheme(larger_size: Column, threshold: Fraction) -> Column:
-    """How a pair whose larger set has this size is signed: by a ``width``, or else by ``parts``."""
-    may_skip = _floor_times(larger_size, 1 - threshold)
-    width = F.lit(None)
-    for wider in range(2, _MAX_SIGNATURE_WIDTH + 1):
-        too_many = next(n for n in count() if comb(n + wider, wider) > _SIGNATURE_BUDGET)
-        possible = F.least(F.lit(wider), larger_size - may_skip)
-        width = F.when(may_skip < too_many, possible).otherwise(width)
-
-    # More parts than needed are safe, so the number is rounded up to keep the schemes few.
-    needed = _floor_times(larger_size, (1 - threshold) / (1 + threshold)) + 1
-    parts = F.ceil(F.pow(_PARTS_STEP, F.ceil(F.log(_PARTS_STEP, needed))))
-    return F.struct(width.alias("width"), F.when(width.isNull(), parts).alias("parts"))
-
-
-def _floor_times(number: Column, factor: Fraction) -> Column:
-    return F.floor(number * factor.numerator / factor.denominator).cast("int")
-
-
-def _reaches(shared: Column, both_sizes: Column, threshold: Fraction) -> Column:
-    return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator

@@ -83,7 +83,7 @@ def test_components_of_a_long_chain_a_hub_and_a_sparse_graph(spark):
 
 
 def _respellings(rng, alphabet, lengths, edits):
-    """Random texts, each followed by copies with up to ``edits`` changes per ten characters."""
+    """Copies of random texts, with up to one change, or ``edits`` per ten characters."""
     for length in lengths:
         original = rng.choices(alphabet, k=length)
         for _ in range(5):
@@ -94,10 +94,13 @@ def _respellings(rng, alphabet, lengths, edits):
             yield "".join(text)
 
 
-def test_all_pairs_within_one_edit_are_found(spark, monkeypatch):
+@pytest.mark.parametrize("long_text", [2, similarity.LONG_TEXT])
+def test_all_pairs_within_one_edit_are_found(spark, monkeypatch, long_text):
+    monkeypatch.setattr(similarity, "LONG_TEXT", long_text)
     monkeypatch.setattr(similarity, "COPIES_PER_TILE", 3)
     rng = random.Random(3)
-    texts = [*_respellings(rng, "aé🌿 ", [0, 1, 2, 2, 3, 3, 4, 9, 300], edits=1), *["same"] * 20]
+    lengths = [0, 1, 2, 2, 3, 3, 4, 9, 300, 1_000, 1_001, 1_002, 20_000]
+    texts = [*_respellings(rng, "aé🌿 ", lengths, edits=0), *["same"] * 20]
     rows = [(n, text, rng.choice([1, 1, 2, None])) for n, text in enumerate([*texts, None])]
 
     def distance(a, b):
