@@ -1,4 +1,9 @@
-WITH records AS {{request_records}}
+WITH records AS {{request_records}},
+new_contacts AS (SELECT email, min(seq) AS contact_since FROM {{contact_requests}} GROUP BY email),
+new_states AS (
+    SELECT state, min(seq) AS state_since
+    FROM records WHERE valid AND route = 'post_state' GROUP BY state
+)
 SELECT
     *,
     route = 'post_city' OR coalesce(city <> '' AND state IS NOT NULL, false) AS is_placed,
@@ -7,16 +12,11 @@ SELECT
         WHEN target_email <> email THEN 'key_mismatch'
         WHEN route IN ('post_address', 'post_phone')
             AND email NOT IN (SELECT email FROM contacts)
-            AND NOT EXISTS (
-                SELECT 1 FROM {{contact_requests}} w WHERE w.email = r.email AND w.seq < r.seq
-            )
+            AND (contact_since < seq) IS NOT TRUE
             THEN 'unknown_contact'
         WHEN is_placed
             AND state NOT IN (SELECT code FROM states)
-            AND NOT EXISTS (
-                SELECT 1 FROM records w
-                WHERE w.valid AND w.route = 'post_state' AND w.state = r.state AND w.seq < r.seq
-            )
+            AND (state_since < seq) IS NOT TRUE
             THEN 'unknown_state'
     END AS reason
-FROM records r
+FROM records LEFT JOIN new_contacts USING (email) LEFT JOIN new_states USING (state)

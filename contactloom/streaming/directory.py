@@ -1,4 +1,7 @@
-"""Streams that depend on order. Their input must arrive by ascending ``file_id`` or ``seq``."""
+"""Streams that depend on order. Their input must arrive by ascending ``file_id`` or ``seq``.
+
+Repeats may come at any time. Something new that comes too late takes effect where it arrives.
+"""
 
 from urllib.parse import unquote
 

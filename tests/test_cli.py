@@ -44,6 +44,25 @@ def test_a_directory_from_first_load_to_export(run, tmp_path):
     assert [json.loads(exported)] == run("list-contacts", tables)
 
 
+def test_upkeep_of_a_backfilled_directory(spark, run, tmp_path):
+    tables, batches, listed = tmp_path / "tables", tmp_path / "batches", tmp_path / "listed.json"
+
+    def contacts_after(*command):
+        return run(*command)[0]["row_counts"]["contacts"]
+
+    rows = [staged(1, company_name="Acme"), staged(2, email="ADA@example.com", company_name="Acme")]
+    frame(spark, "staged_rows", rows).write.parquet(str(batches))
+    assert contacts_after("backfill", batches, tables) == 1
+    assert contacts_after("resume-loads", batches, tables) == 2
+    assert contacts_after("merge-duplicates", "contacts", tables) == 1
+
+    listed.write_text('{"deletion_id": 1, "company_id": 1}')
+    run("apply-deletions", listed, tables, "--format", "json", "--at", "2025-04-01")
+    run("copy", tables, tmp_path / "copy")
+    (kept,) = run("show", tmp_path / "copy", "contacts")
+    assert (kept["company_id"], kept["updated_at"]) == (None, "2025-04-01T00:00:00.000Z")
+
+
 def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
     inbox, tables = tmp_path / "inbox", tmp_path / "tables"
     frame(spark, "staged_rows", [staged(), staged()]).write.parquet(str(inbox))

@@ -76,6 +76,21 @@ def test_a_row_that_lost_wins_once_its_department_leads(spark, blank):
     ]
 
 
+def test_a_running_stream_keeps_only_its_last_versions(spark, blank, tmp_path, monkeypatch):
+    monkeypatch.setattr("contactloom.streaming.pieces.VERSIONS_KEPT", 2)
+    inbox = str(tmp_path / "inbox")
+    for _ in range(4):
+        frame(spark, "staged_rows", [staged()]).coalesce(1).write.parquet(inbox, mode="append")
+    arriving = stream_input(spark, inbox, "staged_rows", files_per_piece=1)
+    query = aggregates.track_survivors(arriving, blank.folder, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert open_tables(spark, blank.folder).table("survivors").first().source_rows == 4
+    assert len(list(Path(_data_dir(blank), "survivors").iterdir())) == 2
+
+
 def test_a_new_checkpoint_skips_no_input(spark, blank, tmp_path):
     def serve(snapshot, seq):
         piece = [request(seq, "post_company", {"name": f"Firm {seq}"})]
