@@ -30,12 +30,15 @@ def publish_merge(
 
     ``reports`` replace their predecessors, and ``logs`` are appended to theirs.
     """
+
+    def to_write(name: str) -> DataFrame:
+        rows = merge.added(name) if name in INSERT_ONLY else merge.directory[name]
+        return rows.select(*TABLES[name].columns)
+
+    plans = run_together(snapshot.spark, {name: partial(to_write, name) for name in merge.changes})
     whole, appended = dict(reports or {}), dict(logs or {})
-    for name in merge.changes:
-        if name in INSERT_ONLY:
-            appended[name] = merge.added(name).select(*TABLES[name].columns)
-        else:
-            whole[name] = merge.directory[name].select(*TABLES[name].columns)
+    for name, rows in plans.items():
+        (appended if name in INSERT_ONLY else whole)[name] = rows
     draft = snapshot.write(whole, appended, before_write)
     return _check_and_publish(draft, merge.reach.inside(draft.directory), merge.changes)
 

@@ -25,6 +25,9 @@ MIN_CONTACTS = 500_000
 MAX_WRITES = 1_000_000
 MAX_SHARE = 0.1
 
+# One email can reach many contacts that differ in case, so their ids are counted on their own.
+MAX_BROADCAST_IDS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -82,6 +85,6 @@ def _hashed(email: str) -> Column:
 
 def _children(directory: Directory, contacts: DataFrame, how: str) -> dict[str, DataFrame]:
     ids = contacts.select("contact_id")
-    if ids.count() <= len(PER_CONTACT) * MAX_WRITES:
+    if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
     return {name: directory[name].join(ids, "contact_id", how) for name in PER_CONTACT[1:]}
