@@ -2,46 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-_TYPED, _PLAIN = "_typed_members", "_plain_members"
+_TYPED, _PLAIN, _FITS = "_typed_members", "_plain_members", "_is_one_value"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_object(text: Column | str, members: Sequence[str]) -> Column:
-    """Parse the named members of a JSON object into two columns, for the accessors below.
+def read_objects(rows: DataFrame, text: str, members: Sequence[str]) -> DataFrame:
+    """Parse the named members of each row's JSON object, for the three accessors below.
 
     ``from_json`` ignores whatever follows the first value and turns numbers into strings, so the
     text is read twice, inside an array: as variants, which keep their JSON type, and as strings.
-    Only a text that is exactly one value fits both wrappings. The result is a generator, because
-    the optimizer would copy a plain expression into every filter that looks at a member.
+    Only a text that is exactly one value fits both wrappings.
     """
 
     def wrapped(member_type: DataType, ending: str) -> Column:
         schema = ArrayType(StructType([StructField(name, member_type) for name in members]))
         return F.from_json(F.concat(F.lit("["), text, F.lit(ending)), schema, _STRICT)
 
-    both = F.struct(wrapped(VariantType(), "]"), wrapped(StringType(), ",null]"))
-    return F.inline(F.array(both)).alias(_TYPED, _PLAIN)
+    def once(*values: Column) -> Column:
+        """A generator, as the optimizer would copy plain expressions into each of their uses."""
+        return F.inline(F.array(F.struct(*values)))
+
+    both = once(wrapped(VariantType(), "]"), wrapped(StringType(), ",null]"))
+    fits = (F.array_size(_TYPED) == 1) & (F.array_size(_PLAIN) == 2)
+    unwrapped = once(F.get(_TYPED, 0), F.get(_PLAIN, 0), fits).alias(_TYPED, _PLAIN, _FITS)
+    return rows.select("*", both.alias(_TYPED, _PLAIN)).select(*rows.columns, unwrapped)
 
 
 def is_object() -> Column:
     """True if the text was exactly one well-formed JSON object; false or null if not."""
-    fits = (F.array_size(_TYPED) == 1) & (F.array_size(_PLAIN) == 2)
-    return fits & F.get(_PLAIN, 0).isNotNull()
+    return F.col(_FITS) & F.isnotnull(_PLAIN)
 
 
 def member_is_given(name: str) -> Column:
     """True unless the member's last value is null or it is absent."""
-    return F.get(_PLAIN, 0)[name].isNotNull()
+    return F.col(_PLAIN)[name].isNotNull()
 
 
 def member_string(name: str) -> Column:
     """The member's last value if that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(F.get(_TYPED, 0)[name]) == "STRING", F.get(_PLAIN, 0)[name])
+    return F.when(F.schema_of_variant(F.col(_TYPED)[name]) == "STRING", F.col(_PLAIN)[name])
 
 
 def json_object(fields: Column | str) -> Column:

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.functions.emails import canonical_email, normalize_email
-from contactloom.functions.json_text import is_object, member_is_given, member_string, read_object
+from contactloom.functions.emails import canonical_email
+from contactloom.functions.json_text import is_object, member_is_given, member_string, read_objects
 from contactloom.functions.text import is_filled, is_two_letters, null_if_empty, strip
 from contactloom.model import TABLES, Directory
 from contactloom.operators.combine import computed_once, join_hot_keys, stack
@@ -52,12 +52,8 @@ _RULES: dict[str, Callable[[Column], Column] | None] = {
 
 # Three routes call a state code by three names. Change records have one column for it.
 _STATE_MEMBERS = ("state", "state_code", "code")
-RECORD_COLUMNS = (
-    "seq",
-    "route",
-    "target_email",
-    *(member for member in _RULES if member not in _STATE_MEMBERS[1:]),
-)
+_VALUE_COLUMNS = ("target_email", *(name for name in _RULES if name not in _STATE_MEMBERS[1:]))
+RECORD_COLUMNS = ("seq", "route", *_VALUE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -122,26 +118,31 @@ def check_fields(requests: DataFrame, routes: Collection[str] = tuple(WRITE_ROUT
     ``body`` if that is no JSON object, or null if the request is valid.
     """
     members = [m for m in _RULES if any(m in WRITE_ROUTES[name].members for name in routes)]
-    values = dict.fromkeys(_RULES, F.lit(None).cast("string"))
-    values["target_email"] = F.when(on_route("put_contact"), normalize_email("param"))
-    strings, failures = {}, {"param": on_route("put_contact") & values["target_email"].isNull()}
+    strings = {"target_email": F.when(on_route("put_contact"), strip("param"))}
+    failures = {"param": on_route("put_contact") & F.isnull("target_email")}
     for member in members:
-        rule, sent = _RULES[member], member_string(member)
+        column = "state" if member in _STATE_MEMBERS else member
         declared = on_route(*(name for name in routes if member in WRITE_ROUTES[name].members))
         required = on_route(*(name for name in routes if member in WRITE_ROUTES[name].required))
-        strings[member] = F.when(declared, strip(sent) if rule else sent)
-        values[member] = rule(F.col(member)) if rule else F.col(member)
-        failures[member] = values[member].isNull() & (required | declared & member_is_given(member))
+        sent = strip(member_string(member)) if _RULES[member] else member_string(member)
+        strings[column] = F.when(declared, sent).otherwise(strings.get(column))
+        failures[member] = F.isnull(column) & (required | declared & member_is_given(member))
+
+    rules = {**_RULES, "target_email": canonical_email}
+    values = {name: F.lit(None).cast("string") for name in _VALUE_COLUMNS if name not in strings}
+    values.update({name: rules[name](F.col(name)) for name in strings if rules[name]})
 
-    # array_compact keeps this wide projection out of whole-stage code generation, where it would
-    # become one method that is too large for the JIT compiler.
+    # array_compact keeps this wide expression out of whole-stage code generation, where it would
+    # make one method too large for the JIT compiler.
     failing = F.array_compact(F.array(*(F.when(failures[name], name) for name in sorted(failures))))
-    listed = null_if_empty(F.array_join(failing, ","))
-    values["bad_fields"] = F.when(is_object(), listed).otherwise("body")
-    values["state"] = F.coalesce(*(values.pop(member) for member in _STATE_MEMBERS))
-    checked = requests.select("*", read_object("body", members)).withColumns(strings)
-    named = (value.alias(name) for name, value in values.items())
-    return computed_once(checked.select(*requests.columns, *named), "bad_fields")
+    bad_fields = F.when(is_object(), null_if_empty(F.array_join(failing, ","))).otherwise("body")
+    checked = (
+        read_objects(requests, "body", members)
+        .withColumns(strings)
+        .withColumns(values)
+        .select(*requests.columns, *_VALUE_COLUMNS, bad_fields.alias("bad_fields"))
+    )
+    return computed_once(checked, "bad_fields")
 
 
 def rejection_on_sight() -> Column:
