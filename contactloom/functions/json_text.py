@@ -6,36 +6,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-_TYPED, _PLAIN, _FITS = "_typed_members", "_plain_members", "_is_one_value"
+_TYPED, _PLAIN = "_typed_members", "_plain_members"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def read_objects(rows: DataFrame, text: str, members: Sequence[str]) -> DataFrame:
     """Parse the named members of each row's JSON object, for the three accessors below.
 
-    ``from_json`` ignores whatever follows the first value and turns numbers into strings, so the
-    text is read twice, inside an array: as variants, which keep their JSON type, and as strings.
-    Only a text that is exactly one value fits both wrappings.
+    ``from_json`` turns numbers into strings and ignores whatever follows the first value. So the
+    text is read twice: inside an array as variants, which keep their JSON type, and inside an
+    object as strings. Only a text that is exactly one value fits both wrappings. ``from_json`` also
+    carries on after a broken string, which only its corrupt-record column gives away.
     """
 
-    def wrapped(member_type: DataType, ending: str) -> Column:
-        schema = ArrayType(StructType([StructField(name, member_type) for name in members]))
-        return F.from_json(F.concat(F.lit("["), text, F.lit(ending)), schema, _STRICT)
+    def parse(before: str, after: str, schema: DataType) -> Column:
+        return F.from_json(F.concat(F.lit(before), text, F.lit(after)), schema, _STRICT)
+
+    def members_as(member_type: DataType) -> StructType:
+        return StructType([StructField(name, member_type) for name in members])
 
     def once(*values: Column) -> Column:
         """A generator, as the optimizer would copy plain expressions into each of their uses."""
         return F.inline(F.array(F.struct(*values)))
 
-    both = once(wrapped(VariantType(), "]"), wrapped(StringType(), ",null]"))
-    fits = (F.array_size(_TYPED) == 1) & (F.array_size(_PLAIN) == 2)
-    unwrapped = once(F.get(_TYPED, 0), F.get(_PLAIN, 0), fits).alias(_TYPED, _PLAIN, _FITS)
+    in_object = StructType().add("value", members_as(StringType())).add("corrupt", StringType())
+    both = once(
+        parse("[", ",null]", ArrayType(members_as(VariantType()))),
+        parse('{"value":', "}", in_object),
+    )
+    typed, plain = F.col(_TYPED), F.col(_PLAIN)
+    is_sound = (F.array_size(typed) == 2) & plain["corrupt"].isNull()
+    unwrapped = once(F.get(typed, 0), F.when(is_sound, plain["value"])).alias(_TYPED, _PLAIN)
     return rows.select("*", both.alias(_TYPED, _PLAIN)).select(*rows.columns, unwrapped)
 
 
 def is_object() -> Column:
-    """True if the text was exactly one well-formed JSON object; false or null if not."""
-    return F.col(_FITS) & F.isnotnull(_PLAIN)
+    """True if the text was exactly one well-formed JSON object."""
+    return F.isnotnull(_PLAIN)
 
 
 def member_is_given(name: str) -> Column:

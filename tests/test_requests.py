@@ -1,5 +1,7 @@
 """Write requests. The bodies are made up, and many are corrupted on purpose."""
 
+import random
+
 import pytest
 
 from contactloom.jobs.writes import apply_requests
@@ -14,6 +16,7 @@ BAD_FIELDS = {
     '{"\\u0065mail": "a\\u0040b.c"}': None,
     '{"email": "a@b.c", "email": null}': "email",
     '{"Email": "a@b.c"}': "email",
+    '{"email": "a@b.c", "corrupt": "no", "value": 1}': None,
     "{}": "email",
     '{"email": "a@b.c", "zip": 123, "city": true, "state": ""}': "city,state,zip",
     '{"email": "a@b.c", "address": {"k": 1, "k": 2}}': "address",
@@ -31,7 +34,11 @@ BAD_FIELDS = {
             '{"email": "a@b.c", "x": NaN}',
             '{"email": "a@b.c", "x": 01}',
             '{"email": "a@b.c", "x": "raw\ttab"}',
+            '{"email": "a@b.c", "zip": "line break for a quote\n}',
+            '{"email": "a@b.c", "zip": "short escape \\u12"}',
             '{"email": "a@b.c"} trailing',
+            '{"email": "a@b.c"}} trailing',
+            '{"email": "a@b.c"},"value":{"email": "a@b.c"}',
             '{"email": "a@b.c"}] trailing',
             '{"email": "a@b.c"},null] trailing',
             '{"email": "a@b.c"},{"email": "a@b.c"}',
@@ -47,6 +54,22 @@ def test_bodies_must_be_strict_json_objects_of_strings(spark):
     assert dict(checked.select("body", "bad_fields").collect()) == BAD_FIELDS
 
 
+def test_randomly_damaged_bodies_are_refused_as_by_hand(spark):
+    rng = random.Random(9)
+    damage = [*"\"\\,:{}[]' \n\t\0", "", "null", "\\u12", "//", "Infinity"]
+
+    def damaged(body):
+        at = rng.randrange(len(body) + 1)
+        return body[:at] + rng.choice(damage) + body[at + rng.randint(0, 1) :]
+
+    sound = [row for row in awkward_tables(seed=9)["api_requests"] if row["body"]] * 200
+    log = [{**row, "seq": seq, "body": damaged(row["body"])} for seq, row in enumerate(sound)]
+    serve = by_hand.HandKeptDirectory({}).serve
+    checked = check_fields(frame(spark, "api_requests", log).repartition(4))
+    refused = {row.seq for row in checked.where("bad_fields IS NOT NULL").select("seq").collect()}
+    assert refused == {row["seq"] for row in log if serve(row) == "invalid_field"}
+
+
 def test_members_of_other_routes_are_ignored(spark):
     body = {"name": "\tDover ", "state_code": " de", "code": 5, "email": "a@b.c", "state": "NV"}
     (row,) = check_fields(frame(spark, "api_requests", [request(1, "post_city", body)])).collect()
