@@ -66,7 +66,8 @@ def scan_files(spark: SparkSession, paths: str | Sequence[str], ids_after: int =
 
     Large files are read in parallel splits even though quoted fields may hold line breaks: whether
     a line starts inside quotes follows from the number of earlier lines with an odd number of
-    quotes. Like every Spark source, this ignores hidden files and files of zero bytes.
+    quotes. Like every Spark source, this ignores hidden files and files of zero bytes. A carriage
+    return at the very end of a file counts as a line end.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     for path in paths:
