@@ -7,6 +7,7 @@ import pyarrow as pa
 
 # LOW_BYTES[n] keeps the first n bytes of a little-endian 64-bit word.
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,6 +34,14 @@ def flat_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), owners(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """From ordered spans over all texts, each text's list of ``start`` and ``end`` within it."""
+    bounds = np.searchsorted(starts, offsets)
+    origin = np.repeat(offsets[:-1], np.diff(bounds))
+    sides = [(side - origin).astype(np.int32) for side in (starts, ends)]
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(sides, ["start", "end"]))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive parts of these sizes begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -87,11 +96,28 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def range_hashes(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 1
+) -> np.ndarray:
+    """A 64-bit hash of all bytes of every range. Different seeds give unrelated hashes."""
+    lanes, lengths = eight_bytes(data), ends - starts
+    salts = mix(np.arange(lengths.max(initial=0) // 8 + 1, dtype=np.uint64) + (seed << 32))
+    hashes = mix((lanes[starts] & LOW_BYTES.take(lengths, mode="clip")) + salts[0])
+
+    longer = np.flatnonzero(lengths > 8)
+    further = (lengths[longer] - 1) // 8
+    owner, lane = np.repeat(longer, further), ranges(1, further)
+    at = starts[owner] + 8 * lane
+    tails = (lanes[at] & LOW_BYTES.take(ends[owner] - at, mode="clip")) + salts[lane]
+    np.add.at(hashes, owner, mix(tails))
+    return mix(hashes + lengths.view(np.uint64))
+
+
 def gram_hashes(word_hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` consecutive words from each start."""
     hashes = np.zeros(len(starts), np.uint64)
     for step in range(length):
-        hashes *= 0x9E3779B97F4A7C15
+        hashes *= ODD_MULTIPLIER
         hashes += word_hashes[step:][starts]
     return hashes
 
@@ -117,15 +143,4 @@ class Words:
         return np.diff(self.offsets)
 
     def hashes(self, seed: int = 1) -> np.ndarray:
-        """A 64-bit hash of all bytes of every word. Different seeds give unrelated hashes."""
-        lanes, lengths = eight_bytes(self.data), self.ends - self.starts
-        salts = mix(np.arange(lengths.max(initial=0) // 8 + 1, dtype=np.uint64) + (seed << 32))
-        hashes = mix((lanes[self.starts] & LOW_BYTES[np.minimum(lengths, 8)]) + salts[0])
-
-        longer = np.flatnonzero(lengths > 8)
-        further = (lengths[longer] - 1) // 8
-        word, lane = np.repeat(longer, further), ranges(1, further)
-        at = self.starts[word] + 8 * lane
-        tails = mix((lanes[at] & LOW_BYTES[np.minimum(self.ends[word] - at, 8)]) + salts[lane])
-        np.add.at(hashes, word, tails)
-        return mix(hashes + lengths.view(np.uint64))
+        return range_hashes(self.data, self.starts, self.ends, seed)

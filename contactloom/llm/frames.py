@@ -40,6 +40,18 @@ def save_step(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows, with their columns in order, whose ``doc_id`` is not among the unwanted ones."""
+    ids = save_step(unwanted.select("doc_id"), "unwanted")
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def shielded(docs: DataFrame, source: str = "text") -> DataFrame:
+    """Name all columns but ``doc_id`` and the source by their position, so that none can clash."""
+    names = (n if n in ("doc_id", source) else f"_{i}" for i, n in enumerate(docs.columns))
+    return docs.toDF(*names)
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES, by: str = "text"
 ) -> Iterator[pa.RecordBatch]:
@@ -86,11 +98,11 @@ def annotate(
     """Add or replace columns, computed chunk by chunk with one value for each row.
 
     ``compute`` may read ``doc_id``, the ``source`` column, and the columns of ``facts``, a table
-    with at most one row per ``doc_id``. The other columns travel under names that cannot clash.
+    with at most one row per ``doc_id``.
     """
     added = StructType.fromDDL(columns)
-    names = [n if n in ("doc_id", source) else f"_{i}" for i, n in enumerate(docs.columns)]
-    kept = {n: f for n, f in zip(names, docs.schema) if f.name.lower() not in added.names}
+    rows = shielded(docs, source)
+    kept = {n: f for n, f in zip(rows.columns, docs.schema) if f.name.lower() not in added.names}
     kept_names, added_schema = list(kept), to_arrow_schema(added)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +111,6 @@ def annotate(
             arrays = chunk.select(kept_names).columns + own.columns
             yield pa.record_batch(arrays, kept_names + added_schema.names)
 
-    rows = docs.toDF(*names)
     if facts is not None:
         rows = rows.join(facts, "doc_id", "left")
     return rows.mapInArrow(extend, StructType([*kept.values(), *added]))

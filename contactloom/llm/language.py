@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ranges
-from contactloom.llm.frames import Columns, annotate
+from contactloom.llm.frames import Columns, annotate, shielded
 
 UNDETERMINED = "und"
+MIN_SCORE = 0.5
 MAX_TRAINING_DOCUMENTS = 8_000
 TRAINING_STEPS = 600
 
@@ -136,6 +137,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, "lang_pred string, score double", predict)
 
 
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The rows, with their own columns, that get a language with at least this probability."""
+    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    kept = identify_languages(shielded(docs), model).where(accepted)
+    return kept.drop("lang_pred", "score").toDF(*docs.columns)
+
+
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Zero-padded windows, their lengths, and the offsets between the windows of the texts.
 

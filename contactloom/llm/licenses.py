@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contactloom.llm.frames import shielded
+
 GRAM_WORDS = 3
 MAX_DRIFT = 8
 MIN_SCORE = 0.7
@@ -112,12 +114,11 @@ def scan_licenses(
         )
     )
     summary = found.columns[len(_ROW) :]
-    names = [name if name in ("doc_id", "text") else f"_{i}" for i, name in enumerate(docs.columns)]
-    rows = docs.toDF(*names).withColumn("text_hash", F.xxhash64("text"))
+    rows = shielded(docs).withColumn("text_hash", F.xxhash64("text"))
     same_row = [F.col(f"own.{key}").eqNullSafe(F.col(f"found.{key}")) for key in _ROW]
     kept = [
         F.col(f"own.{name}").alias(original)
-        for name, original in zip(names, docs.columns)
+        for name, original in zip(rows.columns, docs.columns)
         if original.lower() not in summary
     ]
     return rows.alias("own").join(found.alias("found"), same_row).select(*kept, *summary)

@@ -9,13 +9,58 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactloom.llm.contamination import find_contamination
 from contactloom.llm.language import identify_languages, train_language_model
 from contactloom.llm.licenses import scan_licenses
+from contactloom.llm.lines import LineIndex
 from contactloom.llm.pieces import encode_and_decode
 from contactloom.llm.quality import classify_quality, fit_labels
+from contactloom.llm.simhash import near_duplicate_groups
+from contactloom.llm.substrings import remove_repeated_words
+from contactloom.llm.suffixes import remove_repeated_bytes
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# Two of the results stated in DuckDB's SQL, which the tests hold the queries to.
+LINE_DEDUP_SQL = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
+), lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no FROM split
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), boilerplate AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id <> keeper) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no)
+                       FILTER (keeper IS NULL OR doc_id = keeper), '')) AS kept_sha256
+FROM keyed LEFT JOIN boilerplate USING (key) GROUP BY doc_id
+"""
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS parts
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(parts) AS word, generate_subscripts(parts, 1) AS place FROM split
+), runs AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place
+                               ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM words
+), judged AS (
+    SELECT *, len(run) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS later FROM runs
+), marked AS (
+    SELECT *, bool_or(later) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -26,6 +71,47 @@ def piece_model_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every later occurrence of any 100 bytes is cut."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return remove_repeated_bytes(_texts(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every run of 13 words that an earlier one has is cut."""
+    return remove_repeated_words(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _total_length("removed").alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when long lines that five documents share stay only in the last."""
+    docs = _texts(spark, data_dir)
+    cleaned = LineIndex.build(docs).deduplicate(docs)
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the first document among its near duplicates."""
+    groups = near_duplicate_groups(_texts(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the item and the place."""
+    return find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, and where its base phrases start."""
     scanned = scan_licenses(_texts(spark, data_dir)).drop("text")
@@ -61,5 +147,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _total_length(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
