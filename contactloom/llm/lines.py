@@ -114,7 +114,7 @@ class LineIndex:
         rule = LineRule(min_chars, min_documents, shards or shuffle_partitions(docs))
         schemas = map(StructType.fromDDL, _TABLES.values())
         empty = cls(rule, *(empty_table(docs.sparkSession, schema) for schema in schemas))
-        return empty._changed(empty.references, save_step(empty._lines_of(docs), "references"))
+        return empty._changed(empty.references, empty._references_of(docs))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LineIndex":
@@ -132,7 +132,7 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Add documents. One whose id is already indexed replaces the earlier text."""
-        return self._changed(_ids_of(docs), save_step(self._lines_of(docs), "references"))
+        return self._changed(_ids_of(docs), self._references_of(docs))
 
     def delete(self, docs: DataFrame) -> "LineIndex":
         """Take out the documents with these ``doc_id`` values. Unknown ids are ignored."""
@@ -160,6 +160,9 @@ class LineIndex:
     def _lines_of(self, docs: DataFrame) -> DataFrame:
         return map_chunks(identified(docs), _TABLES["references"], self.rule.references)
 
+    def _references_of(self, docs: DataFrame) -> DataFrame:
+        return save_step(self._lines_of(docs).distinct(), "references")
+
     def _shard(self) -> Column:
         return F.pmod("key", F.lit(self.rule.shards)).alias("shard")
 
