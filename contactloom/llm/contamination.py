@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -155,7 +156,9 @@ def _search(
     docs: DataFrame, idf: np.ndarray, block: pa.RecordBatch, thresholds: Thresholds
 ) -> DataFrame:
     texts, answers = Tokens.of(block["text"]), Tokens.of(block["answer"])
-    queries = Passages.of(texts, _ITEM_STRIDE)
+    # An item is looked for both alone and followed by its answer.
+    answered = pc.binary_join_element_wise(block["text"], block["answer"], " ")
+    queries = Passages.of(Tokens.of(pa.concat_arrays([block["text"], answered])), _ITEM_STRIDE)
     if not len(queries.terms):
         return empty_table(docs.sparkSession, StructType.fromDDL(_MATCHES))
     index = LatentIndex.fit(docs, idf, queries)
@@ -171,8 +174,8 @@ def _search(
         starts = defaultdict(set)
         for passage, query in index.search(passages, thresholds.cosine):
             positions = passages.start[passage] - queries.start[query]
-            candidates = np.stack([passages.text[passage], queries.text[query], positions], axis=1)
-            for text, item, position in set(map(tuple, candidates.tolist())):
+            candidates = passages.text[passage], queries.text[query] % len(items), positions
+            for text, item, position in set(zip(*(column.tolist() for column in candidates))):
                 if near := items[item].starts_near(tokens.of_text(text), position):
                     starts[text, item].update(near)
         rows = [
