@@ -117,7 +117,8 @@ def test_answers_short_items_and_other_scripts(spark):
     asked = benchmark(spark, items, "solution")
     found = find_contamination(documents(spark, rows), asked, answer_column="solution").collect()
     assert sorted(row[:2] for row in found) == [(1, 1), (2, 1), (4, 2), (6, 3)]
-    assert min(found)[2:] == (50, 69, 1.0, True)
+    assert min(found)[2:5] == (50, 69, 1.0)
+    assert [row.has_answer for row in sorted(found)[:2]] == [False, True]
 
 
 def test_odd_rows_on_both_sides_in_several_blocks(spark):
