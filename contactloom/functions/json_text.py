@@ -4,40 +4,54 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 _TYPED, _PLAIN = "_typed_members", "_plain_members"
 
+_UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
 }
 
+# No option lifts the parser's limit on the length of a name. This matches every string from left to
+# right, and captures the content of all but those that are well-formed and very long names.
+_LONG_NAME = 1_000
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})'
+_STRING = rf'(?s)"(?:{_CHARACTER}{{{_LONG_NAME},}}+(?="\s*+:)|((?:[^"\\]++|\\.)*+))("?)'
+
 
 def read_objects(rows: DataFrame, text: str, members: Sequence[str]) -> DataFrame:
     """Parse the named members of each row's JSON object, for the three accessors below.
 
     ``from_json`` turns numbers into strings and ignores whatever follows the first value. So the
-    text is read twice: inside an array as variants, which keep their JSON type, and inside an
-    object as strings. Only a text that is exactly one value fits both wrappings. ``from_json`` also
-    carries on after a broken string, which only its corrupt-record column gives away.
+    text is read twice: inside an array, with a space put after every quote so that only strings
+    begin with one, and inside an object as it is. Only a text that is exactly one value fits both
+    wrappings. ``from_json`` also carries on after a broken string, which only its corrupt-record
+    column gives away. Other members are ignored, whatever their size or depth.
     """
+    shortened = F.when(F.length(text) > _LONG_NAME, F.regexp_replace(text, _STRING, '"$1$2'))
+    source = shortened.otherwise(F.col(text))
 
-    def parse(before: str, after: str, schema: DataType) -> Column:
-        return F.from_json(F.concat(F.lit(before), text, F.lit(after)), schema, _STRICT)
+    def parse(before: str, value: Column, after: str, schema: DataType) -> Column:
+        return F.from_json(F.concat(F.lit(before), value, F.lit(after)), schema, _STRICT)
 
-    def members_as(member_type: DataType) -> StructType:
-        return StructType([StructField(name, member_type) for name in members])
+    def members_after(prefix: str) -> StructType:
+        return StructType([StructField(prefix + name, StringType()) for name in members])
 
     def once(*values: Column) -> Column:
         """A generator, as the optimizer would copy plain expressions into each of their uses."""
         return F.inline(F.array(F.struct(*values)))
 
-    in_object = StructType().add("value", members_as(StringType())).add("corrupt", StringType())
+    in_object = StructType().add("value", members_after("")).add("corrupt", StringType())
+    spaced = F.replace(source, F.lit('"'), F.lit('" '))
     both = once(
-        parse("[", ",null]", ArrayType(members_as(VariantType()))),
-        parse('{"value":', "}", in_object),
+        parse("[", spaced, ",null]", ArrayType(members_after(" "))),
+        parse('{"value":', source, "}", in_object),
     )
     typed, plain = F.col(_TYPED), F.col(_PLAIN)
     is_sound = (F.array_size(typed) == 2) & plain["corrupt"].isNull()
@@ -57,7 +71,7 @@ def member_is_given(name: str) -> Column:
 
 def member_string(name: str) -> Column:
     """The member's last value if that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(F.col(_TYPED)[name]) == "STRING", F.col(_PLAIN)[name])
+    return F.when(F.col(_TYPED)[f" {name}"].startswith(" "), F.col(_PLAIN)[name])
 
 
 def json_object(fields: Column | str) -> Column:
