@@ -18,6 +18,12 @@ def has_odd_quotes(text: Column | str) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
+def count_separators(line: Column | str, starts_quoted: Column) -> Column:
+    """The commas outside of quotes in one line of a record that may span several."""
+    opened = F.concat(F.when(starts_quoted, '"').otherwise(""), line)
+    return F.length(F.regexp_replace(opened, r'"[^"]*+"?|[^",]++', ""))
+
+
 def split_records(text: Column | str) -> Column:
     """Split a text with balanced quotes at every LF or CRLF outside of quotes."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)

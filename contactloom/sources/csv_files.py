@@ -5,20 +5,36 @@ a record with the wrong ``field_count``.
 """
 
 import re
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contactloom.functions.csv_text import has_odd_quotes, split_fields, split_records
+from contactloom.functions.csv_text import (
+    count_separators,
+    has_odd_quotes,
+    split_fields,
+    split_records,
+)
 from contactloom.model import FLAT_FIELDS
 from contactloom.operators.combine import join_hot_keys, stack
-from contactloom.operators.ordering import number_rows
-from contactloom.operators.scratch import materialize
+from contactloom.operators.scratch import materialize, scratch_path
 from contactloom.sources.filesystem import Location
 
 _FILE = ("file_id", "file_name", "received_at")
+_LISTING = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "file_name": pa.string(),
+        "received_at": pa.timestamp("us", "UTC"),
+        "path": pa.string(),
+        "size": pa.int64(),
+    }
+)
+_MARKER = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)\Z")
 
 # The records of one uploaded text are dealt out to tasks in runs of this length.
 _RECORDS_PER_RUN = 512
@@ -66,19 +82,15 @@ def scan_files(spark: SparkSession, paths: str | Sequence[str], ids_after: int =
 
     Large files are read in parallel splits even though quoted fields may hold line breaks: whether
     a line starts inside quotes follows from the number of earlier lines with an odd number of
-    quotes. Like every Spark source, this ignores hidden files and files of zero bytes. A carriage
-    return at the very end of a file counts as a line end.
+    quotes. Every file gets a verdict, whatever its name, size or depth. Only the markers and
+    checksums that Spark's own writers leave in a folder are not taken for deliveries.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    for path in paths:
-        if not Location(spark, path).exists():
-            raise FileNotFoundError(f"no CSV input at {path}")
+    files, sources = _list_files(spark, [paths] if isinstance(paths, str) else paths, ids_after)
     # Spark reads paths as globs, and delivered files may have brackets or stars in their names.
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sources]
     lines = materialize(
-        spark.read.text(literal_paths, lineSep="\n").select(
+        spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("line_no"),
             has_odd_quotes("value").cast("long").alias("odd"),
@@ -88,8 +100,8 @@ def scan_files(spark: SparkSession, paths: str | Sequence[str], ids_after: int =
     )
     run = F.floor(F.col("line_no") / _LINES_PER_SPLIT)
     lines = lines.withColumn("split", F.struct("offset", run.alias("run")))
-    splits = materialize(_describe_splits(lines, ids_after), "csv-splits")
-    readable = lines.drop("received_at").join(splits.where(F.isnull("problem")), ["path", "split"])
+    splits = materialize(_describe_splits(lines, files), "csv-splits")
+    readable = lines.join(splits.where(F.isnull("problem")), ["path", "split"])
     return _bind_fields(stack([splits.select(*_FILE, "problem"), _join_lines(readable)]))
 
 
@@ -119,49 +131,98 @@ def write_files(rows: DataFrame, folder: str) -> None:
     )
 
 
-def _describe_splits(lines: DataFrame, ids_after: int) -> DataFrame:
-    """One row per split, with its file's details and the count of odd lines in earlier splits."""
-    splits = lines.groupBy("path", "received_at", "split").agg(F.sum("odd").alias("odd"))
-    files = splits.groupBy("path").agg(
-        F.when(F.sum("odd") % 2 == 1, "unclosed_quote").alias("problem")
+def _list_files(
+    spark: SparkSession, paths: Sequence[str], ids_after: int
+) -> tuple[DataFrame, list[str]]:
+    """One row per delivered file, and the paths to read them from."""
+    entries = set()
+    for path in paths:
+        location = Location(spark, path)
+        if not location.exists():
+            raise FileNotFoundError(f"no CSV input at {path}")
+        named = str(location)
+        entries |= {e for e in location.files() if e.path == named or not _MARKER.search(e.path)}
+
+    rows, sources = [], []
+    for file_id, entry in enumerate(sorted(entries), start=ids_after + 1):
+        source, name = Location(spark, entry.path), entry.path.rpartition("/")[2]
+        if name.startswith(("_", ".")):
+            # Spark's readers skip such a name even when asked for it, so they are given a copy.
+            visible = Location(spark, f"{scratch_path(spark, 'delivered')}{name}")
+            source.copy_to(visible)
+            source = visible
+        rows.append((file_id, name, entry.modified_ms * 1_000, source.uri(), entry.size))
+        sources.append(str(source))
+    table = pa.Table.from_pylist([dict(zip(_LISTING.names, row)) for row in rows], _LISTING)
+    return spark.createDataFrame(table), sources
+
+
+def _describe_splits(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per split, or per file without any, with what its lines need to know of the rest."""
+    splits = lines.groupBy("path", "split").agg(
+        F.sum("odd").alias("odd_in_split"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+        F.min("line_no").alias("first"),
+        F.max("line_no").alias("last"),
     )
-    in_file = Window.partitionBy("path").orderBy("split")
-    encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return (
-        splits.withColumn("odd_in_earlier_splits", F.sum("odd").over(in_file) - F.col("odd"))
-        .withColumn("is_first_split", F.row_number().over(in_file) == 1)
-        .drop("odd")
-        .join(number_rows(files, ["path"], "file_id", ids_after), "path")
-        .withColumn("file_name", F.url_decode(encoded_name))
+    whole = Window.partitionBy("path")
+    in_file, odd = whole.orderBy("split"), F.sum("odd_in_split")
+    # The reader drops line feeds and a byte order mark, so only the size tells how the file ends.
+    lacks_line_end = (F.sum("bytes").over(whole) - 1 - F.col("size")).isin(0, -len(BOM_UTF8))
+    is_last = F.lead("split").over(in_file).isNull()
+    return files.join(splits, "path", "left").select(
+        *_FILE,
+        "path",
+        "split",
+        "odd_in_split",
+        F.when(odd.over(whole) % 2 == 1, "unclosed_quote")
+        .when(F.isnull("split") & (F.col("size") > len(BOM_UTF8)), "missing")
+        .alias("problem"),
+        (odd.over(in_file) - F.col("odd_in_split")).alias("odd_in_earlier_splits"),
+        F.when(F.row_number().over(in_file) == 1, F.col("first")).alias("header_line"),
+        F.when(is_last & lacks_line_end, F.col("last")).alias("unended_line"),
     )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Turn lines into records, leaving out each file's first.
 
-    A record of several lines runs from one odd line to the next. Only those lines are regrouped.
+    A record of several lines runs from one odd line to the next. Only splits that have such lines
+    are shuffled. Its fields are counted before it is put together, so that two stray quotes far
+    apart do not gather all that lies between them.
     """
+    lines = lines.withColumns(
+        {
+            "is_header": F.col("line_no").eqNullSafe(F.col("header_line")),
+            "is_unended": F.col("line_no").eqNullSafe(F.col("unended_line")),
+        }
+    )
+    is_plain = (F.col("odd_in_split") == 0) & (F.col("odd_in_earlier_splits") % 2 == 0)
     in_split = Window.partitionBy("path", "split").orderBy("line_no")
     odd_before = F.col("odd_in_earlier_splits") + F.sum("odd").over(in_split) - F.col("odd")
-    placed = lines.select(
-        *_FILE,
-        F.struct("split", "line_no", "line").alias("piece"),
-        (F.col("is_first_split") & (F.row_number().over(in_split) == 1)).alias("is_header"),
-        F.when((F.col("odd") == 1) | (odd_before % 2 == 1), F.floor(odd_before / 2)).alias("span"),
-    )
-    single = placed.where(F.isnull("span")).select(*_FILE, "is_header", "piece.line")
+    starts_quoted = F.col("odd_before") % 2 == 1
+    span = F.when((F.col("odd") == 1) | starts_quoted, F.floor(F.col("odd_before") / 2))
+    placed = lines.where(~is_plain).withColumn("odd_before", odd_before).withColumn("span", span)
+
+    pieces, record = placed.where(F.isnotnull("span")), [*_FILE, "span"]
+    fits = F.sum(count_separators("line", starts_quoted)) == len(FLAT_FIELDS) - 1
+    spans = pieces.groupBy(*record).agg(fits.alias("fits"), F.max("is_header").alias("is_header"))
     several = (
-        placed.where(F.isnotnull("span"))
-        .groupBy(*_FILE, "span")
+        join_hot_keys(pieces, spans.where("fits AND NOT is_header"), record, "left_semi")
+        .groupBy(*record)
         .agg(
-            F.bool_or("is_header").alias("is_header"),
-            F.array_join(F.sort_array(F.collect_list("piece"))["line"], "\n").alias("line"),
+            F.sort_array(F.collect_list(F.struct("split", "line_no", "line"))).alias("pieces"),
+            F.max("is_unended").alias("is_unended"),
         )
+        .withColumns({"line": F.array_join("pieces.line", "\n"), "is_header": F.lit(False)})
     )
+    ragged = spans.where("NOT fits").withColumn("line", F.lit(""))
+
+    text = F.when(F.col("is_unended"), F.col("line"))
     return (
-        stack([single, several])
+        stack([lines.where(is_plain), placed.where(F.isnull("span")), several, ragged])
         .where(~F.col("is_header"))
-        .select(*_FILE, F.regexp_replace("line", r"\r\z", "").alias("record"))
+        .select(*_FILE, text.otherwise(F.regexp_replace("line", r"\r\z", "")).alias("record"))
     )
 
 

@@ -1,10 +1,18 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    path: str
+    size: int
+    modified_ms: int
+
+
 class Location:
     """A path on any file system that the session can reach."""
 
@@ -33,6 +41,25 @@ class Location:
         """Remove a folder that this run has created."""
         self._fs.delete(self._path, True)
 
+    def uri(self) -> str:
+        """The path as Spark reports it for the rows that it reads from there."""
+        return self._spark._jvm.org.apache.hadoop.fs.Path(str(self)).toUri().toString()
+
+    def files(self) -> Iterator[FileEntry]:
+        """This file, or all files below this folder, whatever their names or sizes."""
+        pending = [self._fs.getFileStatus(self._path)]
+        while pending:
+            status = pending.pop()
+            if status.isDirectory():
+                pending += self._fs.listStatus(status.getPath())
+            else:
+                path = status.getPath().toString()
+                yield FileEntry(path, status.getLen(), status.getModificationTime())
+
+    def copy_to(self, target: "Location") -> None:
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._fs, self._path, target._fs, target._path, False, self._fs.getConf())
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

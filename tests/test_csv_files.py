@@ -33,7 +33,11 @@ def _texts():
         csv_text(_rows(rng, 400)),
         HEADER,
         "\n",
+        "",
         f"{HEADER}\n{ten_commas}",
+        f"{HEADER}\n{ten_commas}Sales\r",
+        f'\N{BYTE ORDER MARK}{HEADER}\r\n"two\nlines"{ten_commas}Sales\r',
+        f'{HEADER}\nstray"{ten_commas}\n{(ten_commas + chr(10)) * 300},stray"{ten_commas}\n',
         f"{HEADER}\n{ten_commas}\n\n",
         f'\N{BYTE ORDER MARK}"any\nheader"\r\nmid"quo,ted"part{ten_commas}\r\n',
         f'h\n"{"long, " * 3 + chr(10)}{(chr(10) + "x" * 20) * 300}"{ten_commas}\n',
@@ -72,6 +76,23 @@ def test_files_are_read_as_by_hand_however_they_are_split(spark, tmp_path, setti
     assert scan.files.where("file_id = 1").first().file_name == "list 000+é.csv"
 
 
+def test_every_delivered_file_is_read_whatever_its_name_size_or_depth(spark, tmp_path):
+    one_record = csv_text(_rows(random.Random(7), 1)).encode()
+    (tmp_path / "_sub=1").mkdir()
+    contents = {".a.csv": one_record, "_SUCCESS": b"", "_b.csv": one_record, "c.csv": b""}
+    for name, content in {**contents, "_sub=1/d.csv": one_record}.items():
+        (tmp_path / name).write_bytes(content)
+
+    def verdicts(path):
+        files = scan_files(spark, str(path)).files.orderBy("file_id")
+        return files.select("file_name", "records").collect()
+
+    assert verdicts(tmp_path) == [(".a.csv", 1), ("_b.csv", 1), ("d.csv", 1), ("c.csv", 0)]
+    assert verdicts(tmp_path / "_b.csv") == [("_b.csv", 1)]
+    (tmp_path / "none").mkdir()
+    assert verdicts(tmp_path / "none") == []
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         scan_files(spark, str(tmp_path / "absent.csv"))
