@@ -13,8 +13,7 @@ from contactloom.matching.imputation import split_by
 from contactloom.matching.profiles import (
     FIELDS_WITHOUT_EMAIL,
     Model,
-    blocks,
-    compare,
+    compare_neighbours,
     count_patterns,
     likely_pairs,
     staged_profile,
@@ -53,10 +52,7 @@ def match_rows(staged: DataFrame, directory: Directory) -> DataFrame:
         "profiles",
     )
     is_stored = F.isnotnull("contact_id")
-    blocked = blocks(profiles, FIELDS_WITHOUT_EMAIL, counts=is_stored)
-    seeking = blocked.where("is_staged").selectExpr("block", "rule", "level", "profile_id AS id_a")
-    offered = blocked.where(is_stored).selectExpr("block", "profile_id AS id_b")
-    compared = compare(seeking.join(offered.hint("merge"), "block"), profiles, FIELDS_WITHOUT_EMAIL)
+    compared = compare_neighbours(profiles, FIELDS_WITHOUT_EMAIL, F.col("is_staged"), is_stored)
     pairs = materialize(compared.drop("a", "b"), "pairs")
 
     def with_id(records: DataFrame, name: str) -> DataFrame:

@@ -4,14 +4,17 @@ The rows are sorted into range partitions, here called slices. Each slice is wor
 all that passes between slices is one summary row each.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contactloom.operators.combine import stack
 from contactloom.operators.scratch import materialize
 
+_NUMBERS_PER_TASK = 10_000
+
 
 def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, and ``_tick``, which counts up by one within a slice.
@@ -25,19 +28,94 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Add a gapless row number that starts at ``after + 1``. ``order`` must leave no ties."""
-    sliced = _sorted_slices(rows, order)
-    slices = sliced.groupBy("_slice").agg(F.min("_tick"), F.count("*")).collect()
+    one_group = rows.withColumn("_group", F.lit(""))
+    return number_groups(one_group, "_group", order, name, {"": after}).drop("_group")
+
+
+def number_groups(
+    rows: DataFrame, group: str, order: Sequence[str], name: str, after: Mapping[str, int]
+) -> DataFrame:
+    """Number the rows of a few groups in one pass, each from its own ``after[group] + 1``."""
+    sliced = _sorted_slices(rows, [*([group] if len(after) > 1 else []), *order])
+    runs = sliced.groupBy("_slice", group).agg(F.min("_tick"), F.count("*")).collect()
 
-    shifts = [0] * (max((index for index, _, _ in slices), default=0) + 1)
-    next_number = after + 1
-    for index, first_tick, size in sorted(slices):
-        shifts[index] = next_number - first_tick
-        next_number += size
+    slices = max((index for index, *_ in runs), default=0) + 1
+    shifts, last = {key: [0] * slices for key in after}, dict(after)
+    for index, key, first_tick, size in sorted(runs):
+        shifts[key][index] = last[key] + 1 - first_tick
+        last[key] += size
 
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_slice")]
+    shift = _constant(shifts, "map<string, array<bigint>>")[F.col(group)][F.col("_slice")]
     return sliced.select(*rows.columns, (F.col("_tick") + shift).alias(name))
 
 
+def running_totals(
+    rows: DataFrame, order: Sequence[str], totals: Mapping[str, str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add each of ``totals``: the sum of its column over the key's rows up to and with this one.
+
+    Nulls sort first and add nothing. Rows that tie in ``order`` all count each other, and stay
+    in one task, so ties should be few.
+    """
+    sliced = _sorted_slices(rows, [*keys, *order])
+    sums = {name: F.sum(F.coalesce(column, F.lit(0))) for name, column in totals.items()}
+    key = F.struct(F.lit(0).alias("_any"), *keys)
+
+    # Only the last key of a slice can continue in the next one.
+    per_key = sliced.groupBy("_slice", key.alias("key")).agg(*(c.alias(n) for n, c in sums.items()))
+    last_keys = per_key.groupBy("_slice").agg(F.max(F.struct("key", *sums)).alias("last"))
+    so_far = Window.partitionBy("last.key").orderBy("_slice")
+    handed_on = F.struct("last.key", *(F.sum(f"last.{n}").over(so_far).alias(n) for n in sums))
+    one_row_per_slice = last_keys.withColumn("last", handed_on).select(
+        "_slice", F.lag("last").over(Window.orderBy("_slice")).alias("_carried")
+    )
+
+    def total(name: str) -> Column:
+        carried = F.when(F.col("_carried.key") == key, F.col(f"_carried.{name}")).otherwise(0)
+        return sums[name].over(Window.partitionBy("_slice", *keys).orderBy(*order)) + carried
+
+    joined = sliced.join(F.broadcast(one_row_per_slice), "_slice")
+    return joined.select(*rows.columns, *(total(name).alias(name) for name in sums))
+
+
+def rank_on_arrival(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], arrival: str, name: str
+) -> DataFrame:
+    """Add each row's place by ``order`` among those of its key that arrived no later than it.
+
+    The places before a row split into one block for each bit that is set in its own place, as in a
+    Fenwick tree. So a running total per block counts them, at ``log(n)`` entries per row.
+    """
+    placed = running_totals(rows.withColumn("_one", F.lit(1)), order, {"_place": "_one"}, keys)
+    placed = materialize(placed.withColumn("_place", F.col("_place") - 1), "places")
+    bits = (placed.agg(F.max("_place")).first()[0] or 1).bit_length()
+    entries = placed.select(
+        *keys, arrival, "_place", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("_bit")
+    ).selectExpr("*", "_place >> _bit + 1 AS _block", "1 - getbit(_place, _bit) AS _in_lower_half")
+    blocks = [*keys, "_bit", "_block"]
+    counted = running_totals(entries, [arrival, "_place"], {"_lower": "_in_lower_half"}, blocks)
+    before = F.sum(F.col("_lower") * (1 - F.col("_in_lower_half")))
+    ranks = counted.groupBy(*keys, "_place").agg((before + 1).alias(name))
+    return placed.join(ranks, [*keys, "_place"]).select(*rows.columns, name)
+
+
+def expand_ranges(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for every number from ``first`` to ``last``. Long ranges span many tasks."""
+    start, end, last = F.col("_start"), F.col("_end"), last.cast("long")
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(_NUMBERS_PER_TASK)))
+    return (
+        rows.withColumns({"_end": last, "_start": F.explode(starts)})
+        .repartition(F.xxhash64("_start", *rows.columns))
+        .withColumn(name, F.explode(F.sequence(start, F.least(start + _NUMBERS_PER_TASK - 1, end))))
+        .drop("_start", "_end")
+    )
+
+
+def _constant(value: object, data_type: str) -> Column:
+    """A nested constant as one expression, however large it is."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def join_as_of(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], order: str, name: str
 ) -> DataFrame:

@@ -3,9 +3,11 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from contactloom.matching import imputation, linkage, profiles, resolution
+from contactloom.model import FLAT_FIELDS
 from contactloom.sources.inputs import read_input
 from contactloom.sources.snapshots import read_directory
 from tests.folders import contact, frame, staged
@@ -44,6 +46,13 @@ def test_suggested_states_are_mostly_right(spark, data_root):
     _assert_complete(suggested, directory["addresses"], "state_id")
     assert imputation.held_out_accuracy(suggested, "state_id")["accuracy"] >= 0.95
 
+    one_city = directory["cities"].first().city_id
+    falsified = F.expr(f"IF(contact_id % 5 = 0, {one_city}, city_id)")
+    addresses = directory["addresses"].withColumn("city_id", falsified).repartition(3)
+    again = imputation.suggest_states(directory.replacing({"addresses": addresses}))
+    predicted = ("contact_id", "predicted_state_id", "confidence")
+    assert_same_rows(again.select(*predicted).collect(), suggested.select(*predicted).collect())
+
 
 def test_suggestions_with_one_label_or_none(stored):
     held_out = [contact(5, department_id=2), contact(6)]
@@ -80,6 +89,19 @@ def test_rows_are_matched_to_their_contacts(spark, data_root):
     assert_same_rows([row[:-2] for row in found], expected)
 
 
+@pytest.mark.parametrize("namesakes", [40, 41, 4_000])
+def test_namesakes_never_hide_the_true_candidate(spark, namesakes):
+    streets = ["17 Juniper Road", "17 Juniper Raod", "71 Juniper Road"]
+    streets += [f"{n} {['Elm Road', 'Mill Lane', 'Yew Way'][n % 3]}" for n in range(namesakes - 1)]
+    rows = frame(spark, "staged_rows", [staged(n, address=s) for n, s in enumerate(streets)])
+    fields = profiles.FIELDS_WITHOUT_EMAIL
+    described = rows.select(F.col("batch_no").alias("profile_id"), profiles.staged_profile(fields))
+    has_typo = F.col("profile_id").isin(1, 2)
+    compared = profiles.compare_neighbours(described, fields, seeks=has_typo, offered=~has_typo)
+    pairs = {tuple(row[:2]) for row in compared.collect()}
+    assert {(1, 0), (2, 0)} <= pairs and len(pairs) <= 8 * profiles.NEIGHBOURS
+
+
 def _town(households):
     """Couples who share a last name, a home and a landline, and all work behind one switchboard."""
     rng = random.Random(8)
@@ -94,8 +116,7 @@ def _town(households):
             yield {**home, "first_name": word(), "company_name": "Mill", "phone2": "555-010-0100"}
 
 
-def test_people_are_resolved_whatever_their_emails_say(spark, stored, monkeypatch):
-    monkeypatch.setattr(profiles, "MAX_BLOCK_SIZE", 20)
+def test_people_are_resolved_whatever_their_emails_say(spark, stored):
     people = dict(enumerate(_town(households=30), start=1))
     rows = []
     for n, person in people.items():
@@ -129,3 +150,4 @@ def test_a_person_with_very_many_records_stays_one_person(spark, blank):
     rows = [staged(**(person | {"phone2": f"555-020-{n:04d}"})) for n in range(500)]
     resolved = resolution.resolve_people(frame(spark, "staged_rows", rows), blank.directory)
     assert resolved.select("person_id", "records").distinct().collect() == [(1, 500)]
+    assert resolved.select("batch_no", *FLAT_FIELDS).distinct().count() == 500

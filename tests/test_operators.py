@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactloom.operators import similarity
-from contactloom.operators.blocking import split_crowded_blocks
+from contactloom.operators.blocking import sorted_neighbours
 from contactloom.operators.combine import join_hot_keys
 from contactloom.operators.components import connected_components
 from contactloom.operators.concurrency import run_together
-from contactloom.operators.ordering import join_as_of, number_rows
+from contactloom.operators.ordering import join_as_of, number_rows, rank_on_arrival, running_totals
 from contactloom.operators.scratch import materialize, scratch_scope, shared_folder
 from tests.stated import assert_same_rows
 
@@ -29,6 +29,25 @@ def test_rows_are_numbered_without_gaps_by_code_point(spark):
     assert_same_rows(numbered.collect(), [(w, 2**40 + n) for n, w in enumerate(sorted(words), 1)])
 
 
+def test_running_totals_and_ranks_carry_across_slices(spark):
+    rng = random.Random(7)
+    keys = ["hot"] * 9 + ["cold", "rare"]
+    rows = [(rng.choice(keys), n, rng.randrange(9), rng.choice([None, -1, 3])) for n in range(200)]
+    table = spark.createDataFrame(rows, "key string, n long, at long, value long")
+
+    def so_far(row):
+        return [other for other in rows if other[0] == row[0] and other[2] <= row[2]]
+
+    assert_same_rows(
+        running_totals(table, ["at"], {"total": "value"}, ["key"]).collect(),
+        [(*row, sum(other[3] or 0 for other in so_far(row))) for row in rows],
+    )
+    assert_same_rows(
+        rank_on_arrival(table, ["key"], ["n"], "at", "place").collect(),
+        [(*row, sum(other[1] <= row[1] for other in so_far(row))) for row in rows],
+    )
+
+
 def test_as_of_join_carries_events_across_slices(spark):
     rng = random.Random(1)
     probes = [(rng.choice(["hot"] * 9 + ["cold", "none", None]), at) for at in range(400)]
@@ -133,16 +152,19 @@ def test_all_pairs_with_enough_shared_trigrams_are_found(spark, threshold):
     assert_same_rows(found.collect(), expected)
 
 
-def test_crowded_blocks_are_split_and_no_record_is_lost(spark):
-    rows = [(n, "shared" if n < 30 else "own", "Oak" if n < 28 else "Fir") for n in range(33)]
-    records = spark.createDataFrame(rows, "id long, phone string, name string")
-    members = records.withColumns({"block": F.xxhash64("phone"), "whole": F.col("id")})
-    settled = split_crowded_blocks(members, ["name", "whole"], F.lit(True), max_size=5)
-    found = settled.groupBy("block", "level").agg(F.sort_array(F.collect_list("id"))).drop("block")
-    by_phone, by_name, *dealt = sorted(found.collect())
-    assert (by_phone, by_name) == ((0, [30, 31, 32]), (1, [28, 29]))
-    assert sorted(n for _, ids in dealt for n in ids) == list(range(28))
-    assert 6 <= len(dealt) <= 12
+def test_records_meet_their_nearest_offered_neighbours_within_their_block(spark):
+    members = spark.range(40).withColumn("block", F.col("id") < 31)
+    seeks, offered = F.col("id").isin(0, 10, 12, 29, 31), F.col("id") % 3 == 0
+    met = defaultdict(set)
+    for row in sorted_neighbours(members, "id", ["id"], seeks, offered, reach=2).collect():
+        met[row.id_a].add(row.id_b)
+    assert met == {
+        0: {0, 3, 6},
+        10: {6, 9, 12, 15},
+        12: {6, 9, 12, 15, 18},
+        29: {24, 27, 30},
+        31: {33, 36},
+    }
 
 
 def test_a_scope_frees_what_its_threads_wrote_and_nothing_else(spark):
