@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactloom.functions.json_text import json_object
-from contactloom.jobs import exports, ingest, upkeep, writes
-from contactloom.jobs.publishing import copy_tables
+from contactloom.jobs import exports, ingest, publishing, recovery, upkeep, writes
+from contactloom.model import INPUT_SCHEMAS
 from contactloom.operators.constraints import ConstraintError
 from contactloom.plans import reads, views
 from contactloom.plans.history import table_differences
 from contactloom.plans.requests import WRITE_ROUTES
 from contactloom.queries.catalog import QUERIES
 from contactloom.session import build_session
-from contactloom.sources.csv_files import scan_files, watch_files
+from contactloom.sources.csv_files import watch_files
 from contactloom.sources.filesystem import Location
 from contactloom.sources.inputs import read_input_at, stream_input
 from contactloom.sources.snapshots import Snapshot, open_tables, read_directory
@@ -62,7 +62,7 @@ def load_csv(spark: SparkSession, args: Arguments) -> Outcome:
 
 def stage_csv(spark: SparkSession, args: Arguments) -> Outcome:
     """Keep the records of well-formed CSV files, uncleaned, as the table staging."""
-    return ingest.stage_batch(_target(spark, args), scan_files(spark, args.input).rows)
+    return ingest.stage_csv(_target(spark, args), args.input)
 
 
 def load_staged(spark: SparkSession, args: Arguments) -> Outcome:
@@ -95,6 +95,17 @@ def apply_deletions(spark: SparkSession, args: Arguments) -> Outcome:
     return published
 
 
+def replay(spark: SparkSession, args: Arguments) -> Outcome:
+    """Replay staged batches, uploaded files, write requests and deletions in time order."""
+    inputs = (read_input_at(spark, vars(args)[name], name, args.format) for name in INPUT_SCHEMAS)
+    return recovery.replay_history(_target(spark, args), *inputs)
+
+
+def compact(spark: SparkSession, args: Arguments) -> Outcome:
+    """Fold the parts that jobs have added to each table into one, clustered by its key."""
+    return publishing.compact(open_tables(spark, args.tables))
+
+
 def merge_duplicates(spark: SparkSession, args: Arguments) -> Outcome:
     """Collapse duplicate contacts or respelled companies."""
     published, _ = MERGES[args.what](open_tables(spark, args.tables))
@@ -111,7 +122,7 @@ def audit(spark: SparkSession, args: Arguments) -> Outcome:
 
 def copy(spark: SparkSession, args: Arguments) -> Outcome:
     """Write a checked copy of the eight tables to a new folder, without older versions."""
-    return copy_tables(open_tables(spark, args.tables), args.folder)
+    return publishing.copy_tables(open_tables(spark, args.tables), args.folder)
 
 
 def export(spark: SparkSession, args: Arguments) -> Outcome:
@@ -198,7 +209,7 @@ _ARGUMENTS = {
     "--batches-per-version": {"type": int, "help": "by default all are published together"},
     "--limit": {"type": int, "default": reads.DEFAULT_PAGE_SIZE},
     "--offset": {"type": int, "default": 0},
-    "--state": {"help": "a state code, in any case"},
+    "--state": {"type": reads.state_code, "help": "a state code, in any case"},
     "--every": {"help": 'such as "1 minute"; by default the job ends when it has caught up'},
     "--files-per-piece": {"type": int},
     "--out": {"help": "write the whole result to this new folder, as Parquet"},
@@ -225,6 +236,8 @@ def _parser() -> argparse.ArgumentParser:
     add(backfill, "input tables --format")
     add(apply_requests, "input tables --routes --format")
     add(apply_deletions, "input tables --at --format")
+    add(replay, "staged_rows upload_files api_requests deletions tables --format")
+    add(compact, "tables")
     add(merge_duplicates, "tables", what=list(MERGES))
     add(audit, "tables folder")
     add(copy, "tables folder")
@@ -251,7 +264,11 @@ def _print_rows(rows: DataFrame) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Exits with 2 if a path is missing, and with 1 if a check stops a job."""
+    """Run one command. Exits with 2 if a path is missing, and with 1 if a check stops a job.
+
+    A load that refuses all of its input exits with the code of the last refusal: 1 for a malformed
+    file, and 3 for a survivor without a name.
+    """
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("contactloom").setLevel(logging.INFO)
@@ -270,4 +287,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         outcome.write.parquet(args.out)
     elif outcome is not None:
         _print_rows(outcome)
-    return 0
+    return ingest.exit_code(outcome) if args.run in (load_csv, stage_csv, load_staged) else 0

@@ -70,6 +70,14 @@ def letters_and_digits(text: Column | str) -> Column:
     return F.regexp_replace(fold_case(text), r"[^\p{L}\p{Nd}]+", "")
 
 
+def without_punctuation(text: Column | str) -> Column:
+    """Fold case and drop white space and punctuation. Accents, vowel signs and symbols stay.
+
+    Unicode files ``#``, ``%`` and ``@`` under punctuation, but in a name they are read as words.
+    """
+    return F.regexp_replace(fold_case(text), rf"[[{WHITE_SPACE}\p{{P}}]&&[^#%@]]+", "")
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """Join the names whose condition holds with commas, in the given order; null if none does."""
     return null_if_empty(F.concat_ws(",", *(F.when(c, name) for name, c in conditions.items())))

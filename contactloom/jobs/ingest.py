@@ -12,7 +12,15 @@ from contactloom.jobs.publishing import Tables, publish_merge
 from contactloom.model import FLAT_FIELDS, with_parents
 from contactloom.operators.combine import stack
 from contactloom.operators.scratch import scratch_scope
-from contactloom.plans.loads import Load, file_verdicts, prepare_load, quarantine
+from contactloom.plans.loads import (
+    EXIT_CODES,
+    Load,
+    batch_totals,
+    file_verdicts,
+    prepare_files,
+    prepare_load,
+    quarantine,
+)
 from contactloom.plans.merge import Merge
 from contactloom.plans.quality import top_duplicates
 from contactloom.sources.csv_files import CsvScan, scan_files
@@ -44,11 +52,10 @@ def load_staged(snapshot: Snapshot, staged: DataFrame, mode: Mode = Mode.UPSERT)
     """Load staged batches by ascending ``batch_no``. A refused batch changes nothing.
 
     Also publishes ``load_report``, with the status and row counts of each batch, and
-    ``load_duplicates``, with its most repeated emails. In replace mode, the batches before the last
-    accepted one would leave no trace and are not even read.
+    ``load_duplicates``, with its most repeated emails.
     """
     with scratch_scope(snapshot.spark):
-        load = _newest_batches(staged) if mode is Mode.REPLACE else prepare_load(staged)
+        load = prepare_load(staged)
         return _publish_load(snapshot, load, mode, _diagnostics(load))
 
 
@@ -63,7 +70,7 @@ def load_csv(snapshot: Snapshot, paths: str | Sequence[str], mode: Mode = Mode.U
 def load_scan(snapshot: Snapshot, scan: CsvScan, mode: Mode = Mode.UPSERT) -> Snapshot:
     """Load scanned files, each as one batch, and add their verdicts to ``file_verdicts``."""
     with scratch_scope(snapshot.spark):
-        load = prepare_load(scan.as_batches())
+        load = prepare_files(scan)
         logs = {"file_verdicts": file_verdicts(scan.files, load)}
         return _publish_load(snapshot, load, mode, _diagnostics(load), logs)
 
@@ -81,32 +88,22 @@ def backfill(snapshot: Snapshot, staged: DataFrame) -> Snapshot:
         return _publish_load(snapshot.emptied(), load, Mode.UPSERT, {"quarantine": set_aside})
 
 
-def load_tables(
-    snapshot: Snapshot, staged: DataFrame, tables: Iterable[str]
-) -> tuple[Snapshot, Merge]:
-    """Load only some tables, and those that they refer to. The merge tells what came from where."""
-    merge = Merge(snapshot.directory, prepare_load(staged).changes(with_parents(tables)))
-    return publish_merge(snapshot, merge), merge
-
-
-def _newest_batches(staged: DataFrame) -> Load:
-    """Prepare the batches from the last one backwards, until one is accepted."""
-    loads = []
-    for batch_no in reversed(batch_numbers(staged)):
-        loads.append(prepare_load(staged.where(F.col("batch_no") == batch_no)))
-        if loads[-1].totals().last_batch is not None:
-            break
-    return Load.together(loads) if loads else prepare_load(staged)
+def load_tables(snapshot: Snapshot, staged: DataFrame, tables: Iterable[str]) -> Snapshot:
+    """Load only some tables, and those that they refer to."""
+    with scratch_scope(snapshot.spark):
+        changes = prepare_load(staged).changes(with_parents(tables))
+        return publish_merge(snapshot, Merge(snapshot.directory, changes))
 
 
 def _diagnostics(load: Load) -> Tables:
-    return {"load_report": load.batches, "load_duplicates": top_duplicates(load.staged)}
+    duplicates = top_duplicates(load.tally, copies="rows")
+    return {"load_report": load.batches, "load_duplicates": duplicates}
 
 
 def _publish_load(
     snapshot: Snapshot, load: Load, mode: Mode, reports: Tables, logs: Tables | None = None
 ) -> Snapshot:
-    totals = load.totals()
+    totals = batch_totals(load.batches)
     log.info("staged %d rows; refused %d batches", totals.staged_rows, totals.refused_batches)
     snapshot = snapshot.noting(last_load=totals.asDict())
     if totals.last_batch is None:
@@ -122,6 +119,22 @@ def stage_batch(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
     return snapshot.write({"staging": rows.select(*FLAT_FIELDS)}).publish().retire(keep=1)
 
 
+def stage_csv(snapshot: Snapshot, paths: str | Sequence[str]) -> Snapshot:
+    """Stage the records of the well-formed files. ``staged_files`` says what became of each."""
+    with scratch_scope(snapshot.spark):
+        scan = scan_files(snapshot.spark, paths)
+        as_batches = {"file_id": "batch_no", "records": "staged", "problem": "reason"}
+        totals = batch_totals(scan.files.withColumnsRenamed(as_batches))
+        reported = snapshot.write({"staged_files": scan.files}).noting(last_load=totals.asDict())
+        return stage_batch(reported, scan.rows)
+
+
+def exit_code(published: Snapshot) -> int:
+    """0, unless the last load refused all of its input; then the code for the last refusal."""
+    totals = published.notes["last_load"]
+    return EXIT_CODES[totals["last_refusal"] or "ok"] if totals["last_batch"] is None else 0
+
+
 def batch_numbers(staged: DataFrame) -> list[int]:
     """The distinct batch numbers, ascending: one per load, however large the loads are."""
     return sorted(row.batch_no for row in staged.select("batch_no").distinct().collect())
@@ -155,7 +168,7 @@ def resume_loads(
         group = pending[:batches_per_version]
         with scratch_scope(snapshot.spark):
             load = prepare_load(staged.where(F.col("batch_no").isin(group)))
-            changes = {} if load.totals().last_batch is None else load.changes()
+            changes = {} if batch_totals(load.batches).last_batch is None else load.changes()
             merge = Merge(snapshot.directory, changes)
             logs = {"load_ledger": _ledger_entries(load, merge)}
             snapshot = publish_merge(snapshot, merge, logs=logs, before_write=before_write)
@@ -165,12 +178,13 @@ def resume_loads(
 
 def _ledger_entries(load: Load, merge: Merge) -> DataFrame:
     """Loads never remove a row, so a table's size is the running total of its rows by origin."""
-    origins = stack(
-        merge.directory[name].select(F.col("added_in").alias("batch_no"), F.lit(1).alias(column))
-        for name, column in LEDGER_COLUMNS.items()
-    )
+    stored = merge.stored.replacing({"memberships": merge.stored["memberships"].distinct()})
+    origins = [stored[name].select(F.lit(1).alias(size)) for name, size in LEDGER_COLUMNS.items()]
+    for name in merge.changes:
+        added = merge.added(name).withColumnRenamed("added_in", "batch_no")
+        origins.append(added.select("batch_no", F.lit(1).alias(LEDGER_COLUMNS[name])))
     one_row_per_batch = (
-        stack([origins, load.batches.select("batch_no", "status")])
+        stack([*origins, load.batches.select("batch_no", "status")])
         .groupBy("batch_no")
         .agg(
             F.bool_or(F.col("status") == "refused").alias("refused"),

@@ -1,18 +1,24 @@
-"""The one way in which jobs change the directory: write, check, then publish."""
+"""The one way in which jobs change the directory: write, check, then publish.
+
+A job writes only the rows that it changes. The manifest notes which tables have passed a check of
+all their rows. On top of such tables it is enough to check the written rows against the rest; any
+other table is checked whole. Either way, and at any size, a published table keeps its constraints.
+"""
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from contactloom.model import TABLES, Directory, children_of
+from contactloom.model import TABLES, children_of
+from contactloom.operators.combine import stack
 from contactloom.operators.concurrency import run_together
 from contactloom.operators.constraints import KINDS, ORPHAN, require_valid
 from contactloom.plans.merge import INSERT_ONLY, Merge
-from contactloom.plans.quality import row_counts
 from contactloom.sources.filesystem import Location
-from contactloom.sources.snapshots import Snapshot, open_tables
+from contactloom.sources.snapshots import Patch, Snapshot, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -32,54 +38,113 @@ def publish_merge(
     """
 
     def to_write(name: str) -> DataFrame:
-        rows = merge.added(name) if name in INSERT_ONLY else merge.directory[name]
-        return rows.select(*TABLES[name].columns)
+        if name == "memberships" and name not in checked_tables(snapshot):
+            # Memberships are a set. Writing a pair that was stored twice leaves one of it.
+            copies = snapshot.table(name).groupBy(*TABLES[name].columns).count()
+            return stack([merge.changed(name), copies.where("count > 1").drop("count")])
+        return merge.changed(name)
 
     plans = run_together(snapshot.spark, {name: partial(to_write, name) for name in merge.changes})
-    whole, appended = dict(reports or {}), dict(logs or {})
-    for name, rows in plans.items():
-        (appended if name in INSERT_ONLY else whole)[name] = rows
-    draft = snapshot.write(whole, appended, before_write)
-    return _check_and_publish(draft, merge.reach.inside(draft.directory), merge.changes)
+    appended = {name: plans.pop(name) for name in INSERT_ONLY & plans.keys()}
+    draft = snapshot.write(reports, {**appended, **(logs or {})}, _patches(plans), before_write)
+    was_sound = checked_tables(snapshot) >= merge.changes.keys()
+    written = {name: draft.written[name] for name in merge.changes} if was_sound else None
+    return _check_and_publish(_with_checked(draft, merge.changes), merge.changes, KINDS, written)
 
 
-def publish_reduced(
-    snapshot: Snapshot, tables: Tables, reports: Tables | None = None, logs: Tables | None = None
+def write_removals(
+    snapshot: Snapshot, patches: Tables, reports: Tables | None = None, logs: Tables | None = None
 ) -> Snapshot:
-    """Publish tables that have lost rows.
+    """Write patches that delete rows, noting the ids in use so that none is given out again.
 
-    Every reference to or from one of them is checked, and the ids in use so far are noted so that
-    none of them is given to a new row.
+    The result is a draft, in which the tables that could now hold a dangling reference no longer
+    count as checked.
     """
-    parents = [name for name in tables if children_of(name)]
-    checked = {*tables, *(child.name for name in parents for child, _ in children_of(name))}
+    parents = [name for name in patches if children_of(name)]
     used_ids = {**snapshot.directory.used_ids, **snapshot.directory.highest_ids(parents)}
-    draft = snapshot.write({**tables, **(reports or {})}, logs).noting(used_ids=used_ids)
-    return _check_and_publish(draft, draft.directory, sorted(checked), [ORPHAN])
+    checked = sorted(checked_tables(snapshot) - _with_children(patches))
+    draft = snapshot.write(reports, logs, _patches(patches))
+    return draft.noting(used_ids=used_ids, checked=checked)
+
+
+def publish_removals(
+    snapshot: Snapshot, patches: Tables, reports: Tables | None = None, logs: Tables | None = None
+) -> Snapshot:
+    """Publish patches that delete rows, if no reference to or from their tables dangles."""
+    draft = write_removals(snapshot, patches, reports, logs)
+    draft = _with_checked(draft, checked_tables(snapshot))
+    return _check_and_publish(draft, sorted(_with_children(patches)), [ORPHAN])
+
+
+def compact(snapshot: Snapshot) -> Snapshot:
+    """Rewrite every table that is spread over several parts as one, clustered by its key.
+
+    Reads get slower with every part, so run this now and then between the other jobs. Afterwards a
+    lookup by email or contact id can skip all files but one.
+    """
+    scattered = [name for name, parts in snapshot.parts.items() if len(parts) > 1]
+    tables = {name: _clustered(name, snapshot.table(name)) for name in scattered}
+    return snapshot.write(tables).publish()
 
 
 def copy_tables(snapshot: Snapshot, folder: str) -> Snapshot:
-    """Write a checked copy of the eight tables to a new folder, with each membership once."""
+    """Write a checked, compact copy of the eight tables to a new folder, each membership once."""
     Location(snapshot.spark, folder).require_unused()
     tables = {name: snapshot.table(name) for name in TABLES}
     tables["memberships"] = tables["memberships"].distinct()
     blank = open_tables(snapshot.spark, folder, create=True)
-    draft = blank.write(tables).noting(used_ids=snapshot.directory.used_ids)
-    return _check_and_publish(draft, draft.directory, TABLES)
+    draft = blank.write({name: _clustered(name, rows) for name, rows in tables.items()})
+    draft = _with_checked(draft, TABLES).noting(used_ids=snapshot.directory.used_ids)
+    return _check_and_publish(draft, TABLES)
+
+
+def checked_tables(snapshot: Snapshot) -> set[str]:
+    """The tables of which every row is known to keep all constraints."""
+    return set(snapshot.notes.get("checked", ()))
+
+
+def with_steps(published: Snapshot, name: str, *steps: str) -> DataFrame:
+    """A table just merged, with ``added_in`` or ``written_in`` from the rows that were written."""
+    keys = list(TABLES[name].unique_keys[0])
+    return published.table(name).join(published.written[name].select(*keys, *steps), keys, "left")
+
+
+def _patches(tables: Tables) -> dict[str, Patch]:
+    return {name: Patch(rows, TABLES[name].unique_keys[0]) for name, rows in tables.items()}
+
+
+def _with_children(names: Collection[str]) -> set[str]:
+    return {*names, *(child.name for name in names for child, _ in children_of(name))}
+
+
+def _with_checked(draft: Snapshot, names: Collection[str]) -> Snapshot:
+    return draft.noting(checked=sorted({*checked_tables(draft), *names}))
+
+
+def _clustered(name: str, rows: DataFrame) -> DataFrame:
+    """Contacts are looked up by email, and every other table by its first column."""
+    order = ["email"] if name == "contacts" else [rows.columns[0], F.xxhash64(*rows.columns)]
+    return rows.repartitionByRange(*order).sortWithinPartitions(order[0])
 
 
 def _check_and_publish(
-    draft: Snapshot, written: Directory, names: Collection[str], kinds: Sequence[str] = KINDS
+    draft: Snapshot,
+    names: Collection[str],
+    kinds: Sequence[str] = KINDS,
+    written: Tables | None = None,
 ) -> Snapshot:
     """Publish the draft, noting its ``row_counts``, if the named tables keep their constraints.
 
-    ``written`` is read back from the draft's files, so the check sees what readers would get.
+    All rows are read back from the draft's files, so the check sees what readers would get.
     """
-    sizes = row_counts({name: draft.directory[name] for name in names or TABLES})
-    actions = {"count": sizes.collect}
+    counts = dict.fromkeys(names or TABLES, 0)
+    rows = stack(draft.directory[name].select(F.lit(name).alias("table")) for name in counts)
+    actions = {"count": rows.groupBy("table").count().collect}
     if names:
-        actions["check"] = partial(require_valid, written.read, [TABLES[n] for n in names], kinds)
-    counts = dict(run_together(draft.spark, actions)["count"])
+        tables = [TABLES[name] for name in names]
+        actions["check"] = partial(require_valid, draft.directory.read, tables, kinds, written)
+    counts.update(run_together(draft.spark, actions)["count"])
     published = draft.noting(row_counts={**draft.notes.get("row_counts", {}), **counts}).publish()
-    log.info("published version %d of %s with rows %s", published.version, draft.folder, counts)
+    labelled = ", ".join(f"{name}: {count}" for name, count in counts.items())
+    log.info("published version %d of %s with %s", published.version, draft.folder, labelled)
     return published

@@ -6,12 +6,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.functions.text import digits, fold_case, letters_and_digits
+from contactloom.functions.text import digits, fold_case, letters_and_digits, without_punctuation
 from contactloom.model import CONTACTS, PHONE_KINDS, Directory, children_of
 from contactloom.operators.combine import join_hot_keys, stack
 from contactloom.operators.components import connected_components, edges_from_shared_keys
 from contactloom.operators.scratch import materialize
 from contactloom.operators.similarity import pairs_by_trigram_overlap, pairs_within_one_edit
+from contactloom.operators.upsert import tombstones
 
 # A number is personal if it has this many digits and is not a switchboard or a placeholder.
 MIN_PERSONAL_DIGITS = 7
@@ -74,12 +75,12 @@ def choose_keepers(directory: Directory) -> DataFrame:
 
 
 def collapse_duplicates(directory: Directory, keepers: DataFrame) -> dict[str, DataFrame]:
-    """The contacts without their duplicates, and their child tables moved to the kept contacts.
+    """The patches that delete duplicate contacts and move their rows to the kept ones.
 
     Where moved rows collide on their key, that of the contact with the first precedence stays.
     """
     dropped = keepers.where(F.col("contact_id") != F.col("kept_id"))
-    tables = {"contacts": directory["contacts"].join(dropped, "contact_id", "left_anti")}
+    patches = {"contacts": tombstones(dropped, ["contact_id"])}
     for child, _ in children_of("contacts"):
         rows = directory[child.name]
         moved = (
@@ -89,8 +90,9 @@ def collapse_duplicates(directory: Directory, keepers: DataFrame) -> dict[str, D
             .agg(F.min_by(F.struct(*child.columns), "precedence").alias("first"))
             .select("first.*")
         )
-        tables[child.name] = stack([rows.join(keepers, "contact_id", "left_anti"), moved])
-    return tables
+        left_behind = rows.join(dropped, "contact_id", "left_semi")
+        patches[child.name] = stack([moved, tombstones(left_behind, child.unique_keys[0])])
+    return patches
 
 
 def collapse_report(before: Directory, after: Directory, keepers: DataFrame) -> DataFrame:
@@ -157,7 +159,7 @@ def company_respellings(directory: Directory) -> DataFrame:
         directory["companies"]
         .join(staff, "company_id", "left")
         .fillna({"contacts": 0})
-        .withColumn("plain", letters_and_digits("name"))
+        .withColumn("plain", without_punctuation("name"))
         .where(F.col("plain") != "")
     )
     first = F.min(F.struct(-F.col("contacts"), "company_id", "name"))
@@ -171,15 +173,10 @@ def company_respellings(directory: Directory) -> DataFrame:
 def collapse_companies(
     directory: Directory, respellings: DataFrame, at: datetime
 ) -> dict[str, DataFrame]:
-    """The companies without respellings, and the contacts moved and stamped with ``at``."""
-    moved = directory["contacts"].join(respellings, "company_id", "left")
-    moved = moved.withColumns(
-        {
-            "company_id": F.coalesce("kept_id", "company_id"),
-            "updated_at": F.when(F.isnotnull("kept_id"), at).otherwise(F.col("updated_at")),
-        }
-    )
+    """The patches that delete respellings, and move their contacts and stamp them with ``at``."""
+    moved = join_hot_keys(directory["contacts"], respellings, ["company_id"])
+    moved = moved.withColumns({"company_id": F.col("kept_id"), "updated_at": F.lit(at)})
     return {
-        "companies": directory["companies"].join(respellings, "company_id", "left_anti"),
+        "companies": tombstones(respellings, ["company_id"]),
         "contacts": moved.select(*CONTACTS.columns),
     }

@@ -168,13 +168,12 @@ class Directory:
 
     def highest_ids(self, names: Iterable[str]) -> dict[str, int]:
         """Per table, the highest id that it has ever held; 0 if there was none."""
-        stored = stack(
-            self[name].agg(F.lit(name).alias("table"), F.max(TABLES[name].id_column).alias("id"))
-            for name in names
-        )
+        highest = {name: self.used_ids.get(name) for name in names}
+        ids = stack(self[n].select(F.lit(n), TABLES[n].id_column).toDF("of", "id") for n in highest)
+        stored = dict(ids.groupBy("of").max("id").collect())
         return {
-            name: max((i for i in (highest, self.used_ids.get(name)) if i is not None), default=0)
-            for name, highest in stored.collect()
+            name: max((i for i in (used, stored.get(name)) if i is not None), default=0)
+            for name, used in highest.items()
         }
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> "Directory":

@@ -7,7 +7,7 @@ parent that most rows refer to costs no more than any other.
 """
 
 import zlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
 
@@ -77,11 +77,19 @@ class ConstraintError(ValueError):
     """Tables break a declared constraint."""
 
 
-def require_valid(read: TableReader, tables: Sequence[Table], kinds: Sequence[str] = KINDS) -> None:
-    """Raise :class:`ConstraintError` if the tables have damage of the given kinds."""
+def require_valid(
+    read: TableReader,
+    tables: Sequence[Table],
+    kinds: Sequence[str] = KINDS,
+    written: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Raise :class:`ConstraintError` if the tables have damage of the given kinds.
+
+    If they were sound before some rows were ``written``, only those rows' claims need a tally.
+    """
     owners = F.col("owners")
     one_row_per_space = (
-        _broken_keys(read, tables, kinds)
+        _broken_keys(read, tables, kinds, written)
         .groupBy("space")
         .agg(F.count_if(owners > 1), F.count_if(owners == 0))
         .collect()
@@ -201,13 +209,26 @@ def _each(table: Table, claims: Sequence[_Claim]) -> Column:
     return F.expr(f"inline(array({', '.join(claim.sql(table) for claim in claims)}))")
 
 
-def _broken_keys(read: TableReader, tables: Sequence[Table], kinds: Sequence[str]) -> DataFrame:
+def _made(claiming: Iterable[tuple[DataFrame, Table, Sequence[_Claim]]]) -> DataFrame:
+    each = (rows.select(_each(table, claims)) for rows, table, claims in claiming)
+    return stack(each).where(F.isnotnull("kind"))
+
+
+def _broken_keys(
+    read: TableReader,
+    tables: Sequence[Table],
+    kinds: Sequence[str],
+    written: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """The claimed keys that do not have exactly one owner, with their number of ``owners``."""
     by_table = _claims_by_table(tables, kinds)
-    return (
-        stack(read(table.name).select(_each(table, made)) for table, made in by_table)
-        .where(F.isnotnull("kind"))
-        .groupBy(*_CLAIMED_KEY)
-        .agg(F.count_if(F.col("kind") == REPEATED_KEY).alias("owners"))
-        .where(F.col("owners") != 1)
-    )
+    claims = _made((read(table.name), table, made) for table, made in by_table)
+    is_owner = F.col("kind") == REPEATED_KEY
+    if written is not None:
+        new = _made((written[t.name], t, made) for t, made in by_table if t.name in written)
+        hashed = F.xxhash64(*_CLAIMED_KEY).alias("hash")
+        touched = materialize(new.select(hashed).distinct(), "claimed")
+        owners = claims.where(is_owner).select("*", hashed).join(touched, "hash", "left_semi")
+        claims = stack([owners, new.where(~is_owner)])
+    tally = claims.groupBy(*_CLAIMED_KEY).agg(F.count_if(is_owner).alias("owners"))
+    return tally.where(F.col("owners") != 1)

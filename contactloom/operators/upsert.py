@@ -5,17 +5,18 @@ any orderable type. Two writes of one key must not share a step unless they are
 where each row came from:
 
 ``added_in``
-    the step that created the row, null if it was stored before;
+    the first step that wrote the key;
 ``written_in``
-    the last step that wrote the row, null if none did.
+    the last step that wrote the key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.operators.ordering import number_rows
+# In a patch, the column that is true where a row deletes its key instead of writing it.
+DELETED = "_deleted"
 
 
 def last_writes(
@@ -35,41 +36,12 @@ def last_writes(
     return reduced.select(*keys, "last.*", *insert_only, "added_in", "written_in")
 
 
-def overwrite(
-    stored: DataFrame, latest: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()
-) -> DataFrame:
-    """Apply the result of :func:`last_writes`. A written null overwrites a stored value."""
-    values = [name for name in stored.columns if name not in keys]
-    old, new = F.col("old"), F.col("new")
-
-    def merged(name: str) -> Column:
-        if name in keys:
-            return F.col(name)
-        takes_write = old.isNull() if name in insert_only else new.isNotNull()
-        return F.when(takes_write, new[name]).otherwise(old[name]).alias(name)
-
-    before = stored.select(*keys, F.struct(*values).alias("old"))
-    after = latest.select(*keys, F.struct(*values).alias("new"), "added_in", "written_in")
-    return before.join(after, list(keys), "full").select(
-        *map(merged, stored.columns),
-        F.when(old.isNull(), F.col("added_in")).alias("added_in"),
-        "written_in",
-    )
-
-
 def absent_keys(stored: DataFrame, writes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The written keys that are not stored, each once, with ``added_in``."""
     wanted = writes.groupBy(*keys).agg(F.min("step").alias("added_in"))
     return wanted.join(stored, list(keys), "left_anti")
 
 
-def assign_ids(
-    stored: DataFrame, writes: DataFrame, keys: Sequence[str], id_column: str, after: int
-) -> DataFrame:
-    """Give the absent keys gapless ids from ``after + 1`` on, by first step and then by key."""
-    return number_rows(absent_keys(stored, writes, keys), ["added_in", *keys], id_column, after)
-
-
-def replace_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put ``rows``, which have distinct non-null keys, in the place of their stored versions."""
-    return stored.join(rows, list(keys), "left_anti").select(*rows.columns).union(rows)
+def tombstones(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a patch that deletes these keys."""
+    return rows.select(*keys, F.lit(True).alias(DELETED))

@@ -1,11 +1,10 @@
 """Deleting rows, with the consequences that each reference declares.
 
-A wish to delete is a non-null id in the column named after a table's id. Rows are only marked here,
-as ``deleted``, ``cleared`` (a reference was nulled) or ``refused``, so that the remaining tables
-and every report follow from one plan.
+A wish to delete is a non-null id in the column named after a table's id. The result is one patch
+per table, with the rows that are deleted or lose a reference, and every report follows from those.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,13 +12,14 @@ from pyspark.sql import functions as F
 
 from contactloom.model import TABLES, Directory, children_of
 from contactloom.operators.combine import join_hot_keys, stack
-from contactloom.operators.constraints import OnDelete, dangling_references
+from contactloom.operators.constraints import OnDelete, Table, dangling_references
 from contactloom.operators.scratch import materialize
+from contactloom.operators.upsert import DELETED
 
 # States and departments come last, so that the other deletions can set them free.
 DELETION_ORDER = ("contacts", "companies", "cities", "states", "departments")
 
-_MARKS = ("deleted", "cleared", "refused")
+_COUNTED = ("before", "deleted", "cleared", "refused")
 
 
 def listed_ids(deletions: DataFrame, table: str) -> DataFrame:
@@ -28,12 +28,43 @@ def listed_ids(deletions: DataFrame, table: str) -> DataFrame:
     return deletions.select(column).where(F.isnotnull(column)).distinct()
 
 
+def removals(stored: Directory, gone: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The patches that delete each table's ``gone`` ids, cascading or clearing references.
+
+    Every id comes with a time ``at``. A contact that loses references is stamped with the last.
+    """
+    patches = {}
+    for table in TABLES.values():
+        causes = {r.parent.name: r.on_delete for r in table.references} | {table.name: None}
+        causes = {n: how for n, how in causes.items() if n in gone and how is not OnDelete.RESTRICT}
+        rows = stored[table.name].withColumns(
+            {DELETED: F.lit(False), "cleared_at": F.lit(None).cast("timestamp")}
+        )
+        for name, how in causes.items():
+            column = TABLES[name].id_column
+            effect = {DELETED: F.col(DELETED) | F.isnotnull("at")}
+            if how is OnDelete.SET_NULL:
+                kept = F.when(F.isnull("at"), F.col(column))
+                effect = {column: kept, "cleared_at": F.greatest("cleared_at", "at")}
+            rows = join_hot_keys(rows, gone[name], [column], "left").withColumns(effect).drop("at")
+        if causes:
+            rows = rows.where(F.col(DELETED) | F.isnotnull("cleared_at"))
+            patches[table.name] = _as_patch(table, rows.withColumn("updated_at", rows.cleared_at))
+    return patches
+
+
+def _as_patch(table: Table, rows: DataFrame) -> DataFrame:
+    """A deleted row leaves nothing but its key in the patch."""
+    values = (name for name in table.columns if name not in table.unique_keys[0])
+    erased = rows.withColumns({name: F.when(~F.col(DELETED), F.col(name)) for name in values})
+    return erased.select(*table.columns, DELETED)
+
+
 class Deletion:
-    """The directory after deleting the listed rows of the ``targets`` tables.
+    """Deleting the listed rows of the ``targets`` tables, all at the time ``at``.
 
-    ``marked`` has every affected table with all of its former rows and their marks. ``verdicts``
-    has, for each table whose rows can be refused, the ``outcome`` and ``blocking_rows`` of every
-    listed id. Contacts that lose a reference get ``at`` as their update time.
+    ``patches`` is the result of :func:`removals`. ``verdicts`` has, for each table whose rows can
+    be refused, the ``outcome`` and ``blocking_rows`` of every listed id.
     """
 
     def __init__(
@@ -44,29 +75,36 @@ class Deletion:
         targets: Collection[str] = DELETION_ORDER,
     ):
         self.stored = stored
-        self.marked: dict[str, DataFrame] = {}
         self.verdicts: dict[str, DataFrame] = {}
-        self._at = at
+        self._gone: dict[str, DataFrame] = {}
         for table in sorted(targets, key=DELETION_ORDER.index):
-            self._delete(table, listed_ids(deletions, table))
-
-    def remaining(self, table: str) -> DataFrame:
-        """The table as it is to be stored."""
-        return self._rows(table).where(~F.col("deleted")).select(*TABLES[table].columns)
-
-    def summary(self) -> DataFrame:
-        """Per table, its rows before and after, and those deleted, cleared and refused."""
-        return stack(
-            self._rows(table).agg(
+            ids = listed_ids(deletions, table)
+            if blockers := [c for c, r in children_of(table) if r.on_delete is OnDelete.RESTRICT]:
+                self.verdicts[table] = self._decide(table, ids, blockers)
+                ids = self.verdicts[table].where("outcome = 'deleted'").select(*ids.columns)
+            self._gone[table] = ids.withColumn("at", F.lit(at))
+        self.patches = removals(stored, self._gone)
+
+    def summary(self, written: Mapping[str, DataFrame]) -> DataFrame:
+        """Per table, its rows before and after, and those deleted, cleared and refused.
+
+        ``written`` has the patches as they were written, so that no join runs again.
+        """
+
+        def counts(table: str) -> DataFrame:
+            events = [self.stored[table].select(F.lit("before"))]
+            if table in self.patches:
+                fate = F.when(F.col(DELETED), "deleted").otherwise("cleared")
+                events += [written[table].select(fate)]
+            if table in self.verdicts:
+                events += [self.verdicts[table].where("outcome = 'refused'").select("outcome")]
+            return stack(rows.toDF("event") for rows in events).agg(
                 F.lit(table).alias("table_name"),
-                F.count("*").alias("rows_before"),
-                F.count_if("deleted").alias("rows_deleted"),
-                F.count_if(F.col("cleared") & ~F.col("deleted")).alias("rows_cleared"),
-                F.count_if("refused").alias("rows_refused"),
-                F.count_if(~F.col("deleted")).alias("rows_after"),
+                *(F.count_if(F.col("event") == event).alias(f"rows_{event}") for event in _COUNTED),
             )
-            for table in TABLES
-        )
+
+        after = F.col("rows_before") - F.col("rows_deleted")
+        return stack(map(counts, TABLES)).withColumn("rows_after", after)
 
     def outcomes(self) -> DataFrame:
         """All verdicts in one table, keyed by ``table_name`` and ``row_id``."""
@@ -80,42 +118,16 @@ class Deletion:
             for table, verdicts in self.verdicts.items()
         )
 
-    def _rows(self, table: str) -> DataFrame:
-        if table in self.marked:
-            return self.marked[table]
-        return self.stored[table].withColumns(dict.fromkeys(_MARKS, F.lit(False)))
+    def _remaining(self, table: Table) -> DataFrame:
+        rows = self.stored[table.name]
+        owners = (r.parent.name for r in table.references if r.on_delete is OnDelete.CASCADE)
+        for name in self._gone.keys() & {table.name, *owners}:
+            rows = rows.join(self._gone[name], TABLES[name].id_column, "left_anti")
+        return rows
 
-    def _delete(self, table: str, ids: DataFrame) -> None:
-        column = TABLES[table].id_column
-        children = {child.name: reference.on_delete for child, reference in children_of(table)}
-        blockers = [name for name, action in children.items() if action is OnDelete.RESTRICT]
-        if blockers:
-            self.verdicts[table] = self._decide(table, ids, blockers)
-            fates = self.verdicts[table].drop("blocking_rows")
-        else:
-            fates = ids.withColumn("outcome", F.lit("deleted"))
-
-        is_gone = F.col("outcome").eqNullSafe("deleted")
-        effects = {table: {"deleted": is_gone, "refused": F.col("outcome").eqNullSafe("refused")}}
-        for child, action in children.items():
-            if action is OnDelete.CASCADE:
-                effects[child] = {"deleted": F.col("deleted") | is_gone}
-            elif action is OnDelete.SET_NULL:
-                effects[child] = {
-                    "cleared": F.col("cleared") | is_gone,
-                    column: F.when(~is_gone, F.col(column)),
-                }
-                if "updated_at" in TABLES[child].columns:
-                    stamp = F.when(is_gone, self._at).otherwise(F.col("updated_at"))
-                    effects[child]["updated_at"] = stamp
-
-        for name, effect in effects.items():
-            joined = join_hot_keys(self._rows(name), fates, [column], "left")
-            self.marked[name] = joined.withColumns(effect).drop("outcome")
-
-    def _decide(self, table: str, ids: DataFrame, blockers: list[str]) -> DataFrame:
+    def _decide(self, table: str, ids: DataFrame, blockers: list[Table]) -> DataFrame:
         column = TABLES[table].id_column
-        holders = stack(self.remaining(name).select(column) for name in blockers)
+        holders = stack(self._remaining(child).select(column) for child in blockers)
         blocking = holders.groupBy(column).agg(F.count("*").alias("blocking_rows"))
         stored = self.stored[table].select(column, F.lit(True).alias("is_stored"))
         outcome = (
@@ -129,7 +141,7 @@ class Deletion:
         )
 
 
-def erased_contact_rows(deletion: Deletion) -> DataFrame:
+def erased_contact_rows(patches: Mapping[str, DataFrame]) -> DataFrame:
     """Every row that went with a deleted contact: ``table_name``, ``contact_id`` and ``item``."""
     items = {
         "contacts": F.lit(""),
@@ -138,8 +150,8 @@ def erased_contact_rows(deletion: Deletion) -> DataFrame:
         "memberships": F.col("department_id").cast("string"),
     }
     return stack(
-        deletion.marked[table]
-        .where("deleted")
+        patches[table]
+        .where(DELETED)
         .select(F.lit(table).alias("table_name"), "contact_id", item.alias("item"))
         for table, item in items.items()
     )

@@ -6,6 +6,7 @@ does not depend on other batches or on the stored tables, so all batches are dec
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -14,53 +15,47 @@ from contactloom.functions.emails import email_key
 from contactloom.functions.text import is_filled, is_two_letters, names_where, null_if_empty
 from contactloom.model import PHONE_KINDS, TABLES, Directory
 from contactloom.operators.combine import join_hot_keys, stack
+from contactloom.operators.concurrency import run_together
+from contactloom.operators.ordering import running_totals
 from contactloom.operators.scratch import materialize
 from contactloom.operators.upsert import absent_keys
 from contactloom.plans.merge import Changes
 from contactloom.plans.survivors import pick_survivors
 from contactloom.plans.views import CONTACT_VALUES, LOCATION_COLUMNS
+from contactloom.sources.csv_files import CsvScan
+
+# What the load of a single file ends with, by its verdict.
+EXIT_CODES = {"ok": 0, "unclosed_quote": 1, "field_count": 1, "missing": 2, "null_name": 3}
+REFUSALS = [verdict for verdict, code in EXIT_CODES.items() if code]
 
 
 @dataclass(frozen=True)
 class Load:
-    """Staged rows, their survivors, and one row per batch.
+    """Staged rows reduced to their survivors and a tally, and one row per batch.
 
-    ``batches`` has ``batch_no``; ``status``, loaded or refused; ``loaded_at``, the batch's latest;
-    and the row counts ``staged``, ``without_email``, ``survivors`` and ``losers``.
+    ``tally`` counts the ``rows`` of each batch, raw email and raw department. ``batches`` has
+    ``batch_no``; ``status``, loaded or refused; the ``reason`` for a refusal; ``loaded_at``, the
+    batch's latest; and the row counts ``staged``, ``without_email``, ``survivors`` and ``losers``.
     """
 
-    staged: DataFrame
+    tally: DataFrame
     survivors: DataFrame
     batches: DataFrame
 
-    @classmethod
-    def together(cls, loads: Iterable["Load"]) -> "Load":
-        """Loads of different batches as one."""
-        parts = ((load.staged, load.survivors, load.batches) for load in loads)
-        return cls(*map(stack, zip(*parts)))
-
     def only(self, batch_condition: Column) -> "Load":
         """The part of the load whose ``batch_no`` meets the condition."""
-        parts = (self.staged, self.survivors, self.batches)
+        parts = (self.tally, self.survivors, self.batches)
         return Load(*(part.where(batch_condition) for part in parts))
 
-    def totals(self) -> Row:
-        """The ``staged_rows``, the ``refused_batches``, and the ``last_batch`` accepted, if any."""
-        is_refused = F.col("status") == "refused"
-        return self.batches.agg(
-            F.coalesce(F.sum("staged"), F.lit(0)).alias("staged_rows"),
-            F.count_if(is_refused).alias("refused_batches"),
-            F.max(F.when(~is_refused, F.col("batch_no"))).alias("last_batch"),
-        ).first()
-
-    def changes(self, tables: Iterable[str] = TABLES) -> Changes:
-        """What the accepted batches write to the given tables, with ``batch_no`` as the step.
+    def changes(self, tables: Iterable[str] = TABLES, step: Column | None = None) -> Changes:
+        """What the accepted batches write to the given tables.
 
-        Departments and memberships come from every staged row; all else only from survivors.
+        Departments and memberships come from every staged row; all else only from survivors. The
+        step is ``batch_no``, unless one is made from that and ``written_at``.
         """
-        written = self.written_contacts()
+        written = self.written_contacts(step)
         listed = (
-            self._accepted(self.staged.select("batch_no", "email", "department"))
+            self._accepted(self.tally, step)
             .withColumns({"email_key": email_key("email"), "department": F.trim("department")})
             .where(F.col("department") != "")
         )
@@ -83,13 +78,13 @@ class Load:
         }
         return {name: changes[name] for name in tables}
 
-    def written_contacts(self) -> DataFrame:
+    def written_contacts(self, step: Column | None = None) -> DataFrame:
         """The survivors of accepted batches, with their values as the flat view will show them.
 
         A city is kept only together with a well-formed state. ``code`` is the state as delivered.
         """
         is_placed = is_filled("city") & is_two_letters("state")
-        return self._accepted(self.survivors).select(
+        return self._accepted(self.survivors, step).select(
             "step",
             "written_at",
             "email",
@@ -105,45 +100,97 @@ class Load:
             *PHONE_KINDS,
         )
 
-    def _accepted(self, rows: DataFrame) -> DataFrame:
+    def _accepted(self, rows: DataFrame, step: Column | None) -> DataFrame:
         loaded = self.batches.where(F.col("status") == "loaded")
         times = loaded.select("batch_no", F.col("loaded_at").alias("written_at"))
-        return join_hot_keys(rows, times, ["batch_no"]).withColumnRenamed("batch_no", "step")
-
-
-def prepare_load(staged: DataFrame) -> Load:
-    """Deduplicate the staged rows and decide on each batch."""
-    survivors = materialize(pick_survivors(staged).drop("email_key", "dept_count"), "survivors")
-    nameless = F.isnull("first_name") | F.isnull("last_name")
-    both = stack(
-        [
-            staged.select("batch_no", "loaded_at"),
-            survivors.select("batch_no", "source_rows", nameless.alias("nameless")),
-        ]
-    )
-    staged_rows = F.count_if(F.isnull("source_rows"))
-    with_email = F.coalesce(F.sum("source_rows"), F.lit(0))
-    batches = both.groupBy("batch_no").agg(
-        F.when(F.bool_or("nameless"), "refused").otherwise("loaded").alias("status"),
-        F.max("loaded_at").alias("loaded_at"),
-        staged_rows.alias("staged"),
-        (staged_rows - with_email).alias("without_email"),
-        F.count("source_rows").alias("survivors"),
-        (with_email - F.count("source_rows")).alias("losers"),
+        timed = join_hot_keys(rows, times, ["batch_no"])
+        return timed.withColumn("step", F.col("batch_no") if step is None else step)
+
+
+def prepare_load(staged: DataFrame, announced: DataFrame | None = None) -> Load:
+    """Deduplicate the staged rows and decide on each batch. This reads them twice, and no more.
+
+    ``announced`` has the ``batch_no``, ``loaded_at`` and ``problem`` of batches that may have no
+    rows, because they were empty or unreadable.
+    """
+    reduced = {
+        "tally": staged.groupBy("batch_no", "email", "department").agg(
+            F.count("*").alias("rows"), F.max("loaded_at").alias("loaded_at")
+        ),
+        "survivors": pick_survivors(staged).drop("email_key", "dept_count"),
+    }
+    writes = {name: partial(materialize, rows, name) for name, rows in reduced.items()}
+    tally, survivors = run_together(staged.sparkSession, writes).values()
+
+    nameless = F.when(F.isnull("first_name") | F.isnull("last_name"), "null_name")
+    parts = [tally, survivors.select("batch_no", "source_rows", nameless.alias("problem"))]
+    staged_rows, with_email = (F.coalesce(F.sum(n), F.lit(0)) for n in ("rows", "source_rows"))
+    batches = (
+        stack(parts if announced is None else [*parts, announced])
+        .groupBy("batch_no")
+        .agg(
+            # As a number, because aggregating a string would sort all rows.
+            F.max(F.array_position(F.lit(REFUSALS), F.col("problem"))).alias("reason"),
+            F.max("loaded_at").alias("loaded_at"),
+            staged_rows.alias("staged"),
+            (staged_rows - with_email).alias("without_email"),
+            F.count("source_rows").alias("survivors"),
+            (with_email - F.count("source_rows")).alias("losers"),
+        )
+        .withColumn("reason", F.get(F.lit(REFUSALS), F.col("reason").cast("int") - 1))
     )
-    return Load(staged, survivors, materialize(batches, "batches"))
+    status = F.when(F.isnull("reason"), "loaded").otherwise("refused").alias("status")
+    batches = batches.select("batch_no", status, *batches.columns[1:])
+    return Load(tally, survivors, materialize(batches, "batches"))
+
+
+def batch_totals(batches: DataFrame) -> Row:
+    """Rows staged and batches refused; the last batch accepted and the last refusal, if any."""
+    is_refused = F.isnotnull("reason")
+    return batches.agg(
+        F.coalesce(F.sum("staged"), F.lit(0)).alias("staged_rows"),
+        F.count_if(is_refused).alias("refused_batches"),
+        F.max(F.when(~is_refused, F.col("batch_no"))).alias("last_batch"),
+        F.max_by("reason", F.when(is_refused, F.col("batch_no"))).alias("last_refusal"),
+    ).first()
+
+
+def prepare_files(scan: CsvScan) -> Load:
+    """Take every scanned file as one batch, also one without records or one that is malformed."""
+    announced = scan.files.selectExpr("file_id AS batch_no", "received_at AS loaded_at", "problem")
+    return prepare_load(scan.as_batches(), announced)
 
 
 def file_verdicts(files: DataFrame, load: Load) -> DataFrame:
     """Per scanned file, its ``verdict`` (``ok`` or why not), ``records`` and ``survivors``."""
-    decided = load.batches.select(F.col("batch_no").alias("file_id"), "status", "survivors")
-    by_content = F.when(F.col("status") == "refused", "null_name").otherwise("ok")
-    return files.join(decided, "file_id", "left").select(
+    return files.join(load.batches.withColumnRenamed("batch_no", "file_id"), "file_id").select(
         "file_id",
         "file_name",
-        F.coalesce("problem", by_content).alias("verdict"),
+        F.coalesce("reason", F.lit("ok")).alias("verdict"),
         "records",
-        F.when(F.isnull("problem"), F.coalesce("survivors", F.lit(0))).alias("survivors"),
+        F.when(F.isnull("problem"), F.col("survivors")).alias("survivors"),
+    )
+
+
+def file_outcomes(verdicts: DataFrame, added_in: DataFrame, contacts_before: int) -> DataFrame:
+    """Each file's exit code, with the contacts and refused files that there are just after it.
+
+    ``added_in`` has, for every new contact, the id of the file that created it.
+    """
+    inserts = added_in.toDF("file_id").groupBy("file_id").count()
+    codes = F.create_map(*(F.lit(part) for pair in EXIT_CODES.items() for part in pair))
+    files = verdicts.join(inserts, "file_id", "left").withColumns(
+        {"exit_code": codes[F.col("verdict")], "refused": (F.col("verdict") != "ok").cast("int")}
+    )
+    totals = running_totals(files, ["file_id"], {"inserted": "count", "refused_so_far": "refused"})
+    return totals.select(
+        "file_id",
+        "file_name",
+        "verdict",
+        "exit_code",
+        F.col("records").alias("staged"),
+        (F.col("inserted") + contacts_before).alias("contacts_after"),
+        "refused_so_far",
     )
 
 
@@ -171,7 +218,8 @@ def contact_accounts(load: Load, directory: Directory) -> DataFrame:
         .agg(F.count("*").alias("inserted"))
     )
     is_loaded = F.col("status") == "loaded"
-    one_row_per_batch = load.batches.drop("loaded_at").join(inserts, "batch_no", "left").fillna(0)
+    counts = load.batches.drop("loaded_at", "reason")
+    one_row_per_batch = counts.join(inserts, "batch_no", "left").fillna(0)
     return one_row_per_batch.withColumns(
         {
             "updated": F.when(is_loaded, F.col("survivors") - F.col("inserted")).otherwise(0),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from contactloom.functions.json_text import json_object
 from contactloom.model import Directory
 from contactloom.operators.combine import join_hot_keys, stack
-from contactloom.operators.ordering import join_as_of
+from contactloom.operators.ordering import expand_ranges, join_as_of, running_totals
 from contactloom.plans import views
 from contactloom.plans.merge import Changes, Merge
 from contactloom.plans.reads import asked_emails, lookup_status
@@ -86,9 +86,16 @@ def phones_as_of(lookups: DataFrame, directory: Directory, changes: Changes) ->
     asked = asked_emails(lookups)
     stored = views.phones_by_email(directory).drop("contact_id")
     versions = _of_asked(stack([changes["phones"].withColumnRenamed("step", "seq"), stored]), asked)
-    per_kind = join_hot_keys(asked, versions.select("email", "kind").distinct(), ["email"])
-    return (
-        join_as_of(per_kind, versions, ["email", "kind"], "seq", "found")
-        .where(F.isnotnull("found"))
-        .select("seq", "kind", "found.number", F.col("found.seq").alias("written_by"))
+
+    # A contact's kinds are numbered as they first appear, and a lookup takes those before it.
+    since = F.when(~F.bool_or(F.isnull("seq")), F.min("seq")).alias("seq")
+    kinds = versions.groupBy("email", "kind").agg(since, F.lit(1).alias("is_kind"))
+    counted = running_totals(stack([asked, kinds]), ["seq", "kind"], {"nth": "is_kind"}, ["email"])
+    lookups = counted.where(F.isnull("is_kind")).select("seq", "email", "nth")
+    per_kind = join_hot_keys(
+        expand_ranges(lookups, F.lit(1), F.col("nth"), "nth"),
+        counted.where("is_kind = 1").select("email", "nth", "kind"),
+        ["email", "nth"],
     )
+    answers = join_as_of(per_kind, versions, ["email", "kind"], "seq", "found")
+    return answers.select("seq", "kind", "found.number", F.col("found.seq").alias("written_by"))

@@ -9,6 +9,7 @@ cities       state, city. Creates the city.
 companies    company. Creates the company.
 departments  department. Creates the department.
 contacts     email, first_name, last_name, company, department, written_at. Inserts or overwrites.
+             An optional updated_at is stored in the place of written_at.
 addresses    email, address, zip, city, state. Replaces the contact's address.
 phones       email, kind, number. Sets the contact's number of that kind.
 memberships  email_key, department. Adds it to every contact with that key that exists by then.
@@ -26,121 +27,106 @@ from pyspark.sql import functions as F
 
 from contactloom.functions.text import fold_case
 from contactloom.model import TABLES, Directory
-from contactloom.operators.combine import join_hot_keys, stack
-from contactloom.operators.concurrency import run_together
-from contactloom.operators.upsert import assign_ids, last_writes, overwrite
-from contactloom.plans.reach import Reach
-from contactloom.plans.views import NATURAL_KEYS, ids_by_name
+from contactloom.operators.combine import join_hot_keys
+from contactloom.operators.upsert import last_writes
+from contactloom.plans.names import Names
+from contactloom.plans.views import NATURAL_KEYS
 
 Changes = Mapping[str, DataFrame]
 
-# Tables whose stored rows no change can alter, so that only the new rows need writing.
+# Tables whose stored rows no change can alter, so that new rows can simply be appended.
 INSERT_ONLY = frozenset({"cities", "companies", "departments"})
 
 
 class Merge:
-    """The directory after some changes.
+    """The rows that some changes insert or overwrite in the ``stored`` directory.
 
-    Creating a merge gives the new rows their ids; everything else stays lazy. Merged tables have
-    their declared columns and ``added_in``. Those that can be overwritten also have ``written_in``.
+    Creating a merge gives the new rows their ids; everything else stays lazy.
     """
 
     def __init__(self, stored: Directory, changes: Changes):
-        self.changes = changes
-        self.reach = Reach.of(changes, stored)
-        self._whole = stored
-        self._stored = self.reach.inside(stored)
-        self._unaffected = self.reach.outside(stored, self._stored)
-        spark = stored["contacts"].sparkSession
-        self._new_ids = run_together(
-            spark, {name: partial(self._number, name) for name in changes if name in NATURAL_KEYS}
-        )
-        self.directory = Directory(self._table, stored.used_ids)
+        self.stored, self.changes = stored, changes
+        self._names = Names(stored, changes) if changes else None
 
     def ids(self, table: str) -> DataFrame:
-        """The id, natural key and ``added_in`` of every row that the changes can name."""
-        stored = ids_by_name(self._stored, table).withColumn("added_in", F.lit(None))
-        return stack([stored, self._new_ids[table]]) if table in self._new_ids else stored
-
-    def added(self, table: str) -> DataFrame:
-        """The rows that the changes create."""
-        return self.directory[table].where(F.isnotnull("added_in"))
-
-    def _number(self, table: str) -> DataFrame:
-        return assign_ids(
-            ids_by_name(self._stored, table),
-            self.changes[table],
-            NATURAL_KEYS[table],
-            TABLES[table].id_column,
-            after=self._whole.highest_ids([table])[table],
-        )
+        """The id, natural key and ``added_in`` of every row that the changes name."""
+        return self._names.of(table, "added_in")
 
-    def _with_id(self, rows: DataFrame, table: str) -> DataFrame:
-        return rows.join(self.ids(table).drop("added_in"), NATURAL_KEYS[table], "left")
+    def changed(self, table: str) -> DataFrame:
+        """The rows to write, with the table's columns and the steps behind them.
 
-    def _table(self, name: str) -> DataFrame:
-        if name not in self.changes:
-            return self._whole[name].withColumn("added_in", F.lit(None))
-        merge = {
+        ``added_in`` created a row and is null for a stored one; addresses and phones, which are
+        written without a look at the stored ones, lack it. ``written_in`` is the last step that
+        wrote a row of a table that can be overwritten.
+        """
+        rows = {
             "states": self._states,
             "cities": self._cities,
-            "companies": partial(self._names, "companies"),
-            "departments": partial(self._names, "departments"),
+            "companies": partial(self._new_names, "companies"),
+            "departments": partial(self._new_names, "departments"),
             "contacts": self._contacts,
             "addresses": self._addresses,
             "phones": self._phones,
             "memberships": self._memberships,
-        }[name]
-        return stack([merge(), self._unaffected[name]]) if name in self._unaffected else merge()
+        }[table]()
+        steps = (name for name in ("added_in", "written_in") if name in rows.columns)
+        return rows.select(*TABLES[table].columns, *steps)
+
+    def added(self, table: str) -> DataFrame:
+        """The rows that the changes create, with ``added_in``."""
+        if table in ("addresses", "phones"):
+            rows = self._addresses() if table == "addresses" else self._phones()
+            return self._not_stored(rows, table).withColumnRenamed("first_written_in", "added_in")
+        return self.changed(table).where(F.isnotnull("added_in"))
+
+    def _with_id(self, rows: DataFrame, table: str) -> DataFrame:
+        return join_hot_keys(rows, self._names.of(table), NATURAL_KEYS[table], "left")
+
+    def _not_stored(self, rows: DataFrame, table: str) -> DataFrame:
+        of_named = self.stored[table].join(self._names.of("contacts"), "contact_id", "left_semi")
+        return rows.join(of_named, list(TABLES[table].unique_keys[0]), "left_anti")
+
+    def _new_names(self, table: str) -> DataFrame:
+        new = self.ids(table).where(F.isnotnull("added_in"))
+        return new.withColumnRenamed(NATURAL_KEYS[table][-1], "name")
 
     def _states(self) -> DataFrame:
         renames = last_writes(self.changes["states"].where(F.isnotnull("name")), ["state"])
-        renames = renames.selectExpr("state AS code", "name AS given", "written_in")
-        new = self._new_ids["states"].select(
-            "state_id", F.col("state").alias("code"), F.col("state").alias("name"), "added_in"
-        )
         return (
-            stack([self._stored["states"], new])
-            .join(renames, "code", "left")
-            .withColumn("name", F.coalesce("given", "name"))
-            .select("state_id", "code", "name", "added_in", "written_in")
+            self.ids("states")
+            .join(renames.drop("added_in"), "state", "left")
+            .where(F.isnotnull("added_in") | F.isnotnull("written_in"))
+            .join(self.stored["states"].drop("name"), "state_id", "left")
+            .withColumns({column: F.coalesce(column, "state") for column in ("code", "name")})
         )
 
     def _cities(self) -> DataFrame:
-        new = self._with_id(self._new_ids["cities"], "states").withColumnRenamed("city", "name")
-        return stack([self._stored["cities"], new.drop("state")])
-
-    def _names(self, table: str) -> DataFrame:
-        (key,) = NATURAL_KEYS[table]
-        return stack([self._stored[table], self._new_ids[table].withColumnRenamed(key, "name")])
+        return self._with_id(self._new_names("cities"), "states")
 
     def _contacts(self) -> DataFrame:
-        writes = self.changes["contacts"].withColumnRenamed("written_at", "updated_at")
-        writes = writes.withColumn("created_at", F.col("updated_at"))
-        latest = last_writes(writes, ["email"], insert_only=["created_at"])
-        latest = latest.join(self._new_ids["contacts"].drop("added_in"), "email", "left")
-        latest = self._with_id(self._with_id(latest, "companies"), "departments")
-        return overwrite(
-            self._stored["contacts"], latest, ["email"], insert_only=["contact_id", "created_at"]
-        )
+        writes = self.changes["contacts"].withColumnRenamed("written_at", "first_written_at")
+        if "updated_at" not in writes.columns:
+            writes = writes.withColumn("updated_at", F.col("first_written_at"))
+        latest = last_writes(writes, ["email"], insert_only=["first_written_at"]).drop("added_in")
+        named = latest.join(self._names.of("contacts", "added_in", "created_at"), "email", "left")
+        stamped = named.withColumn("created_at", F.coalesce("created_at", "first_written_at"))
+        return self._with_id(self._with_id(stamped, "companies"), "departments")
+
+    def _of_contacts(self, table: str, *keys: str) -> DataFrame:
+        latest = last_writes(self.changes[table], ["email", *keys])
+        named = latest.join(self._names.of("contacts"), "email", "left")
+        return named.withColumnRenamed("added_in", "first_written_in")
 
     def _addresses(self) -> DataFrame:
-        latest = last_writes(self.changes["addresses"], ["email"])
-        latest = self._with_id(self._with_id(latest, "contacts"), "cities")
-        return overwrite(self._stored["addresses"], latest, ["contact_id"])
+        return self._with_id(self._of_contacts("addresses"), "cities")
 
     def _phones(self) -> DataFrame:
-        latest = self._with_id(last_writes(self.changes["phones"], ["email", "kind"]), "contacts")
-        return overwrite(self._stored["phones"], latest, ["contact_id", "kind"])
+        return self._of_contacts("phones", "kind")
 
     def _memberships(self) -> DataFrame:
-        contacts = self.ids("contacts").select(
-            "contact_id", "added_in", fold_case("email").alias("email_key")
-        )
+        contacts = self.ids("contacts").withColumn("email_key", fold_case("email"))
         exists_by_then = F.isnull("added_in") | (F.col("added_in") <= F.col("step"))
-        listed = self._with_id(self.changes["memberships"].distinct(), "departments")
+        listed = self._with_id(self.changes["memberships"], "departments")
         reached = join_hot_keys(listed, contacts, ["email_key"]).where(exists_by_then)
-        # Memberships are a set, so a pair that was stored twice comes out once.
-        first_step = F.when(~F.bool_or(F.isnull("step")), F.min("step"))
-        pairs = stack([self._stored["memberships"], reached]).groupBy("contact_id", "department_id")
-        return pairs.agg(first_step.alias("added_in"))
+        pairs = reached.groupBy("contact_id", "department_id").agg(F.min("step").alias("added_in"))
+        return self._not_stored(pairs, "memberships")

@@ -30,17 +30,23 @@ def field_values(staged: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return named.unpivot("batch_no", list(values), "field_name", "value")
 
 
-def duplicate_emails(staged: DataFrame) -> DataFrame:
-    """The emails that a batch holds more than once, exactly as delivered. Nulls form a group."""
-    counted = staged.groupBy("batch_no", "email").agg(F.count("*").alias("row_count"))
+def duplicate_emails(staged: DataFrame, copies: str | None = None) -> DataFrame:
+    """The emails that a batch holds more than once, exactly as delivered. Nulls form a group.
+
+    If the rows are counted already, the column ``copies`` says how many each stands for.
+    """
+    rows = F.sum(copies) if copies else F.count("*")
+    counted = staged.groupBy("batch_no", "email").agg(rows.alias("row_count"))
     return counted.where(F.col("row_count") > 1)
 
 
-def top_duplicates(staged: DataFrame, top: int = TOP_DUPLICATES) -> DataFrame:
+def top_duplicates(
+    staged: DataFrame, top: int = TOP_DUPLICATES, copies: str | None = None
+) -> DataFrame:
     """The most repeated emails of each batch. Every task passes on only its own top."""
     by_size = Window.partitionBy("batch_no").orderBy(F.desc("row_count"), F.asc_nulls_last("email"))
     return (
-        duplicate_emails(staged)
+        duplicate_emails(staged, copies)
         .select("batch_no", F.row_number().over(by_size).alias("place"), "email", "row_count")
         .where(F.col("place") <= top)
     )

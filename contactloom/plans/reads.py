@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from contactloom.functions.emails import normalize_email
 from contactloom.functions.text import is_two_letters
 from contactloom.model import Directory
-from contactloom.operators.ordering import number_rows
+from contactloom.operators.combine import join_hot_keys
+from contactloom.operators.ordering import expand_ranges, number_rows
+from contactloom.operators.scratch import materialize
 from contactloom.plans import views
 from contactloom.plans.views import LOCATION_COLUMNS, PERSON_COLUMNS
 
 DEFAULT_PAGE_SIZE = 20
 
-# A long page is cut into stretches of this many contacts, which different tasks serve.
-_STRETCH = 10_000
+# A page that ends within this many contacts of the start is served as a top-k.
+_TOP_K = 10_000
 
 
 def _around(directory: Directory, few_contacts: DataFrame) -> Directory:
@@ -61,7 +63,7 @@ def list_contacts(
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must not be negative")
     contacts = directory["contacts"]
-    if offset + limit <= _STRETCH:
+    if offset + limit <= _TOP_K:
         page = contacts.orderBy("contact_id").offset(offset).limit(limit)
         return views.people(_around(directory, page)).orderBy("contact_id")
     request = contacts.sparkSession.range(1).toDF("seq")
@@ -113,26 +115,25 @@ def lookup_phones(requests: DataFrame, directory: Directory) -> DataFrame:
 def contact_pages(requests: DataFrame, directory: Directory) -> DataFrame:
     """Serve each ``seq``, ``page_limit`` and ``page_offset`` its page of contacts in id order.
 
-    The contacts are numbered once and every page is an equi-join on those numbers, so a deep page
+    The ids alone are numbered once and every page is an equi-join on those numbers, so a deep page
     costs no more than the first.
     """
-    contacts = directory["contacts"]
-    total = contacts.count()
-    numbered = number_rows(contacts.drop("created_at", "updated_at"), ["contact_id"], "position")
+    ids = number_rows(directory["contacts"].select("contact_id"), ["contact_id"], "position")
+    shown = join_hot_keys(page_positions(requests, F.lit(ids.count())), ids, ["position"])
+    served = join_hot_keys(materialize(shown, "pages"), directory["contacts"], ["contact_id"])
+    return views.with_employer(served, directory).select("seq", "place", *PERSON_COLUMNS)
+
 
-    offset, limit, first, last = map(F.col, ("page_offset", "page_limit", "first", "last"))
-    starts = F.when(offset < last, F.sequence(offset + 1, last, F.lit(_STRETCH)))
-    wanted = (
+def page_positions(requests: DataFrame, total: Column) -> DataFrame:
+    """Each ``seq`` with the ``position`` in a listing of ``total`` rows of every ``place``."""
+    offset, limit = F.col("page_offset"), F.col("page_limit")
+    pages = (
         requests.fillna({"page_offset": 0, "page_limit": DEFAULT_PAGE_SIZE})
         .where((offset >= 0) & (offset < total) & (limit > 0))
-        .withColumn("last", offset + F.least(limit, total - offset))
-        .withColumn("first", F.explode(starts))
-        .repartition("seq", "first")
-        .withColumn("position", F.explode(F.sequence(first, F.least(first + _STRETCH - 1, last))))
-        .select("seq", "position", (F.col("position") - offset).alias("place"))
+        .select("seq", offset, F.least(limit, total - offset).alias("size"))
     )
-    served = views.with_employer(wanted.join(numbered, "position"), directory)
-    return served.select("seq", "place", *PERSON_COLUMNS)
+    places = expand_ranges(pages, F.lit(1), F.col("size"), "place")
+    return places.select("seq", "place", (offset + F.col("place")).alias("position"))
 
 
 def list_states(directory: Directory) -> DataFrame:
@@ -141,15 +142,25 @@ def list_states(directory: Directory) -> DataFrame:
     return directory["states"].select(place.alias("place"), "state_id", "code", "name")
 
 
+def state_code(text: str) -> str:
+    """A caller's state code in capitals."""
+    if not (len(text) == 2 and text.isascii() and text.isalpha()):
+        raise ValueError(f"a state code is two letters, not {text!r}")
+    return text.upper()
+
+
 def _cities(directory: Directory) -> DataFrame:
     return views.ids_by_name(directory, "cities").toDF("city_id", "name", "state_code")
 
 
 def list_cities(directory: Directory, state: str | None = None) -> DataFrame:
-    """Cities with their ``place`` by state code and name; ``state``, in any case, picks one."""
+    """Cities with their ``place`` by state code and name; ``state``, in any case, picks one.
+
+    An unknown state has no cities, whereas anything but two letters is a ValueError.
+    """
     cities = _cities(directory)
     if state is not None:
-        cities = cities.where(F.upper("state_code") == F.upper(F.lit(state)))
+        cities = cities.where(F.upper("state_code") == state_code(state))
     return number_rows(cities, ["state_code", "name"], "place").select("place", *cities.columns)
 
 

@@ -5,7 +5,7 @@ on earlier requests only through the moment at which a contact or a state first
 requests that create those depend on nothing. So two joins replace a replay of the log.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from contactloom.model import TABLES, Directory
 from contactloom.operators.combine import computed_once, join_hot_keys, stack
 from contactloom.operators.scratch import materialize
 from contactloom.plans.merge import Changes
-from contactloom.plans.views import CONTACT_VALUES, NATURAL_KEYS, ids_by_name
+from contactloom.plans.views import CONTACT_VALUES
 
 MIN_NUMBER_LENGTH = 5
 
@@ -91,6 +91,7 @@ WRITE_ROUTES = {
 CONTACT_ROUTES = ("post_contact", "put_contact")
 _NEED_A_CONTACT = ("post_address", "post_phone")
 _NEED_A_STATE = ("post_address", "post_city")
+_DEPENDENT = frozenset(_NEED_A_CONTACT + _NEED_A_STATE)
 
 # The status of a rejected request, by reason, in the order in which the checks run.
 REJECTION_STATUS = {
@@ -108,7 +109,7 @@ def on_route(*routes: str) -> Column:
 
 def logged_once(log: DataFrame, routes: Collection[str], *columns: str) -> DataFrame:
     """The requests of some routes, without the copies that the log holds of some of them."""
-    return log.where(on_route(*routes)).select(*(columns or log.columns)).distinct()
+    return log.where(on_route(*routes)).select(*(columns or log.columns)).dropDuplicates(["seq"])
 
 
 def check_fields(requests: DataFrame, routes: Collection[str] = tuple(WRITE_ROUTES)) -> DataFrame:
@@ -156,32 +157,53 @@ def _names_a_city() -> Column:
     return placed | on_route("post_city")
 
 
-def _first_known(directory: Directory, table: str, creators: DataFrame) -> DataFrame:
-    """Per natural key: whether it ``is_stored``, and the first request it is ``created_by``."""
-    (key,) = NATURAL_KEYS[table]
+def checked_requests(log: DataFrame, routes: Collection[str] = tuple(WRITE_ROUTES)) -> DataFrame:
+    """Each request of the routes once, checked on its own and written down.
+
+    It has the columns of :func:`check_fields`, its ``seq`` as ``step``, and the ``reason`` for
+    rejecting it so far. Only requests that are or may yet be rejected keep their ``body``.
+    """
+    sent = logged_once(log, routes, "seq", "received_at", "route", "param", "body")
+    checked = check_fields(sent, routes).withColumn("reason", rejection_on_sight())
+    body = F.when(F.isnotnull("reason") | on_route(*_DEPENDENT), F.col("body"))
+    return materialize(checked.withColumns({"body": body, "step": F.col("seq")}), "requests")
+
+
+def lifetimes(stored: DataFrame, writes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per name: whether it ``is_stored``, and the step at which it is first written, ``born``.
+
+    ``gone`` is the step at which the stored row is deleted, if ``stored`` has such a column.
+    """
+    gone = F.max("gone") if "gone" in stored.columns else F.lit(None)
     return (
-        stack([ids_by_name(directory, table).select(key), creators.select(key, "seq")])
-        .groupBy(key)
-        .agg(F.bool_or(F.isnull("seq")).alias("is_stored"), F.min("seq").alias("created_by"))
+        stack([stored, writes.select(*keys, "step")])
+        .groupBy(*keys)
+        .agg(
+            F.bool_or(F.isnull("step")).alias("is_stored"),
+            gone.alias("gone"),
+            F.min("step").alias("born"),
+        )
     )
 
 
-def _reject_unknown(joined: DataFrame, needs_it: Column, reason: str) -> DataFrame:
-    exists = F.coalesce(F.col("is_stored") | (F.col("created_by") < F.col("seq")), F.lit(False))
-    first_reason = F.coalesce("reason", F.when(needs_it & ~exists, reason))
-    return joined.withColumn("reason", first_reason).drop("is_stored", "created_by")
+def require_contact(requests: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Reject the requests whose contact, by its :func:`lifetimes`, is absent at their step."""
+    joined = join_hot_keys(requests, contacts, ["email"], "left")
+    return _reject_unknown(joined, on_route(*_NEED_A_CONTACT), "unknown_contact")
 
 
-def _require_contact(requests: DataFrame, directory: Directory, creators: DataFrame) -> DataFrame:
-    contacts = _first_known(directory, "contacts", creators.where(on_route(*CONTACT_ROUTES)))
-    requests = join_hot_keys(requests, contacts, ["email"], "left")
-    return _reject_unknown(requests, on_route(*_NEED_A_CONTACT), "unknown_contact")
+def require_state(requests: DataFrame, states: DataFrame) -> DataFrame:
+    """The same for states, whose lifetimes are one row per two-letter code."""
+    joined = requests.join(F.broadcast(states), "state", "left")
+    return _reject_unknown(joined, _names_a_city(), "unknown_state")
 
 
-def _require_state(requests: DataFrame, directory: Directory, creators: DataFrame) -> DataFrame:
-    one_row_per_code = _first_known(directory, "states", creators.where(on_route("post_state")))
-    requests = requests.join(F.broadcast(one_row_per_code), "state", "left")
-    return _reject_unknown(requests, _names_a_city(), "unknown_state")
+def _reject_unknown(joined: DataFrame, needs_it: Column, reason: str) -> DataFrame:
+    step = F.col("step")
+    still_stored = F.col("is_stored") & (F.isnull("gone") | (step < F.col("gone")))
+    exists = F.coalesce(still_stored | (F.col("born") < step), F.lit(False))
+    first_reason = F.coalesce("reason", F.when(needs_it & ~exists, reason))
+    return joined.withColumn("reason", first_reason).drop("is_stored", "gone", "born")
 
 
 def decide_requests(
@@ -189,37 +211,31 @@ def decide_requests(
 ) -> DataFrame:
     """Decide on each request of the routes as if they were served by ascending ``seq``.
 
-    The result is written down. It has the columns of :func:`check_fields`, ``status``, and
-    ``reason``, which is null for accepted requests. Only rejected ones keep their ``body``.
+    The result has the columns of :func:`checked_requests` and ``status``. ``reason`` is null for
+    accepted requests.
     """
+    checked = checked_requests(log, routes)
+    if not _DEPENDENT.intersection(routes):
+        return with_status(checked)
 
-    def checked(some_routes: Collection[str]) -> DataFrame:
-        sent = logged_once(log, some_routes, "seq", "received_at", "route", "param", "body")
-        return check_fields(sent, some_routes).withColumn("reason", rejection_on_sight())
-
-    def written_down(decided: DataFrame) -> DataFrame:
-        body = F.when(F.isnotnull("reason"), F.col("body"))
-        return materialize(decided.withColumns({"status": _status(), "body": body}), "requests")
-
-    dependent = [name for name in routes if name in (*_NEED_A_CONTACT, *_NEED_A_STATE)]
-    standalone = [name for name in routes if name not in dependent]
-    decided = written_down(checked(standalone)) if standalone else checked(dependent).limit(0)
-    if not dependent:
-        return decided
-
-    pending = checked(dependent)
+    pending, created = checked.where(on_route(*_DEPENDENT)), request_changes(checked)
     if any(name in _NEED_A_CONTACT for name in routes):
-        pending = _require_contact(pending, directory, creators=accepted(decided))
+        emails = directory["contacts"].select("email")
+        asked_for = join_hot_keys(emails, pending, ["email"], "left_semi")
+        pending = require_contact(pending, lifetimes(asked_for, created["contacts"], ["email"]))
     if any(name in _NEED_A_STATE for name in routes):
-        pending = _require_state(pending, directory, creators=accepted(decided))
-    return stack([decided, written_down(pending)])
+        codes = directory["states"].select(F.upper("code").alias("state"))
+        pending = require_state(pending, lifetimes(codes, created["states"], ["state"]))
+    settled = checked.where(~on_route(*_DEPENDENT))
+    return with_status(stack([settled, materialize(pending, "requests")]))
 
 
-def _status() -> Column:
+def with_status(decided: DataFrame) -> DataFrame:
+    """Add the ``status`` that goes with each request's ``reason``."""
     status = F.when(F.isnull("reason"), F.when(on_route("put_contact"), 200).otherwise(201))
     for reason, code in REJECTION_STATUS.items():
         status = status.when(F.col("reason") == reason, code)
-    return status
+    return decided.withColumn("status", status)
 
 
 def accepted(decided: DataFrame) -> DataFrame:
@@ -246,13 +262,11 @@ def with_natural_keys(decided: DataFrame) -> DataFrame:
 
 
 def request_changes(decided: DataFrame, routes: Collection[str] = tuple(WRITE_ROUTES)) -> Changes:
-    """What the accepted requests write, with ``seq`` as the step.
+    """What the accepted requests write.
 
     A request creates its company, department or city even if a later one overwrites it.
     """
-    acting = with_natural_keys(accepted(decided)).withColumnsRenamed(
-        {"seq": "step", "received_at": "written_at"}
-    )
+    acting = with_natural_keys(accepted(decided)).withColumnRenamed("received_at", "written_at")
 
     def if_placed(column: str) -> Column:
         return F.when(_names_a_city(), F.col(column)).alias(column)

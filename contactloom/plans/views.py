@@ -100,11 +100,11 @@ def _phone_lists(directory: Directory) -> DataFrame:
     return directory["phones"].groupBy("contact_id").agg(by_kind.alias("phone_list"))
 
 
-def flat_with_phone_text(directory: Directory) -> DataFrame:
+def flat_with_phone_text(directory: Directory, *extra: str) -> DataFrame:
     """The flat view plus ``phone_list``, as ``kind=number;...``: all that requests can write."""
     entries = F.transform("phone_list", lambda phone: F.concat_ws("=", phone.kind, phone.number))
     texts = _phone_lists(directory).withColumn("phone_list", F.array_join(entries, ";"))
-    return flat_contacts(directory).join(texts, "contact_id", "left")
+    return flat_contacts(directory, *extra).join(texts, "contact_id", "left")
 
 
 def contact_cards(directory: Directory) -> DataFrame:

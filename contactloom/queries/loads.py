@@ -1,11 +1,10 @@
 """Loading staged batches and delivered files."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactloom.jobs import ingest
+from contactloom.jobs.publishing import with_steps
 from contactloom.plans import history, loads, survivors, views
 from contactloom.plans.merge import Merge
 from contactloom.queries.trial import blank_tables, trial_tables
@@ -26,12 +25,12 @@ def _scanned(spark: SparkSession, data_dir: str) -> CsvScan:
     return scan_uploads(read_input(spark, data_dir, "upload_files"))
 
 
-def _load_table(spark: SparkSession, data_dir: str, table: str) -> tuple[Snapshot, Merge]:
+def _load_table(spark: SparkSession, data_dir: str, table: str) -> Snapshot:
     return ingest.load_tables(trial_tables(spark, data_dir), _staged(spark, data_dir), [table])
 
 
-def _with_batch(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.select(*columns, F.col("added_in").alias("added_in_batch"))
+def _with_batch(published: Snapshot, table: str) -> DataFrame:
+    return with_steps(published, table, "added_in").withColumnRenamed("added_in", "added_in_batch")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file would load, or why not."""
     scan = _scanned(spark, data_dir)
-    return loads.file_verdicts(scan.files, loads.prepare_load(scan.as_batches()))
+    return loads.file_verdicts(scan.files, loads.prepare_files(scan))
 
 
 def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +67,14 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.flat_with_main_phones(published.directory, "updated_at")
 
 
+def csv_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every uploaded file, and give each one's exit code and the totals just after it."""
+    tables = trial_tables(spark, data_dir)
+    written = ingest.load_scan(tables, _scanned(spark, data_dir)).written
+    added_in = written["contacts"].select("added_in") if "contacts" in written else spark.range(0)
+    return loads.file_outcomes(written["file_verdicts"], added_in, tables.table("contacts").count())
+
+
 def ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all staged batches into the eight tables, and show the resulting contacts."""
     published = ingest.load_staged(trial_tables(spark, data_dir), _staged(spark, data_dir))
@@ -100,9 +107,13 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = ingest.batch_numbers(staged)
     first_half = staged.where(F.col("batch_no").isin(batches[: len(batches) // 2]))
     tables = ingest.resume_loads(tables, first_half)
-    with suppress(_PlannedStop):
+    try:
         ingest.resume_loads(tables, staged, batches_per_version=1, before_write=_stop_halfway)
-    return ingest.read_ledger(ingest.resume_loads(open_tables(spark, tables.folder), staged))
+    except _PlannedStop:
+        return ingest.read_ledger(ingest.resume_loads(open_tables(spark, tables.folder), staged))
+    if batches:
+        raise RuntimeError("the loads were not stopped, so no restart was rehearsed")
+    return ingest.read_ledger(tables)
 
 
 def backfill_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,38 +129,36 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the state codes that survivors bring, and show all states."""
-    _, merge = _load_table(spark, data_dir, "states")
-    return _with_batch(merge.directory["states"], "state_id", "code", "name")
+    return _with_batch(_load_table(spark, data_dir, "states"), "states")
 
 
 def load_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the cities that survivors bring, with their states, and show all cities."""
-    _, merge = _load_table(spark, data_dir, "cities")
-    cities = merge.ids("cities").withColumnsRenamed({"city": "name", "state": "state_code"})
-    return _with_batch(cities, "city_id", "name", "state_code")
+    published = _load_table(spark, data_dir, "cities")
+    codes = published.table("states").selectExpr("state_id", "code AS state_code")
+    cities = _with_batch(published, "cities").join(codes, "state_id")
+    return cities.select("city_id", "name", "state_code", "added_in_batch")
 
 
 def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the companies that survivors name, and show all companies."""
-    _, merge = _load_table(spark, data_dir, "companies")
-    return _with_batch(merge.directory["companies"], "company_id", "name")
+    return _with_batch(_load_table(spark, data_dir, "companies"), "companies")
 
 
 def load_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the departments that any row of an accepted batch names, and show all departments."""
-    _, merge = _load_table(spark, data_dir, "departments")
-    return _with_batch(merge.directory["departments"], "department_id", "name")
+    return _with_batch(_load_table(spark, data_dir, "departments"), "departments")
 
 
 def load_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert contacts by exact email, and show all of them with their two timestamps."""
-    published, _ = _load_table(spark, data_dir, "contacts")
+    published = _load_table(spark, data_dir, "contacts")
     return views.people(published.directory, "created_at", "updated_at")
 
 
 def load_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the address of every loaded contact, and show all addresses by email."""
-    published, _ = _load_table(spark, data_dir, "addresses")
+    published = _load_table(spark, data_dir, "addresses")
     emails = views.ids_by_name(published.directory, "contacts")
     return emails.join(views.locations(published.directory), "contact_id").drop("contact_id")
 
@@ -162,20 +171,19 @@ def unpivot_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set phones from the two phone columns, and show all phones by email."""
-    published, _ = _load_table(spark, data_dir, "phones")
+    published = _load_table(spark, data_dir, "phones")
     return views.phones_by_email(published.directory).drop("contact_id")
 
 
 def load_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record every department that rows list for a contact, and show all memberships by name."""
-    published, merge = _load_table(spark, data_dir, "memberships")
-    named = (
-        merge.directory["memberships"]
-        .distinct()
+    published = _load_table(spark, data_dir, "memberships")
+    return (
+        _with_batch(published, "memberships")
         .join(views.ids_by_name(published.directory, "contacts"), "contact_id")
         .join(views.ids_by_name(published.directory, "departments"), "department_id")
+        .select("email", "department", "added_in_batch")
     )
-    return _with_batch(named, "email", "department")
 
 
 def assign_contact_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,6 @@ WITH origins AS (
     UNION ALL SELECT 'company', added_in_batch FROM {{load_companies}}
     UNION ALL SELECT 'department', added_in_batch FROM {{load_departments}}
     UNION ALL SELECT 'membership', added_in_batch FROM {{load_memberships}}
-    UNION ALL
-    -- A membership that is stored twice stays so for as long as no batch is merged.
-    SELECT 'membership', NULL FROM (FROM memberships EXCEPT ALL SELECT DISTINCT * FROM memberships)
-    WHERE NOT EXISTS {{accepted_batches}}
     UNION ALL SELECT 'contact', NULL FROM contacts
     UNION ALL SELECT 'contact', batch_no FROM {{assign_contact_ids}}
     UNION ALL

@@ -7,7 +7,7 @@ SELECT
 FROM (
     SELECT
         *,
-        regexp_replace(lower(name), '[^\pL\p{Nd}]', '', 'g') AS plain,
+        regexp_replace(lower(name), '([#%@])|[\x09-\x0D\x85\pZ\pP]', '\1', 'g') AS plain,
         (SELECT count(*) FROM contacts WHERE contacts.company_id = companies.company_id) AS staff
     FROM companies
 )

@@ -15,7 +15,7 @@ SELECT
             AND (contact_since < seq) IS NOT TRUE
             THEN 'unknown_contact'
         WHEN is_placed
-            AND state NOT IN (SELECT code FROM states)
+            AND state NOT IN (SELECT upper(code) FROM states)
             AND (state_since < seq) IS NOT TRUE
             THEN 'unknown_state'
     END AS reason

@@ -1,11 +1,15 @@
 """Checking and applying the logged write requests."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactloom.jobs import writes
+from contactloom.jobs import recovery, writes
+from contactloom.jobs.publishing import with_steps
+from contactloom.model import INPUT_SCHEMAS
 from contactloom.operators.scratch import materialize
-from contactloom.plans import log_order, requests, views
+from contactloom.plans import listings, log_order, requests, views
 from contactloom.plans.merge import Merge
 from contactloom.plans.requests import CONTACT_ROUTES, WRITE_ROUTES
 from contactloom.queries.trial import blank_tables, trial_tables
@@ -25,6 +29,11 @@ def _decided(spark: SparkSession, data_dir: str, *routes: str) -> DataFrame:
     return requests.decide_requests(_log(spark, data_dir), read_directory(spark, data_dir), routes)
 
 
+def _merge(spark: SparkSession, data_dir: str, routes: Sequence[str], *tables: str) -> Merge:
+    changes = requests.request_changes(_decided(spark, data_dir, *routes))
+    return Merge(read_directory(spark, data_dir), {name: changes[name] for name in tables})
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each write request against its route's schema, and write the invalid ones aside."""
     sent = requests.logged_once(_log(spark, data_dir), WRITE_ROUTES)
@@ -71,6 +80,26 @@ def lookup_phones_as_logged(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_order.phones_as_of(lookups, read_directory(spark, data_dir), changes)
 
 
+def list_contacts_as_logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve every requested page of contacts as of its place in the log."""
+    log = _log(spark, data_dir)
+    asked = requests.logged_once(log, ["list_contacts"], "seq", "page_limit", "page_offset")
+    return listings.contact_pages_as_of(asked, _merge(spark, data_dir, CONTACT_ROUTES, "contacts"))
+
+
+def list_states_as_logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every listing of states as of its place in the log."""
+    asked = requests.logged_once(_log(spark, data_dir), ["list_states"], "seq")
+    return listings.states_as_of(asked, _merge(spark, data_dir, ["post_state"], "states"))
+
+
+def list_cities_as_logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every listing of cities with those that are new to it, or refuse a malformed code."""
+    asked = requests.logged_once(_log(spark, data_dir), ["list_cities"], "seq", "param")
+    routes = ["post_city", "post_address", "post_state", *CONTACT_ROUTES]
+    return listings.new_cities_as_of(asked, _merge(spark, data_dir, routes, "states", "cities"))
+
+
 def apply_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all write requests, and show the resulting contacts with all of their phones."""
     return views.flat_with_phone_text(_apply(spark, data_dir, *WRITE_ROUTES).snapshot.directory)
@@ -78,7 +107,8 @@ def apply_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert or rename states, and show all states with the request that last named each."""
-    states = _apply(spark, data_dir, "post_state").merge.directory["states"]
+    published = _apply(spark, data_dir, "post_state").snapshot
+    states = with_steps(published, "states", "added_in", "written_in")
     is_new, last_seq = F.isnotnull("added_in"), F.col("written_in")
     return states.select(
         "state_id", "code", "name", is_new.alias("is_new"), last_seq.alias("last_seq")
@@ -122,14 +152,16 @@ def update_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the addresses of stored contacts, and show all with the request that won."""
-    merged = _apply(spark, data_dir, "post_address").merge.directory
+    published = _apply(spark, data_dir, "post_address").snapshot
+    addresses = with_steps(published, "addresses", "written_in")
+    merged = published.directory.replacing({"addresses": addresses})
     return views.locations(merged, "written_in").withColumnRenamed("written_in", "last_seq")
 
 
 def upsert_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the phones of stored contacts, and show all with the request that won."""
-    merged = _apply(spark, data_dir, "post_phone").merge.directory
-    return merged["phones"].drop("added_in").withColumnRenamed("written_in", "last_seq")
+    published = _apply(spark, data_dir, "post_phone").snapshot
+    return with_steps(published, "phones", "written_in").withColumnRenamed("written_in", "last_seq")
 
 
 def merge_loads_and_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +181,19 @@ def merge_loads_and_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna({"last_writer": "stored", "writes": 0})
         .select("email", *views.CONTACT_VALUES, "last_writer", "updated_at", "writes")
     )
+
+
+def replay_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay loads, files, requests and deletions in time order, and show the final contacts."""
+    inputs = (read_input(spark, data_dir, name) for name in INPUT_SCHEMAS)
+    directory = recovery.replay_history(trial_tables(spark, data_dir), *inputs).directory
+    counts = directory["memberships"].groupBy("contact_id").count()
+    flat = views.flat_with_phone_text(directory, "created_at", "updated_at")
+    return flat.join(counts, "contact_id", "left").select(
+        *views.PERSON_COLUMNS,
+        *views.LOCATION_COLUMNS,
+        "phone_list",
+        F.coalesce("count", F.lit(0)).alias("membership_count"),
+        "created_at",
+        "updated_at",
+    )

@@ -7,39 +7,54 @@ exists has changed nothing::
     <folder>/_versions/00000002.json
     <folder>/contacts/v2-1f3a.../part-*.parquet
 
+A job writes only the rows that it changes, as a further part of the table. Most parts just add
+rows. A *patch* also hides the rows of earlier parts that have one of its keys.
+
 A folder without manifests is read as plain ``<name>.parquet`` tables. One writer at a time is
 assumed; a second one fails when it finds its version number taken.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Container, Mapping
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from itertools import chain
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contactloom.model import TABLES, Directory
 from contactloom.operators.combine import empty_table
 from contactloom.operators.concurrency import run_together
+from contactloom.operators.upsert import DELETED
 from contactloom.sources.filesystem import Location
+from contactloom.sources.parquet_files import write_and_reopen
 
-# An append rewrites the table whole once it is spread over this many folders.
-MAX_PARTS = 32
+_PATCH_SUFFIX = "-patch"
+_PART_NO = "_part_no"
 
 # The folders that this process has written. No others are ever removed.
 _written_here: set[str] = set()
 
 
+class Patch(NamedTuple):
+    """Rows that take the place of any stored ones with their ``keys``, or delete those."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The tables of a folder at one version, and any that were written since but not published.
 
     ``parts`` lists the Parquet folders of each table: relative paths lie inside ``folder``, and
     full URIs elsewhere. ``notes`` are small JSON values that are published with the tables.
+    ``keys`` has the key of each patched table, and ``written`` the part that this job last wrote
+    to a table, with all the columns that it was given.
     """
 
     spark: SparkSession
@@ -48,6 +63,8 @@ class Snapshot:
     parts: Mapping[str, list[str]]
     schemas: Mapping[str, StructType]
     notes: Mapping[str, Any] = field(default_factory=dict)
+    keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    written: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @cached_property
     def directory(self) -> Directory:
@@ -61,7 +78,18 @@ class Snapshot:
             return empty_table(self.spark, or_empty)
         if not self.parts[name]:
             return empty_table(self.spark, self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(*self._paths(name))
+        schema, paths = self.schemas[name], self._paths(name)
+        patches = [path for path in paths if path.endswith(_PATCH_SUFFIX)]
+        if not patches:
+            return self.spark.read.schema(schema).parquet(*paths)
+
+        marked = StructType([*schema]).add(_PART_NO, "integer").add(DELETED, "boolean")
+        rows, newer = (self.spark.read.schema(marked).parquet(*some) for some in (paths, patches))
+        if patches != paths[:1]:
+            same_key = [rows[key] == newer[key] for key in self.keys[name]]
+            is_older = F.coalesce(rows[_PART_NO], F.lit(-1)) < newer[_PART_NO]
+            rows = rows.join(newer, [*same_key, is_older], "left_anti")
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*schema.names)
 
     def branch(self, folder: str) -> "Snapshot":
         """The same tables, with later versions going to a new folder. Nothing is copied."""
@@ -81,32 +109,39 @@ class Snapshot:
         self,
         tables: Mapping[str, DataFrame] | None = None,
         appended: Mapping[str, DataFrame] | None = None,
+        patches: Mapping[str, Patch] | None = None,
         before_write: Callable[[str], None] | None = None,
     ) -> "Snapshot":
-        """Write whole ``tables`` and ``appended`` rows, which no reader sees until published.
+        """Write whole ``tables``, ``appended`` rows and ``patches``, unseen until published.
 
         ``before_write`` is told each table's name, and may raise to stop the job.
         """
-        to_write = dict(tables or {})
-        kept: dict[str, list[str]] = {name: [] for name in to_write}
-        for name, rows in (appended or {}).items():
-            parts = self.parts.get(name, [])
-            if len(parts) < MAX_PARTS and not any(map(_is_elsewhere, parts)):
-                to_write[name], kept[name] = rows, parts
-            else:
-                to_write[name], kept[name] = self.table(name).unionByName(rows), []
-
-        def write_part(name: str) -> list[str]:
+        tables, patches = tables or {}, patches or {}
+        to_write = {**tables, **(appended or {}), **{n: p.rows for n, p in patches.items()}}
+        schemas = {name: rows.schema for name, rows in to_write.items() if name not in TABLES}
+        parts = {}
+        for name in to_write:
+            kept = [] if name in tables else self.parts.get(name, [])
+            part = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+            parts[name] = [*kept, part + _PATCH_SUFFIX if name in patches else part]
+
+        def write_part(name: str) -> DataFrame:
             if before_write:
                 before_write(name)
-            part = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-            to_write[name].write.parquet(f"{self.folder}/{part}")
-            _written_here.add(f"{self.folder}/{part}")
-            return [*kept[name], part]
+            marks = {_PART_NO: F.lit(len(parts[name]))} if name in patches else {}
+            path = f"{self.folder}/{parts[name][-1]}"
+            rows = write_and_reopen(to_write[name].withColumns(marks), path)
+            _written_here.add(path)
+            return rows
 
         written = run_together(self.spark, {name: partial(write_part, name) for name in to_write})
-        schemas = {name: rows.schema for name, rows in to_write.items() if name not in TABLES}
-        return replace(self, parts={**self.parts, **written}, schemas={**self.schemas, **schemas})
+        return replace(
+            self,
+            parts={**self.parts, **parts},
+            schemas={**self.schemas, **schemas},
+            keys={**self.keys, **{name: patch.keys for name, patch in patches.items()}},
+            written={**self.written, **written},
+        )
 
     def publish(self) -> "Snapshot":
         """Make everything written so far the folder's newest version."""
@@ -114,6 +149,7 @@ class Snapshot:
             "parts": self.parts,
             "schemas": {name: schema.jsonValue() for name, schema in self.schemas.items()},
             "notes": self.notes,
+            "keys": self.keys,
         }
         _manifest(self.spark, self.folder, self.version + 1).create_text(json.dumps(manifest))
         return replace(self, version=self.version + 1)
@@ -121,7 +157,7 @@ class Snapshot:
     def retire(self, keep: int) -> "Snapshot":
         """Remove what only the version just before the newest ``keep`` ones still needs.
 
-        A job that publishes over and over calls this each time, so that its rewritten tables do not
+        A job that publishes over and over calls this each time, so that its replaced reports do not
         pile up. Folders from other runs are left alone.
         """
         if keep < 1:
@@ -156,7 +192,8 @@ def open_tables(
     if version:
         manifest = _read_manifest(spark, folder, version)
         schemas = {name: StructType.fromJson(s) for name, s in manifest["schemas"].items()}
-        return Snapshot(spark, folder, version, manifest["parts"], schemas, manifest["notes"])
+        parts, notes, keys = manifest["parts"], manifest["notes"], manifest.get("keys", {})
+        return Snapshot(spark, folder, version, parts, schemas, notes, keys)
 
     schemas = {name: table.schema for name, table in TABLES.items()}
     plain = Snapshot(spark, folder, 0, {name: [f"{name}.parquet"] for name in TABLES}, schemas)

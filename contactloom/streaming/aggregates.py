@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contactloom.operators.combine import stack
-from contactloom.operators.scratch import materialize
-from contactloom.operators.upsert import replace_rows
 from contactloom.plans.requests import (
     CONTACT_ROUTES,
     WRITE_ROUTES,
@@ -22,7 +20,7 @@ from contactloom.plans.requests import (
 )
 from contactloom.plans.survivors import clean_rows, elect, ranked_row
 from contactloom.plans.views import CONTACT_VALUES
-from contactloom.sources.snapshots import Snapshot
+from contactloom.sources.snapshots import Patch, Snapshot
 from contactloom.streaming.pieces import first_sightings, keep_table, publish_pieces
 
 # A request is late if it is received more than this long after it was sent.
@@ -101,5 +99,5 @@ def _reelect(snapshot: Snapshot, changed: DataFrame) -> Snapshot:
         .withColumn("department", F.coalesce("department", "dept_key"))
         .select("email_key", "dept_key", "dept_count", ranked_row().alias("best"))
     )
-    elected = materialize(elect(stack([changed, sitting]), all_rows), "elected")
-    return snapshot.write({"survivors": replace_rows(current, elected, ["email_key"])}).publish()
+    elected = elect(stack([changed, sitting]), all_rows)
+    return snapshot.write(patches={"survivors": Patch(elected, ["email_key"])}).publish()

@@ -23,15 +23,16 @@ from contactloom.plans.requests import (
 )
 from contactloom.plans.views import CONTACT_VALUES
 from contactloom.sources.csv_files import scan_uploads
-from contactloom.sources.snapshots import Snapshot
+from contactloom.sources.snapshots import Patch, Snapshot
 from contactloom.streaming.pieces import not_yet_in, publish_pieces
 
 
 def ingest_uploads(uploads: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Load uploaded CSV files as they come. Refused files are recorded and stop nothing."""
+    """Load each ``file_id`` once, as it comes. Refused files are recorded and stop nothing."""
 
     def publish(snapshot: Snapshot, piece: DataFrame) -> Snapshot:
-        return load_scan(snapshot, scan_uploads(piece))
+        fresh = not_yet_in(snapshot, "file_verdicts", piece, "file_id")
+        return load_scan(snapshot, scan_uploads(fresh))
 
     return publish_pieces(uploads, folder, "uploads", publish, every)
 
@@ -81,5 +82,5 @@ def _answer_piece(snapshot: Snapshot, piece: DataFrame) -> Snapshot:
     written = new.select("email").distinct()
     last = F.max_by(F.struct("seq", *CONTACT_VALUES), "seq").alias("last")
     winners = stack([new, earlier.join(written, "email", "left_semi")]).groupBy("email").agg(last)
-    latest = stack([winners.select("email", "last.*"), earlier.join(written, "email", "left_anti")])
-    return snapshot.write({"latest_writes": latest}, {"lookup_answers": answers}).publish()
+    latest = {"latest_writes": Patch(winners.select("email", "last.*"), ["email"])}
+    return snapshot.write(appended={"lookup_answers": answers}, patches=latest).publish()

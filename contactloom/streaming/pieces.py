@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contactloom.operators.scratch import scratch_path, scratch_scope
-from contactloom.operators.upsert import replace_rows
+from contactloom.operators.scratch import materialize, scratch_path, scratch_scope
 from contactloom.sources.filesystem import Location
-from contactloom.sources.snapshots import Snapshot, open_tables
+from contactloom.sources.snapshots import Patch, Snapshot, open_tables
 
 # A reader has this many pieces' time to finish with the version that it opened.
 VERSIONS_KEPT = 10
@@ -65,8 +64,7 @@ def keep_table(
     """Keep the current rows of a streaming aggregation published as ``table``."""
 
     def publish(snapshot: Snapshot, changed: DataFrame) -> Snapshot:
-        current = replace_rows(snapshot.table(table, or_empty=changed.schema), changed, keys)
-        return snapshot.write({table: current}).publish()
+        return snapshot.write(patches={table: Patch(changed, keys)}).publish()
 
     return publish_pieces(aggregate, folder, table, publish, every)
 
@@ -86,10 +84,10 @@ def first_sightings(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
-def not_yet_in(snapshot: Snapshot, table: str, requests: DataFrame) -> DataFrame:
-    """The requests whose ``seq`` a growing table lacks. Only its recent part has to be read."""
+def not_yet_in(snapshot: Snapshot, table: str, piece: DataFrame, key: str = "seq") -> DataFrame:
+    """One row for each rising ``key`` that a growing table lacks. Only its recent part is read."""
+    fresh = piece.dropDuplicates([key])
     if table not in snapshot.parts:
-        return requests
-    lowest = requests.agg(F.min("seq")).first()[0]
-    recent = snapshot.table(table).where(F.col("seq") >= lowest)
-    return requests.distinct().join(recent, "seq", "left_anti")
+        return fresh
+    recent = snapshot.table(table).where(F.col(key) >= piece.agg(F.min(key)).first()[0])
+    return materialize(fresh.join(recent.join(piece, key, "left_semi"), key, "left_anti"), "fresh")

@@ -162,7 +162,49 @@ class _Body:
 
 class HandKeptDirectory:
     def __init__(self, tables):
-        self.tables = by_name({name: _as_dicts(name, tables.get(name, [])) for name in TABLES})
+        rows = {name: _as_dicts(name, tables.get(name, [])) for name in TABLES}
+        self.tables = by_name(rows)
+        codes = {row["state_id"]: row["code"] for row in rows["states"]}
+        # The rows stored at the start, in the order in which one wish deletes them.
+        self._deletable = {
+            "contacts": {row["contact_id"]: row["email"] for row in rows["contacts"]},
+            "companies": {row["company_id"]: row["name"] for row in rows["companies"]},
+            "cities": {r["city_id"]: (r["name"], codes[r["state_id"]]) for r in rows["cities"]},
+            "states": codes,
+            "departments": {row["department_id"]: row["name"] for row in rows["departments"]},
+        }
+
+    def delete(self, wish):
+        """Carry out one row of deletions, and return the tables and holders of those refused."""
+        tables, refused = self.tables, []
+        for table, names in self._deletable.items():
+            row_id = wish.get(TABLES[table].id_column)
+            if row_id not in names:
+                continue
+            holders = {"states": tables["cities"], "departments": tables["memberships"]}
+            if held := sum(parent == names[row_id] for _, parent in holders.get(table, ())):
+                refused.append((table, held))
+            else:
+                self._remove(table, names.pop(row_id), wish["asked_at"])
+        return refused
+
+    def _remove(self, table, name, at):
+        tables = self.tables
+        if table in ("contacts", "states"):
+            del tables[table][name]
+        else:
+            tables[table].remove(name)
+        if table == "contacts":
+            tables["addresses"].pop(name, None)
+            tables["phones"] = {key: n for key, n in tables["phones"].items() if key[0] != name}
+            tables["memberships"] = {pair for pair in tables["memberships"] if pair[0] != name}
+        for email, (street, zip_code, city) in tables["addresses"].items():
+            if table == "cities" and city == name:
+                tables["addresses"][email] = street, zip_code, None
+        slot = {"companies": 2, "departments": 3}.get(table)
+        for email, row in tables["contacts"].items():
+            if slot and row[slot] == name:
+                tables["contacts"][email] = (*row[:slot], None, *row[slot + 1 : -1], at)
 
     def load(self, rows, at):
         """Load one batch, and say whether it was accepted."""

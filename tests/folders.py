@@ -38,6 +38,12 @@ def write_folder(folder, **tables):
     return str(folder)
 
 
+def rows_written(snapshot):
+    """The number of rows in all the files that a version added to its folder."""
+    files = Path(snapshot.folder.removeprefix("file:")).glob(f"*/v{snapshot.version}-*/*.parquet")
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 def staged(batch_no=1, **fields):
     defaults = {"first_name": "Ada", "last_name": "Oak", "email": "ada@example.com"}
     row = {"batch_no": batch_no, "loaded_at": day(batch_no), **dict.fromkeys(FLAT_FIELDS)}

@@ -58,6 +58,7 @@ def test_upkeep_of_a_backfilled_directory(spark, run, tmp_path):
 
     listed.write_text('{"deletion_id": 1, "company_id": 1}')
     run("apply-deletions", listed, tables, "--format", "json", "--at", "2025-04-01")
+    run("compact", tables)
     run("copy", tables, tmp_path / "copy")
     (kept,) = run("show", tmp_path / "copy", "contacts")
     assert (kept["company_id"], kept["updated_at"]) == (None, "2025-04-01T00:00:00.000Z")
@@ -83,6 +84,21 @@ def test_missing_input_stops_the_job_and_creates_nothing(run, tmp_path):
     assert not (tmp_path / "tables").exists()
 
 
+def test_a_failed_load_says_so(run, tmp_path, caplog):
+    inbox, tables = tmp_path / "inbox", tmp_path / "tables"
+    inbox.mkdir()
+    (inbox / "cut off.csv").write_text('header\n"Ada')
+    (inbox / "nameless.csv").write_text(csv_text([staged(first_name=None)]))
+    run("stage-csv", inbox / "cut off.csv", tables, status=1)
+    assert [row["problem"] for row in run("show", tables, "staged_files")] == ["unclosed_quote"]
+    run("load-csv", inbox / "cut off.csv", tables, status=1)
+    run("load-csv", inbox, tables, status=3)
+
+    (inbox / "sound.csv").write_text(csv_text([staged()]))
+    assert run("load-csv", inbox, tables)[0]["last_load"]["refused_batches"] == 2
+    assert "contacts: 1," in caplog.messages[-1]
+
+
 def test_watched_files_are_loaded_once_each(run, tmp_path):
     inbox, tables = tmp_path / "inbox", tmp_path / "tables"
     inbox.mkdir()

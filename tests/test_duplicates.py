@@ -53,3 +53,9 @@ def test_contacts_move_to_the_commonest_spelling_of_their_company(stored):
     assert after.notes["row_counts"]["companies"] == 4
     contacts = after.table("contacts").orderBy("contact_id").select("company_id", "updated_at")
     assert contacts.collect() == [(2, day(5)), (2, day(-20)), (2, day(-20)), (None, day(-20))]
+
+
+def test_names_that_differ_in_marks_or_symbols_stay_apart(stored):
+    names = ["करण", "किरण", "ขาว", "ข้าว", "C Labs", "C++ Labs", "C# Labs", "c\xa0labs."]
+    _, merged = upkeep.merge_duplicate_companies(stored(companies=list(enumerate(names))))
+    assert merged.select("name", "kept_name").collect() == [("c\xa0labs.", "C Labs")]

@@ -6,11 +6,12 @@ from datetime import timezone
 import pytest
 
 from contactloom.jobs import ingest, upkeep
-from contactloom.jobs.publishing import copy_tables
+from contactloom.jobs.publishing import compact, copy_tables
 from contactloom.model import TABLES
 from contactloom.operators.constraints import ConstraintError, require_valid
+from contactloom.operators.upsert import DELETED
 from contactloom.sources import snapshots
-from contactloom.sources.snapshots import open_tables
+from contactloom.sources.snapshots import Patch, open_tables
 from tests import by_hand
 from tests.folders import awkward_tables, contact, day, frame, staged
 from tests.stated import assert_as_stated
@@ -85,18 +86,36 @@ def test_the_newest_version_is_found_and_older_ones_stay_readable(spark, blank):
     assert open_tables(spark, blank.folder, version=7).notes == {"n": 7}
 
 
-def test_appends_are_compacted_and_only_own_folders_retired(spark, blank, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_PARTS", 2)
+def test_appends_stay_until_compacted_and_only_own_folders_retire(
+    spark, blank, tmp_path, monkeypatch
+):
     snapshot = blank.write({"numbers": spark.range(1)}).publish()
     (from_another_run,) = snapshot.parts["numbers"]
     monkeypatch.setattr(snapshots, "_written_here", set())
-    for n in range(1, 6):
-        snapshot = snapshot.write(appended={"numbers": spark.range(n, n + 1)}).publish().retire(1)
+    for n in range(1, 35):
+        snapshot = snapshot.write(appended={"numbers": spark.range(n, n + 1, 1, 1)}).publish()
+    assert len(snapshot.parts["numbers"]) == 35
 
-    assert sorted(row.id for row in snapshot.table("numbers").collect()) == list(range(6))
+    snapshot = compact(snapshot).retire(1)
+    assert sorted(row.id for row in snapshot.table("numbers").collect()) == list(range(35))
     on_disk = {f"numbers/{path.name}" for path in (tmp_path / "tables" / "numbers").iterdir()}
     assert on_disk == {from_another_run, *snapshot.parts["numbers"]}
-    assert len(on_disk) == 3
+    assert len(on_disk) == 2
+
+
+def test_later_patches_overwrite_delete_and_restore_keys(spark, blank):
+    def patched(snapshot, *rows):
+        rows = spark.createDataFrame(rows, f"company_id long, name string, {DELETED} boolean")
+        return snapshot.write(patches={"companies": Patch(rows, ["company_id"])}).publish()
+
+    first = patched(blank, (1, "a", None), (2, "b", False), (3, "c", None), (4, "d", None))
+    second = patched(first, (1, "A", None), (2, None, True), (3, None, True), (9, None, True))
+    patched(second, (3, "C", None))
+    expected = [(1, "A"), (3, "C"), (4, "d")]
+    reopened = open_tables(spark, blank.folder)
+    assert sorted(reopened.table("companies").collect()) == expected
+    assert sorted(compact(reopened).table("companies").collect()) == expected
+    assert first.table("companies").count() == 4
 
 
 def test_missing_and_occupied_folders_are_errors(spark, blank, tmp_path):
@@ -128,5 +147,5 @@ def test_the_id_of_a_deleted_contact_is_not_given_out_again(spark, stored):
     listed = frame(spark, "deletions", [{"deletion_id": 1, "asked_at": day(0), "contact_id": 9}])
     reduced, _ = upkeep.apply_deletions(stored(contacts=[contact(1), contact(9)]), listed)
     reopened = open_tables(spark, reduced.folder)
-    loaded, _ = ingest.load_tables(reopened, frame(spark, "staged_rows", [staged()]), ["contacts"])
+    loaded = ingest.load_tables(reopened, frame(spark, "staged_rows", [staged()]), ["contacts"])
     assert sorted(row.contact_id for row in loaded.table("contacts").collect()) == [1, 10]

@@ -92,6 +92,16 @@ def test_three_lists_in_turn(blank, load_text):
     assert sizes(load_text(third, SECOND_LIST, ingest.Mode.REPLACE)) == [1, 1, 1, 1, 2, 2, 2, 2]
 
 
+def test_replace_mode_reports_every_batch_and_a_bare_header_empties(spark, blank, load_text):
+    rows = [staged(1), staged(2, last_name=None), staged(3, email="bo"), staged(4, last_name=None)]
+    replaced = ingest.load_staged(blank, frame(spark, "staged_rows", rows), ingest.Mode.REPLACE)
+    assert ids(replaced) == {"bo": 1}
+    statuses = [row.status for row in sorted(replaced.table("load_report").collect())]
+    assert statuses == ["loaded", "refused"] * 2
+    assert list(replaced.notes["last_load"].values()) == [4, 2, 3, "null_name"]
+    assert not any(sizes(load_text(replaced, HEADER, ingest.Mode.REPLACE)))
+
+
 def test_survivors_do_not_depend_on_order_or_partitioning(spark, many_partitions):
     rows = awkward_tables(seed=2)["staged_rows"]
     expected = by_hand.survivors(rows)

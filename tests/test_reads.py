@@ -2,6 +2,7 @@
 
 import pytest
 
+from contactloom.operators import ordering
 from contactloom.plans import reads, views
 from contactloom.queries.catalog import QUERIES
 from tests.folders import contact
@@ -46,7 +47,8 @@ def test_phones_come_in_order_of_kind(directory):
 
 @pytest.mark.parametrize("stretch", [4, 10_000])
 def test_pages_come_in_id_order(directory, monkeypatch, stretch):
-    monkeypatch.setattr(reads, "_STRETCH", stretch)
+    monkeypatch.setattr(reads, "_TOP_K", stretch)
+    monkeypatch.setattr(ordering, "_NUMBERS_PER_TASK", stretch)
 
     def page(*arguments):
         return [row.contact_id for row in reads.list_contacts(directory, *arguments).collect()]
@@ -65,6 +67,8 @@ def test_cities_are_placed_by_code_point(directory):
     assert names() == ["Salem", "Zig", "salem"]
     assert names("or") == ["Zig", "salem"]
     assert names("QQ") == []
+    with pytest.raises(ValueError, match="two letters"):
+        names("Ore")
 
 
 def test_the_flat_view_can_be_queried_by_name(spark, directory):

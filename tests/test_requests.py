@@ -17,6 +17,11 @@ BAD_FIELDS = {
     '{"email": "a@b.c", "email": null}': "email",
     '{"Email": "a@b.c"}': "email",
     '{"email": "a@b.c", "corrupt": "no", "value": 1}': None,
+    '{"email": "a@b.c", "x": ' + "9" * 5_000 + "}": None,
+    '{"email": "a@b.c", "x": ' + "[" * 90_000 + "]" * 90_000 + "}": None,
+    '{"email": "a@b.c", "' + 'n\\"' * 60_000 + '" : {"' + "m" * 60_000 + '": 1}}': None,
+    '{"email": "a@b.c", "' + "n" * 60_000 + '\\x": 1}': "body",
+    '{"email": "a@b.c", "zip": ' + "9" * 5_000 + "}": "zip",
     "{}": "email",
     '{"email": "a@b.c", "zip": 123, "city": true, "state": ""}': "city,state,zip",
     '{"email": "a@b.c", "address": {"k": 1, "k": 2}}': "address",
@@ -110,6 +115,14 @@ def test_a_request_sees_only_what_earlier_ones_created(spark, blank):
     assert tables["contacts"] == {"ada@example.com": ("Ada", "Oak", "B", None, *times)}
 
 
+def test_a_stored_state_is_found_in_any_case(spark, stored):
+    start = stored(states=[(7, "nv", "Nevada")], cities=[(1, "Reno", 7)])
+    names = enumerate(["Reno", "Ely"])
+    log = [request(seq, "post_city", {"name": name, "state_code": "NV"}) for seq, name in names]
+    after = apply_requests(start, frame(spark, "api_requests", log), ["post_city"]).snapshot
+    assert sorted(after.table("cities").collect()) == [(1, "Reno", 7), (2, "Ely", 7)]
+
+
 def test_a_second_run_creates_nothing(spark, blank):
     names = ["Birch", "birch", " Birch"]
     log = [request(seq, "post_company", {"name": name}) for seq, name in enumerate(names)]

@@ -12,7 +12,7 @@ from contactloom.sources.snapshots import open_tables
 from contactloom.streaming import aggregates, directory
 from contactloom.streaming.pieces import publish_pieces
 from contactloom.streaming.replay import replay
-from tests.folders import awkward_tables, frame, request, staged
+from tests.folders import awkward_tables, csv_text, day, frame, request, rows_written, staged
 from tests.stated import assert_as_stated
 
 TABLES = awkward_tables(seed=7)
@@ -82,13 +82,56 @@ def test_a_running_stream_keeps_only_its_last_versions(spark, blank, tmp_path, m
     for _ in range(4):
         frame(spark, "staged_rows", [staged()]).coalesce(1).write.parquet(inbox, mode="append")
     arriving = stream_input(spark, inbox, "staged_rows", files_per_piece=1)
-    query = aggregates.track_survivors(arriving, blank.folder, every="100 milliseconds")
+
+    def replace_report(snapshot, counts):
+        return snapshot.write({"report": counts}).publish()
+
+    counts = arriving.groupBy("email").count()
+    query = publish_pieces(counts, blank.folder, "report", replace_report, "100 milliseconds")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    assert open_tables(spark, blank.folder).table("survivors").first().source_rows == 4
-    assert len(list(Path(_data_dir(blank), "survivors").iterdir())) == 2
+    assert open_tables(spark, blank.folder).table("report").first()["count"] == 4
+    assert len(list(Path(_data_dir(blank), "report").iterdir())) == 2
+
+
+def _upload(file_id, *rows):
+    return file_id, "list.csv", day(file_id), csv_text(rows)
+
+
+def _people(numbers):
+    return [{"first_name": "Ada", "last_name": "Oak", "email": f"n{n}@b.c"} for n in numbers]
+
+
+def test_a_file_that_is_delivered_again_loads_once(spark, blank):
+    first, second = _upload(1, staged()), _upload(2, staged(last_name="Pine"))
+    pieces = [[first, second, second], [first]]
+    end = _replay(spark, directory.ingest_uploads, blank, "upload_files", pieces)
+    assert end.table("contacts").first().last_name == "Pine"
+    verdicts = end.table("file_verdicts").select("file_id", "records")
+    assert sorted(verdicts.collect()) == [(1, 1), (2, 1)]
+
+
+@pytest.mark.parametrize(
+    "job, name",
+    [
+        (directory.ingest_uploads, "upload_files"),
+        (directory.serve_writes, "api_requests"),
+        (directory.answer_lookups, "api_requests"),
+        (aggregates.track_requested_contacts, "api_requests"),
+        (aggregates.track_survivors, "staged_rows"),
+    ],
+)
+def test_a_piece_of_one_row_writes_only_a_few(spark, blank, job, name):
+    def piece(numbers):
+        if name == "api_requests":
+            return [request(n, "post_contact", body) for n, body in zip(numbers, _people(numbers))]
+        rows = [staged(**person) for person in _people(numbers)]
+        return rows if name == "staged_rows" else [_upload(numbers[0], *rows)]
+
+    end = _replay(spark, job, blank, name, [piece(range(100)), piece([100])])
+    assert 1 <= rows_written(end) <= 4
 
 
 def test_a_new_checkpoint_skips_no_input(spark, blank, tmp_path):
