@@ -215,20 +215,23 @@ def _single_windows(stretches: pa.RecordBatch, depth: int) -> pa.RecordBatch:
 def _sort_buckets(
     batches: Iterable[pa.RecordBatch], depth: int
 ) -> Iterator[tuple[Columns, pa.RecordBatch]]:
-    """From stretches in bucket order: spans to cut, and the stretches that hold a first occurrence.
+    """From stretches in bucket order: the spans to cut, and stretches of the first occurrences.
 
     Of a bucket that continues in the next chunk, only the latter need to be carried along.
     """
     carried: list[pa.RecordBatch] = []
     for chunk in chunks(batches, by="bytes"):
         stretches = pa.concat_batches([*carried, chunk])
-        spans, is_original = _later_windows(stretches, depth)
-        buckets = stretches["bucket"].to_numpy()
-        carried = [stretches.filter(is_original & (buckets == buckets[-1]))]
-        yield spans, chunk.filter(is_original[-len(chunk) :])
+        spans, originals, source = _split_by_age(stretches, depth)
+        continues = originals["bucket"].to_numpy() == chunk["bucket"][-1].as_py()
+        carried = [originals.filter(continues).cast(chunk.schema)]
+        yield spans, originals.filter(source >= len(stretches) - len(chunk))
 
 
-def _later_windows(stretches: pa.RecordBatch, depth: int) -> tuple[Columns, np.ndarray]:
+def _split_by_age(
+    stretches: pa.RecordBatch, depth: int
+) -> tuple[Columns, pa.RecordBatch, np.ndarray]:
+    """The spans of the later windows, the others as new stretches, and the rows these are from."""
     buckets, doc_ids, starts = (column.to_numpy() for column in stretches.columns[:3])
     data, offsets = arrays.flat_bytes(stretches["bytes"])
     windows = np.diff(offsets) - depth + 1
@@ -240,11 +243,15 @@ def _later_windows(stretches: pa.RecordBatch, depth: int) -> tuple[Columns, np.n
     document = np.unique(doc_ids, return_inverse=True)[1]
     age = np.repeat((document << 32) + starts - offsets[:-1], np.diff(offsets))[tied] + tied
     oldest = np.minimum.reduceat(age, np.flatnonzero(opens_group))
-    is_later = np.zeros(len(data), bool)
+    is_window, is_later = np.zeros((2, len(data)), bool)
+    is_window[suffixes] = True
     is_later[tied] = age > oldest[opens_group.cumsum() - 1]
 
-    first, beyond = arrays.true_runs(is_later, offsets)
-    stretch = np.searchsorted(offsets, first, side="right") - 1
-    shift = starts[stretch] - offsets[stretch]
-    spans = doc_ids[stretch], first + shift, beyond + shift + depth - 1
-    return spans, np.bincount(stretch, beyond - first, len(windows)) < windows
+    def runs(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, Columns]:
+        first, beyond = arrays.true_runs(chosen, offsets)
+        row = np.searchsorted(offsets, first, side="right") - 1
+        shift = starts[row] - offsets[row]
+        return row, first, (doc_ids[row], first + shift, beyond + shift + depth - 1)
+
+    source, at, places = runs(is_window > is_later)
+    return runs(is_later)[2], _stretches(buckets[source], *places, data, at), source
