@@ -17,6 +17,7 @@ from contactloom.operators.combine import stack
 from contactloom.operators.concurrency import run_together
 from contactloom.operators.constraints import KINDS, ORPHAN, require_valid
 from contactloom.plans.merge import INSERT_ONLY, Merge
+from contactloom.plans.quality import row_counts
 from contactloom.sources.filesystem import Location
 from contactloom.sources.snapshots import Patch, Snapshot, open_tables
 
@@ -137,13 +138,10 @@ def _check_and_publish(
 
     All rows are read back from the draft's files, so the check sees what readers would get.
     """
-    counts = dict.fromkeys(names or TABLES, 0)
-    rows = stack(draft.directory[name].select(F.lit(name).alias("table")) for name in counts)
-    actions = {"count": rows.groupBy("table").count().collect}
     if names:
-        tables = [TABLES[name] for name in names]
-        actions["check"] = partial(require_valid, draft.directory.read, tables, kinds, written)
-    counts.update(run_together(draft.spark, actions)["count"])
+        counts = require_valid(draft.directory.read, [TABLES[n] for n in names], kinds, written)
+    else:
+        counts = dict(row_counts({name: draft.directory[name] for name in TABLES}).collect())
     published = draft.noting(row_counts={**draft.notes.get("row_counts", {}), **counts}).publish()
     labelled = ", ".join(f"{name}: {count}" for name, count in counts.items())
     log.info("published version %d of %s with %s", published.version, draft.folder, labelled)

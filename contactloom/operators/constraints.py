@@ -82,21 +82,24 @@ def require_valid(
     tables: Sequence[Table],
     kinds: Sequence[str] = KINDS,
     written: Mapping[str, DataFrame] | None = None,
-) -> None:
+) -> dict[str, int]:
     """Raise :class:`ConstraintError` if the tables have damage of the given kinds.
 
     If they were sound before some rows were ``written``, only those rows' claims need a tally.
+    Returns the number of rows in each table, which the same query counts.
     """
     owners = F.col("owners")
     one_row_per_space = (
         _broken_keys(read, tables, kinds, written)
         .groupBy("space")
-        .agg(F.count_if(owners > 1), F.count_if(owners == 0))
-        .collect()
+        .agg(F.count_if(owners > 1).alias("repeated"), F.count_if(owners == 0).alias("unowned"))
     )
+    rows = stack(read(table.name).select(F.lit(table.name).alias("table")) for table in tables)
+    findings = stack([one_row_per_space, rows.groupBy("table").count()]).collect()
+
     claims = {c.space_code: c for _, made in _claims_by_table(tables, kinds) for c in made}
     problems = []
-    for code, repeated, unowned in one_row_per_space:
+    for code, repeated, unowned in (row[:3] for row in findings if row.table is None):
         claim = claims[code]
         if repeated:
             problems.append(f"repeated keys in {claim.space}: {repeated}")
@@ -106,6 +109,7 @@ def require_valid(
             problems.append(f"referenced keys missing from {claim.space}: {unowned}")
     if problems:
         raise ConstraintError("; ".join(sorted(problems)))
+    return {table.name: 0 for table in tables} | {row.table: row["count"] for row in findings}
 
 
 def offending_rows(read: TableReader, tables: Sequence[Table]) -> DataFrame:

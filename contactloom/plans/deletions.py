@@ -77,8 +77,11 @@ class Deletion:
         self.stored = stored
         self.verdicts: dict[str, DataFrame] = {}
         self._gone: dict[str, DataFrame] = {}
+        columns = [TABLES[table].id_column for table in targets]
+        listed = materialize(deletions.unpivot([], columns, "of", "id").dropna().distinct(), "ids")
         for table in sorted(targets, key=DELETION_ORDER.index):
-            ids = listed_ids(deletions, table)
+            column = TABLES[table].id_column
+            ids = listed.where(F.col("of") == column).select(F.col("id").alias(column))
             if blockers := [c for c, r in children_of(table) if r.on_delete is OnDelete.RESTRICT]:
                 self.verdicts[table] = self._decide(table, ids, blockers)
                 ids = self.verdicts[table].where("outcome = 'deleted'").select(*ids.columns)
