@@ -92,7 +92,7 @@ def load_tables(snapshot: Snapshot, staged: DataFrame, tables: Iterable[str]) ->
     """Load only some tables, and those that they refer to."""
     with scratch_scope(snapshot.spark):
         changes = prepare_load(staged).changes(with_parents(tables))
-        return publish_merge(snapshot, Merge(snapshot.directory, changes))
+        return publish_merge(snapshot, Merge(snapshot.directory, changes, closed=True))
 
 
 def _diagnostics(load: Load) -> Tables:
@@ -111,7 +111,8 @@ def _publish_load(
     if mode is Mode.REPLACE:
         # Each accepted batch would empty the tables, so only the last one leaves a trace.
         snapshot, load = snapshot.emptied(), load.only(F.col("batch_no") == totals.last_batch)
-    return publish_merge(snapshot, Merge(snapshot.directory, load.changes()), reports, logs)
+    merge = Merge(snapshot.directory, load.changes(), closed=True)
+    return publish_merge(snapshot, merge, reports, logs)
 
 
 def stage_batch(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
@@ -169,7 +170,7 @@ def resume_loads(
         with scratch_scope(snapshot.spark):
             load = prepare_load(staged.where(F.col("batch_no").isin(group)))
             changes = {} if batch_totals(load.batches).last_batch is None else load.changes()
-            merge = Merge(snapshot.directory, changes)
+            merge = Merge(snapshot.directory, changes, closed=True)
             logs = {"load_ledger": _ledger_entries(load, merge)}
             snapshot = publish_merge(snapshot, merge, logs=logs, before_write=before_write)
         pending = pending[len(group) :]

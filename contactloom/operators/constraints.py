@@ -90,16 +90,20 @@ def require_valid(
     """
     owners = F.col("owners")
     one_row_per_space = (
-        _broken_keys(read, tables, kinds, written)
+        _tally(read, tables, kinds, written)
         .groupBy("space")
-        .agg(F.count_if(owners > 1).alias("repeated"), F.count_if(owners == 0).alias("unowned"))
+        .agg(F.count_if(owners > 1), F.count_if(owners == 0), F.sum(owners).alias("count"))
     )
-    rows = stack(read(table.name).select(F.lit(table.name).alias("table")) for table in tables)
-    findings = stack([one_row_per_space, rows.groupBy("table").count()]).collect()
+    # Every sound row owns one primary key, so a complete tally has counted the rows already.
+    primary = {t.name: _ownership(t, t.unique_keys[0]).space_code for t in tables}
+    if written is not None or REPEATED_KEY not in kinds:
+        rows = stack(read(n).select(F.lit(code).alias("space")) for n, code in primary.items())
+        one_row_per_space = stack([one_row_per_space.drop("count"), rows.groupBy("space").count()])
+    findings = one_row_per_space.collect()
 
     claims = {c.space_code: c for _, made in _claims_by_table(tables, kinds) for c in made}
     problems = []
-    for code, repeated, unowned in (row[:3] for row in findings if row.table is None):
+    for code, repeated, unowned, _ in findings:
         claim = claims[code]
         if repeated:
             problems.append(f"repeated keys in {claim.space}: {repeated}")
@@ -109,7 +113,8 @@ def require_valid(
             problems.append(f"referenced keys missing from {claim.space}: {unowned}")
     if problems:
         raise ConstraintError("; ".join(sorted(problems)))
-    return {table.name: 0 for table in tables} | {row.table: row["count"] for row in findings}
+    counts = {code: count for code, *_, count in findings if count is not None}
+    return {name: counts.get(code, 0) for name, code in primary.items()}
 
 
 def offending_rows(read: TableReader, tables: Sequence[Table]) -> DataFrame:
@@ -119,7 +124,8 @@ def offending_rows(read: TableReader, tables: Sequence[Table]) -> DataFrame:
     rows that are identical to it.
     """
     claimed_key = F.struct(*_CLAIMED_KEY).alias("claimed_key")
-    broken = materialize(_broken_keys(read, tables, KINDS).select(claimed_key), "broken-keys")
+    broken = _tally(read, tables, KINDS).where(F.col("owners") != 1)
+    broken = materialize(broken.select(claimed_key), "broken-keys")
     if broken.isEmpty():
         # Telling the optimizer so spares sound tables a second scan.
         broken = broken.limit(0)
@@ -218,13 +224,13 @@ def _made(claiming: Iterable[tuple[DataFrame, Table, Sequence[_Claim]]]) -> Data
     return stack(each).where(F.isnotnull("kind"))
 
 
-def _broken_keys(
+def _tally(
     read: TableReader,
     tables: Sequence[Table],
     kinds: Sequence[str],
     written: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """The claimed keys that do not have exactly one owner, with their number of ``owners``."""
+    """The claimed keys with their number of ``owners``, which must be exactly one."""
     by_table = _claims_by_table(tables, kinds)
     claims = _made((read(table.name), table, made) for table, made in by_table)
     is_owner = F.col("kind") == REPEATED_KEY
@@ -234,5 +240,4 @@ def _broken_keys(
         touched = materialize(new.select(hashed).distinct(), "claimed")
         owners = claims.where(is_owner).select("*", hashed).join(touched, "hash", "left_semi")
         claims = stack([owners, new.where(~is_owner)])
-    tally = claims.groupBy(*_CLAIMED_KEY).agg(F.count_if(is_owner).alias("owners"))
-    return tally.where(F.col("owners") != 1)
+    return claims.groupBy(*_CLAIMED_KEY).agg(F.count_if(is_owner).alias("owners"))

@@ -41,12 +41,13 @@ INSERT_ONLY = frozenset({"cities", "companies", "departments"})
 class Merge:
     """The rows that some changes insert or overwrite in the ``stored`` directory.
 
-    Creating a merge gives the new rows their ids; everything else stays lazy.
+    Creating a merge gives the new rows their ids; everything else stays lazy. The changes of a load
+    are ``closed``: they mention no contact or state that they do not also write.
     """
 
-    def __init__(self, stored: Directory, changes: Changes):
+    def __init__(self, stored: Directory, changes: Changes, closed: bool = False):
         self.stored, self.changes = stored, changes
-        self._names = Names(stored, changes) if changes else None
+        self._names = Names(stored, changes, closed) if changes else None
 
     def ids(self, table: str) -> DataFrame:
         """The id, natural key and ``added_in`` of every row that the changes name."""

@@ -34,14 +34,16 @@ class Names:
 
     A state code finds its stored row in any letter case. The contacts include those whose email
     differs from a named one only in case, as memberships reach them too.
+
+    Changes are ``closed`` if they write every row that they mention, which saves looking for those.
     """
 
-    def __init__(self, stored: Directory, changes: Mapping[str, DataFrame]):
+    def __init__(self, stored: Directory, changes: Mapping[str, DataFrame], closed: bool = False):
         tables = [name for name in with_parents(changes) if name in NATURAL_KEYS]
         found = run_together(
             stored["states"].sparkSession,
             {
-                "names": lambda: _look_up(stored, changes, tables),
+                "names": lambda: _look_up(stored, changes, tables, closed),
                 "highest": lambda: stored.highest_ids(tables),
             },
         )
@@ -56,13 +58,15 @@ class Names:
         return rows.select(F.col("id").alias(TABLES[table].id_column), *keys, *extra)
 
 
-def _look_up(stored: Directory, changes: Mapping[str, DataFrame], tables: list[str]) -> DataFrame:
+def _look_up(
+    stored: Directory, changes: Mapping[str, DataFrame], tables: list[str], closed: bool
+) -> DataFrame:
     created = (_named(name, changes[name], "step") for name in tables if name in changes)
     no_name = [F.lit(None).cast("string").alias(slot) for slot in _NAME]
     mentioned = (
         changes[name].select(_hash(*mention), *no_name, "step")
         for name, mention in _MENTIONS.items()
-        if name in changes
+        if name in changes and not closed
     )
     first_steps = stack([*created, *mentioned]).groupBy("hash", *_NAME).agg(F.min("step"))
     wanted = materialize(first_steps.toDF("hash", *_NAME, "step"), "wanted")
@@ -95,4 +99,5 @@ def _named(table: str, rows: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def _hash(table: str, *keys: str) -> Column:
-    return F.xxhash64(F.lit(table), *map(fold_case, keys)).alias("hash")
+    compared = map(fold_case, keys) if table == "contacts" else keys
+    return F.xxhash64(F.lit(table), *compared).alias("hash")
