@@ -104,6 +104,8 @@ def require_valid(
     claims = {c.space_code: c for _, made in _claims_by_table(tables, kinds) for c in made}
     problems = []
     for code, repeated, unowned, _ in findings:
+        if not (repeated or unowned):
+            continue
         claim = claims[code]
         if repeated:
             problems.append(f"repeated keys in {claim.space}: {repeated}")
