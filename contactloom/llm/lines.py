@@ -6,9 +6,11 @@ counts. A line enters its filter when its count reaches the threshold, and is de
 the count falls back. Deleting documents thus undoes their effect on all others, at any later time.
 
 A change writes only the new documents' references, the counts that it touches, and the filters.
+The number of shards grows with the frequent lines, so the filter that a task holds stays small.
 """
 
 import json
+import math
 import struct
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
@@ -39,6 +41,7 @@ from contactloom.sources.filesystem import Location
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
+LINES_PER_SHARD = 1 << 18
 
 # The two halves of a line's 128-bit hash. The first picks its shard, the second its filter slot.
 _KEY = ["key", "check"]
@@ -61,6 +64,7 @@ class LineRule:
     min_chars: int
     min_documents: int
     shards: int
+    lines_per_shard: int = LINES_PER_SHARD
 
     def digest(self, line: bytes) -> bytes | None:
         key = line.strip()
@@ -107,11 +111,17 @@ class LineIndex:
         min_chars: int = MIN_CHARS,
         min_documents: int = MIN_DOCUMENTS,
         shards: int | None = None,
+        lines_per_shard: int = LINES_PER_SHARD,
     ) -> "LineIndex":
-        """Index a corpus, by default in as many shards as the session has shuffle partitions."""
-        if min_documents < 1:
-            raise ValueError("min_documents must be at least 1")
-        rule = LineRule(min_chars, min_documents, shards or shuffle_partitions(docs))
+        """Index a corpus, by default in as many shards as the session has shuffle partitions.
+
+        Whenever the shards would average over ``lines_per_shard`` frequent lines, now or after an
+        insertion, the lines are dealt into more shards. Results do not depend on their number.
+        """
+        if min_documents < 1 or lines_per_shard < 1:
+            raise ValueError("min_documents and lines_per_shard must be at least 1")
+        shards = shards or shuffle_partitions(docs)
+        rule = LineRule(min_chars, min_documents, shards, lines_per_shard)
         schemas = map(StructType.fromDDL, _TABLES.values())
         empty = cls(rule, *(empty_table(docs.sparkSession, schema) for schema in schemas))
         return empty._changed(empty.references, empty._references_of(docs))
@@ -145,8 +155,7 @@ class LineIndex:
         joined at line feeds, so a null or empty one is one empty line. A row without an id keeps
         all of its lines.
         """
-        frequent = self.counts.where(self._is_frequent("n_documents"))
-        confirmed = join_hot_keys(self._probe(self._lines_of(docs)), frequent, _KEY)
+        confirmed = join_hot_keys(self._probe(self._lines_of(docs)), self._frequent(), _KEY)
         lost = per_document(confirmed.where("doc_id != keeper"), "lost", *_KEY)
         columns = "n_lines bigint, n_dropped bigint, kept string"
         return annotate(docs, columns, self.rule.rewrite, lost)
@@ -169,6 +178,9 @@ class LineIndex:
     def _is_frequent(self, count: str) -> Column:
         return F.col(count) >= self.rule.min_documents
 
+    def _frequent(self) -> DataFrame:
+        return self.counts.where(self._is_frequent("n_documents"))
+
     def _changed(self, leaving: DataFrame, added: DataFrame) -> "LineIndex":
         removed = self.references.join(leaving, "doc_id", "left_semi")
         staying = self.references.join(leaving, "doc_id", "left_anti")
@@ -195,27 +207,38 @@ class LineIndex:
         touched = save_step(touched, "counts")
         recounted = touched.where("n_documents > 0").drop("n_before")
         counts = self.counts.join(touched, _KEY, "left_anti").unionByName(recounted)
-        filters = self._updated_filters(touched, counts)
-        return replace(self, references=staying.unionByName(added), counts=counts, filters=filters)
+        index = replace(self, references=staying.unionByName(added), counts=counts)
 
-    def _updated_filters(self, touched: DataFrame, counts: DataFrame) -> DataFrame:
-        """Insert and delete the lines that crossed the threshold; rebuild shards that overflow."""
-        enters = self._is_frequent("n_documents")
+        needed = math.ceil(index._frequent().count() / self.rule.lines_per_shard)
+        if needed > self.rule.shards:
+            # Twice what is needed, so that a growing index is dealt anew only now and then.
+            return index._resharded(2 * needed)
+        return replace(index, filters=index._updated_filters(touched))
 
-        def applied(lines: DataFrame, filters: DataFrame) -> DataFrame:
-            edits = lines.groupBy(self._shard()).agg(
-                F.sort_array(F.collect_list(F.when(enters, F.col("check")))).alias("entering"),
-                F.sort_array(F.collect_list(F.when(~enters, F.col("check")))).alias("leaving"),
-            )
-            shards = filters.join(edits, "shard", "full")
-            return save_step(map_partitions(shards, _TABLES["filters"], _edit_filters), "filters")
+    def _resharded(self, shards: int) -> "LineIndex":
+        index = replace(self, rule=replace(self.rule, shards=shards))
+        return replace(index, filters=index._edited(self.filters.limit(0), self._frequent()))
 
-        filters = applied(touched.where(enters != self._is_frequent("n_before")), self.filters)
+    def _updated_filters(self, touched: DataFrame) -> DataFrame:
+        """Insert and delete the lines that crossed the threshold; rebuild shards that overflow."""
+        crossed = self._is_frequent("n_documents") != self._is_frequent("n_before")
+        filters = self._edited(self.filters, touched.where(crossed))
         full = filters.where("slots IS NULL")
         if full.isEmpty():
             return filters
-        members = counts.where(enters).select("*", self._shard()).join(full, "shard", "left_semi")
-        return filters.where("slots IS NOT NULL").unionByName(applied(members.drop("shard"), full))
+        members = self._frequent().select("*", self._shard()).join(full, "shard", "left_semi")
+        rebuilt = self._edited(full, members.drop("shard"))
+        return filters.where("slots IS NOT NULL").unionByName(rebuilt)
+
+    def _edited(self, filters: DataFrame, lines: DataFrame) -> DataFrame:
+        """The filters with the frequent ones of these lines put in, and the others taken out."""
+        enters = self._is_frequent("n_documents")
+        edits = lines.groupBy(self._shard()).agg(
+            F.sort_array(F.collect_list(F.when(enters, F.col("check")))).alias("entering"),
+            F.sort_array(F.collect_list(F.when(~enters, F.col("check")))).alias("leaving"),
+        )
+        shards = filters.join(edits, "shard", "full")
+        return save_step(map_partitions(shards, _TABLES["filters"], _edit_filters), "filters")
 
     def _probe(self, lines: DataFrame) -> DataFrame:
         """The lines that their shard's filter may hold. A task keeps one filter at a time."""
@@ -235,7 +258,8 @@ def _ids_of(docs: DataFrame) -> DataFrame:
 
 def _edit_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each shard with its edited filter, or with null if the filter has run out of room."""
-    for row in (row for batch in batches for row in batch.to_pylist()):
+    one_by_one = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+    for (row,) in map(pa.RecordBatch.to_pylist, one_by_one):
         entering, leaving = (np.array(row[n] or [], np.int64) for n in ("entering", "leaving"))
         if row["slots"] is None:
             yield [row["shard"]], [CuckooFilter.of(entering).to_bytes()]

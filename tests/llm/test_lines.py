@@ -94,6 +94,18 @@ def test_insertions_and_deletions_equal_a_fresh_start(spark, tmp_path):
     assert sorted(shrunk.counts.collect()) == sorted(fresh.counts.collect())
 
 
+def test_shards_multiply_with_the_frequent_lines(spark):
+    first = [(n, FOOTER) for n in range(5)]
+    menu = "\n".join(prose(f"menu {n}", 12) for n in range(79))
+    second = [(n, menu) for n in range(5, 10)]
+    small = LineIndex.build(documents(spark, first), shards=1, lines_per_shard=20)
+    grown = small.insert(documents(spark, second))
+    assert (small.rule.shards, grown.rule.shards, grown.filters.count()) == (1, 8, 8)
+    assert stored_tags(grown) == 80
+    assert outcome(grown, documents(spark, first + second)) == brute_force(first + second)
+    assert stored_tags(grown.delete(documents(spark, second[:1]))) == 1
+
+
 def test_repeated_and_missing_ids(spark):
     docs = documents(spark, [(n, FOOTER) for n in (1, 1, 2, 2, None, None)])
     found = LineIndex.build(docs, min_documents=2).deduplicate(docs).collect()
