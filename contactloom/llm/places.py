@@ -3,6 +3,10 @@
 A task first compares the places of a few megabytes of its own text. Those that this already settles
 are routed by their document, and just one stands in for them under the key, so a key found in a
 third of all documents stays small. The rest are sorted by key and judged as a stream.
+
+A place's route thus depends on the documents read along with it. A task that is run again after the
+loss of an executor must choose the same routes, so the documents have to come in a repeatable
+order: from files, or sorted within their partitions.
 """
 
 from collections.abc import Callable, Iterator, Sequence

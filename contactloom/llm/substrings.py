@@ -78,7 +78,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     shared = repeated_places(docs, partial(_anchors, period=period, anchor=anchor))
     anchors = per_document(save_step(shared.drop("key"), "anchors"), "anchors", "position")
     extend = partial(_extensions, window=window, anchor=anchor)
-    later = later_places(docs.join(anchors, "doc_id"), extend)
+    # Only a merge join promises the order that a retried task needs. There the sort costs nothing.
+    later = later_places(docs.join(anchors, "doc_id").sortWithinPartitions("doc_id"), extend)
     return save_step(later.select("doc_id", "position"), "windows")
 
 

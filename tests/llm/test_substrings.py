@@ -1,7 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from contactloom.llm import substrings
+from contactloom.llm.places import later_places
 from contactloom.llm.substrings import difference_cover, remove_repeated_words
 from tests.llm.corpora import by_id, cluttered, documents, odd_rows, prose, runs_of
 
@@ -61,5 +64,19 @@ def test_repeated_and_missing_ids(spark):
     assert kept == [(0, text), (1, text), (1, text), (2, ""), (2, ""), (2, "")]
 
 
+def test_anchors_are_extended_in_an_order_that_a_retried_task_repeats(spark, monkeypatch):
+    arrivals = []
+
+    def recording(docs, find):
+        arrivals.extend(docs.select(F.spark_partition_id(), "doc_id").collect())
+        return later_places(docs, find)
+
+    monkeypatch.setattr(substrings, "later_places", recording)
+    rows = [(n * 7 % 41, prose("shared", 20)) for n in range(40)]
+    hash_joined = documents(spark, rows).hint("shuffle_hash")
+    assert outcome(hash_joined, 13) == brute_force(rows, 13)
+    assert len(arrivals) == len(rows) and arrivals == sorted(arrivals)
+
+
 def test_an_empty_table(spark):
     assert outcome(documents(spark, []), 13) == {}
