@@ -128,7 +128,8 @@ class Snapshot:
         def write_part(name: str) -> DataFrame:
             if before_write:
                 before_write(name)
-            marks = {_PART_NO: F.lit(len(parts[name]))} if name in patches else {}
+            is_patched = any(part.endswith(_PATCH_SUFFIX) for part in parts[name])
+            marks = {_PART_NO: F.lit(len(parts[name]))} if is_patched else {}
             path = f"{self.folder}/{parts[name][-1]}"
             rows = write_and_reopen(to_write[name].withColumns(marks), path)
             _written_here.add(path)

@@ -9,7 +9,7 @@ from contactloom.jobs import ingest, upkeep
 from contactloom.jobs.publishing import compact, copy_tables
 from contactloom.model import TABLES
 from contactloom.operators.constraints import ConstraintError, require_valid
-from contactloom.operators.upsert import DELETED
+from contactloom.operators.upsert import DELETED, tombstones
 from contactloom.sources import snapshots
 from contactloom.sources.snapshots import Patch, open_tables
 from tests import by_hand
@@ -118,6 +118,14 @@ def test_later_patches_overwrite_delete_and_restore_keys(spark, blank):
     assert first.table("companies").count() == 4
 
 
+def test_a_patch_does_not_hide_rows_appended_after_it(spark, blank):
+    companies = frame(spark, "companies", [(1, "a"), (2, "b"), (3, "c")])
+    deleted = Patch(tombstones(companies.where("name > 'a'"), ["company_id"]), ["company_id"])
+    patched = blank.write({"companies": companies}).write(patches={"companies": deleted})
+    after = patched.write(appended={"companies": companies.where("name = 'c'")})
+    assert sorted(after.table("companies").collect()) == [(1, "a"), (3, "c")]
+
+
 def test_missing_and_occupied_folders_are_errors(spark, blank, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_tables(spark, str(tmp_path / "misspelt"))
