@@ -16,7 +16,7 @@ from contactloom.model import TABLES, children_of
 from contactloom.operators.combine import stack
 from contactloom.operators.concurrency import run_together
 from contactloom.operators.constraints import KINDS, ORPHAN, require_valid
-from contactloom.plans.merge import INSERT_ONLY, Merge
+from contactloom.plans.merge import Merge
 from contactloom.plans.quality import row_counts
 from contactloom.sources.filesystem import Location
 from contactloom.sources.snapshots import Patch, Snapshot, open_tables
@@ -37,16 +37,14 @@ def publish_merge(
 
     ``reports`` replace their predecessors, and ``logs`` are appended to theirs.
     """
-
-    def to_write(name: str) -> DataFrame:
-        if name == "memberships" and name not in checked_tables(snapshot):
-            # Memberships are a set. Writing a pair that was stored twice leaves one of it.
-            copies = snapshot.table(name).groupBy(*TABLES[name].columns).count()
-            return stack([merge.changed(name), copies.where("count > 1").drop("count")])
-        return merge.changed(name)
-
-    plans = run_together(snapshot.spark, {name: partial(to_write, name) for name in merge.changes})
-    appended = {name: plans.pop(name) for name in INSERT_ONLY & plans.keys()}
+    planners = {name: partial(merge.changed, name) for name in merge.changes}
+    plans = run_together(snapshot.spark, planners)
+    appended = {name: plans.pop(name) for name in merge.changes if merge.only_inserts(name)}
+    if "memberships" in appended.keys() - checked_tables(snapshot):
+        # Memberships are a set. A patch with a pair that was stored twice leaves one of it.
+        copies = snapshot.table("memberships").groupBy(*TABLES["memberships"].columns).count()
+        repeated = copies.where("count > 1").drop("count")
+        plans["memberships"] = stack([appended.pop("memberships"), repeated])
     draft = snapshot.write(reports, {**appended, **(logs or {})}, _patches(plans), before_write)
     was_sound = checked_tables(snapshot) >= merge.changes.keys()
     written = {name: draft.written[name] for name in merge.changes} if was_sound else None

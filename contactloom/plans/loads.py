@@ -63,9 +63,7 @@ class Load:
             ["email", "step"], list(PHONE_KINDS.values()), "kind", "number"
         )
         changes = {
-            "states": written.where(is_two_letters("code")).select(
-                F.col("code").alias("state"), F.lit(None).cast("string").alias("name"), "step"
-            ),
+            "states": written.where(is_two_letters("code")).selectExpr("code AS state", "step"),
             "cities": written.select("state", "city", "step").dropna(),
             "companies": written.select("company", "step").dropna(),
             "departments": listed.select("department", "step"),

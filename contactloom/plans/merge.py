@@ -4,7 +4,7 @@
 has a ``step`` that orders it, such as its batch number or its place in the request log:
 
 ===========  ==================================================================================
-states       state, name. Creates the state; a non-null name also renames it.
+states       state. Creates the state. An optional name, where it is not null, also renames it.
 cities       state, city. Creates the city.
 companies    company. Creates the company.
 departments  department. Creates the department.
@@ -34,8 +34,8 @@ from contactloom.plans.views import NATURAL_KEYS
 
 Changes = Mapping[str, DataFrame]
 
-# Tables whose stored rows no change can alter, so that new rows can simply be appended.
-INSERT_ONLY = frozenset({"cities", "companies", "departments"})
+# Tables whose stored rows no change can alter.
+_INSERT_ONLY = frozenset({"cities", "companies", "departments", "memberships"})
 
 
 class Merge:
@@ -53,6 +53,12 @@ class Merge:
         """The id, natural key and ``added_in`` of every row that the changes name."""
         return self._names.of(table, "added_in")
 
+    def only_inserts(self, table: str) -> bool:
+        """Whether all stored rows stay as they are, so that the changed ones can be appended."""
+        if table == "states":
+            return "name" not in self.changes[table].columns
+        return table in _INSERT_ONLY
+
     def changed(self, table: str) -> DataFrame:
         """The rows to write, with the table's columns and the steps behind them.
 
@@ -92,6 +98,8 @@ class Merge:
         return new.withColumnRenamed(NATURAL_KEYS[table][-1], "name")
 
     def _states(self) -> DataFrame:
+        if self.only_inserts("states"):
+            return self._new_names("states").withColumn("code", F.col("name"))
         renames = last_writes(self.changes["states"].where(F.isnotnull("name")), ["state"])
         return (
             self.ids("states")

@@ -78,6 +78,8 @@ def test_loads_read_their_input_twice_and_write_what_they_change(
     one_row = [staged(email="c1000@example.com", phone1="555-0101", department="Audit")]
     after = ingest.load_staged(after, frame(spark, "staged_rows", one_row))
     assert rows_written(after) == 5
+    patched = {name for name in TABLES if after.parts[name][-1].endswith("-patch")}
+    assert patched == {"contacts", "addresses", "phones"}
 
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     compacted = compact(after)
