@@ -2,7 +2,8 @@
 
 Every passage of the corpus is compared with the passages of the benchmark in a latent semantic
 space (``latent``). Around each candidate, the longest common subsequence with the item decides, and
-a weaker overlap is enough if the item's answer stands there too.
+a weaker overlap is enough if the item's answer stands there too. A long item can leak in part, so
+the excerpt around the passage that was retrieved is checked in the same way.
 
 The benchmark is taken in blocks of a bounded size, and only a block and its space are sent to the
 tasks. Candidates are verified where they are found, so no document is shuffled.
@@ -13,6 +14,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ BLOCK_BYTES = 400_000
 _MATCHES = "doc_id bigint, item_id bigint, start int, end int, overlap double, has_answer boolean"
 _CORPUS_STRIDE = PASSAGE_WORDS // 2
 _ITEM_STRIDE = PASSAGE_WORDS // 4
+# In the place of an excerpt's first word: the item as a whole.
+_WHOLE = -1
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,8 @@ class Thresholds:
     A stretch of one and a half times the item's length must hold ``overlap`` of the item's words in
     their order, or ``overlap_with_answer`` of them and the answer word for word. An item without an
     answer has its last ``closing_words`` as one. Fewer than ``min_words`` agree by chance, so an
-    item that short only counts word for word. ``cosine`` selects the candidates.
+    item that short only counts word for word. Of an item longer than ``excerpt_words``, that many
+    words in a row count as an item too. ``cosine`` selects the candidates.
     """
 
     cosine: float = 0.4
@@ -53,13 +58,18 @@ class Thresholds:
     overlap_with_answer: float = 0.5
     closing_words: int = 4
     min_words: int = 8
+    excerpt_words: int = 64
 
 
 class Item:
-    """A benchmark item as hashed words."""
+    """A benchmark item as hashed words, or an excerpt from one of ``whole_length`` words."""
 
-    def __init__(self, words: list[int], answer: list[int], thresholds: Thresholds):
+    def __init__(
+        self, words: list[int], answer: list[int], thresholds: Thresholds, whole_length: int = 0
+    ):
         self.length = length = len(words)
+        self._words, self._thresholds = words, thresholds
+        self._whole_length = whole_length or length
         self._answer = answer or words[-thresholds.closing_words :]
         self._places: dict[int, int] = {}
         for place, word in enumerate(words):
@@ -72,6 +82,11 @@ class Item:
         self._width = length if is_short else length + length // 2
         self._step = max(length // 8, 1)
 
+    def excerpt(self, first: int) -> "Item":
+        """The excerpt from this word on. It keeps the item's answer."""
+        words = self._words[first : first + self._thresholds.excerpt_words]
+        return Item(words, self._answer, self._thresholds, self.length)
+
     def common_words(self, words: Sequence[int]) -> int:
         """The length of the longest common subsequence, bit-parallel (Hyyrö, AWOCA 2004)."""
         row = full = (1 << self.length) - 1
@@ -104,7 +119,7 @@ class Item:
         cuts = range(len(stretch) + 1)
         end = bisect_left(cuts, common, key=lambda cut: self.common_words(stretch[:cut]))
         skip = bisect_left(cuts, True, key=lambda cut: self.common_words(stretch[cut:end]) < common)
-        return skip - 1 - start, end - start, common / self.length, has_answer
+        return skip - 1 - start, end - start, common / self._whole_length, has_answer
 
 
 def find_contamination(
@@ -114,7 +129,7 @@ def find_contamination(
     answer_column: str | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """One row for each document and benchmark item that it holds; clean documents have none.
+    """One row for each document and item that it holds, whole or in part; clean ones have none.
 
     ``benchmark`` has ``item_id`` (bigint), ``text`` and perhaps an answer. The result has
     ``doc_id``, ``item_id``, the ``start`` and ``end`` of the best match in words, ``overlap`` (the
@@ -167,27 +182,55 @@ def _search(
         Item(texts.of_text(n).tolist(), answers.of_text(n).tolist(), thresholds)
         for n in range(len(block))
     ]
+    item_of_query = queries.text % len(items)
+    lengths = np.diff(texts.offsets)[item_of_query]
+    excerpt_of_query = _excerpts_around(queries.start, lengths, thresholds.excerpt_words)
 
     def matches(chunk: pa.RecordBatch) -> Columns:
         tokens = Tokens.of(chunk["text"])
         passages = Passages.of(tokens, _CORPUS_STRIDE)
+
+        @cache
+        def sought(item: int, first: int) -> Item:
+            return items[item] if first == _WHOLE else items[item].excerpt(first)
+
+        @cache
+        def words_of(text: int) -> list[int]:
+            return tokens.of_text(text).tolist()
+
         starts = defaultdict(set)
         for passage, query in index.search(passages, thresholds.cosine):
             positions = passages.start[passage] - queries.start[query]
-            candidates = passages.text[passage], queries.text[query] % len(items), positions
-            for text, item, position in set(zip(*(column.tolist() for column in candidates))):
-                if near := items[item].starts_near(tokens.of_text(text), position):
-                    starts[text, item].update(near)
+            hits = passages.text[passage], item_of_query[query], excerpt_of_query[query], positions
+            for text, item, first, position in _candidates(*hits):
+                if near := sought(item, first).starts_near(tokens.of_text(text), position):
+                    starts[text, item, first].update(near)
         rows = [
             (chunk["doc_id"][text].as_py(), item_ids[item], *match)
-            for (text, item), near in starts.items()
-            if (match := items[item].best_match(tokens.of_text(text).tolist(), near))
+            for (text, item, first), near in starts.items()
+            if (match := sought(item, first).best_match(words_of(text), near))
         ]
         return [[row[column] for row in rows] for column in range(6)]
 
     return save_step(map_chunks(docs, _MATCHES, matches), "matches")
 
 
+def _excerpts_around(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """Where the excerpt centred on each passage begins, given the lengths of their items."""
+    centred = np.clip(starts - (size - PASSAGE_WORDS) // 2, 0, lengths - size)
+    return np.where(lengths > size, centred, _WHOLE)
+
+
+def _candidates(*hits: np.ndarray) -> set[tuple[int, int, int, int]]:
+    """Each text, item, excerpt and position in the text to check: the whole item and its part."""
+    candidates = set()
+    for text, item, first, position in zip(*(column.tolist() for column in hits)):
+        candidates.add((text, item, _WHOLE, position))
+        if first != _WHOLE:
+            candidates.add((text, item, first, position + first))
+    return candidates
+
+
 def _holds(words: list[int], phrase: list[int]) -> bool:
     starts = (at for at, word in enumerate(words) if word == phrase[0])
     return any(words[at : at + len(phrase)] == phrase for at in starts)

@@ -103,6 +103,30 @@ def test_recall_of_paraphrases_against_checking_every_stretch(spark, sample):
     assert len(found) >= 0.95 * len(expected)
 
 
+def test_passages_of_long_items_are_found_and_other_texts_left_alone(spark, sample):
+    pick, (docs, short_items) = random.Random(1), sample
+    # Shuffled, so that the long items share their vocabulary with the corpus but no passage.
+    pool = [word for _, text in short_items for word in words_of(text)]
+    items = [pick.sample(pool, length) for length in (65, 90, 150, 400, 1_000)]
+    planted, expected = [], {}
+    for doc_id in range(-100, 0):
+        item_id = doc_id % len(items)
+        first = pick.randrange(len(items[item_id]) - 50)
+        around = words_of(pick.choice(docs)[1] or "")[:100]
+        planted.append((doc_id, " ".join([*around, *items[item_id][first : first + 51], *around])))
+        expected[doc_id, item_id] = len(around)
+
+    asked = benchmark(spark, [(item_id, " ".join(words)) for item_id, words in enumerate(items)])
+    whole = (-101, " ".join(items[3]))
+    found = sorted(find_contamination(documents(spark, [whole, *planted, *docs]), asked).collect())
+    assert found[0][:5] == (-101, 3, 0, 400, 1.0)
+    assert [row[:2] for row in found[1:]] == list(expected)
+    for row in found[1:]:
+        # A subsequence may trade words at the passage's edges for some that agree by chance.
+        assert min(row.end, expected[row[:2]] + 51) - max(row.start, expected[row[:2]]) >= 45
+        assert 51 <= round(row.overlap * len(items[row.item_id])) <= 65
+
+
 def test_answers_short_items_and_other_scripts(spark):
     loose = "Which stream flows past the capital of Veloria until it reaches the salt flats by Ansel"
     items = [(1, QUESTION, "the Amber Run"), (2, "blue paper lantern", None), (3, "古都を流れる川", "")]
