@@ -92,7 +92,8 @@ def scan_licenses(
 
     The columns are ``n_words``; ``n_base``, the number of places with a base phrase; ``first_word``
     and ``last_word``, the first and last start of one, or null; ``base_labels`` and ``labels``, as
-    sorted arrays; and ``score``, that of the best span, or 0.
+    sorted arrays; and ``score``, that of the best span, or 0. A null or empty text has no words and
+    no labels. Repeated rows all stay, each with the same summary.
     """
     is_base = F.col("verified") & F.col("base")
     base_start = F.when(is_base, F.col("start").cast("bigint"))
