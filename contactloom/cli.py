@@ -19,12 +19,14 @@ from contactloom.plans.history import table_differences
 from contactloom.plans.requests import WRITE_ROUTES
 from contactloom.queries.catalog import QUERIES
 from contactloom.session import build_session
-from contactloom.sources.csv_files import watch_files
+from contactloom.sources.csv_files import unannounced_files, watch_files
 from contactloom.sources.filesystem import Location
 from contactloom.sources.inputs import read_input_at, stream_input
 from contactloom.sources.snapshots import Snapshot, open_tables, read_directory
 from contactloom.streaming import aggregates, directory
 
+log = logging.getLogger(__name__)
+
 # Results are printed up to this many rows. With --out they are written whole.
 PRINTED_ROWS = 100
 
@@ -84,8 +86,8 @@ def backfill(spark: SparkSession, args: Arguments) -> Outcome:
 
 def apply_requests(spark: SparkSession, args: Arguments) -> Outcome:
     """Apply a log of write requests."""
-    log = _input(spark, args, "api_requests")
-    return writes.apply_requests(_target(spark, args), log, args.routes).snapshot
+    requests = _input(spark, args, "api_requests")
+    return writes.apply_requests(_target(spark, args), requests, args.routes).snapshot
 
 
 def apply_deletions(spark: SparkSession, args: Arguments) -> Outcome:
@@ -180,7 +182,9 @@ def stream(spark: SparkSession, args: Arguments) -> Outcome:
 
 
 def watch_csv(spark: SparkSession, args: Arguments) -> Outcome:
-    """Load each CSV file that appears in a folder, exactly once."""
+    """Load each CSV file that appears below a folder, exactly once."""
+    for path in unannounced_files(spark, args.input):
+        log.warning("%s is hidden or empty, and is only loaded by load-csv", path)
     arrivals = watch_files(spark, args.input, args.files_per_piece)
     directory.ingest_files(arrivals, args.tables, args.every).awaitTermination()
     return _target(spark, args)

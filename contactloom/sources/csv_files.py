@@ -35,6 +35,8 @@ _LISTING = pa.schema(
     }
 )
 _MARKER = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)\Z")
+# The names of files and folders that Spark's listing leaves out.
+_HIDDEN = re.compile(r"/\.|/_[^/=]*(/|\Z)|\._COPYING_\Z")
 
 # The records of one uploaded text are dealt out to tasks in runs of this length.
 _RECORDS_PER_RUN = 512
@@ -106,16 +108,34 @@ def scan_files(spark: SparkSession, paths: str | Sequence[str], ids_after: int =
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_piece: int | None = None) -> DataFrame:
-    """A stream with the ``path`` of each file that appears in a folder, oldest first."""
+    """A stream with the ``path`` of each file that appears below a folder, oldest first.
+
+    Empty files and names that start with ``_`` or ``.`` are not announced: that is how an upload
+    looks while it is under way. :func:`unannounced_files` lists them.
+    """
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .option("maxFilesPerTrigger", files_per_piece or FILES_PER_PIECE)
+        .option("recursiveFileLookup", True)
         .load(folder)
         .select(F.col("_metadata.file_path").alias("path"))
     )
 
 
+def unannounced_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files now below a folder that :func:`watch_files` passes over."""
+    location = Location(spark, folder)
+    if not location.exists():
+        raise FileNotFoundError(f"no CSV input at {folder}")
+    below = len(str(location))
+    return sorted(
+        path
+        for path, size, _ in location.files()
+        if (not size or _HIDDEN.search(path, below)) and not _MARKER.search(path)
+    )
+
+
 def write_files(rows: DataFrame, folder: str) -> None:
     """Write the eleven fields to a new folder, so that :func:`scan_files` gives them back."""
     rows.select(*FLAT_FIELDS).write.csv(

@@ -117,6 +117,22 @@ def test_watched_files_are_loaded_once_each(run, tmp_path):
     ]
 
 
+def test_watching_reaches_subfolders_and_names_what_it_passes_over(run, tmp_path, caplog):
+    inbox, tables = tmp_path / "_inbox", tmp_path / "tables"
+    (inbox / "march").mkdir(parents=True)
+    for name in ("march/a.csv", "march/.b.csv", "_c.csv"):
+        (inbox / name).write_text(csv_text([staged(last_name=name)]))
+    (inbox / "d.csv").touch()
+    (inbox / "_SUCCESS").touch()
+    run("watch-csv", inbox, tables)
+
+    assert [row["last_name"] for row in run("list-contacts", tables)] == ["march/a.csv"]
+    assert [row["file_name"] for row in run("show", tables, "file_verdicts")] == ["a.csv"]
+    named = [r.args[0].rpartition("_inbox/")[2] for r in caplog.records if "hidden" in r.msg]
+    assert named == ["_c.csv", "d.csv", "march/.b.csv"]
+    run("watch-csv", tmp_path / "nowhere", tables, status=2)
+
+
 def test_the_audit_fails_on_damaged_tables(run, tmp_path):
     sound = write_folder(tmp_path / "sound")
     damaged = write_folder(tmp_path / "damaged", phones=[(1, "fax", "555-0101")])
