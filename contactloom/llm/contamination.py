@@ -1,43 +1,38 @@
 """Finding benchmark items in a corpus, word for word or paraphrased.
 
-Every passage of the corpus is compared with the passages of the benchmark in a latent semantic
-space (``latent``). Around each candidate, the longest common subsequence with the item decides, and
-a weaker overlap is enough if the item's answer stands there too. A long item can leak in part, so
-the excerpt around the passage that was retrieved is checked in the same way.
+The longest common subsequence with an item decides whether a stretch of a document counts, and a
+weaker overlap is enough if the item's answer stands there too. A long item can leak in part, so its
+excerpts are checked in the same way. Only stretches that share too few words to count are passed
+over (``overlaps``), so the result is that of checking every stretch against every item.
 
-The benchmark is taken in blocks of a bounded size, and only a block and its space are sent to the
+The benchmark is taken in blocks of a bounded size, and only a block and its index are sent to the
 tasks. Candidates are verified where they are found, so no document is shuffled.
 """
 
 import math
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contactloom.llm.frames import Columns, identified, map_chunks, save_step, without
-from contactloom.llm.latent import (
-    PASSAGE_WORDS,
-    LatentIndex,
-    Passages,
-    Tokens,
-    inverse_document_frequencies,
-)
+from contactloom.llm.latent import PASSAGE_WORDS, Tokens, inverse_document_frequencies
+from contactloom.llm.overlaps import OverlapIndex, Probe
 from contactloom.operators.combine import empty_table, stack
 
 BLOCK_BYTES = 400_000
 
 _MATCHES = "doc_id bigint, item_id bigint, start int, end int, overlap double, has_answer boolean"
-_CORPUS_STRIDE = PASSAGE_WORDS // 2
-_ITEM_STRIDE = PASSAGE_WORDS // 4
+# Excerpts are looked for in bands of this many consecutive ones, each named by its first word.
+_BAND = 8
+_BANDS_IN_CACHE = 512
 # In the place of an excerpt's first word: the item as a whole.
 _WHOLE = -1
 
@@ -50,10 +45,9 @@ class Thresholds:
     their order, or ``overlap_with_answer`` of them and the answer word for word. An item without an
     answer has its last ``closing_words`` as one. Fewer than ``min_words`` agree by chance, so an
     item that short only counts word for word. Of an item longer than ``excerpt_words``, that many
-    words in a row count as an item too. ``cosine`` selects the candidates.
+    words in a row count as an item too.
     """
 
-    cosine: float = 0.4
     overlap: float = 0.7
     overlap_with_answer: float = 0.5
     closing_words: int = 4
@@ -80,13 +74,28 @@ class Item:
         )
         is_short = length < thresholds.min_words
         self._width = length if is_short else length + length // 2
-        self._step = max(length // 8, 1)
 
     def excerpt(self, first: int) -> "Item":
         """The excerpt from this word on. It keeps the item's answer."""
         words = self._words[first : first + self._thresholds.excerpt_words]
         return Item(words, self._answer, self._thresholds, self.length)
 
+    def parts(self, band: int) -> list["Item"]:
+        """The excerpts of a band, or the item itself."""
+        if band == _WHOLE:
+            return [self]
+        firsts = range(self.length - self._thresholds.excerpt_words + 1)
+        return [self.excerpt(first) for first in firsts[band : band + _BAND]]
+
+    def probes(self) -> Iterator[tuple[int, Probe]]:
+        """For the whole item and each band, the least that a stretch must hold to count."""
+        if self.length:
+            yield _WHOLE, Probe(self._words, self._needed_with_answer, self._width)
+        size = self._thresholds.excerpt_words
+        for band in range(0, self.length - size + 1 if self.length > size else 0, _BAND):
+            words, part = self._words[band : band + size + _BAND - 1], self.excerpt(band)
+            yield band, Probe(words, part._needed_with_answer, part._width)
+
     def common_words(self, words: Sequence[int]) -> int:
         """The length of the longest common subsequence, bit-parallel (Hyyrö, AWOCA 2004)."""
         row = full = (1 << self.length) - 1
@@ -95,23 +104,27 @@ class Item:
             row = ((row + matches) | (row - matches)) & full
         return self.length - row.bit_count()
 
-    def starts_near(self, words: np.ndarray, position: int) -> range:
-        """The stretches to try if the item begins about here; none if too little agrees there."""
-        first = max(position - PASSAGE_WORDS - self.length // 2, 0) // self._step * self._step
-        last = max(position + PASSAGE_WORDS, 0)
-        common = self.common_words(words[first : last + self._width].tolist())
-        return range(first, last + 1 if common >= self._needed_with_answer else 0, self._step)
-
-    def best_match(self, words: list[int], starts: Iterable[int]) -> tuple | None:
-        """The start, end, overlap and answer check of the best stretch that counts."""
-        counting = []
-        for start in starts:
+    def best_match(self, words: list[int], starts: Iterable[int], rival: float = 0) -> tuple | None:
+        """The start, end, overlap and answer check of the best stretch that counts.
+
+        Stretches whose overlap is below ``rival``, that of an earlier match, are left out.
+        """
+        least = max(self._needed_with_answer, round(rival * self._whole_length))
+        if least > self.length:
+            return None
+        counting, resume = [], 0
+        for start in sorted(starts):
+            if start < resume:
+                continue
             common = self.common_words(words[start : start + self._width])
-            if common >= self._needed_with_answer:
+            # Moving on by one word gains at most one common word.
+            resume = start + least - common
+            if common >= least:
                 end = start + self._width + PASSAGE_WORDS + len(self._answer)
                 has_answer = _holds(words[start:end], self._answer)
                 if has_answer or common >= self._needed:
                     counting.append((common, has_answer, -start))
+                    least = common
         if not counting:
             return None
         common, has_answer, start = max(counting)
@@ -171,66 +184,45 @@ def _search(
     docs: DataFrame, idf: np.ndarray, block: pa.RecordBatch, thresholds: Thresholds
 ) -> DataFrame:
     texts, answers = Tokens.of(block["text"]), Tokens.of(block["answer"])
-    # An item is looked for both alone and followed by its answer.
-    answered = pc.binary_join_element_wise(block["text"], block["answer"], " ")
-    queries = Passages.of(Tokens.of(pa.concat_arrays([block["text"], answered])), _ITEM_STRIDE)
-    if not len(queries.terms):
-        return empty_table(docs.sparkSession, StructType.fromDDL(_MATCHES))
-    index = LatentIndex.fit(docs, idf, queries)
     item_ids = block["item_id"].to_pylist()
     items = [
         Item(texts.of_text(n).tolist(), answers.of_text(n).tolist(), thresholds)
         for n in range(len(block))
     ]
-    item_of_query = queries.text % len(items)
-    lengths = np.diff(texts.offsets)[item_of_query]
-    excerpt_of_query = _excerpts_around(queries.start, lengths, thresholds.excerpt_words)
+    probes = [(n, *probe) for n, item in enumerate(items) for probe in item.probes()]
+    if not probes:
+        return empty_table(docs.sparkSession, StructType.fromDDL(_MATCHES))
+    index = OverlapIndex([probe for *_, probe in probes], idf)
+    aims = [aim for *aim, _ in probes]
 
     def matches(chunk: pa.RecordBatch) -> Columns:
         tokens = Tokens.of(chunk["text"])
-        passages = Passages.of(tokens, _CORPUS_STRIDE)
 
-        @cache
-        def sought(item: int, first: int) -> Item:
-            return items[item] if first == _WHOLE else items[item].excerpt(first)
+        @lru_cache(_BANDS_IN_CACHE)
+        def sought(item: int, band: int) -> list[Item]:
+            return items[item].parts(band)
 
         @cache
         def words_of(text: int) -> list[int]:
             return tokens.of_text(text).tolist()
 
-        starts = defaultdict(set)
-        for passage, query in index.search(passages, thresholds.cosine):
-            positions = passages.start[passage] - queries.start[query]
-            hits = passages.text[passage], item_of_query[query], excerpt_of_query[query], positions
-            for text, item, first, position in _candidates(*hits):
-                if near := sought(item, first).starts_near(tokens.of_text(text), position):
-                    starts[text, item, first].update(near)
-        rows = [
-            (chunk["doc_id"][text].as_py(), item_ids[item], *match)
-            for (text, item, first), near in starts.items()
-            if (match := sought(item, first).best_match(words_of(text), near))
-        ]
+        starts = defaultdict(list)
+        for probe, text, first, stop in index.search(tokens):
+            item, band = aims[probe]
+            starts[text, item, band].append(range(first, stop))
+
+        rows, best_overlap = [], defaultdict(float)
+        for text, item, band in sorted(starts):
+            near = set().union(*starts[text, item, band])
+            for part in sought(item, band):
+                if match := part.best_match(words_of(text), near, best_overlap[text, item]):
+                    best_overlap[text, item] = match[2]
+                    rows.append((chunk["doc_id"][text].as_py(), item_ids[item], *match))
         return [[row[column] for row in rows] for column in range(6)]
 
     return save_step(map_chunks(docs, _MATCHES, matches), "matches")
 
 
-def _excerpts_around(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
-    """Where the excerpt centred on each passage begins, given the lengths of their items."""
-    centred = np.clip(starts - (size - PASSAGE_WORDS) // 2, 0, lengths - size)
-    return np.where(lengths > size, centred, _WHOLE)
-
-
-def _candidates(*hits: np.ndarray) -> set[tuple[int, int, int, int]]:
-    """Each text, item, excerpt and position in the text to check: the whole item and its part."""
-    candidates = set()
-    for text, item, first, position in zip(*(column.tolist() for column in hits)):
-        candidates.add((text, item, _WHOLE, position))
-        if first != _WHOLE:
-            candidates.add((text, item, first, position + first))
-    return candidates
-
-
 def _holds(words: list[int], phrase: list[int]) -> bool:
     starts = (at for at, word in enumerate(words) if word == phrase[0])
     return any(words[at : at + len(phrase)] == phrase for at in starts)

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +101,43 @@ def test_recall_of_paraphrases_against_checking_every_stretch(spark, sample):
     matches = find_contamination(documents(spark, rows), benchmark(spark, items))
     found = {tuple(row[:2]) for row in matches.collect()}
     assert found <= expected and len(expected) > 200
-    assert len(found) >= 0.95 * len(expected)
+    assert found == expected
+
+
+@pytest.mark.parametrize(("percent", "kept_at_end"), [(25, 0), (30, 0), (50, 4)])
+def test_paraphrases_without_the_rarest_words_are_all_found(spark, sample, percent, kept_at_end):
+    pick, (docs, items) = random.Random(2), sample
+    frequency = Counter(word for _, text in docs for word in set(words_of(text)))
+    # Made-up paraphrases: other words stand in for the rarest ones, but perhaps not for the answer.
+    planted, expected = [], set()
+    for doc_id in range(-200, 0):
+        item_id, text = items[doc_id % len(items)]
+        words, around = words_of(text), words_of(pick.choice(docs)[1])[:80]
+        rarest = sorted(range(len(words) - kept_at_end), key=lambda at: frequency[words[at]])
+        for at in rarest[: len(words) * percent // 100]:
+            words[at] = f"other{pick.randrange(10**6)}"
+        planted.append((doc_id, " ".join([*around[pick.randrange(90) :], *words, *around])))
+        expected.add((doc_id, item_id))
+    matches = find_contamination(documents(spark, planted + docs), benchmark(spark, items))
+    assert len(expected & {row[:2] for row in matches.collect()}) == 200
+
+
+def test_matches_equal_those_of_every_excerpt_in_every_stretch(spark):
+    pick, rules = random.Random(3), Thresholds(excerpt_words=24)
+    # So few different words that many stretches come close to the thresholds by chance.
+    items = [pick.choices("abcdefg", k=length) for length in (1, 3, 8, 15, 24, 25, 33, 50)]
+    texts = [pick.choices("abcdefg", k=pick.randrange(90)) for _ in range(60)]
+    expected = {}
+    for item_id, words in enumerate(items):
+        item = Item(words, [], rules)
+        parts = [item, *map(item.excerpt, range(item.length - rules.excerpt_words + 1))]
+        for doc_id, text in enumerate(texts):
+            tried = (part.best_match(text, [at]) for part in parts for at in range(len(text)))
+            if counting := [match[2:] for match in tried if match]:
+                expected[doc_id, item_id] = max(counting)
+    docs, asked = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    found = find_contamination(documents(spark, docs), benchmark(spark, asked), rules).collect()
+    assert len(expected) > 80 and {row[:2]: row[4:] for row in found} == expected
 
 
 def test_passages_of_long_items_are_found_and_other_texts_left_alone(spark, sample):
