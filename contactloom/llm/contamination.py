@@ -1,9 +1,10 @@
 """Finding benchmark items in a corpus, word for word or paraphrased.
 
 The longest common subsequence with an item decides whether a stretch of a document counts, and a
-weaker overlap is enough if the item's answer stands there too. A long item can leak in part, so its
-excerpts are checked in the same way. Only stretches that share too few words to count are passed
-over (``overlaps``), so the result is that of checking every stretch against every item.
+weaker overlap is enough if the item's answer stands there too. So is one long unbroken quote. A
+long item can leak in part, so its excerpts are checked in the same way. Only stretches that share
+too few words to count are passed over (``overlaps``), so the result is that of checking every
+stretch against every item.
 
 The benchmark is taken in blocks of a bounded size, and only a block and its index are sent to the
 tasks. Candidates are verified where they are found, so no document is shuffled.
@@ -14,7 +15,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,8 @@ class Thresholds:
     their order, or ``overlap_with_answer`` of them and the answer word for word. An item without an
     answer has its last ``closing_words`` as one. Fewer than ``min_words`` agree by chance, so an
     item that short only counts word for word. Of an item longer than ``excerpt_words``, that many
-    words in a row count as an item too.
+    words in a row count as an item too. An unbroken quote of ``run_words`` counts whatever the
+    item's length.
     """
 
     overlap: float = 0.7
@@ -53,6 +55,7 @@ class Thresholds:
     closing_words: int = 4
     min_words: int = 8
     excerpt_words: int = 64
+    run_words: int = 20
 
 
 class Item:
@@ -74,6 +77,8 @@ class Item:
         )
         is_short = length < thresholds.min_words
         self._width = length if is_short else length + length // 2
+        # Quotes from a long item are found in its excerpts.
+        self._run = length if length > thresholds.excerpt_words else thresholds.run_words
 
     def excerpt(self, first: int) -> "Item":
         """The excerpt from this word on. It keeps the item's answer."""
@@ -87,14 +92,24 @@ class Item:
         firsts = range(self.length - self._thresholds.excerpt_words + 1)
         return [self.excerpt(first) for first in firsts[band : band + _BAND]]
 
-    def probes(self) -> Iterator[tuple[int, Probe]]:
-        """For the whole item and each band, the least that a stretch must hold to count."""
-        if self.length:
-            yield _WHOLE, Probe(self._words, self._needed_with_answer, self._width)
+    def probes(self) -> Iterator[tuple[int, int, Probe]]:
+        """For the whole item and each band, the least that a stretch must hold to count.
+
+        Gives the band, how many words before the probe's find a stretch may start, and the probe.
+        """
         size = self._thresholds.excerpt_words
-        for band in range(0, self.length - size + 1 if self.length > size else 0, _BAND):
-            words, part = self._words[band : band + size + _BAND - 1], self.excerpt(band)
-            yield band, Probe(words, part._needed_with_answer, part._width)
+        sought = [(_WHOLE, self._words, self)] if self.length else []
+        if self.length > size:
+            bands, part = range(0, self.length - size + 1, _BAND), self.excerpt(0)
+            sought += [(band, self._words[band : band + size + _BAND - 1], part) for band in bands]
+        for band, words, part in sought:
+            yield band, 0, Probe(words, part._needed_with_answer, part._width)
+            if part._run < part._needed_with_answer:
+                yield band, part._width - part._run, Probe(words, part._run, part._run)
+
+    @cached_property
+    def _quotes(self) -> set[tuple[int, ...]]:
+        return set(_runs(self._words, self._run))
 
     def common_words(self, words: Sequence[int]) -> int:
         """The length of the longest common subsequence, bit-parallel (Hyyrö, AWOCA 2004)."""
@@ -109,20 +124,22 @@ class Item:
 
         Stretches whose overlap is below ``rival``, that of an earlier match, are left out.
         """
-        least = max(self._needed_with_answer, round(rival * self._whole_length))
+        least = max(min(self._needed_with_answer, self._run), round(rival * self._whole_length))
         if least > self.length:
             return None
         counting, resume = [], 0
         for start in sorted(starts):
             if start < resume:
                 continue
-            common = self.common_words(words[start : start + self._width])
+            stretch = words[start : start + self._width]
+            common = self.common_words(stretch)
             # Moving on by one word gains at most one common word.
             resume = start + least - common
             if common >= least:
                 end = start + self._width + PASSAGE_WORDS + len(self._answer)
                 has_answer = _holds(words[start:end], self._answer)
-                if has_answer or common >= self._needed:
+                needed = self._needed_with_answer if has_answer else self._needed
+                if common >= needed or not self._quotes.isdisjoint(_runs(stretch, self._run)):
                     counting.append((common, has_answer, -start))
                     least = common
         if not counting:
@@ -208,8 +225,8 @@ def _search(
 
         starts = defaultdict(list)
         for probe, text, first, stop in index.search(tokens):
-            item, band = aims[probe]
-            starts[text, item, band].append(range(first, stop))
+            item, band, lead = aims[probe]
+            starts[text, item, band].append(range(max(first - lead, 0), stop))
 
         rows, best_overlap = [], defaultdict(float)
         for text, item, band in sorted(starts):
@@ -223,6 +240,10 @@ def _search(
     return save_step(map_chunks(docs, _MATCHES, matches), "matches")
 
 
+def _runs(words: list[int], size: int) -> Iterator[tuple[int, ...]]:
+    return (tuple(words[at : at + size]) for at in range(len(words) - size + 1))
+
+
 def _holds(words: list[int], phrase: list[int]) -> bool:
     starts = (at for at, word in enumerate(words) if word == phrase[0])
     return any(words[at : at + len(phrase)] == phrase for at in starts)

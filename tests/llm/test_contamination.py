@@ -122,8 +122,9 @@ def test_paraphrases_without_the_rarest_words_are_all_found(spark, sample, perce
     assert len(expected & {row[:2] for row in matches.collect()}) == 200
 
 
-def test_matches_equal_those_of_every_excerpt_in_every_stretch(spark):
-    pick, rules = random.Random(3), Thresholds(excerpt_words=24)
+@pytest.mark.parametrize("run_words", [20, 4])
+def test_matches_equal_those_of_every_excerpt_in_every_stretch(spark, run_words):
+    pick, rules = random.Random(3), Thresholds(excerpt_words=24, run_words=run_words)
     # So few different words that many stretches come close to the thresholds by chance.
     items = [pick.choices("abcdefg", k=length) for length in (1, 3, 8, 15, 24, 25, 33, 50)]
     texts = [pick.choices("abcdefg", k=pick.randrange(90)) for _ in range(60)]
@@ -164,6 +165,22 @@ def test_passages_of_long_items_are_found_and_other_texts_left_alone(spark, samp
         assert 51 <= round(row.overlap * len(items[row.item_id])) <= 65
 
 
+def test_a_long_unbroken_quote_counts_whatever_the_length_of_its_item(spark):
+    items = [[f"q{length}w{n}" for n in range(length)] for length in (30, 40, 44, 59, 64, 65, 300)]
+    rows, expected = [], []
+    for item_id, words in enumerate(items):
+        for first, size in [(0, 20), (3, 20), (5, min(max(len(words) // 2, 20), 44))]:
+            quote, at = " ".join(words[first : first + size]), 9 * first
+            expected.append((len(rows), item_id, at, at + size, size / len(words), False))
+            rows.append((len(rows), f"{prose(1, at)} {quote} {prose(2, at)}"))
+        for too_little in (words[:19], [*words[:10], "and", *words[10:20]]):
+            rows.append((len(rows), " ".join([prose(3, 30), *too_little, prose(4, 30)])))
+    docs, asked = documents(spark, rows), benchmark(spark, list(enumerate(map(" ".join, items))))
+    found = sorted(map(tuple, find_contamination(docs, asked).collect()))
+    assert len(found) == 21 and found == expected
+    assert drop_contaminated(docs, asked).count() == 14
+
+
 def test_answers_short_items_and_other_scripts(spark):
     loose = "Which stream flows past the capital of Veloria until it reaches the salt flats by Ansel"
     items = [(1, QUESTION, "the Amber Run"), (2, "blue paper lantern", None), (3, "古都を流れる川", "")]
