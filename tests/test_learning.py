@@ -102,6 +102,18 @@ def test_namesakes_never_hide_the_true_candidate(spark, namesakes):
     assert {(1, 0), (2, 0)} <= pairs and len(pairs) <= 8 * profiles.NEIGHBOURS
 
 
+@pytest.mark.parametrize("shared", [{"phone1": "555-010-0100"}, {"company_name": "Mill"}])
+def test_colleagues_do_not_hide_a_person_whose_last_name_is_missing_or_mistyped(spark, shared):
+    names = [("Ada", "Oakley"), ("Ada", None), ("Ada", "Zakley")]
+    names += [(f"Bo{n}", f"{['Elm', 'Yew'][n % 2]}{n}") for n in range(400)]
+    people = [staged(n, first_name=a, last_name=b, **shared) for n, (a, b) in enumerate(names)]
+    rows, fields = frame(spark, "staged_rows", people), profiles.FIELDS_WITHOUT_EMAIL
+    described = rows.select(F.col("batch_no").alias("profile_id"), profiles.staged_profile(fields))
+    is_flawed = F.col("profile_id").isin(1, 2)
+    compared = profiles.compare_neighbours(described, fields, seeks=is_flawed, offered=~is_flawed)
+    assert {(1, 0), (2, 0)} <= {tuple(row[:2]) for row in compared.collect()}
+
+
 def _town(households):
     """Couples who share a last name, a home and a landline, and all work behind one switchboard."""
     rng = random.Random(8)
