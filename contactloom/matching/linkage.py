@@ -16,6 +16,7 @@ from contactloom.matching.profiles import (
     compare_neighbours,
     count_patterns,
     likely_pairs,
+    profile_digest,
     staged_profile,
     stored_profiles,
 )
@@ -32,6 +33,9 @@ MIN_SCORE = 0.5
 _SHOWN = ("batch_no", "first_name", "last_name", "address", "phone1", "split", "true_contact_id")
 _NEWTON_STEPS = 50
 
+# The halves of a 128-bit hash of a whole staged row, which tells copies without shuffling them.
+_ROW_HASH = ("row_hash_1", "row_hash_2")
+
 
 def match_rows(staged: DataFrame, directory: Directory) -> DataFrame:
     """The best contact for each distinct row that is held out or has no email.
@@ -56,8 +60,8 @@ def match_rows(staged: DataFrame, directory: Directory) -> DataFrame:
     pairs = materialize(compared.drop("a", "b"), "pairs")
 
     def with_id(records: DataFrame, name: str) -> DataFrame:
-        ids = profiles.select("profile", F.col("profile_id").alias(name))
-        return join_hot_keys(records, ids, ["profile"])
+        ids = profiles.select(profile_digest(), F.col("profile_id").alias(name))
+        return join_hot_keys(records.select("*", profile_digest()), ids, ["digest"])
 
     truths = with_id(contacts, "true_id").selectExpr("contact_id AS true_contact_id", "true_id")
     examples = with_id(rows.where("split = 'train'"), "id_a").join(truths, "true_contact_id")
@@ -72,18 +76,24 @@ def match_rows(staged: DataFrame, directory: Directory) -> DataFrame:
             F.max("score").alias("score"),
         )
     )
-    asking = with_id(rows.where("split != 'train'"), "id_a")
+    asking = with_id(rows.where("split != 'train'").distinct(), "id_a")
     answered = join_hot_keys(asking, best, ["id_a"], "left")
     return answered.select(*_SHOWN, F.col("matched").alias("matched_contact_id"), "score")
 
 
 def _labelled_rows(staged: DataFrame, directory: Directory) -> DataFrame:
-    """The distinct rows with no email or a telling one, with ``split``, truth and ``profile``."""
-    rows = materialize(staged.distinct(), "distinct-rows")
-    total = rows.count()
+    """The rows with no email or a telling one, with ``split``, truth and ``profile``.
+
+    Copies of a staged row stay, and only they are equal in all of these columns.
+    """
+    # Hashing skips nulls, so they are marked apart.
+    whole = [*staged.columns, *map(F.isnull, staged.columns)]
+    rows = staged.withColumns({half: F.xxhash64(F.lit(half), *whole) for half in _ROW_HASH})
     rows = rows.withColumn("email", null_if_empty(F.trim("email")))
-    # At most twenty emails can each be on a twentieth of the rows.
-    placeholders = rows.groupBy("email").count().where(F.col("count") * PLACEHOLDER_RATIO >= total)
+    sizes = materialize(rows.groupBy("email").agg(F.count_distinct(*_ROW_HASH).alias("n")), "sizes")
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    # At most twenty emails can each be on a twentieth of the distinct rows.
+    placeholders = sizes.where(F.col("n") * PLACEHOLDER_RATIO >= total)
     truth = F.col("contact_id")
     labelled = (
         rows.join(F.broadcast(placeholders), "email", "left_anti")
@@ -91,7 +101,8 @@ def _labelled_rows(staged: DataFrame, directory: Directory) -> DataFrame:
         .where(F.isnull("email") | truth.isNotNull())
         .withColumns({"split": split_by(truth, truth), "true_contact_id": truth})
     )
-    return materialize(labelled.select(*_SHOWN, staged_profile(FIELDS_WITHOUT_EMAIL)), "labelled")
+    described = labelled.select(*_SHOWN, *_ROW_HASH, staged_profile(FIELDS_WITHOUT_EMAIL))
+    return materialize(described, "labelled")
 
 
 def _learn(examples: DataFrame) -> Model:

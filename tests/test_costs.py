@@ -5,10 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from contactloom.matching import linkage
 from contactloom.operators import scratch
 from contactloom.operators.blocking import sorted_neighbours
 from contactloom.sources import snapshots
 from contactloom.sources.parquet_files import write_and_reopen
+from tests.folders import contact, frame, staged
 
 
 @pytest.fixture
@@ -71,3 +73,12 @@ def test_neighbours_do_not_depend_on_where_blocks_are_cut(spark, settings, batch
     members = spark.createDataFrame(rows, "id long, block long, name string, s boolean, o boolean")
     met = sorted_neighbours(members, "id", ["name"], F.col("s"), F.col("o"), reach=2)
     assert sorted(met.collect()) == expected
+
+
+def test_matching_tells_copies_without_shuffling_unused_fields(spark, stored, executed):
+    rows = [staged(n, email=None, city="x" * 100_000) for n in range(20)]
+    rows += [rows[0], staged(20, email=None, city="AB"), staged(20, email=None, state="AB")]
+    directory = stored(contacts=[contact(1)]).directory
+    matches = linkage.match_rows(frame(spark, "staged_rows", rows), directory).collect()
+    assert sorted(row.batch_no for row in matches) == [*range(21), 20]
+    assert _shuffled(executed, "dataSize") < 100_000
