@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -171,18 +172,18 @@ def resume_loads(
             load = prepare_load(staged.where(F.col("batch_no").isin(group)))
             changes = {} if batch_totals(load.batches).last_batch is None else load.changes()
             merge = Merge(snapshot.directory, changes, closed=True)
-            logs = {"load_ledger": _ledger_entries(load, merge)}
-            snapshot = publish_merge(snapshot, merge, logs=logs, before_write=before_write)
+            ledger = partial(_ledger_entries, load, merge)
+            snapshot = publish_merge(snapshot, merge, before_write=before_write, accounts=ledger)
         pending = pending[len(group) :]
     return snapshot
 
 
-def _ledger_entries(load: Load, merge: Merge) -> DataFrame:
+def _ledger_entries(load: Load, merge: Merge, written: Tables) -> Tables:
     """Loads never remove a row, so a table's size is the running total of its rows by origin."""
     stored = merge.stored.replacing({"memberships": merge.stored["memberships"].distinct()})
     origins = [stored[name].select(F.lit(1).alias(size)) for name, size in LEDGER_COLUMNS.items()]
     for name in merge.changes:
-        added = merge.added(name).withColumnRenamed("added_in", "batch_no")
+        added = merge.added(name, written[name]).withColumnRenamed("added_in", "batch_no")
         origins.append(added.select("batch_no", F.lit(1).alias(LEDGER_COLUMNS[name])))
     one_row_per_batch = (
         stack([*origins, load.batches.select("batch_no", "status")])
@@ -193,8 +194,9 @@ def _ledger_entries(load: Load, merge: Merge) -> DataFrame:
         )
     )
     so_far = Window.orderBy(F.asc_nulls_first("batch_no"))
-    return one_row_per_batch.select(
+    entries = one_row_per_batch.select(
         "batch_no",
         F.when(F.col("refused"), "refused").otherwise("loaded").alias("status"),
         *(F.sum(column).over(so_far).alias(column) for column in LEDGER_COLUMNS.values()),
-    ).where(F.isnotnull("batch_no"))
+    )
+    return {"load_ledger": entries.where(F.isnotnull("batch_no"))}

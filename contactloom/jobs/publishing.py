@@ -32,10 +32,12 @@ def publish_merge(
     reports: Tables | None = None,
     logs: Tables | None = None,
     before_write: Callable[[str], None] | None = None,
+    accounts: Callable[[Tables], Tables] | None = None,
 ) -> Snapshot:
     """Publish a merge into the snapshot's directory, together with tables that tell about it.
 
-    ``reports`` replace their predecessors, and ``logs`` are appended to theirs.
+    ``reports`` replace their predecessors, and ``logs`` are appended to theirs. ``accounts`` is
+    given the changed rows once they are written, and returns further logs.
     """
     planners = {name: partial(merge.changed, name) for name in merge.changes}
     plans = run_together(snapshot.spark, planners)
@@ -46,6 +48,8 @@ def publish_merge(
         repeated = copies.where("count > 1").drop("count")
         plans["memberships"] = stack([appended.pop("memberships"), repeated])
     draft = snapshot.write(reports, {**appended, **(logs or {})}, _patches(plans), before_write)
+    if accounts:
+        draft = draft.write(appended=accounts(draft.written), before_write=before_write)
     was_sound = checked_tables(snapshot) >= merge.changes.keys()
     written = {name: draft.written[name] for name in merge.changes} if was_sound else None
     return _check_and_publish(_with_checked(draft, merge.changes), merge.changes, KINDS, written)

@@ -37,6 +37,8 @@ Changes = Mapping[str, DataFrame]
 # Tables whose stored rows no change can alter.
 _INSERT_ONLY = frozenset({"cities", "companies", "departments", "memberships"})
 
+_STEPS = ("added_in", "first_written_in", "written_in")
+
 
 class Merge:
     """The rows that some changes insert or overwrite in the ``stored`` directory.
@@ -63,8 +65,8 @@ class Merge:
         """The rows to write, with the table's columns and the steps behind them.
 
         ``added_in`` created a row and is null for a stored one; addresses and phones, which are
-        written without a look at the stored ones, lack it. ``written_in`` is the last step that
-        wrote a row of a table that can be overwritten.
+        written without a look at the stored ones, have ``first_written_in`` instead. ``written_in``
+        is the last step that wrote a row of a table that can be overwritten.
         """
         rows = {
             "states": self._states,
@@ -76,15 +78,19 @@ class Merge:
             "phones": self._phones,
             "memberships": self._memberships,
         }[table]()
-        steps = (name for name in ("added_in", "written_in") if name in rows.columns)
-        return rows.select(*TABLES[table].columns, *steps)
+        return rows.select(*TABLES[table].columns, *(s for s in _STEPS if s in rows.columns))
+
+    def added(self, table: str, changed: DataFrame | None = None) -> DataFrame:
+        """The rows that the changes create, with ``added_in``.
 
-    def added(self, table: str) -> DataFrame:
-        """The rows that the changes create, with ``added_in``."""
+        If the table's ``changed`` rows have been written, giving them spares merging them again.
+        """
+        rows = self.changed(table) if changed is None else changed
         if table in ("addresses", "phones"):
-            rows = self._addresses() if table == "addresses" else self._phones()
-            return self._not_stored(rows, table).withColumnRenamed("first_written_in", "added_in")
-        return self.changed(table).where(F.isnotnull("added_in"))
+            key = list(TABLES[table].unique_keys[0])
+            new = rows.join(self.stored[table].join(rows, key, "left_semi"), key, "left_anti")
+            return new.withColumnRenamed("first_written_in", "added_in")
+        return rows.where(F.isnotnull("added_in"))
 
     def _with_id(self, rows: DataFrame, table: str) -> DataFrame:
         return join_hot_keys(rows, self._names.of(table), NATURAL_KEYS[table], "left")

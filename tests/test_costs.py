@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from contactloom.jobs import ingest
 from contactloom.matching import linkage
 from contactloom.operators import scratch
 from contactloom.operators.blocking import sorted_neighbours
@@ -82,3 +83,14 @@ def test_matching_tells_copies_without_shuffling_unused_fields(spark, stored, ex
     matches = linkage.match_rows(frame(spark, "staged_rows", rows), directory).collect()
     assert sorted(row.batch_no for row in matches) == [*range(21), 20]
     assert _shuffled(executed, "dataSize") < 100_000
+
+
+def test_the_ledger_counts_written_rows_instead_of_merging_again(spark, stored, executed):
+    start = stored(contacts=[contact(1)], phones=[(1, "principal", "555-0100")])
+    rows = [staged(1, email="c1@example.com", phone1="555-0101")]
+    rows += [staged(n, email="new@example.com", phone1=f"555-010{n}") for n in (2, 3)]
+    ledger = ingest.read_ledger(ingest.resume_loads(start, frame(spark, "staged_rows", rows)))
+    sizes = ledger.select("batch_no", "contact_rows", "address_rows", "phone_rows").collect()
+    assert sorted(sizes) == [(1, 1, 1, 1), (2, 2, 2, 2), (3, 2, 2, 2)]
+    (entries,) = [rows for rows, folder in executed if "/load_ledger/" in folder]
+    assert not any("/survivors-" in path for path in entries.inputFiles())
