@@ -6,7 +6,6 @@ does not depend on other batches or on the stored tables, so all batches are dec
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -15,12 +14,11 @@ from contactloom.functions.emails import email_key
 from contactloom.functions.text import is_filled, is_two_letters, names_where, null_if_empty
 from contactloom.model import PHONE_KINDS, TABLES, Directory
 from contactloom.operators.combine import join_hot_keys, stack
-from contactloom.operators.concurrency import run_together
 from contactloom.operators.ordering import running_totals
 from contactloom.operators.scratch import materialize
 from contactloom.operators.upsert import absent_keys
 from contactloom.plans.merge import Changes
-from contactloom.plans.survivors import pick_survivors
+from contactloom.plans.survivors import crowded_emails, pick_survivors
 from contactloom.plans.views import CONTACT_VALUES, LOCATION_COLUMNS
 from contactloom.sources.csv_files import CsvScan
 
@@ -106,19 +104,18 @@ class Load:
 
 
 def prepare_load(staged: DataFrame, announced: DataFrame | None = None) -> Load:
-    """Deduplicate the staged rows and decide on each batch. This reads them twice, and no more.
+    """Deduplicate the staged rows and decide on each batch.
 
+    The rows are read twice, and once more for the crowded emails if there are any.
     ``announced`` has the ``batch_no``, ``loaded_at`` and ``problem`` of batches that may have no
     rows, because they were empty or unreadable.
     """
-    reduced = {
-        "tally": staged.groupBy("batch_no", "email", "department").agg(
-            F.count("*").alias("rows"), F.max("loaded_at").alias("loaded_at")
-        ),
-        "survivors": pick_survivors(staged).drop("email_key", "dept_count"),
-    }
-    writes = {name: partial(materialize, rows, name) for name, rows in reduced.items()}
-    tally, survivors = run_together(staged.sparkSession, writes).values()
+    tally = staged.groupBy("batch_no", "email", "department").agg(
+        F.count("*").alias("rows"), F.max("loaded_at").alias("loaded_at")
+    )
+    tally = materialize(tally, "tally")
+    survivors = pick_survivors(staged, crowded=crowded_emails(tally))
+    survivors = materialize(survivors.drop("email_key", "dept_count"), "survivors")
 
     nameless = F.when(F.isnull("first_name") | F.isnull("last_name"), "null_name")
     parts = [tally, survivors.select("batch_no", "source_rows", nameless.alias("problem"))]

@@ -9,7 +9,8 @@ Among the rows of an email, the survivor is found by preferring in turn:
 5. the smallest remaining fields, so that row order never matters.
 
 Smallest is by code point, with null last. The choice takes two aggregations instead of a window:
-each is done in part before its shuffle, so a placeholder email never gathers in one task.
+each is done in part before its shuffle, so a placeholder email never gathers in one task. If the
+crowded emails are known, the rows of all others are shuffled only once, for both aggregations.
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,10 @@ from contactloom.model import FLAT_FIELDS
 
 _TIE_BREAKS = [name for name in FLAT_FIELDS if name not in ("email", "department")]
 
+# An email is crowded if it has more rows than this, and is among this many with the most rows.
+_CROWDED_ROWS = 10_000
+_CROWDED_EMAILS = 1_000
+
 
 def clean_rows(staged: DataFrame) -> DataFrame:
     """Trim the fields, upper-case the state, add match keys and drop rows without an email."""
@@ -80,11 +85,33 @@ def elect(candidates: DataFrame, source_rows: Column, within: Sequence[str] = ()
     ).withColumn("department", null_if_empty("department"))
 
 
-def pick_survivors(staged: DataFrame, within: Sequence[str] = ("batch_no",)) -> DataFrame:
+def crowded_emails(tally: DataFrame) -> list[int]:
+    """The hashes of the match keys on most ``rows``, from a tally by raw ``email``.
+
+    Any other key has few rows, or under a thousandth of them all.
+    """
+    keyed = tally.where(F.trim("email") != "").groupBy(F.hash(fold_case(F.trim("email"))))
+    sizes = keyed.agg(F.sum("rows").alias("rows")).where(F.col("rows") > _CROWDED_ROWS)
+    return [key for key, _ in sizes.orderBy(F.desc("rows")).take(_CROWDED_EMAILS)]
+
+
+def pick_survivors(
+    staged: DataFrame, within: Sequence[str] = ("batch_no",), crowded: Sequence[int] | None = None
+) -> DataFrame:
     """One cleaned row per ``email_key`` and value of ``within``.
 
     ``dept_count`` counts the rows that name the survivor's department, and ``source_rows`` all rows
-    of the email. An empty department becomes null; other empty values stay.
+    of the email. An empty department becomes null; other empty values stay. Giving the
+    :func:`crowded_emails` saves a shuffle and does not change the result.
     """
-    candidates = department_candidates(clean_rows(staged), within)
-    return elect(candidates, F.sum("dept_count"), within).drop("dept_key")
+
+    def survivors(rows: DataFrame) -> DataFrame:
+        candidates = department_candidates(rows, within)
+        return elect(candidates, F.sum("dept_count"), within).drop("dept_key")
+
+    cleaned = clean_rows(staged)
+    if crowded is None:
+        return survivors(cleaned)
+    is_crowded = F.hash("email_key").isin(list(crowded))
+    gathered = cleaned.where(~is_crowded).repartition("email_key")
+    return survivors(gathered).union(survivors(cleaned.where(is_crowded)))

@@ -9,9 +9,12 @@ from contactloom.jobs import ingest
 from contactloom.matching import linkage
 from contactloom.operators import scratch
 from contactloom.operators.blocking import sorted_neighbours
+from contactloom.plans.loads import prepare_load
+from contactloom.plans.survivors import pick_survivors
 from contactloom.sources import snapshots
 from contactloom.sources.parquet_files import write_and_reopen
 from tests.folders import contact, frame, staged
+from tests.stated import assert_same_rows
 
 
 @pytest.fixture
@@ -94,3 +97,14 @@ def test_the_ledger_counts_written_rows_instead_of_merging_again(spark, stored,
     assert sorted(sizes) == [(1, 1, 1, 1), (2, 2, 2, 2), (3, 2, 2, 2)]
     (entries,) = [rows for rows, folder in executed if "/load_ledger/" in folder]
     assert not any("/survivors-" in path for path in entries.inputFiles())
+
+
+def test_a_load_shuffles_its_rows_once_and_a_crowded_email_hardly_at_all(spark, executed):
+    rows = [staged(email=f"c{n}@example.com") for n in range(2_000)]
+    spellings = ["none@example.com", " None@example.com"]
+    rows += [staged(email=spellings[n % 2], department=f"D{n % 3}") for n in range(11_000)]
+    delivered = frame(spark, "staged_rows", rows)
+    survivors = prepare_load(delivered).survivors
+    assert 2_000 <= _shuffled(executed, into="/survivors-") < 3_000
+    expected = pick_survivors(delivered).select(*survivors.columns)
+    assert_same_rows(survivors.collect(), expected.collect())
