@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from contactloom.jobs import ingest
 from contactloom.matching import linkage
+from contactloom.model import TABLES
 from contactloom.operators import scratch
 from contactloom.operators.blocking import sorted_neighbours
+from contactloom.operators.constraints import ConstraintError, require_valid
 from contactloom.plans.loads import prepare_load
 from contactloom.plans.survivors import pick_survivors
 from contactloom.sources import snapshots
@@ -108,3 +110,26 @@ def test_a_load_shuffles_its_rows_once_and_a_crowded_email_hardly_at_all(spark,
     assert 2_000 <= _shuffled(executed, into="/survivors-") < 3_000
     expected = pick_survivors(delivered).select(*survivors.columns)
     assert_same_rows(survivors.collect(), expected.collect())
+
+
+def _members(spark, contact_ids, member_ids):
+    return {
+        "contacts": contact_ids.toDF("contact_id"),
+        "departments": spark.range(1).toDF("department_id"),
+        "memberships": member_ids.selectExpr("id AS contact_id", "0L AS department_id"),
+    }.get
+
+
+def test_a_check_holds_far_fewer_entries_than_there_are_ids(spark, executed):
+    read = _members(spark, spark.range(64_000), spark.range(64_000))
+    assert require_valid(read, [TABLES["memberships"]]) == {"memberships": 64_000}
+    assert 0 < _shuffled(executed) < 6_400
+
+
+def test_a_check_tells_neighbouring_and_extreme_ids_apart(spark):
+    known = [-(2**63), -65, -64, -1, 0, 31, 63, 64, 2**63 - 1]
+    members = [*known, -2, 1, 32, 127, 2**63 - 2, -1, 63, 63]
+    ids = (spark.createDataFrame([(n,) for n in some], "id long") for some in (known, members))
+    counted = r"from contacts\(contact_id\): 5; repeated keys in memberships\(.*\): 2$"
+    with pytest.raises(ConstraintError, match=counted):
+        require_valid(_members(spark, *ids), [TABLES["memberships"]])
