@@ -2,7 +2,8 @@
 
 A job writes only the rows that it changes. The manifest notes which tables have passed a check of
 all their rows. On top of such tables it is enough to check the written rows against the rest; any
-other table is checked whole. Either way, and at any size, a published table keeps its constraints.
+other table is checked whole, and so are all after a large change, for which that is cheaper. Either
+way, and at any size, a published table keeps its constraints.
 """
 
 import logging
@@ -25,6 +26,10 @@ log = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
+# A change is large if it writes more rows than this, and more than this share of the stored ones.
+_LARGE_CHANGE_ROWS = 10_000
+_LARGE_CHANGE_SHARE = 0.05
+
 
 def publish_merge(
     snapshot: Snapshot,
@@ -52,6 +57,8 @@ def publish_merge(
         draft = draft.write(appended=accounts(draft.written), before_write=before_write)
     was_sound = checked_tables(snapshot) >= merge.changes.keys()
     written = {name: draft.written[name] for name in merge.changes} if was_sound else None
+    if written and _is_large_change(snapshot, written):
+        written = None
     return _check_and_publish(_with_checked(draft, merge.changes), merge.changes, KINDS, written)
 
 
@@ -112,6 +119,12 @@ def with_steps(published: Snapshot, name: str, *steps: str) -> DataFrame:
     return published.table(name).join(published.written[name].select(*keys, *steps), keys, "left")
 
 
+def _is_large_change(snapshot: Snapshot, written: Tables) -> bool:
+    stored = sum(snapshot.notes.get("row_counts", {}).get(name, 0) for name in written)
+    changed = stack(rows.select(F.lit(1)) for rows in written.values()).count()
+    return changed > max(_LARGE_CHANGE_ROWS, stored * _LARGE_CHANGE_SHARE)
+
+
 def _patches(tables: Tables) -> dict[str, Patch]:
     return {name: Patch(rows, TABLES[name].unique_keys[0]) for name, rows in tables.items()}
 

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactloom.jobs import ingest
+from contactloom.jobs.publishing import copy_tables, publish_merge
 from contactloom.matching import linkage
 from contactloom.model import TABLES
 from contactloom.operators import scratch
 from contactloom.operators.blocking import sorted_neighbours
 from contactloom.operators.constraints import ConstraintError, require_valid
 from contactloom.plans.loads import prepare_load
+from contactloom.plans.merge import Merge
 from contactloom.plans.survivors import pick_survivors
 from contactloom.sources import snapshots
 from contactloom.sources.parquet_files import write_and_reopen
@@ -133,3 +135,13 @@ def test_a_check_tells_neighbouring_and_extreme_ids_apart(spark):
     counted = r"from contacts\(contact_id\): 5; repeated keys in memberships\(.*\): 2$"
     with pytest.raises(ConstraintError, match=counted):
         require_valid(_members(spark, *ids), [TABLES["memberships"]])
+
+
+def test_a_large_change_is_checked_without_listing_its_keys(spark, stored, tmp_path, executed):
+    start = copy_tables(stored(contacts=[contact(1)]), str(tmp_path / "checked"))
+    for size, is_listed in ((20_000, False), (1, True)):
+        names = spark.range(size).selectExpr("string(id) AS company", "id AS step")
+        after = publish_merge(start, Merge(start.directory, {"companies": names}))
+        assert after.notes["row_counts"]["companies"] == 20_000
+        assert any("/claimed-" in folder for _, folder in executed) == is_listed
+        start = after
