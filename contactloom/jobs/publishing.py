@@ -8,7 +8,7 @@ way, and at any size, a published table keeps its constraints.
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -154,7 +154,8 @@ def _check_and_publish(
     All rows are read back from the draft's files, so the check sees what readers would get.
     """
     if names:
-        counts = require_valid(draft.directory.read, [TABLES[n] for n in names], kinds, written)
+        read = cache(partial(draft.table, by_words=True))
+        counts = require_valid(read, [TABLES[n] for n in names], kinds, written)
     else:
         counts = dict(row_counts({name: draft.directory[name] for name in TABLES}).collect())
     published = draft.noting(row_counts={**draft.notes.get("row_counts", {}), **counts}).publish()
