@@ -170,7 +170,8 @@ def sql(spark: SparkSession, args: Arguments) -> Outcome:
 def diff(spark: SparkSession, args: Arguments) -> Outcome:
     """Show the rows that were inserted, updated or deleted since an earlier version."""
     earlier = open_tables(spark, args.tables, version=args.version)
-    return table_differences(earlier.directory, read_directory(spark, args.tables))
+    now = open_tables(spark, args.tables)
+    return table_differences(earlier.directory, now.directory, earlier.row_counts, now.row_counts)
 
 
 def stream(spark: SparkSession, args: Arguments) -> Outcome:

@@ -4,13 +4,15 @@ An email has at most one survivor per batch, so the windows here are as long as
 batches, however often the email was staged.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from contactloom.functions.json_text import json_object
 from contactloom.functions.text import names_where
 from contactloom.model import TABLES, Directory
-from contactloom.operators.combine import stack
+from contactloom.operators.combine import deal_out, stack
 from contactloom.operators.constraints import Table
 from contactloom.plans.loads import Load
 from contactloom.plans.views import CONTACT_VALUES, LOCATION_COLUMNS, flat_contacts
@@ -82,19 +84,22 @@ def reverted_contacts(load: Load, directory: Directory) -> DataFrame:
     )
 
 
-def table_differences(before: Directory, after: Directory) -> DataFrame:
+def table_differences(
+    before: Directory, after: Directory, *row_counts: Mapping[str, int]
+) -> DataFrame:
     """Every row that differs between two versions of the tables, for systems that mirror them.
 
     ``change_type`` is insert, update or delete; ``old_row`` and ``new_row`` are JSON, or null.
+    The ``row_counts`` noted with either version bound the rows that one task compares.
     """
     old, new = F.col("old"), F.col("new")
     change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
 
     def differences(table: Table) -> DataFrame:
         key, whole = list(table.unique_keys[0]), F.struct(*table.columns)
+        larger = max((counts.get(table.name, 0) for counts in row_counts), default=0)
         return (
-            before[table.name]
-            .select(*key, whole.alias("old"))
+            deal_out(before[table.name].select(*key, whole.alias("old")), key, 2 * larger)
             .join(after[table.name].select(*key, whole.alias("new")), key, "full")
             .where(~old.eqNullSafe(new))
             .select(

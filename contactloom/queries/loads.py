@@ -214,4 +214,4 @@ def ingest_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all staged batches, and list every row of the eight tables that this changed."""
     tables = trial_tables(spark, data_dir)
     published = ingest.load_staged(tables, _staged(spark, data_dir))
-    return history.table_differences(tables.directory, published.directory)
+    return history.table_differences(tables.directory, published.directory, published.row_counts)

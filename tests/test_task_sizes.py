@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactloom.jobs import publishing
+from contactloom.operators import combine
 from contactloom.operators.constraints import require_valid
 from contactloom.operators.upsert import DELETED
+from contactloom.plans.history import table_differences
 from contactloom.sources import snapshots
 from contactloom.sources.snapshots import Patch
 from tests.stated import assert_same_rows
@@ -17,6 +19,11 @@ def few_partitions(settings):
     settings({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def small_tasks(few_partitions, monkeypatch):
+    monkeypatch.setattr(combine, "ROWS_PER_TASK", 500)
+
+
 def _task_sizes(rows):
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -67,3 +74,12 @@ def test_large_patches_hide_exactly_their_keys(spark, blank, monkeypatch, by_wor
     expected = [(*k, "old") for k in kept + keyless] + [(32, "a", "back")]
     expected += [(*k, "new") for k in replaced + keyless if k not in gone]
     assert_same_rows(tables.table("phones", by_words=by_words).collect(), expected)
+
+
+def test_versions_are_compared_in_bounded_tasks(spark, blank, small_tasks):
+    before = blank.write({"companies": _companies(spark, 0, 3_000, "old")})
+    after = blank.write({"companies": _companies(spark, 500, 4_000, "new")})
+    changes = table_differences(before.directory, after.directory, {"companies": 3_500})
+    assert max(_task_sizes(changes)) <= 500
+    counted = dict(changes.groupBy("change_type").count().collect())
+    assert counted == {"delete": 500, "update": 2_500, "insert": 1_000}
