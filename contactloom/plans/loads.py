@@ -114,7 +114,8 @@ def prepare_load(staged: DataFrame, announced: DataFrame | None = None) -> Load:
         F.count("*").alias("rows"), F.max("loaded_at").alias("loaded_at")
     )
     tally = materialize(tally, "tally")
-    survivors = pick_survivors(staged, crowded=crowded_emails(tally))
+    row_count = tally.agg(F.sum("rows")).first()[0] or 0
+    survivors = pick_survivors(staged, crowded=crowded_emails(tally), row_count=row_count)
     survivors = materialize(survivors.drop("email_key", "dept_count"), "survivors")
 
     nameless = F.when(F.isnull("first_name") | F.isnull("last_name"), "null_name")

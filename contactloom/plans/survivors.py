@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from contactloom.functions.text import fold_case, is_filled, null_if_empty, upper_letters
 from contactloom.model import FLAT_FIELDS
+from contactloom.operators.combine import deal_out
 
 _TIE_BREAKS = [name for name in FLAT_FIELDS if name not in ("email", "department")]
 
@@ -96,13 +97,17 @@ def crowded_emails(tally: DataFrame) -> list[int]:
 
 
 def pick_survivors(
-    staged: DataFrame, within: Sequence[str] = ("batch_no",), crowded: Sequence[int] | None = None
+    staged: DataFrame,
+    within: Sequence[str] = ("batch_no",),
+    crowded: Sequence[int] | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """One cleaned row per ``email_key`` and value of ``within``.
 
     ``dept_count`` counts the rows that name the survivor's department, and ``source_rows`` all rows
     of the email. An empty department becomes null; other empty values stay. Giving the
-    :func:`crowded_emails` saves a shuffle and does not change the result.
+    :func:`crowded_emails` saves a shuffle, and the staged ``row_count`` with them bounds the rows
+    that one task sorts. Neither changes the result.
     """
 
     def survivors(rows: DataFrame) -> DataFrame:
@@ -113,5 +118,5 @@ def pick_survivors(
     if crowded is None:
         return survivors(cleaned)
     is_crowded = F.hash("email_key").isin(list(crowded))
-    gathered = cleaned.where(~is_crowded).repartition("email_key")
+    gathered = deal_out(cleaned.where(~is_crowded), ["email_key"], row_count)
     return survivors(gathered).union(survivors(cleaned.where(is_crowded)))

@@ -8,8 +8,10 @@ from contactloom.operators import combine
 from contactloom.operators.constraints import require_valid
 from contactloom.operators.upsert import DELETED
 from contactloom.plans.history import table_differences
+from contactloom.plans.loads import prepare_load
 from contactloom.sources import snapshots
 from contactloom.sources.snapshots import Patch
+from tests.folders import frame, staged
 from tests.stated import assert_same_rows
 
 
@@ -83,3 +85,11 @@ def test_versions_are_compared_in_bounded_tasks(spark, blank, small_tasks):
     assert max(_task_sizes(changes)) <= 500
     counted = dict(changes.groupBy("change_type").count().collect())
     assert counted == {"delete": 500, "update": 2_500, "insert": 1_000}
+
+
+def test_survivors_are_picked_in_bounded_tasks(spark, small_tasks):
+    rows = [staged(email=f"c{n}@example.com") for n in range(4_000)] * 2
+    survivors = prepare_load(frame(spark, "staged_rows", rows)).survivors
+    per_task = [size for _, size in survivors.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 4_000
+    assert max(per_task) <= 500
