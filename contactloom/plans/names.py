@@ -2,7 +2,8 @@
 
 The stored tables are first cut down to the names asked for, by a semi-join on their hashes. Those
 are written down before, so Spark knows their size: it broadcasts them if they are few, and then no
-stored table is shuffled. The result is the same either way.
+stored table is shuffled. Many are dealt out, so that no task sorts them all to meet a small table.
+The result is the same either way.
 """
 
 from collections.abc import Mapping
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contactloom.functions.text import fold_case
 from contactloom.model import TABLES, Directory, with_parents
-from contactloom.operators.combine import stack
+from contactloom.operators.combine import deal_out, stack
 from contactloom.operators.concurrency import run_together
 from contactloom.operators.ordering import number_groups
 from contactloom.operators.scratch import materialize
@@ -72,7 +73,8 @@ def _look_up(
     wanted = materialize(first_steps.toDF("hash", *_NAME, "step"), "wanted")
 
     known = stack(_stored_names(stored, name) for name in tables)
-    both = stack([wanted.dropna(subset="table"), known.join(wanted, "hash", "left_semi")])
+    hashes = deal_out(wanted.select("hash"), ["hash"], wanted.count())
+    both = stack([wanted.dropna(subset="table"), known.join(hashes, "hash", "left_semi")])
     resolved = both.groupBy(*_NAME).agg(
         F.min("id").alias("id"),
         F.min("created_at").alias("created_at"),

@@ -1,12 +1,16 @@
 """How many rows of a large job one task has to hold. The people built in here are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from contactloom.jobs import publishing
 from contactloom.operators import combine
 from contactloom.operators.constraints import require_valid
+from contactloom.operators.scratch import materialize
 from contactloom.operators.upsert import DELETED
+from contactloom.plans import names
 from contactloom.plans.history import table_differences
 from contactloom.plans.loads import prepare_load
 from contactloom.sources import snapshots
@@ -93,3 +97,17 @@ def test_survivors_are_picked_in_bounded_tasks(spark, small_tasks):
     per_task = [size for _, size in survivors.groupBy(F.input_file_name()).count().collect()]
     assert sum(per_task) == 4_000
     assert max(per_task) <= 500
+
+
+def test_many_names_are_looked_up_in_bounded_tasks(spark, blank, small_tasks, monkeypatch, capsys):
+    def explained(rows, label):
+        rows.explain()
+        return materialize(rows, label)
+
+    monkeypatch.setattr(names, "materialize", explained)
+    start = blank.write({"companies": _companies(spark, 1, 1_001, "c")})
+    asked = _companies(spark, 1, 4_001, "c").toDF("step", "company")
+    found = names.Names(start.directory, {"companies": asked}).of("companies")
+    assert_same_rows(found.collect(), asked.collect())
+    tasks = re.findall(r"hashpartitioning\(hash#\d+L, (\d+)\)", capsys.readouterr().out)
+    assert tasks and min(map(int, tasks)) >= 4_000 / 500
